@@ -1,0 +1,43 @@
+"""A small weighted stand-in for all customers, on which good starting points can be tried out."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from basketspace.functions.keys import uniform
+from basketspace.operators.ranking import first_rows
+from basketspace.session import concurrently
+
+
+def weighted_sample(
+    points: DataFrame, importance: Column, size: int, seed: int
+) -> tuple[pa.Table, np.ndarray]:
+    """At most ``2 * size`` customers in random order, and how many customers each stands for.
+
+    One half is uniform. The other favours high ``importance``, so that a far outlier, which may
+    decide a clustering alone, is sure to be seen. Weighted sums over the sample estimate sums
+    over everyone (priority sampling: Duffield, Lund and Thorup 2007).
+    """
+    drawn = points.withColumns(
+        {"_draw": uniform("user_id", seed), "_importance": importance.cast("double")}
+    )
+    favoured = drawn.where(F.col("_importance") > 0)
+    favoured = favoured.withColumn("_priority", F.col("_draw") / F.col("_importance"))
+    plain, remote = concurrently(
+        points.sparkSession,
+        first_rows(drawn, ["_draw", "user_id"], size).toArrow,
+        first_rows(favoured, ["_priority", "user_id"], size).toArrow,
+    )
+    both = pa.concat_tables([plain, remote.drop_columns("_priority")], promote_options="default")
+    sample = both.take(np.unique(both["user_id"].to_numpy(), return_index=True)[1]).sort_by("_draw")
+    chances = np.ones(len(sample))
+    if len(plain) == size:
+        importances = sample["_importance"].to_numpy()
+        chances = (importances > 0).astype(float)
+        if len(remote) == size:
+            chances = importances * remote["_priority"].to_numpy().max()
+        chances = chances.clip(plain["_draw"].to_numpy().max(), 1)
+    return sample.select(points.columns), 1 / chances

@@ -41,7 +41,7 @@ def sql_number(value: float) -> str:
 
 def linear_combination(terms: Sequence[str], weights: Iterable[float]) -> Column:
     """The weighted sum of SQL terms as plain arithmetic, which stays in generated code."""
-    products = (f"({term}) * {sql_number(weight)}" for term, weight in zip(terms, weights) if weight)
+    products = (f"({term}) * {sql_number(w)}" for term, w in zip(terms, weights) if w)
     return F.expr(" + ".join(products) or "0D")
 
 

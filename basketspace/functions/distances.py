@@ -26,9 +26,9 @@ def vector_distance(name: str, a: str, b: str, dimensions: int) -> Column:
         return summed("abs({a} - {b})")
     if name == "cosine":
         norm_a, norm_b = summed("{a} * {a}"), summed("{b} * {b}")
-        turned = 1 - summed("{a} * {b}") / F.sqrt(norm_a * norm_b)
+        turned = F.greatest(1 - summed("{a} * {b}") / F.sqrt(norm_a * norm_b), F.lit(0.0))
         with_zero_vector = (norm_a != norm_b).cast("double")
-        return F.when(norm_a * norm_b > 0, F.greatest(turned, F.lit(0.0))).otherwise(with_zero_vector)
+        return F.when(norm_a * norm_b > 0, turned).otherwise(with_zero_vector)
     if name == "jaccard":
         either = summed("int({a} != 0 or {b} != 0)")
         return summed("int(({a} != 0) != ({b} != 0))") / F.greatest(either, F.lit(1))

@@ -11,7 +11,7 @@ def draw_key(seed: int | Column) -> Column:
     return F.md5(F.concat(F.lit(seed).cast("string"), F.lit(":"), F.col("user_id").cast("string")))
 
 
-def uniform(column: str, seed: int) -> Column:
+def uniform(column: Column | str, seed: int) -> Column:
     """A repeatable random number above 0 and at most 1 for each value of ``column``."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), column), 11) + 1) / float(1 << 53)
 

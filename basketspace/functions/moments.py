@@ -82,14 +82,14 @@ class Moments:
 
     def fingerprint(self) -> dict[str, float | None]:
         """The size of the data and the four statistics from which a metric is chosen."""
-        dimensions, deviations = len(self.mean), self.deviations[self.varying]
+        dimensions, scales = len(self.mean), self.deviations[self.varying]
         correlations = np.abs(self.correlation()[self.varying_pairs()])
         binary = int(np.sum(self.zeros + self.ones == self.size))
         return {
             "customers": self.size,
             "dimensions": dimensions,
             "sparsity": int(self.zeros.sum()) / (self.size * dimensions) if self.size else None,
-            "scale_variance": float(deviations.max() / deviations.min()) if deviations.size else None,
+            "scale_variance": float(scales.max() / scales.min()) if scales.size else None,
             "binary_ratio": binary / dimensions if self.size else None,
             "max_correlation": float(correlations.max()) if correlations.size else None,
         }

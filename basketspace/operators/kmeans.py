@@ -79,9 +79,9 @@ class _Tally:
 
     @classmethod
     def of(cls, points: Points, model: Segments) -> _Tally:
-        geometry, count = model.geometry, len(model.centres)
+        geometry, dividers, count = model.geometry, model.dividers, len(model.centres)
         clusters, costs = nearest(geometry.costs(points, model.centres))
-        before = -1 if model.dividers is None else nearest(geometry.costs(points, model.dividers))[0]
+        before = -1 if dividers is None else nearest(geometry.costs(points, dividers))[0]
         return cls(
             np.bincount(clusters, minlength=count),
             np.bincount(clusters, costs, count),

@@ -22,6 +22,7 @@ from basketspace.operators.tasks import Arrays, batch_column, map_batches
 
 PROBES = 1536
 FIRST_CANDIDATES = 256
+FRESH_STARTS = 3
 CHALLENGERS_PER_MEDOID = 16
 # Scans stop once one of them lowers the cost by less than this share.
 WORTHWHILE_GAIN = 0.01
@@ -76,11 +77,20 @@ def fit_medoids(
 
 
 def choose_medoids(
-    distances: np.ndarray, weights: np.ndarray, count: int, start: Sequence[int] = ()
+    distances: np.ndarray, weights: np.ndarray, count: int, incumbents: Sequence[int] = ()
 ) -> list[int]:
-    """The best rows of a candidate-by-probe matrix, by PAM (Kaufman and Rousseeuw 1990)."""
+    """The best rows of a candidate-by-probe matrix, from the ``incumbents`` and fresh starts."""
     alone = distances @ weights
-    chosen, noise = list(start) or [int(alone.argmin())], 1e-12 * alone.min()
+    starts = [list(incumbents) or [int(alone.argmin())]]
+    starts += [[row] for row in range(len(distances))[-FRESH_STARTS:]]
+    trials = (_pam(distances, weights, count, start, 1e-12 * alone.min()) for start in starts)
+    return min(trials, key=lambda rows: np.float32(distances[rows].min(axis=0) @ weights))
+
+
+def _pam(
+    distances: np.ndarray, weights: np.ndarray, count: int, chosen: list[int], noise: float
+) -> list[int]:
+    """Add medoids, then swap them, while it gains over ``noise`` (Kaufman and Rousseeuw 1990)."""
     while len(chosen) < count:
         current = distances[chosen].min(axis=0)
         gains = np.maximum(current - distances, 0) @ weights
@@ -117,7 +127,7 @@ class _Search:
 
     def __init__(self, metric: Metric, probes: pa.Table, weights: np.ndarray, count: int):
         self.metric, self.probes, self.weights, self.count = metric, probes, weights, count
-        self._choose(probes.slice(0, FIRST_CANDIDATES), start=())
+        self._choose(probes.slice(0, FIRST_CANDIDATES), incumbents=())
 
     def score(self, batch: pa.RecordBatch) -> np.ndarray:
         """Lower is better: a column per medoid to replace, and a last one for lying far off."""
@@ -135,13 +145,13 @@ class _Search:
             # Every probe equals a medoid, so whoever differs is too rare to have been drawn.
             self.probes = pa.concat_tables([self.probes, candidates])
             self.weights = np.concatenate([self.weights, np.ones(len(candidates))])
-        self._choose(pa.concat_tables([self.medoids, candidates]), start=range(found))
+        self._choose(pa.concat_tables([self.medoids, candidates]), incumbents=range(found))
         still_growing = found < len(self.medoids) < self.count
         return still_growing or self.standing.cost < cost * (1 - WORTHWHILE_GAIN)
 
-    def _choose(self, candidates: pa.Table, start: Sequence[int]) -> None:
+    def _choose(self, candidates: pa.Table, incumbents: Sequence[int]) -> None:
         distances = np.vstack([*self.metric.tiled(*map(self._encode, (candidates, self.probes)))])
-        chosen = choose_medoids(distances, self.weights, self.count, start)
+        chosen = choose_medoids(distances, self.weights, self.count, incumbents)
         self.medoids = candidates.take(chosen)
         self.standing = _Standing(distances[chosen], self.weights)
 

@@ -67,7 +67,8 @@ def fingerprints(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def describe(batch: pa.RecordBatch) -> Iterator[Arrays]:
         rows = [group.fingerprint() for group in moments_from_arrow(batch)]
-        yield {key: batch[key] for key in keys} | {name: [r[name] for r in rows] for name in rows[0]}
+        statistics = {name: [row[name] for row in rows] for name in rows[0]}
+        yield {key: batch[key] for key in keys} | statistics
 
     return map_batches(moments, describe, _keyed_schema(moments, keys, FINGERPRINT_SCHEMA))
 

@@ -101,7 +101,8 @@ def _build_index(
         crowded = materialize(sizes.where(F.col("size") > CROWDED))
         if crowded.isEmpty():
             break
-        drawn = sites.join(crowded, "cell").withColumn("draw", uniform("key", seed + level))
+        draw = uniform(F.array_min("ids"), seed + level)
+        drawn = sites.join(crowded, "cell").withColumn("draw", draw)
         sample = drawn.where(F.col("draw") * F.col("size") <= SAMPLE_SIZE)
         sample = sample.select("cell", "size", "draw", "vec")
         levels.append(materialize(map_groups(sample, ["cell"], choose, schema)))

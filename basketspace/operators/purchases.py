@@ -168,8 +168,8 @@ class PurchaseSpace:
         )
         n, a, b = float(self.size), F.col("a").cast("double"), F.col("b").cast("double")
         spread = F.sqrt(a * (n - a) * b * (n - b))
-        correlation = F.try_divide(n * F.col("both_buyers") - a * b, spread)
-        return pairs.select("product_a", "product_b", "both_buyers", correlation.alias("correlation"))
+        correlation = F.try_divide(n * F.col("both_buyers") - a * b, spread).alias("correlation")
+        return pairs.select("product_a", "product_b", "both_buyers", correlation)
 
     def fingerprint(self) -> DataFrame:
         """The fingerprint over all products; the correlation covers the common ones."""

@@ -76,7 +76,7 @@ def with_running_total(
 def value_ranks(
     frame: DataFrame, keys: Sequence[str], value: str, weight: Column | int = 1
 ) -> DataFrame:
-    """Each distinct value of a group with its ``count``, and the counts ``before`` and ``whole``."""
+    """Each value of a group once, with its ``count`` and the counts ``before`` and ``whole``."""
     counts = frame.groupBy(*keys, value).agg(F.sum(F.lit(weight)).alias("count"))
     return with_running_total(counts, keys, [value], F.col("count"))
 

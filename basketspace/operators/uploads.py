@@ -111,7 +111,8 @@ class Uploads:
             "aggregate(vec, 0D, (squares, x) -> squares + x * x, squares -> array_append("
             "transform(vec, x -> if(squares = 0, 0D, x / sqrt(squares))), double(squares = 0)))"
         )
-        points = materialize(self.usable.select("upload_id", "row_id", unit).toDF("group", "id", "vec"))
+        directions = self.usable.select("upload_id", "row_id", unit)
+        points = materialize(directions.toDF("group", "id", "vec"))
         found = nearest_neighbours(points, count, seed, recall, lambda chord: chord * chord / 2)
         return found.withColumnsRenamed({"id": "row_id", "group": "upload_id"})
 

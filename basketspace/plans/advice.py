@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketspace.operators.advice import advise
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
 from basketspace.session import concurrently
+from basketspace.settings import DEFAULTS, Settings
 
 
-@job
-def profile_fingerprint(run: Run) -> DataFrame:
+def profile_fingerprint(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the sparsity, scale variance, binary ratio and strongest correlation of the profiles."""
+    run = Run(spark, data_dir, settings)
     return run.profiles.fingerprint()
 
 
-@job
-def purchase_fingerprint(run: Run) -> DataFrame:
+def purchase_fingerprint(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the same four statistics for the sparse matrix of customers by products."""
+    run = Run(spark, data_dir, settings)
     return run.purchases.fingerprint()
 
 
-@job
-def recommend_metric(run: Run) -> DataFrame:
+def recommend_metric(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Recommend a distance metric for each vector space, and say why."""
+    run = Run(spark, data_dir, settings)
     profile, purchase = concurrently(
-        run.spark,
+        spark,
         lambda: run.profiles.fingerprint().select(F.lit(run.profiles.name).alias("space"), "*"),
         lambda: run.purchases.fingerprint().select(F.lit(run.purchases.name).alias("space"), "*"),
     )
-    advice = advise(profile.unionByName(purchase), run.settings.thresholds)
+    advice = advise(profile.unionByName(purchase), settings.thresholds)
     return run.output.report("advice", advice).select("space", "rule_no", "metric", "reason")

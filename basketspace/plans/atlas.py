@@ -2,55 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketspace.functions.metrics import Euclidean
 from basketspace.operators import purchase_axes, segments
 from basketspace.operators.sampling import draw
 from basketspace.operators.tsne import tsne_position
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
+from basketspace.settings import DEFAULTS, Settings
 
 
-@job
-def atlas_projection(run: Run) -> DataFrame:
+def atlas_projection(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Place every customer along the first two principal components of the profiles."""
+    run = Run(spark, data_dir, settings)
     return run.profiles.points.select("user_id", *run.profiles.map_position())
 
 
-@job
-def atlas_density(run: Run) -> DataFrame:
+def atlas_density(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce that map to unit squares, so that all customers can be plotted without a cap."""
-    return (
-        run.profiles.points.select(*run.profiles.map_position())
-        .groupBy(F.floor("x").alias("cell_x"), F.floor("y").alias("cell_y"))
-        .agg(F.count("*").alias("customers"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
+    run = Run(spark, data_dir, settings)
+    positions = run.profiles.points.select(*run.profiles.map_position())
+    return positions.groupBy(F.floor("x").alias("cell_x"), F.floor("y").alias("cell_y")).agg(
+        F.count("*").alias("customers"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y")
     )
 
 
-@job
-def atlas_extract(run: Run) -> DataFrame:
+def atlas_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish a repeatable subset of that map to plot; axes and segments are fitted on everyone."""
-    settings, space = run.settings, run.profiles
+    run = Run(spark, data_dir, settings)
+    space = run.profiles
     cluster = segments.kmeans(space, settings.clusters, settings.seed).membership()["cluster"]
     drawn = draw(space.points, settings.extract_size, settings.seed)
     extract = drawn.select("user_id", *space.map_position(), cluster.alias("cluster"))
     return run.output.publish("atlas_extract", extract)
 
 
-@job
-def purchase_atlas(run: Run) -> DataFrame:
+def purchase_atlas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place every customer along the first two principal components of the purchase matrix."""
-    position = purchase_axes.map_position(run.purchases, run.settings.seed)
+    run = Run(spark, data_dir, settings)
+    position = purchase_axes.map_position(run.purchases, settings.seed)
     return run.purchases.points.withColumn("position", position).select("user_id", "position.*")
 
 
-@job
-def tsne_atlas(run: Run) -> DataFrame:
+def tsne_atlas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place every customer on a t-SNE map of the z-scored profiles, which keeps neighbourhoods."""
+    run = Run(spark, data_dir, settings)
     space = run.profiles
     # t-SNE magnifies any difference, so the float noise of the statistics is cut off first.
     scores = space.transformed(space.scaling).cast("array<float>").cast("array<double>")
     points = space.points.withColumn("vec", scores)
-    position = tsne_position(points, Euclidean(), run.settings.tsne, run.settings.seed)
+    position = tsne_position(points, Euclidean(), settings.tsne, settings.seed)
     return points.withColumn("position", position).select("user_id", "position.*")

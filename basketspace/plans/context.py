@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property, update_wrapper
-from typing import Protocol
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +10,7 @@ from basketspace.operators.features import customer_features
 from basketspace.operators.profiles import ProfileSpace
 from basketspace.operators.purchases import PurchaseSpace, purchase_cells, purchase_sets
 from basketspace.operators.tasks import materialize_spread
-from basketspace.settings import DEFAULTS, Settings
+from basketspace.settings import Settings
 from basketspace.sources.tables import Shop, read_stream, read_table
 from basketspace.sources.workspace import Output
 
@@ -20,16 +18,10 @@ from basketspace.sources.workspace import Output
 class Run:
     """One run of a job. Inputs and vector spaces are built when they are first used."""
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark, self.data_dir, self.settings = spark, data_dir, settings
         self.shop = Shop.from_parquet(spark, data_dir)
-        self._output_dir = output_dir
-
-    @cached_property
-    def output(self) -> Output:
-        return Output(self.spark, self._output_dir)
+        self.output = Output(spark, settings.output_dir)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -59,39 +51,3 @@ class Run:
     def set_metrics(self) -> list[str]:
         """The chosen metrics that are defined over all products of the purchase space."""
         return [name for name in self.settings.metrics if name != "mahalanobis"]
-
-
-class Job(Protocol):
-    def __call__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        *,
-        output_dir: str | None = None,
-        settings: Settings = DEFAULTS,
-    ) -> DataFrame: ...
-
-
-JOBS: dict[str, Job] = {}
-
-
-def job(body: Callable[[Run], DataFrame]) -> Job:
-    """Give ``body`` the signature that all jobs share, and list it for the command line.
-
-    ``data_dir`` holds the input tables. A job that publishes tables writes them below
-    ``output_dir``, or into a new folder under the shared checkpoint folder if none is given.
-    """
-
-    def start(
-        spark: SparkSession,
-        data_dir: str,
-        *,
-        output_dir: str | None = None,
-        settings: Settings = DEFAULTS,
-    ) -> DataFrame:
-        return body(Run(spark, str(data_dir), output_dir and str(output_dir), settings))
-
-    update_wrapper(start, body, assigned=("__module__", "__name__", "__qualname__", "__doc__"))
-    del start.__wrapped__
-    JOBS[body.__name__] = start
-    return start

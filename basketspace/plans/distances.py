@@ -2,59 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from basketspace.operators import pairs
 from basketspace.operators.sampling import draw
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
+from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources.workspace import materialize
 
 OUTLIERS = 100
 DISTANCE_PERCENTS = (5, 25, 50, 75, 95)
 
 
-@job
-def compare_distances(run: Run) -> DataFrame:
+def compare_distances(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure every requested pair of profiles under all chosen metrics, side by side."""
-    return pairs.profile_distances(run.table("customer_pairs"), run.profiles, run.settings.metrics)
+    run = Run(spark, data_dir, settings)
+    return pairs.profile_distances(run.table("customer_pairs"), run.profiles, settings.metrics)
 
 
-@job
-def metric_agreement(run: Run) -> DataFrame:
+def metric_agreement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure how alike every two metrics rank the requested pairs."""
-    metrics = run.settings.metrics
+    run = Run(spark, data_dir, settings)
+    metrics = settings.metrics
     distances = pairs.profile_distances(run.table("customer_pairs"), run.profiles, metrics)
     return pairs.rank_agreement(distances, metrics)
 
 
-@job
-def purchase_distances(run: Run) -> DataFrame:
+def purchase_distances(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare every requested pair by what they bought, over all products."""
+    run = Run(spark, data_dir, settings)
     return pairs.purchase_distances(run.table("customer_pairs"), run.purchases, run.set_metrics)
 
 
-@job
-def purchase_mahalanobis(run: Run) -> DataFrame:
+def purchase_mahalanobis(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare every requested pair by common products, discounting those that go together."""
+    run = Run(spark, data_dir, settings)
     return pairs.purchase_mahalanobis(run.table("customer_pairs"), run.purchases)
 
 
-@job
-def sample_mean_distances(run: Run) -> DataFrame:
+def sample_mean_distances(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give each customer of the sample their mean distance to the rest of it, per metric."""
-    settings, space = run.settings, run.profiles
+    run = Run(spark, data_dir, settings)
+    space = run.profiles
     sample = materialize(draw(space.points, settings.sample_size, settings.seed))
     return pairs.mean_distances(sample, [space.metric(name) for name in settings.metrics])
 
 
-@job
-def mahalanobis_outliers(run: Run) -> DataFrame:
+def mahalanobis_outliers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find the hundred most unusual customers, allowing for scale and correlation."""
+    run = Run(spark, data_dir, settings)
     return run.profiles.outliers(OUTLIERS)
 
 
-@job
-def distance_quantiles(run: Run) -> DataFrame:
+def distance_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate the spread of purchase distances, to see which metrics tell customers apart."""
-    seed = run.settings.seed
+    run = Run(spark, data_dir, settings)
+    seed = settings.seed
     return pairs.distance_quantiles(run.purchases, run.set_metrics, DISTANCE_PERCENTS, seed)

@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketspace.operators import features, purchases
 from basketspace.operators.baskets import HISTORY, NEWEST, weighted_lines
 from basketspace.operators.feature_store import FeatureStore
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
+from basketspace.settings import DEFAULTS, Settings
 
 FEATURE_PERCENTS = (1, 25, 50, 75, 99)
 
 
-@job
-def customer_features(run: Run) -> DataFrame:
+def customer_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the table of behaviour features, one row per customer."""
-    table = features.customer_features(run.shop, run.settings.features)
+    run = Run(spark, data_dir, settings)
+    table = features.customer_features(run.shop, settings.features)
     return run.output.publish("customer_features", table)
 
 
-@job
-def refresh_customer_features(run: Run) -> DataFrame:
+def refresh_customer_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the features of the history, then merge each customer's newest order into them."""
-    store = FeatureStore(run.spark, run.output.path("feature_store"), run.settings.features)
+    run = Run(spark, data_dir, settings)
+    store = FeatureStore(spark, run.output.path("feature_store"), settings.features)
     store.apply(features.shop_facts(run.shop, [HISTORY]), batch=0)
     return store.apply(features.shop_facts(run.shop, [NEWEST]), batch=1)
 
 
-@job
-def category_spread(run: Run) -> DataFrame:
+def category_spread(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the departments that each customer buys from."""
+    run = Run(spark, data_dir, settings)
     return features.category_spread(weighted_lines(run.shop, "departments"))
 
 
-@job
-def purchase_sets(run: Run) -> DataFrame:
+def purchase_sets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the bought-or-not matrix of customers by products, storing no zeros."""
+    run = Run(spark, data_dir, settings)
     sets = purchases.purchase_sets(purchases.purchase_cells(run.shop))
     return run.output.publish("purchase_sets", sets).select(
         "user_id",
@@ -45,39 +50,51 @@ def purchase_sets(run: Run) -> DataFrame:
     )
 
 
-@job
-def standardized_features(run: Run) -> DataFrame:
+def standardized_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give complete, z-scored features, so that none dominates by its units."""
+    run = Run(spark, data_dir, settings)
     return run.profiles.standardized()
 
 
-@job
-def feature_statistics(run: Run) -> DataFrame:
+def feature_statistics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Describe each feature: gaps, range, spread, zeros and whether it is binary."""
+    run = Run(spark, data_dir, settings)
     return run.profiles.statistics()
 
 
-@job
-def approx_feature_quantiles(run: Run) -> DataFrame:
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate percentiles of each feature, to reveal long tails and unequal scales."""
-    table = features.customer_features(run.shop, run.settings.features)
+    run = Run(spark, data_dir, settings)
+    table = features.customer_features(run.shop, settings.features)
     return features.estimate_quantiles(table, FEATURE_PERCENTS)
 
 
-@job
-def feature_correlation(run: Run) -> DataFrame:
+def feature_correlation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the correlation matrix of the features; null where a feature is constant."""
+    run = Run(spark, data_dir, settings)
     return run.profiles.matrix_table(run.profiles.moments.correlation(), "correlation")
 
 
-@job
-def regularized_covariance(run: Run) -> DataFrame:
+def regularized_covariance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the regularised covariance matrix behind the Mahalanobis distance."""
-    covariance = run.profiles.moments.covariance(run.settings.ridge)
+    run = Run(spark, data_dir, settings)
+    covariance = run.profiles.moments.covariance(settings.ridge)
     return run.profiles.matrix_table(covariance, "covariance")
 
 
-@job
-def product_correlation(run: Run) -> DataFrame:
+def product_correlation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Correlate the purchase flags of every two commonly bought products."""
+    run = Run(spark, data_dir, settings)
     return run.purchases.product_correlation()

@@ -5,23 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from basketspace.operators import audits, profiling
 from basketspace.operators.baskets import merge_baskets
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
 from basketspace.session import concurrently
+from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources import deliveries
 from basketspace.sources.tables import COLUMNS, SHOP_TABLES, Shop
 from basketspace.sources.workspace import materialize
 
 
-@job
-def basket_lines(run: Run) -> DataFrame:
+def basket_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the five tables, keep the history orders and publish the basket lines."""
+    run = Run(spark, data_dir, settings)
     output, merged = run.output, merge_baskets(run.shop)
     lines, _, _ = concurrently(
-        run.spark,
+        spark,
         lambda: output.publish("basket_lines", merged),
         lambda: output.report("filter_audit", audits.filter_audit(run.shop)),
         lambda: output.report("distinct_counts", profiling.distinct_counts(merged)),
@@ -29,55 +30,61 @@ def basket_lines(run: Run) -> DataFrame:
     return lines
 
 
-@job
-def csv_basket_lines(run: Run) -> DataFrame:
+def csv_basket_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the five kinds of CSV deliveries, merge them and publish the basket lines."""
+    run = Run(spark, data_dir, settings)
     records = _load(run, SHOP_TABLES)
     shop = Shop.from_frames(**{kind: rows.select(*COLUMNS[kind]) for kind, rows in records.items()})
     lines, _ = concurrently(
-        run.spark,
+        spark,
         lambda: run.output.publish("basket_lines", merge_baskets(shop)),
         lambda: run.output.report("stage_shapes", audits.stage_shapes(shop)),
     )
     return lines
 
 
-@job
-def scan_order_lines(run: Run) -> DataFrame:
+def scan_order_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Read the order line deliveries into three typed columns, whatever their column order."""
+    run = Run(spark, data_dir, settings)
     return _load(run, ["order_lines"])["order_lines"].drop("kind", "file_name")
 
 
-@job
-def scan_orders(run: Run) -> DataFrame:
+def scan_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the order deliveries with their declared types, carrying ``channel`` through."""
+    run = Run(spark, data_dir, settings)
     return _load(run, ["orders"])["orders"].drop("kind", "file_name")
 
 
-@job
-def scan_products(run: Run) -> DataFrame:
+def scan_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the product deliveries, keeping names with quotes and commas intact."""
+    run = Run(spark, data_dir, settings)
     return _load(run, ["products"])["products"].drop("kind", "file_name")
 
 
-@job
-def scan_lookups(run: Run) -> DataFrame:
+def scan_lookups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the aisle and department deliveries into one table of ids and names."""
+    run = Run(spark, data_dir, settings)
     aisles, departments = _load(run, ["aisles", "departments"]).values()
     lookups = aisles.union(departments).drop("file_id", "file_name")
     return lookups.toDF("kind", "lookup_id", "lookup_name")
 
 
-@job
-def csv_rejected_records(run: Run) -> DataFrame:
+def csv_rejected_records(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Quarantine every delivered record that breaks its schema, with its place and reason."""
+    run = Run(spark, data_dir, settings)
     records = _parse(run, SHOP_TABLES).values()
     return run.output.publish("rejected_records", deliveries.rejected(records))
 
 
-@job
-def csv_file_audit(run: Run) -> DataFrame:
+def csv_file_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for each delivered file whether it is readable, what it yields and if it is a repeat."""
+    run = Run(spark, data_dir, settings)
     records = _parse(run, SHOP_TABLES)
     order_audit, catalog_audit = (
         deliveries.audit_files(

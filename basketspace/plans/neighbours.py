@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketspace.operators import anchors, set_join
 from basketspace.operators.components import connected_components
 from basketspace.operators.neighbours import nearest_neighbours
 from basketspace.operators.set_neighbours import approximate_neighbours
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
+from basketspace.settings import DEFAULTS, Settings
 
 NEIGHBOURS = 10
 EXACT_NEIGHBOURS = 5
@@ -20,17 +21,21 @@ PURCHASE_QUALITY = 0.86
 OVERLAP_METRICS = ("cosine", "euclidean", "jaccard")
 
 
-@job
-def anchor_neighbours(run: Run) -> DataFrame:
+def anchor_neighbours(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find the ten profiles nearest to each anchor customer, under each metric."""
+    run = Run(spark, data_dir, settings)
     space, listed = run.profiles, run.table("anchor_customers")
-    metrics = [space.metric(name) for name in run.settings.metrics]
+    metrics = [space.metric(name) for name in settings.metrics]
     return anchors.anchor_neighbours(space.points, listed, metrics, NEIGHBOURS)
 
 
-@job
-def neighbour_overlap(run: Run) -> DataFrame:
+def neighbour_overlap(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show for each anchor how much the metric changes whose purchases count as similar."""
+    run = Run(spark, data_dir, settings)
     space, listed = run.purchases, run.table("anchor_customers")
     metrics = [space.metric(name) for name in OVERLAP_METRICS]
     found = anchors.anchor_neighbours(space.points, listed, metrics, NEIGHBOURS)
@@ -39,36 +44,45 @@ def neighbour_overlap(run: Run) -> DataFrame:
     return anchors.shared_neighbours(with_lonely, OVERLAP_METRICS)
 
 
-@job
-def nearest_customers(run: Run) -> DataFrame:
+def nearest_customers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find every customer's five exactly nearest profiles, by Euclidean distance."""
+    run = Run(spark, data_dir, settings)
     return _profile_neighbours(run, F.col("vec"), EXACT_NEIGHBOURS, recall=1.0)
 
 
-@job
-def approx_mahalanobis_neighbours(run: Run) -> DataFrame:
+def approx_mahalanobis_neighbours(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build the approximate ten-neighbour graph of all profiles, by Mahalanobis distance."""
+    run = Run(spark, data_dir, settings)
     whitened = run.profiles.transformed(run.profiles.whitening)
     return _profile_neighbours(run, whitened, NEIGHBOURS, PROFILE_RECALL)
 
 
-@job
-def approx_jaccard_neighbours(run: Run) -> DataFrame:
+def approx_jaccard_neighbours(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find ten close purchase lookalikes for every customer, trading exactness for scale."""
-    sets, seed = run.purchases.points, run.settings.seed
+    run = Run(spark, data_dir, settings)
+    sets, seed = run.purchases.points, settings.seed
     return approximate_neighbours(sets, NEIGHBOURS, PURCHASE_QUALITY, seed)
 
 
-@job
-def similar_customer_pairs(run: Run) -> DataFrame:
+def similar_customer_pairs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find all pairs of established customers whose purchases overlap strongly."""
+    run = Run(spark, data_dir, settings)
     return _exact_lookalikes(run).customer_pairs()
 
 
-@job
-def approx_similar_pairs(run: Run) -> DataFrame:
+def approx_similar_pairs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find nearly all strongly overlapping pairs, more cheaply than the exact search."""
-    settings = run.settings
+    run = Run(spark, data_dir, settings)
     lookalikes = set_join.approximate_lookalikes(
         run.purchases.points,
         settings.lookalike_similarity,
@@ -78,9 +92,11 @@ def approx_similar_pairs(run: Run) -> DataFrame:
     return lookalikes.customer_pairs().drop("shared_products")
 
 
-@job
-def lookalike_groups(run: Run) -> DataFrame:
+def lookalike_groups(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Group the customers who are linked by chains of strongly overlapping purchases."""
+    run = Run(spark, data_dir, settings)
     groups = connected_components(_exact_lookalikes(run).edges())
     return groups.toDF("user_id", "group_id", "group_size")
 

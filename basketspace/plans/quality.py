@@ -2,79 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from basketspace.operators import audits, health, profiling
 from basketspace.operators.baskets import merge_baskets, weighted_lines
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
+from basketspace.settings import DEFAULTS, Settings
 
 PREVIEW_ROWS = 5
 
 
-@job
-def stage_shapes(run: Run) -> DataFrame:
+def stage_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the rows and columns of the inputs and merge stages, to see where rows multiply."""
+    run = Run(spark, data_dir, settings)
     return audits.stage_shapes(run.shop)
 
 
-@job
-def filter_audit(run: Run) -> DataFrame:
+def filter_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for the merged lines that the history filter drops, and why."""
+    run = Run(spark, data_dir, settings)
     return audits.filter_audit(run.shop)
 
 
-@job
-def join_key_audit(run: Run) -> DataFrame:
+def join_key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure null keys, orphans and fan-out at each merge, which a left join keeps quiet about."""
+    run = Run(spark, data_dir, settings)
     return audits.join_key_audit(run.shop)
 
 
-@job
-def split_distribution(run: Run) -> DataFrame:
+def split_distribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the orders per split label, the most frequent first."""
+    run = Run(spark, data_dir, settings)
     return profiling.split_distribution(run.shop.orders)
 
 
-@job
-def basket_summary(run: Run) -> DataFrame:
+def basket_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the headline statistics of all basket lines."""
+    run = Run(spark, data_dir, settings)
     return profiling.summarize(weighted_lines(run.shop, "departments"))
 
 
-@job
-def column_profile(run: Run) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the name, type and null count of every column of the basket lines."""
+    run = Run(spark, data_dir, settings)
     return profiling.column_profile(weighted_lines(run.shop, "departments", "aisles"))
 
 
-@job
-def preview_rows(run: Run) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the first five basket lines, the same ones on every run."""
+    run = Run(spark, data_dir, settings)
     return profiling.preview(merge_baskets(run.shop), PREVIEW_ROWS)
 
 
-@job
-def approx_distinct_counts(run: Run) -> DataFrame:
+def approx_distinct_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate customers, orders and products per department, as a quick look at a large load."""
+    run = Run(spark, data_dir, settings)
     return profiling.estimate_distinct_counts(weighted_lines(run.shop, "departments"))
 
 
-@job
-def health_report(run: Run) -> DataFrame:
+def health_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all health checks on the basket lines, and warn if any of them fails."""
+    run = Run(spark, data_dir, settings)
     lines = weighted_lines(run.shop, "departments")
-    report = run.output.report("health", health.health_report(lines, run.settings.min_departments))
+    report = run.output.report("health", health.health_report(lines, settings.min_departments))
     health.verdict(report, "the basket lines")
     return report
 
 
-@job
-def check_binary_domain(run: Run) -> DataFrame:
+def check_binary_domain(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List every value of the reorder flag, and mark those other than 0 and 1."""
+    run = Run(spark, data_dir, settings)
     return health.reorder_flag_values(weighted_lines(run.shop))
 
 
-@job
-def check_duplicates(run: Run) -> DataFrame:
+def check_duplicates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List each customer, order and product that the basket lines hold more than once."""
+    run = Run(spark, data_dir, settings)
     return health.duplicate_lines(weighted_lines(run.shop))

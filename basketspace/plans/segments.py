@@ -3,66 +3,78 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketspace.operators import segments
 from basketspace.operators.baskets import HISTORY, NEWEST
 from basketspace.operators.features import customer_features
+from basketspace.operators.medoids import Medoids
 from basketspace.operators.profiles import filled_vector
 from basketspace.operators.sampling import draw
 from basketspace.operators.tasks import local_table
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
 from basketspace.session import concurrently
+from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources.workspace import materialize
 
 SWEEP_COUNTS = range(2, 11)
 TOP_PRODUCTS = 10
+JACCARD_MODEL = "jaccard_model"
 
 
-@job
-def kmeans_segments(run: Run) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split all profiles into k-means segments."""
-    model = segments.kmeans(run.profiles, run.settings.clusters, run.settings.seed)
+    run = Run(spark, data_dir, settings)
+    model = segments.kmeans(run.profiles, settings.clusters, settings.seed)
     return _per_customer(run.profiles.points, model.membership())
 
 
-@job
-def manhattan_segments(run: Run) -> DataFrame:
+def manhattan_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cluster all profiles around medians, which outlying features cannot drag along."""
-    model = segments.kmedians(run.profiles, run.settings.clusters, run.settings.seed)
+    run = Run(spark, data_dir, settings)
+    model = segments.kmedians(run.profiles, settings.clusters, settings.seed)
     return _per_customer(run.profiles.points, model.membership())
 
 
-@job
-def mahalanobis_segments(run: Run) -> DataFrame:
+def mahalanobis_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cluster all profiles by the Mahalanobis distance, which allows for scale and correlation."""
+    run = Run(spark, data_dir, settings)
     space = run.profiles
-    model = segments.kmeans(space, run.settings.clusters, run.settings.seed, space.whitening)
+    model = segments.kmeans(space, settings.clusters, settings.seed, space.whitening)
     return _per_customer(space.points, model.membership())
 
 
-@job
-def cosine_segments(run: Run) -> DataFrame:
+def cosine_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cluster all customers by the direction of their purchase vectors, over all products."""
-    return segments.direction_segments(run.purchases, run.settings.clusters, run.settings.seed)
+    run = Run(spark, data_dir, settings)
+    return segments.direction_segments(run.purchases, settings.clusters, settings.seed)
 
 
-@job
-def jaccard_segments(run: Run) -> DataFrame:
-    """Cluster all customers by purchase overlap, around representative customers."""
-    return _per_customer(run.purchases.points, jaccard_medoids(run).nearest())
+def jaccard_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Cluster all customers by purchase overlap, and save the representative customers' sets."""
+    run = Run(spark, data_dir, settings)
+    return _per_customer(run.purchases.points, publish_jaccard_model(run).nearest())
 
 
-@job
-def segment_top_products(run: Run) -> DataFrame:
+def segment_top_products(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Explain each Jaccard segment by the ten products that most set it apart."""
-    space, medoids = run.purchases, jaccard_medoids(run)
+    run = Run(spark, data_dir, settings)
+    space, medoids = run.purchases, _jaccard_medoids(run)
     segmented = materialize(space.points.withColumn("cluster", medoids.nearest()["cluster"]))
     top = materialize(space.distinctive_products(segmented, TOP_PRODUCTS))
     listed = run.shop.products.join(top, "product_id", "left_semi")
+    names = listed.select("product_id", "product_name").distinct()
     medoid_ids = F.lit(medoids.customers["user_id"].to_pylist()).cast("array<bigint>")
-    return top.join(listed.select("product_id", "product_name").distinct(), "product_id", "left").select(
+    return top.join(names, "product_id", "left").select(
         "cluster",
         "product_rank",
         medoid_ids[F.col("cluster")].alias("medoid_id"),
@@ -73,21 +85,25 @@ def segment_top_products(run: Run) -> DataFrame:
     )
 
 
-@job
-def segment_profiles(run: Run) -> DataFrame:
+def segment_profiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Describe the k-means segments of the z-scored profiles by size and average features."""
+    run = Run(spark, data_dir, settings)
     space = run.profiles
-    model = segments.kmeans(space, run.settings.clusters, run.settings.seed, space.scaling)
+    model = segments.kmeans(space, settings.clusters, settings.seed, space.scaling)
     means = (F.avg(F.col("vec")[place]).alias(name) for place, name in enumerate(space.names))
     members = space.points.withColumn("cluster", model.membership()["cluster"])
     return members.groupBy("cluster").agg(F.count("*").alias("customers"), *means)
 
 
-@job
-def cluster_count_sweep(run: Run) -> DataFrame:
+def cluster_count_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the centres and costs of k-means for two to ten clusters, to choose their number."""
+    run = Run(spark, data_dir, settings)
     space = run.profiles
-    models = segments.kmeans_runs(space, [(count, run.settings.seed) for count in SWEEP_COUNTS])
+    models = segments.kmeans_runs(space, [(count, settings.seed) for count in SWEEP_COUNTS])
     rows = [
         (count, cluster, model.sizes[cluster], model.costs[cluster], *model.centres[cluster])
         for count, model in zip(SWEEP_COUNTS, models)
@@ -97,18 +113,20 @@ def cluster_count_sweep(run: Run) -> DataFrame:
     types = {"k": "int", "cluster": "int", "customers": "bigint", "cost": "double"}
     types |= dict.fromkeys(space.names, "double")
     arrays = dict(zip(types, np.array(rows).reshape(-1, len(types)).T))
-    return local_table(run.spark, arrays, ", ".join(map(" ".join, types.items())))
+    return local_table(spark, arrays, ", ".join(map(" ".join, types.items())))
 
 
-@job
-def sample_model_scoring(run: Run) -> DataFrame:
+def sample_model_scoring(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit segments on the sample, save the model, and assign everyone else from the saved model."""
-    settings, features = run.settings, run.profiles.features
+    run = Run(spark, data_dir, settings)
+    features = run.profiles.features
     drawn = draw(features, settings.sample_size, settings.seed).drop("draw_rank")
     sample = run.profile_space(drawn)
     fitted = segments.kmeans(sample, settings.clusters, settings.seed)
     model = segments.SegmentModel(sample.fills, fitted.centres)
-    saved = run.output.publish("segment_model", model.to_table(run.spark))
+    saved = run.output.publish("segment_model", model.to_table(spark))
 
     others = features.join(sample.features, "user_id", "left_anti")
     assigned = _per_customer(others, segments.SegmentModel.from_table(saved).assign())
@@ -119,12 +137,13 @@ def sample_model_scoring(run: Run) -> DataFrame:
     return everyone.select("user_id", "in_sample", "cluster", "distance")
 
 
-@job
-def segment_migration(run: Run) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show who changes segment once their newest order counts; the centres stay as they are."""
-    settings = run.settings
+    run = Run(spark, data_dir, settings)
     model, refreshed = concurrently(
-        run.spark,
+        spark,
         lambda: segments.kmeans(run.profiles, settings.clusters, settings.seed),
         lambda: materialize(customer_features(run.shop, settings.features, [HISTORY, NEWEST])),
     )
@@ -137,8 +156,14 @@ def segment_migration(run: Run) -> DataFrame:
     )
 
 
-def jaccard_medoids(run: Run) -> segments.Medoids:
-    """The representative customers of the Jaccard segments."""
+def publish_jaccard_model(run: Run) -> Medoids:
+    """Choose the medoids of the Jaccard segments, and publish their complete sets."""
+    medoids = _jaccard_medoids(run)
+    run.output.publish(JACCARD_MODEL, medoids.to_table(run.spark))
+    return medoids
+
+
+def _jaccard_medoids(run: Run) -> Medoids:
     count, seed = run.settings.clusters, run.settings.seed
     return segments.kmedoids(run.purchases, ["jaccard"], count, seed)["jaccard"]
 

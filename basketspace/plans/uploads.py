@@ -2,46 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from basketspace.operators import uploads
 from basketspace.operators.moments import correlations
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
 from basketspace.session import concurrently
+from basketspace.settings import DEFAULTS, Settings
 
 NEIGHBOURS = 10
 # The share of the true neighbours that the search aims for.
 RECALL = 0.95
 
 
-@job
-def upload_advice(run: Run) -> DataFrame:
+def upload_advice(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fingerprint every upload and recommend a metric for it, with the reason."""
-    return uploads.upload_advice(_uploads(run).moments, run.settings.thresholds)
+    run = Run(spark, data_dir, settings)
+    return uploads.upload_advice(_uploads(run).moments, settings.thresholds)
 
 
-@job
-def upload_correlation(run: Run) -> DataFrame:
+def upload_correlation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the correlation matrix of every upload, whatever its width."""
+    run = Run(spark, data_dir, settings)
     return correlations(_uploads(run).moments, ["upload_id"])
 
 
-@job
-def approx_cosine_neighbours(run: Run) -> DataFrame:
+def approx_cosine_neighbours(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find ten close rows of the same upload for every usable row, by cosine distance."""
-    found = _uploads(run).cosine_neighbours(NEIGHBOURS, RECALL, run.settings.seed)
+    run = Run(spark, data_dir, settings)
+    found = _uploads(run).cosine_neighbours(NEIGHBOURS, RECALL, settings.seed)
     return found.select("row_id", "neighbour_rank", "upload_id", "neighbour_id", "distance")
 
 
-@job
-def segment_uploads(run: Run) -> DataFrame:
+def segment_uploads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Validate each upload, pick its metric, cluster under it and publish a t-SNE atlas."""
+    run = Run(spark, data_dir, settings)
     output, batch = run.output, _uploads(run)
-    advice = uploads.upload_advice(batch.moments, run.settings.thresholds)
+    advice = uploads.upload_advice(batch.moments, settings.thresholds)
     advice = output.report("upload_advice", advice)
     atlases, _ = concurrently(
-        run.spark,
-        lambda: batch.atlases(advice, run.settings),
+        spark,
+        lambda: batch.atlases(advice, settings),
         lambda: output.publish("unusable_rows", batch.unusable),
     )
     return output.publish("upload_atlases", atlases, partition_by=["upload_id"])

@@ -54,8 +54,13 @@ class TsneSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """The settings of all jobs; each job reads those that concern it."""
+    """The settings of all jobs; each job reads those that concern it.
 
+    Tables are published below ``output_dir``. Without one, each run gets a new folder under the
+    cluster's shared checkpoint folder.
+    """
+
+    output_dir: str | None = None
     seed: int = 42
 
     sample_size: int = 50_000

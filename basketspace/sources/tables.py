@@ -60,7 +60,7 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{_STORED_AS.get(name, name)}.parquet"
+    return f"{data_dir}/{_STORED_AS.get(name, name)}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -64,20 +64,35 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Location(spark, path).remove()
 
 
+def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a whole table and then its ``_SUCCESS`` marker, whatever the session's defaults."""
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    }
+    frame.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
+
+
 class Output:
     """The folder of one job's published tables; a new one in the shared folder by default."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self.folder = output_dir.rstrip("/") if output_dir else _new_folder(spark, "output")
+        self.folder = str(output_dir).rstrip("/") if output_dir else _new_folder(spark, "output")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether the table ``name`` has been published in full."""
+        return Location(self.spark, f"{self.path(name)}/_SUCCESS").exists()
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
     def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``frame`` as the table ``name``, replacing an earlier one, and read it back."""
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        replace_table(frame, self.path(name), partition_by)
         log.info("published %s", self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
@@ -97,7 +112,7 @@ class Output:
         marker = Location(self.spark, f"{self.path(name)}/_FINISHED_{run_key}")
         if marker.exists():
             log.info("resuming with the finished table %s", self.path(name))
-            return self.spark.read.parquet(self.path(name))
+            return self.read(name)
         table = self.publish(name, build())
         marker.touch()
         return table

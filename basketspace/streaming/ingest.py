@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketspace.functions.columns import utc_date
 from basketspace.operators.baskets import merge_baskets
 from basketspace.operators.health import DataQualityWarning
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
+from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources import deliveries
 from basketspace.sources.workspace import materialize
 from basketspace.streaming.runner import (
@@ -21,9 +22,11 @@ from basketspace.streaming.runner import (
 )
 
 
-@job
-def stream_csv_lines(run: Run) -> DataFrame:
+def stream_csv_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load order line CSV files as they arrive; a redelivered file is loaded only once."""
+    run = Run(spark, data_dir, settings)
     files = run.stream("order_files").where(F.col("kind") == "order_lines")
     # The state holds one digest per distinct file, not its text.
     first_deliveries = files.withColumn("key", deliveries.delivery_key()).dropDuplicates(["key"])
@@ -40,20 +43,24 @@ def stream_csv_lines(run: Run) -> DataFrame:
     return lines.read().drop("kind", "file_id")
 
 
-@job
-def stream_basket_lines(run: Run) -> DataFrame:
+def stream_basket_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge arriving order lines with orders and catalog, and append them to the basket table."""
+    run = Run(spark, data_dir, settings)
     lines = merge_baskets(run.shop.replace(order_lines=run.stream("order_lines")))
     return keep_appending(lines, run.output, "arrived_basket_lines")
 
 
-@job
-def stream_order_matching(run: Run) -> DataFrame:
+def stream_order_matching(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep a table of each order's state while orders and their lines arrive in any sequence.
 
     Both streams feed one aggregate per order. A stream-to-stream join would instead hold every
     line in its state, and could report a missing side only after a time limit.
     """
+    run = Run(spark, data_dir, settings)
     orders = run.stream("orders").select("order_id", "user_id", "eval_set", F.lit(0).alias("lines"))
     lines = run.stream("order_lines").select("order_id", F.lit(1).alias("lines"))
     status = (
@@ -75,9 +82,11 @@ def stream_order_matching(run: Run) -> DataFrame:
     return keep_current(states, run.output, "order_states", ["order_id"])
 
 
-@job
-def stream_daily_health(run: Run) -> DataFrame:
+def stream_daily_health(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep a table of each day's faults in the arriving lines; late rows correct past days."""
+    run = Run(spark, data_dir, settings)
     lines = run.stream("order_lines", ordered_at="timestamp")
     lines = lines.withColumn("order_day", utc_date("ordered_at"))
     faults = {
@@ -106,7 +115,8 @@ def stream_daily_health(run: Run) -> DataFrame:
         changed = materialize(batch)
         table.write(changed, number)
         failing = changed.where(~F.col("passed"))
-        count, first, last = failing.agg(F.count("*"), F.min("order_day"), F.max("order_day")).first()
+        span = failing.agg(F.count("*"), F.min("order_day"), F.max("order_day"))
+        count, first, last = span.first()
         if count:
             message = f"batch {number}: {count} days fail the health checks, from {first} to {last}"
             warnings.warn(message, DataQualityWarning, stacklevel=1)

@@ -6,6 +6,7 @@ grows with the keys seen, and is kept in RocksDB on the executors' disks rather
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def for_each_batch(
@@ -56,7 +58,7 @@ def versioned_table(
 
 def _drain(writer: DataStreamWriter, output: Output, name: str) -> None:
     writer = writer.option("checkpointLocation", output.path(f"checkpoints/{name}"))
-    with _state_defaults(output.spark):
+    with _starting, _state_defaults(output.spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

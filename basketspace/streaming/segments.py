@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketspace.functions.columns import as_rows, total
@@ -13,8 +13,9 @@ from basketspace.operators import segments
 from basketspace.operators.profiles import filled_vector
 from basketspace.operators.purchases import purchased_lines
 from basketspace.operators.segments import SegmentModel
-from basketspace.plans.context import Run, job
-from basketspace.plans.segments import jaccard_medoids
+from basketspace.plans.context import Run
+from basketspace.plans.segments import JACCARD_MODEL, publish_jaccard_model
+from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources.versioned import VersionedTable
 from basketspace.sources.workspace import materialize
 from basketspace.streaming.customers import feature_updates
@@ -26,14 +27,19 @@ _MODEL_SCHEMA = (
 )
 
 
-@job
-def stream_segment_assignment(run: Run) -> DataFrame:
+def stream_segment_assignment(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep every customer's Jaccard segment current, from medoids that were saved beforehand.
 
-    The model is the table ``jaccard_model`` in the output folder. If it is not there yet, it is
-    fitted once on the lines so far; it never changes afterwards.
+    The model is the table that ``jaccard_segments`` leaves in the output folder. If it is not
+    there yet, it is fitted once on the lines so far. The stream keeps a copy of its own, because
+    its state counts overlaps with exactly these medoids.
     """
-    model = run.output.stage("jaccard_model", "saved", lambda: jaccard_medoids(run).to_table(run.spark))
+    run = Run(spark, data_dir, settings)
+    if not run.output.has(JACCARD_MODEL):
+        publish_jaccard_model(run)
+    model = run.output.stage("assignment_model", "fixed", lambda: run.output.read(JACCARD_MODEL))
     lines = purchased_lines(run.stream("order_lines"), run.shop.orders)
     new_cells = lines.select("user_id", "product_id").dropDuplicates()
     return keep_current(_assign(new_cells, model), run.output, "purchase_segments", ["user_id"])
@@ -69,17 +75,20 @@ def _assign(cells: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-@job
-def stream_segment_learning(run: Run) -> DataFrame:
+def stream_segment_learning(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Let the k-means centres follow the changing profiles; returns each segment's size and centre.
 
     The model is saved after every batch, as a table that ``SegmentModel.from_table`` loads.
     """
-    updates, names = feature_updates(run), run.settings.features
+    run = Run(spark, data_dir, settings)
+    updates, names = feature_updates(run), settings.features
     learner = _Learner(run, updates)
     for_each_batch(updates, run.output, "segment_learning", learner.learn)
     centre = (F.max(F.when(F.col("feature") == n, F.col("centre"))).alias(n) for n in names)
-    return learner.models.read().groupBy("cluster").agg(F.max("members").alias("customers"), *centre)
+    size = F.max("members").alias("customers")
+    return learner.models.read().groupBy("cluster").agg(size, *centre)
 
 
 class _Learner:
@@ -145,4 +154,5 @@ def _model_from(sums: DataFrame) -> DataFrame:
     feature = Window.partitionBy("feature")
     mean = F.try_divide(F.sum("sum").over(feature), F.sum("known").over(feature))
     filled = F.col("sum") + F.col("fill") * (F.col("members") - F.col("known"))
-    return totals.withColumn("fill", F.zeroifnull(mean)).withColumn("centre", filled / F.col("members"))
+    with_fills = totals.withColumn("fill", F.zeroifnull(mean))
+    return with_fills.withColumn("centre", filled / F.col("members"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketspace.functions.moments import MOMENTS_SCHEMA
 from basketspace.operators import uploads
 from basketspace.operators.moments import group_moments, merge_moments
-from basketspace.plans.context import Run, job
+from basketspace.plans.context import Run
+from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources.versioned import VersionedTable
 from basketspace.sources.workspace import materialize
 from basketspace.streaming.runner import for_each_batch, versioned_table
@@ -16,16 +17,18 @@ from basketspace.streaming.runner import for_each_batch, versioned_table
 _SHAPE = ["upload_id", "dimensions"]
 
 
-@job
-def stream_upload_advice(run: Run) -> DataFrame:
+def stream_upload_advice(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep each upload's fingerprint and metric current.
 
     No row is kept. The state is one row of mergeable moments per upload and vector length, so
     another length can become the commonest at any time.
     """
-    thresholds = run.settings.thresholds
+    run = Run(spark, data_dir, settings)
+    thresholds = settings.thresholds
     schema = f"upload_id bigint, dimensions int, {MOMENTS_SCHEMA}"
-    moments = VersionedTable(run.spark, run.output.path("upload_moments"), schema, _SHAPE)
+    moments = VersionedTable(spark, run.output.path("upload_moments"), schema, _SHAPE)
     like = uploads.upload_advice(moments.read(before=0), thresholds)
     advice = versioned_table(run.output, "current_upload_advice", like, ["upload_id"])
 

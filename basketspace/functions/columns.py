@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 TIE_DECIMALS = 9
 
 
-def comparable(value: Column | str) -> Column:
+def comparable(value: str) -> Column:
     """``value`` at the precision at which it is ranked or held against a threshold."""
-    return F.round(value, TIE_DECIMALS)
+    # The built-in ``round`` would take each double through decimal text, at many times the cost.
+    return F.rint(F.col(value) * 10.0**TIE_DECIMALS) / 10.0**TIE_DECIMALS
 
 
 def contains_word(column: str, word: str) -> Column:

@@ -1,47 +1,48 @@
-"""The metrics as column expressions, for rows that already hold both customers of a pair.
-
-Short vectors are expanded into plain arithmetic, which runs in generated code; the higher-order
-array functions would be interpreted.
-"""
+"""The metrics as column expressions, for rows that already hold both customers of a pair."""
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketspace.functions.columns import linear_combination
 
+def vector_parts(values: Sequence[Column], whitened: Sequence[Column] = ()) -> list[Column]:
+    """What :func:`vector_distance` needs of one short vector, to be computed once per customer.
 
-def vector_distance(name: str, a: str, b: str, dimensions: int) -> Column:
-    """The Euclidean, Manhattan, cosine or Jaccard distance of two array columns."""
+    Vectors travel as plain columns, because arithmetic on those runs in generated code while
+    the higher-order array functions are interpreted.
+    """
+    flags = sum((value != 0).cast("bigint") * (1 << place) for place, value in enumerate(values))
+    return [
+        *(value.alias(f"value{place}") for place, value in enumerate(values)),
+        *(value.alias(f"white{place}") for place, value in enumerate(whitened)),
+        sum(value * value for value in values).alias("square"),
+        flags.alias("flags"),
+    ]
 
-    def summed(term: str) -> Column:
-        terms = (term.format(a=f"{a}[{i}]", b=f"{b}[{i}]") for i in range(dimensions))
-        return F.expr(" + ".join(terms))
 
-    if name == "euclidean":
-        return F.sqrt(summed("({a} - {b}) * ({a} - {b})"))
-    if name == "manhattan":
-        return summed("abs({a} - {b})")
-    if name == "cosine":
-        norm_a, norm_b = summed("{a} * {a}"), summed("{b} * {b}")
-        turned = F.greatest(1 - summed("{a} * {b}") / F.sqrt(norm_a * norm_b), F.lit(0.0))
-        with_zero_vector = (norm_a != norm_b).cast("double")
-        return F.when(norm_a * norm_b > 0, turned).otherwise(with_zero_vector)
-    if name == "jaccard":
-        either = summed("int({a} != 0 or {b} != 0)")
-        return summed("int(({a} != 0) != ({b} != 0))") / F.greatest(either, F.lit(1))
-    raise ValueError(f"no vector formula for the metric {name}")
+def vector_distance(name: str, dimensions: int) -> Column:
+    """The distance between two sets of :func:`vector_parts`, suffixed with ``_a`` and ``_b``."""
 
+    def summed(term: str) -> str:
+        return "(" + " + ".join(term.format(i=place) for place in range(dimensions)) + ")"
 
-def whitened_length(terms: list[str], transform: np.ndarray) -> Column:
-    """The length of the vector of SQL ``terms`` after multiplication with ``transform``."""
-    return F.sqrt(sum(F.pow(linear_combination(terms, axis), 2) for axis in transform.T))
+    similarity = summed("value{i}_a * value{i}_b") + " / sqrt(square_a * square_b)"
+    with_zero_vector = "double(square_a != square_b)"
+    formulas = {
+        "euclidean": "sqrt" + summed("pow(value{i}_a - value{i}_b, 2)"),
+        "manhattan": summed("abs(value{i}_a - value{i}_b)"),
+        "cosine": f"if(square_a * square_b > 0, greatest(1 - {similarity}, 0), {with_zero_vector})",
+        "jaccard": "bit_count(flags_a ^ flags_b) / greatest(bit_count(flags_a | flags_b), 1)",
+        "mahalanobis": "sqrt" + summed("pow(white{i}_a - white{i}_b, 2)"),
+    }
+    return F.expr(formulas[name])
 
 
 def set_distance(name: str, size_a: Column, size_b: Column, shared: Column) -> Column:
-    """The same four distances for bought-or-not flags, from two set sizes and their overlap."""
+    """A distance between bought-or-not flags, from two set sizes and their overlap."""
     differing = (size_a + size_b - 2 * shared).cast("double")
     if name == "euclidean":
         return F.sqrt(differing)

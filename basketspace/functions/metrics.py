@@ -7,7 +7,7 @@ in either vector space. Listed pairs are measured by :mod:`basketspace.functions
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -15,6 +15,7 @@ from basketspace.functions.batches import ArrowColumn, SetRows, tiles, to_matrix
 from basketspace.functions.moments import Moments, whitening
 
 Points = np.ndarray | SetRows
+Measure = Callable[[Points], np.ndarray]
 
 # Distances that differ by less than this share count as a tie.
 _TIE_TOLERANCE = 1e-12
@@ -31,8 +32,12 @@ class Metric(ABC):
         return to_matrix(values)
 
     @abstractmethod
+    def against(self, targets: Points) -> Measure:
+        """A function that gives the distance from each of its rows to each target."""
+
     def distances(self, rows: Points, targets: Points) -> np.ndarray:
         """The distance from each row to each target."""
+        return np.vstack(list(self.tiled(rows, targets)))
 
     def precise_distances(self, rows: Points, targets: Points) -> np.ndarray:
         """:meth:`distances` to the last digits, for use where ties matter."""
@@ -40,7 +45,8 @@ class Metric(ABC):
 
     def tiled(self, rows: Points, targets: Points) -> Iterator[np.ndarray]:
         """:meth:`distances` for a few rows at a time."""
-        return (self.distances(rows[tile], targets) for tile in tiles(len(rows), len(targets)))
+        measure = self.against(targets)
+        return (measure(rows[tile]) for tile in tiles(len(rows), len(targets)))
 
     def totals(self, rows: Points, targets: Points) -> np.ndarray:
         """Each row's summed distance to all targets."""
@@ -50,15 +56,18 @@ class Metric(ABC):
 class Euclidean(Metric):
     name = "euclidean"
 
-    def distances(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        norms = _squared_norms(rows)[:, None]
-        squares = (-2 * rows) @ targets.T
-        squares += norms
-        squares += _squared_norms(targets)
-        # The expanded square cancels for close pairs, so those are measured directly.
-        near, target = np.divmod(np.flatnonzero(squares < 1e-6 * norms), len(targets))
-        squares[near, target] = _squared_norms(rows[near] - targets[target])
-        return np.sqrt(squares, out=squares)
+    def against(self, targets: np.ndarray) -> Measure:
+        theirs = np.vstack([-2 * targets.T, np.ones(len(targets)), _squared_norms(targets)])
+
+        def measure(rows: np.ndarray) -> np.ndarray:
+            norms = _squared_norms(rows)
+            squares = np.column_stack([rows, norms, np.ones(len(rows))]) @ theirs
+            # The expanded square cancels for close pairs, so those are measured directly.
+            near, target = np.divmod(np.flatnonzero(squares < 1e-6 * norms[:, None]), len(targets))
+            squares[near, target] = _squared_norms(rows[near] - targets[target])
+            return np.sqrt(squares, out=squares)
+
+        return measure
 
     def precise_distances(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         return np.sqrt(np.stack([_squared_norms(rows - target) for target in targets], axis=1))
@@ -79,12 +88,17 @@ class Mahalanobis(Euclidean):
 class Manhattan(Metric):
     name = "manhattan"
 
-    def distances(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        sums = np.zeros((len(rows), len(targets)))
-        gaps = np.empty_like(sums)
-        for ours, theirs in zip(rows.T, np.ascontiguousarray(targets.T)):
-            sums += np.abs(np.subtract(ours[:, None], theirs, out=gaps), out=gaps)
-        return sums
+    def against(self, targets: np.ndarray) -> Measure:
+        by_dimension = np.ascontiguousarray(targets.T)
+
+        def measure(rows: np.ndarray) -> np.ndarray:
+            sums = np.zeros((len(rows), len(targets)))
+            gaps = np.empty_like(sums)
+            for ours, theirs in zip(rows.T, by_dimension):
+                sums += np.abs(np.subtract(ours[:, None], theirs, out=gaps), out=gaps)
+            return sums
+
+        return measure
 
     def totals(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """By prefix sums over each sorted dimension, without visiting the pairs."""
@@ -106,8 +120,8 @@ class Cosine(Metric):
         vectors /= np.abs(vectors).max(axis=1, keepdims=True)
         return vectors / np.sqrt(_squared_norms(vectors))[:, None]
 
-    def distances(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return _snap_to_zero(1 - rows @ targets.T, 1)
+    def against(self, targets: np.ndarray) -> Measure:
+        return lambda rows: _snap_to_zero(1 - rows @ targets.T, 1)
 
     def totals(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """By one product with the sum of the targets, without visiting the pairs."""
@@ -122,10 +136,15 @@ class Jaccard(Metric):
     def encode(self, values: ArrowColumn) -> np.ndarray:
         return (to_matrix(values) != 0).astype(float)
 
-    def distances(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        shared = rows @ targets.T
-        either = _squared_norms(rows)[:, None] + _squared_norms(targets) - shared
-        return (either - shared) / np.maximum(either, 1)
+    def against(self, targets: np.ndarray) -> Measure:
+        sizes = targets.sum(axis=1)
+
+        def measure(rows: np.ndarray) -> np.ndarray:
+            shared = rows @ targets.T
+            either = rows.sum(axis=1, keepdims=True) + sizes - shared
+            return (either - shared) / np.maximum(either, 1)
+
+        return measure
 
     def totals(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """By the distinct patterns of non-zero dimensions, of which profiles have few."""
@@ -146,7 +165,10 @@ class SetMetric(Metric):
     def encode(self, values: ArrowColumn) -> SetRows:
         return SetRows.from_arrow(values)
 
-    def distances(self, rows: SetRows, targets: SetRows) -> np.ndarray:
+    def against(self, targets: SetRows) -> Measure:
+        return lambda rows: self._measure(rows, targets)
+
+    def _measure(self, rows: SetRows, targets: SetRows) -> np.ndarray:
         shared = rows.overlaps(targets).astype(float)
         ours, theirs = rows.sizes[:, None].astype(float), targets.sizes.astype(float)
         if self.name == "cosine":

@@ -114,6 +114,7 @@ def whitening(covariance: np.ndarray, ridge: float) -> np.ndarray:
     """``W`` such that the length of ``(a - b) @ W`` is the Mahalanobis distance of a and b.
 
     The matrix is brought to unit diagonal first, so features of any scale keep their precision.
+    ``W`` is triangular, which halves the terms of a column expression that applies it.
     """
     regularized = covariance + ridge * np.eye(len(covariance))
     scale = np.sqrt(np.diag(regularized))
@@ -122,7 +123,8 @@ def whitening(covariance: np.ndarray, ridge: float) -> np.ndarray:
     floor = np.finfo(float).eps * len(covariance)
     if not ridge and np.any(variances <= 100 * floor):
         raise ValueError("the covariance matrix is singular; turn regularisation on")
-    return axes / np.sqrt(np.maximum(variances, floor)) / scale[:, None]
+    transform = axes / np.sqrt(np.maximum(variances, floor)) / scale[:, None]
+    return np.linalg.qr(transform.T, mode="r").T
 
 
 def principal_axes(covariance: np.ndarray, count: int) -> np.ndarray:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketspace.functions.skew import splittable
 from basketspace.sources.tables import Shop
 
 # The split labels of a customer's purchase history and of their newest order.
@@ -30,7 +31,7 @@ def labelled_orders(orders: DataFrame, labels: Sequence[str] = (HISTORY,)) -> Da
 def order_owners(orders: DataFrame) -> DataFrame:
     """The known customer of each history order, once per order."""
     owned = labelled_orders(orders).where(F.col("user_id").isNotNull())
-    return owned.select("order_id", "user_id").dropDuplicates(["order_id"])
+    return splittable(owned.select("order_id", "user_id").dropDuplicates(["order_id"]))
 
 
 def merge_baskets(shop: Shop, labels: Sequence[str] = (HISTORY,)) -> DataFrame:
@@ -71,7 +72,7 @@ def line_weight(lines: DataFrame) -> Column:
 def count_copies(table: DataFrame, key: str, name: str) -> DataFrame:
     """One row per key, with the number of its copies in the column ``name``."""
     others = (F.first(column).alias(column) for column in table.columns if column != key)
-    return table.groupBy(key).agg(*others, F.count("*").alias(name))
+    return splittable(table.groupBy(key).agg(*others, F.count("*").alias(name)))
 
 
 def _attach(lines: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:

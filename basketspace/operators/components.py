@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketspace.functions.skew import splittable
 from basketspace.sources.workspace import materialize
 
 
@@ -21,13 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    leaves = edges.join(sizes, "low").select("high", "low", "size")
+    leaves = edges.join(splittable(sizes), "low").select("high", "low", "size")
     return leaves.union(sizes.select("low", "low", "size")).toDF("node", "component", "size")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     """The smallest neighbour of each node that has a smaller one."""
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return splittable(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from basketspace.functions.keys import uniform
 from basketspace.operators.ranking import first_rows
 from basketspace.session import concurrently
 
+_LEAST_IMPORTANCE = 1e-30
+
 
 def weighted_sample(
     points: DataFrame, importance: Column, size: int, seed: int
@@ -22,22 +24,17 @@ def weighted_sample(
     over everyone (priority sampling: Duffield, Lund and Thorup 2007).
     """
     drawn = points.withColumns(
-        {"_draw": uniform("user_id", seed), "_importance": importance.cast("double")}
-    )
-    favoured = drawn.where(F.col("_importance") > 0)
-    favoured = favoured.withColumn("_priority", F.col("_draw") / F.col("_importance"))
-    plain, remote = concurrently(
+        {"_draw": uniform("user_id", seed), "_importance": importance + _LEAST_IMPORTANCE}
+    ).withColumn("_priority", F.col("_draw") / F.col("_importance"))
+    plain, favoured = concurrently(
         points.sparkSession,
         first_rows(drawn, ["_draw", "user_id"], size).toArrow,
-        first_rows(favoured, ["_priority", "user_id"], size).toArrow,
+        first_rows(drawn, ["_priority", "user_id"], size).toArrow,
     )
-    both = pa.concat_tables([plain, remote.drop_columns("_priority")], promote_options="default")
+    both = pa.concat_tables([plain, favoured])
     sample = both.take(np.unique(both["user_id"].to_numpy(), return_index=True)[1]).sort_by("_draw")
     chances = np.ones(len(sample))
     if len(plain) == size:
-        importances = sample["_importance"].to_numpy()
-        chances = (importances > 0).astype(float)
-        if len(remote) == size:
-            chances = importances * remote["_priority"].to_numpy().max()
+        chances = sample["_importance"].to_numpy() * favoured["_priority"].to_numpy().max()
         chances = chances.clip(plain["_draw"].to_numpy().max(), 1)
     return sample.select(points.columns), 1 / chances

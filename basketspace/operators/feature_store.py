@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketspace.operators.features import customer_activity, features_of, merge_activity
+from basketspace.operators.features import (
+    FACTS_SCHEMA,
+    customer_activity,
+    features_of,
+    merge_activity,
+)
 from basketspace.sources.versioned import VersionedTable
 
 
@@ -19,38 +24,48 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
-        self.spark, self.folder, self.names = spark, folder, names
+        self.names = names
+        activity = self._activity_of(spark.createDataFrame([], FACTS_SCHEMA), batch=0)
+        features = self._features_of(activity, batch=0)
+        self._activity = VersionedTable(spark, f"{folder}/activity", activity.schema)
+        self._features = VersionedTable(spark, f"{folder}/features", features.schema, ["user_id"])
 
-    def apply(self, facts: DataFrame, batch: int) -> DataFrame:
-        """Upsert the customers of this batch, and return the table as the batch leaves it.
+    def apply(self, facts: DataFrame, batch: int) -> None:
+        """Upsert the customers of this batch, and leave all others as they are.
 
-        Batches are numbered upwards by the caller; one that has been applied is not applied
-        again. ``change_kind`` is ``inserted``, ``updated`` or ``unchanged``.
+        The caller numbers the batches upwards. One that has been applied is not applied again.
         """
-        arrived = customer_activity(facts, self.names).withColumn("batch", F.lit(batch))
-        activity = VersionedTable(self.spark, f"{self.folder}/activity", arrived.schema)
-        if not activity.has_batch(batch):
-            activity.write(arrived, batch)
+        if self._features.has_batch(batch):
+            return
+        activity = self._activity.write(self._activity_of(facts, batch), batch)
+        if not self._activity.is_empty(before=batch):
+            touched = activity.select("user_id").distinct()
+            earlier = self._activity.read(before=batch).join(touched, "user_id", "left_semi")
+            first_seen = F.min("batch").alias("batch")
+            activity = merge_activity(earlier.unionByName(activity), self.names, first_seen)
+        self._features.write(self._features_of(activity, batch), batch)
 
-        changes = self._changes(activity, batch)
-        table = VersionedTable(self.spark, f"{self.folder}/features", changes.schema, ["user_id"])
-        if not table.has_batch(batch):
-            table.write(changes, batch)
+    def read(self) -> DataFrame:
+        """The current features of all customers."""
+        return self._features.read().select("user_id", *self.names)
 
+    def changed_by(self, batch: int) -> DataFrame:
+        """The features that an applied batch gave to its customers."""
+        return self._features.changes(batch).select("user_id", *self.names)
+
+    def after(self, batch: int) -> DataFrame:
+        """All features as a batch left them, with the ``change_kind`` that it meant for each."""
         change_kind = (
             F.when(F.col("last_batch") < batch, "unchanged")
             .when(F.col("first_batch") < batch, "updated")
             .otherwise("inserted")
         )
-        rows = table.read(before=batch + 1)
+        rows = self._features.read(before=batch + 1)
         return rows.select("user_id", *self.names, change_kind.alias("change_kind"))
 
-    def _changes(self, activity: VersionedTable, batch: int) -> DataFrame:
-        """New rows for the customers of the batch, from all of their activity."""
-        rows = activity.read(before=batch + 1)
-        if not activity.is_empty(before=batch):
-            touched = rows.where(F.col("batch") == batch).select("user_id").distinct()
-            theirs = rows.join(touched, "user_id", "left_semi")
-            rows = merge_activity(theirs, self.names, F.min("batch").alias("batch"))
-        changes = features_of(rows, self.names, F.min("batch").alias("first_batch"))
-        return changes.withColumn("last_batch", F.lit(batch))
+    def _activity_of(self, facts: DataFrame, batch: int) -> DataFrame:
+        return customer_activity(facts, self.names).withColumn("batch", F.lit(batch))
+
+    def _features_of(self, activity: DataFrame, batch: int) -> DataFrame:
+        features = features_of(activity, self.names, F.min("batch").alias("first_batch"))
+        return features.withColumn("last_batch", F.lit(batch))

@@ -9,7 +9,6 @@ activity can be merged, the batch job, the refresh and the stream share one defi
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,12 @@ from basketspace.sources.tables import Shop
 ORGANIC = "organic"
 FLAGGED_DEPARTMENTS = ("produce", "dairy", "snack", "frozen")
 
+FACTS_SCHEMA = (
+    "user_id bigint, order_id bigint, product_id bigint, department string, lines bigint, "
+    "reorder_sum bigint, reorder_lines bigint, organic_lines bigint, department_bits int, "
+    "gap double"
+)
+
 _FORMULAS = {
     "total_orders": "count(order_id)",
     "avg_basket_size": "sum(lines) / count(order_id)",
@@ -73,18 +78,6 @@ def customer_activity(facts: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def arriving_activity(facts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Activity rows of a stream: each line's measures, and each first sight of a counted key."""
-    firsts = [
-        facts.select("user_id", key, *(["gap"] if key == "order_id" else [])).dropDuplicates(
-            ["user_id", key]
-        )
-        for key in _counted_columns(names)
-    ]
-    measures = facts.select("user_id", *_MEASURES).drop("gap")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), firsts, measures)
-
-
 def merge_activity(activity: DataFrame, names: Sequence[str], *more: Column) -> DataFrame:
     """Activity rows of several batches as if they had come in one, with ``more`` aggregates."""
     return activity.groupBy("user_id", *_counted_columns(names)).agg(*_merged_measures(), *more)

@@ -110,7 +110,7 @@ class _Standing:
     """Each probe's nearest and second nearest medoid, from which any swap can be priced."""
 
     def __init__(self, medoid_distances: np.ndarray, weights: np.ndarray):
-        padded = np.vstack([medoid_distances, np.full(len(weights), np.inf)])
+        padded = np.vstack([medoid_distances, np.full_like(medoid_distances[:1], np.inf)])
         self.first, self.second = np.sort(padded, axis=0)[:2]
         owners = np.eye(len(medoid_distances))[medoid_distances.argmin(axis=0)]
         self.orphaned, self.kept = owners * weights[:, None], (1 - owners) * weights[:, None]
@@ -150,7 +150,7 @@ class _Search:
         return still_growing or self.standing.cost < cost * (1 - WORTHWHILE_GAIN)
 
     def _choose(self, candidates: pa.Table, incumbents: Sequence[int]) -> None:
-        distances = np.vstack([*self.metric.tiled(*map(self._encode, (candidates, self.probes)))])
+        distances = self.metric.distances(self._encode(candidates), self._encode(self.probes))
         chosen = choose_medoids(distances, self.weights, self.count, incumbents)
         self.medoids = candidates.take(chosen)
         self.standing = _Standing(distances[chosen], self.weights)

@@ -27,6 +27,7 @@ from basketspace.functions.batches import SetRows, tiles, to_lists, to_matrix
 from basketspace.functions.columns import TIE_DECIMALS, comparable
 from basketspace.functions.keys import content_key, uniform
 from basketspace.functions.metrics import Euclidean, smallest
+from basketspace.functions.skew import splittable
 from basketspace.operators.ranking import top_per_group
 from basketspace.operators.tasks import Arrays, apply_group_models, map_cogroups, map_groups
 from basketspace.sources.workspace import materialize
@@ -217,7 +218,7 @@ def _hand_out(keyed: DataFrame, found: DataFrame, count: int) -> DataFrame:
     )
     others = F.slice(F.filter("found", lambda one: one["neighbour_id"] != F.col("id")), 1, count)
     return (
-        keyed.join(lists, "key")
+        keyed.join(splittable(lists), "key")
         .select("group", "id", F.posexplode(others).alias("place", "other"))
         .withColumn("neighbour_rank", F.col("place") + 1)
         .select("group", "id", "neighbour_rank", "other.neighbour_id", "other.distance")

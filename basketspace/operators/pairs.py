@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketspace.functions.columns import as_rows, comparable
-from basketspace.functions.distances import set_distance, vector_distance, whitened_length
+from basketspace.functions.distances import set_distance, vector_distance, vector_parts
 from basketspace.functions.metrics import Metric
+from basketspace.functions.skew import every_shard, shard_of, splittable
 from basketspace.operators.profiles import ProfileSpace
 from basketspace.operators.purchases import PurchaseSpace
 from basketspace.operators.ranking import value_ranks, weighted_percentiles
 from basketspace.operators.sampling import with_draw_rank
-from basketspace.operators.tasks import Arrays, batch_column, every_shard, map_cogroups, shard_of
+from basketspace.operators.tasks import Arrays, batch_column, map_cogroups
 from basketspace.sources.workspace import materialize
 
 # Customers per side of one tile of the sample's distance matrix.
@@ -30,15 +31,10 @@ QUANTILE_PAIRS = 250_000
 def profile_distances(pairs: DataFrame, space: ProfileSpace, metrics: Sequence[str]) -> DataFrame:
     """``pairs`` with one column per metric; null where ``id_a`` or ``id_b`` has no profile."""
     dimensions = len(space.names)
-
-    def distance(name: str) -> Column:
-        if name != "mahalanobis":
-            return vector_distance(name, "vec_a", "vec_b", dimensions)
-        gaps = [f"vec_a[{i}] - vec_b[{i}]" for i in range(dimensions)]
-        return whitened_length(gaps, space.whitening)
-
-    return _with_both(pairs, space.points, "vec").select(
-        *pairs.columns, *(distance(name).alias(name) for name in metrics)
+    whitened = space.coordinates(space.whitening) if "mahalanobis" in metrics else []
+    parts = vector_parts([F.col("vec")[place] for place in range(dimensions)], whitened)
+    return _with_both(pairs, materialize(space.points.select("user_id", *parts))).select(
+        *pairs.columns, *(vector_distance(name, dimensions).alias(name) for name in metrics)
     )
 
 
@@ -55,7 +51,7 @@ def purchase_distances(pairs: DataFrame, space: PurchaseSpace, metrics: Sequence
         "smaller": F.when(a_is_smaller, a).otherwise(b),
         "larger": F.when(a_is_smaller, b).otherwise(a),
     }
-    sized = materialize(_with_both(pairs, sizes, "size").withColumns(sides))
+    sized = materialize(_with_both(pairs, sizes).withColumns(sides))
     has_sets = size_a.isNotNull() & size_b.isNotNull()
     overlaps = (
         sized.where(has_sets & (a != b))
@@ -68,7 +64,7 @@ def purchase_distances(pairs: DataFrame, space: PurchaseSpace, metrics: Sequence
         .count()
     )
     shared = F.when(has_sets, F.when(a == b, size_a).otherwise(F.zeroifnull("count")))
-    return sized.join(overlaps, list(sides), "left").select(
+    return sized.join(splittable(overlaps), list(sides), "left").select(
         *pairs.columns,
         shared.alias("shared_products"),
         *(set_distance(name, size_a, size_b, shared).alias(name) for name in metrics),
@@ -97,24 +93,22 @@ def purchase_mahalanobis(pairs: DataFrame, space: PurchaseSpace) -> DataFrame:
     flags = materialize(space.points.select("user_id", packed))
     measured = batch_column(measure, "distance double", "bits_a", "bits_b")["distance"]
     has_sets = F.col("bits_a").isNotNull() & F.col("bits_b").isNotNull()
-    return _with_both(pairs, flags, "bits").select(
+    return _with_both(pairs, flags).select(
         *pairs.columns, F.when(has_sets, measured).alias("distance")
     )
 
 
 def rank_agreement(distances: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The Spearman correlation of every two metric columns, over the rows that have them."""
-    values = materialize(
-        distances.dropna(subset=list(metrics)).select(
-            "pair_id", as_rows({"metric": name, "value": comparable(name)} for name in metrics)
-        )
+    complete = materialize(distances).dropna(subset=list(metrics))
+    values = complete.select(
+        "pair_id", as_rows({"metric": name, "value": comparable(name)} for name in metrics)
     )
     # Tied values share their mean rank; ranks are centred so that their products can be summed.
     centred = (F.col("before") + (F.col("count") - F.col("whole")) / 2).alias("rank")
     ranks = value_ranks(values, ["metric"], "value").select("metric", "value", centred)
-    ranked = values.join(ranks, ["metric", "value"]).groupBy("pair_id").agg(
-        *(F.max(F.when(F.col("metric") == name, F.col("rank"))).alias(name) for name in metrics)
-    )
+    columns = (F.max(F.when(F.col("metric") == m, F.col("rank"))).alias(m) for m in metrics)
+    ranked = values.join(ranks, ["metric", "value"]).groupBy("pair_id").agg(*columns)
 
     def agreement(a: str, b: str) -> Column:
         spread = F.sqrt(F.sum(F.col(a) * F.col(a)) * F.sum(F.col(b) * F.col(b)))
@@ -185,12 +179,13 @@ def distance_quantiles(
     return weighted_percentiles(distances, ["metric"], "distance", F.col("count"), percents)
 
 
-def _with_both(pairs: DataFrame, customers: DataFrame, column: str) -> DataFrame:
-    """``pairs`` with ``column`` of both customers, as ``<column>_a`` and ``<column>_b``.
+def _with_both(pairs: DataFrame, customers: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of both of its customers, suffixed with ``_a`` and ``_b``.
 
     A customer who is asked for often is a hot key on the pairs' side only, which Spark splits.
     """
+    customers = customers.withColumnRenamed("user_id", "id")
     for side in "ab":
-        known = customers.select("user_id", column).toDF(f"id_{side}", f"{column}_{side}")
+        known = customers.toDF(*(f"{column}_{side}" for column in customers.columns))
         pairs = pairs.join(known, f"id_{side}", "left")
     return pairs

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from basketspace.functions.batches import to_matrix
 from basketspace.functions.columns import as_rows, comparable, linear_combination, sql_number
-from basketspace.functions.distances import whitened_length
 from basketspace.functions.metrics import Metric, dense_metric
 from basketspace.functions.moments import Moments, principal_axes, whitening
 from basketspace.operators.advice import FINGERPRINT_SCHEMA
@@ -73,18 +72,17 @@ class ProfileSpace:
         deviations = self.moments.deviations
         return np.diag(1 / np.where(deviations > 0, deviations, np.inf))
 
-    def transformed(self, transform: np.ndarray) -> Column:
+    def coordinates(self, transform: np.ndarray) -> list[Column]:
         """The centred ``vec`` multiplied by ``transform``."""
-        return F.array(*self._coordinates(transform))
+        return [linear_combination(self._centred(), axis) for axis in transform.T]
 
     def metric(self, name: str) -> Metric:
         return dense_metric(name, self.moments, self.ridge)
 
     def remoteness(self, transform: np.ndarray | None = None) -> Column:
         """How far ``vec`` lies from the mean, after ``transform`` if one is given."""
-        if transform is None:
-            return F.sqrt(F.expr(" + ".join(f"pow({term}, 2)" for term in self._centred())))
-        return whitened_length(self._centred(), transform)
+        coordinates = self.coordinates(np.eye(len(self.names)) if transform is None else transform)
+        return F.sqrt(sum(F.pow(coordinate, 2) for coordinate in coordinates))
 
     def fingerprint(self) -> DataFrame:
         arrays = {name: [value] for name, value in self.moments.fingerprint().items()}
@@ -92,12 +90,12 @@ class ProfileSpace:
 
     def standardized(self) -> DataFrame:
         """``user_id`` and the z-score of each feature; 0 for a constant one."""
-        scores = self._coordinates(self.scaling)
+        scores = self.coordinates(self.scaling)
         return self.points.select("user_id", *scores).toDF("user_id", *self.names)
 
     def map_position(self) -> list[Column]:
         """``x`` and ``y``: the centred ``vec`` along the first two principal components."""
-        x, y = self._coordinates(principal_axes(self.moments.covariance(), 2))
+        x, y = self.coordinates(principal_axes(self.moments.covariance(), 2))
         return [x.alias("x"), y.alias("y")]
 
     def outliers(self, count: int) -> DataFrame:
@@ -155,9 +153,6 @@ class ProfileSpace:
             .fillna({"customers": 0, "dimensions": len(self.names)})
         )
 
-    def _coordinates(self, transform: np.ndarray) -> list[Column]:
-        return [linear_combination(self._centred(), axis) for axis in transform.T]
-
     def _centred(self) -> list[str]:
         """SQL for each element of ``vec`` minus its mean, which filling leaves unchanged."""
         return [f"vec[{i}] - {sql_number(mean)}" for i, mean in enumerate(self.fills.values())]

@@ -6,15 +6,17 @@ uniform, exact in size, the same under any partitioning, and contained in every
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketspace.functions.columns import as_rows, total
 from basketspace.functions.keys import draw_key
-from basketspace.operators.baskets import labelled_orders, line_weight
+from basketspace.operators.baskets import line_weight, order_owners
+from basketspace.operators.health import DataQualityWarning
 from basketspace.operators.profiling import line_sums, reorder_rate
 from basketspace.operators.ranking import ranked_first_rows, with_running_total
 from basketspace.sources.tables import Shop
@@ -24,8 +26,7 @@ from basketspace.sources.workspace import materialize
 def history_customers(shop: Shop) -> DataFrame:
     """The distinct customers with at least one line in a history order."""
     filled = shop.order_lines.select("order_id").distinct()
-    orders = labelled_orders(shop.orders).join(filled, "order_id", "left_semi")
-    return orders.select("user_id").dropna().distinct()
+    return order_owners(shop.orders).join(filled, "order_id").select("user_id").distinct()
 
 
 def draw(customers: DataFrame, size: int, seed: int) -> DataFrame:
@@ -41,8 +42,9 @@ def with_draw_rank(customers: DataFrame, seed: int) -> DataFrame:
     return ranked.select(*customers.columns, (F.col("before") + 1).alias("draw_rank"))
 
 
-def of_customers(shop: Shop, customers: DataFrame) -> Shop:
-    """The shop with only these customers' orders, so that other lines are never merged."""
+def sampled_shop(shop: Shop, size: int, seed: int) -> Shop:
+    """The shop with only the drawn customers' orders, so that other lines are never merged."""
+    customers = materialize(draw(history_customers(shop), size, seed))
     return shop.replace(orders=shop.orders.join(customers, "user_id", "left_semi"))
 
 
@@ -147,6 +149,20 @@ def compare_summaries(full: DataFrame, sample: DataFrame, rate_tolerance: float)
     )
 
 
+def warn_if_atypical(compared: Row) -> None:
+    """Warn about each verdict of :func:`compare_summaries` that went against the sample."""
+    missing = compared.dept_coverage_full - compared.dept_coverage_sample
+    rates = f"{compared.reorder_rate_sample} instead of {compared.reorder_rate_full}"
+    findings = {
+        f"has a reorder rate of {rates}": compared.rate_ok,
+        f"lacks {missing} of the departments": compared.coverage_ok,
+    }
+    for finding, passed in findings.items():
+        if not passed:
+            message = f"the sample {finding}; try another seed or a larger sample"
+            warnings.warn(message, DataQualityWarning, stacklevel=2)
+
+
 def department_coverage(lines: DataFrame, departments: DataFrame, seed: int) -> DataFrame:
     """Each department's lines and buyers, and the smallest sample that holds one of them."""
     visits = materialize(

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from basketspace.functions.batches import SetRows, to_lists
 from basketspace.functions.keys import content_key
 from basketspace.functions.minhash import min_hashes
-from basketspace.operators.tasks import Arrays, batch_column, every_shard, shard_of
+from basketspace.functions.skew import every_shard, shard_of, splittable
+from basketspace.operators.tasks import Arrays, batch_column
 from basketspace.sources.workspace import materialize
 
 BITMAP_WORDS = 4
@@ -105,7 +106,7 @@ def _search(
     firsts = keyed.groupBy("key").agg(F.min("user_id").alias("set_id"))
     is_first = F.col("user_id") == F.col("set_id")
     members = materialize(
-        keyed.join(firsts, "key")
+        keyed.join(splittable(firsts), "key")
         .select("user_id", "set_id", F.size("items").alias("size"), "items")
         .withColumn("items", F.when(is_first, F.col("items")))
         .withColumns({name: _bitmap_word(word) for word, name in enumerate(_BITMAP)})
@@ -134,11 +135,9 @@ def _prefix_entries(sets: DataFrame, similarity: float, min_size: int) -> DataFr
     its key is lengthened by a possible second shared product, and then a third.
     """
     cells = sets.select("set_id", F.explode("items").alias("item"))
-    rarity = cells.groupBy("item").agg(F.count("*").alias("buyers"))
-    ordered = cells.join(rarity, "item").groupBy("set_id").agg(
-        F.sort_array(F.collect_list(F.struct("buyers", "item")))["item"].alias("by_rarity")
-    )
-    ordered = materialize(ordered)
+    rarity = splittable(cells.groupBy("item").agg(F.count("*").alias("buyers")))
+    by_rarity = F.sort_array(F.collect_list(F.struct("buyers", "item")))["item"].alias("by_rarity")
+    ordered = materialize(cells.join(rarity, "item").groupBy("set_id").agg(by_rarity))
     fewest_shared = math.ceil(2 * similarity / (1 + similarity) * min_size - _SLACK)
     longest = min(MAX_KEY_LENGTH, fewest_shared)
 

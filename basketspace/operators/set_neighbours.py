@@ -32,9 +32,9 @@ from basketspace.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 1024
 SIGNATURE_LENGTH = 4
-ORDERINGS_PER_WAVE = 4
+ORDERINGS_PER_WAVE = 3
 MAX_WAVES = 16
 PROBES = 250
 
@@ -96,9 +96,9 @@ def _search_block(block: pa.Table, count: int) -> Arrays:
     block = block.sort_by("user_id")
     ids, sets = block["user_id"].to_numpy(), SetRows.from_arrow(block["items"])
     found = []
-    for tile in _JACCARD.tiled(sets, sets):
-        best = smallest(tile, count + 1)
-        found.append((best, np.take_along_axis(tile, best, axis=1)))
+    for distances in _JACCARD.tiled(sets, sets):
+        best = smallest(distances, count + 1)
+        found.append((best, np.take_along_axis(distances, best, axis=1)))
     best, distances = map(np.concatenate, zip(*found))
     others = np.nonzero(best != np.arange(len(ids))[:, None])
     return {

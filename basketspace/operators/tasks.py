@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketspace.functions.skew import every_shard, shard_of
 from basketspace.sources.workspace import materialize
 
 State = TypeVar("State")
@@ -26,15 +27,22 @@ Arrays = Mapping[str, Any]
 FAN_IN = 64
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` over all cores.
 
     Spark sizes shuffle partitions by their bytes, which leaves cores idle when a few bytes
     take much computing.
     """
     spark = frame.sparkSession
+    wanted = tasks_per_core * spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
+    return frame.repartition(max(wanted, configured), *keys)
+
+
+def on_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """A stored table as it is, or partitioned by ``key`` if it is too small to fill the cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, key)
 
 
 def local_table(spark: SparkSession, arrays: Arrays, schema: str) -> DataFrame:
@@ -76,7 +84,7 @@ def map_groups(
     def run(group: pa.Table) -> pa.Table:
         return pa.table(compute(group), schema=arrow)
 
-    return spread(frame, *keys).groupBy(*keys).applyInArrow(run, struct)
+    return spread(frame, keys).groupBy(*keys).applyInArrow(run, struct)
 
 
 def map_cogroups(
@@ -85,6 +93,7 @@ def map_cogroups(
     keys: Sequence[str],
     compute: Callable[[pa.Table, pa.Table], Arrays],
     schema: str,
+    tasks_per_core: int = 1,
 ) -> DataFrame:
     """The rows that ``compute`` returns for each key that both frames have."""
     struct, arrow = _schemas(schema)
@@ -95,22 +104,11 @@ def map_cogroups(
         return pa.table(compute(ours, theirs), schema=arrow)
 
     # Both sides often stem from one table; fresh column identities keep them apart.
-    sides = [spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (left, right)]
-    return sides[0].cogroup(sides[1]).applyInArrow(run, struct)
-
-
-def shard_count(size: Column, rows_per_shard: int) -> Column:
-    return F.ceil(size / rows_per_shard)
-
-
-def shard_of(row_id: str, size: Column, rows_per_shard: int) -> Column:
-    """A row's shard, such that a group of ``size`` rows has about ``rows_per_shard`` in each."""
-    return F.pmod(F.xxhash64(row_id), shard_count(size, rows_per_shard))
-
-
-def every_shard(size: Column, rows_per_shard: int) -> Column:
-    """A generator of all the shards that :func:`shard_of` uses for a group."""
-    return F.explode(F.sequence(F.lit(0), shard_count(size, rows_per_shard) - 1))
+    ours, theirs = (
+        spread(side.toDF(*side.columns), keys, tasks_per_core).groupBy(*keys)
+        for side in (left, right)
+    )
+    return ours.cogroup(theirs).applyInArrow(run, struct)
 
 
 def apply_group_models(
@@ -172,10 +170,8 @@ def fold_batches(
 def materialize_spread(frame: DataFrame, key: str) -> DataFrame:
     """Materialize a table for passes of heavy computing, with a partition for every core."""
     table = materialize(frame)
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
-        return table
-    return materialize(table.repartition(cores, key))
+    widened = on_all_cores(table, key)
+    return table if widened is table else materialize(widened)
 
 
 def _schemas(ddl: str) -> tuple[StructType, pa.Schema]:

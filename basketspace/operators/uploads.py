@@ -22,7 +22,7 @@ from basketspace.operators.advice import advise
 from basketspace.operators.medoids import choose_medoids
 from basketspace.operators.moments import fingerprints, group_moments
 from basketspace.operators.neighbours import nearest_neighbours
-from basketspace.operators.tasks import Arrays, apply_group_models, map_cogroups
+from basketspace.operators.tasks import Arrays, apply_group_models, map_cogroups, on_all_cores
 from basketspace.settings import Settings, Thresholds
 from basketspace.sources.workspace import materialize
 
@@ -86,7 +86,8 @@ class Uploads:
     @property
     def usable(self) -> DataFrame:
         """The usable rows, each with the ``size`` of its upload."""
-        return sound_rows(self.rows).join(self.shapes, ["upload_id", "dimensions"])
+        sound = sound_rows(on_all_cores(self.rows, "row_id"))
+        return sound.join(self.shapes, ["upload_id", "dimensions"])
 
     @property
     def unusable(self) -> DataFrame:
@@ -125,7 +126,10 @@ class Uploads:
         described = self.moments.join(advice.select("upload_id", "metric"), "upload_id")
         fit = partial(_fit_upload, settings=settings)
         sample = self._draw(settings.tsne.landmarks, settings.seed)
-        models = materialize(map_cogroups(sample, described, ["upload_id"], fit, _MODEL_SCHEMA))
+        # Fits take from milliseconds to seconds, so many small tasks balance the load.
+        models = materialize(
+            map_cogroups(sample, described, ["upload_id"], fit, _MODEL_SCHEMA, tasks_per_core=8)
+        )
         rows = self.usable.select("upload_id", "row_id", "vec")
         place = partial(_place_rows, settings=settings)
         return apply_group_models(rows, models, "upload_id", "row_id", place, _ATLAS_SCHEMA)
@@ -156,7 +160,7 @@ def _metric_of(upload: pa.Table, settings: Settings) -> Metric:
 def _fit_upload(sample: pa.Table, upload: pa.Table, settings: Settings) -> Arrays:
     metric, sample = _metric_of(upload, settings), sample.sort_by("draw")
     points = metric.encode(sample["vec"])
-    distances = np.vstack(list(metric.tiled(points, points)))
+    distances = metric.distances(points, points)
     medoids = choose_medoids(distances, 1 / sample["chance"].to_numpy(), settings.clusters)
     layout = Layout.fit(metric, points, settings.tsne, settings.seed)
     return {name: upload[name] for name in upload.column_names} | {

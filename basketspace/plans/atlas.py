@@ -52,7 +52,7 @@ def tsne_atlas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     run = Run(spark, data_dir, settings)
     space = run.profiles
     # t-SNE magnifies any difference, so the float noise of the statistics is cut off first.
-    scores = space.transformed(space.scaling).cast("array<float>").cast("array<double>")
+    scores = F.array(*space.coordinates(space.scaling)).cast("array<float>").cast("array<double>")
     points = space.points.withColumn("vec", scores)
     position = tsne_position(points, Euclidean(), settings.tsne, settings.seed)
     return points.withColumn("position", position).select("user_id", "position.*")

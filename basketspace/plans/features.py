@@ -30,7 +30,8 @@ def refresh_customer_features(
     run = Run(spark, data_dir, settings)
     store = FeatureStore(spark, run.output.path("feature_store"), settings.features)
     store.apply(features.shop_facts(run.shop, [HISTORY]), batch=0)
-    return store.apply(features.shop_facts(run.shop, [NEWEST]), batch=1)
+    store.apply(features.shop_facts(run.shop, [NEWEST]), batch=1)
+    return store.after(batch=1)
 
 
 def category_spread(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

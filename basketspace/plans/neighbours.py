@@ -57,7 +57,7 @@ def approx_mahalanobis_neighbours(
 ) -> DataFrame:
     """Build the approximate ten-neighbour graph of all profiles, by Mahalanobis distance."""
     run = Run(spark, data_dir, settings)
-    whitened = run.profiles.transformed(run.profiles.whitening)
+    whitened = F.array(*run.profiles.coordinates(run.profiles.whitening))
     return _profile_neighbours(run, whitened, NEIGHBOURS, PROFILE_RECALL)
 
 

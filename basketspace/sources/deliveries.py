@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketspace.functions.columns import as_rows
+from basketspace.functions.skew import splittable
 from basketspace.sources.tables import COLUMNS, SHOP_TABLES
 
 # The table in which the files of each kind arrive.
@@ -27,6 +29,7 @@ DELIVERED_IN = {
 OPTIONAL_COLUMNS = {"orders": ("channel",), "products": ("channel",)}
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTING = r'\A"|"\z|(")"'
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -52,21 +55,26 @@ def parse_records(files: DataFrame, kind: str) -> DataFrame:
         .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
     )
-    texts = lines.withColumn("fields", _split_fields(F.col("line"))).withColumns(
-        {c: _field_text(F.get("fields", F.col(f"{c}_at"))) for c in types}
+    origin = {name: F.col(name) for name in ("file_id", "file_name", "index", "line")}
+    texts = {c: _field_text(F.get("fields", F.col(f"{c}_at"))) for c in types}
+    values = {c: _value(F.col(c), to) for c, to in types.items()}
+    misfit, filled = F.col("misfit"), F.expr(" + ".join(f"int({c} is not null)" for c in types))
+    # Each step is a generator, which Spark neither copies into later filters nor merges with
+    # the next step into a method too long to be compiled.
+    records = (
+        lines.withColumn("fields", _split_fields(F.col("line")))
+        .select(as_rows([{**origin, **texts, "misfit": F.size("fields") != F.col("width")}]))
+        .select(as_rows([{**origin, **values, "misfit": misfit, "filled": filled}]))
     )
-    malformed = [_is_malformed(F.col(c), to) for c, to in types.items() if to != "string"]
-    reason = F.when(F.size("fields") != F.col("width"), "field_count").when(
-        reduce(lambda a, b: a | b, malformed), "bad_value"
-    )
-    return texts.withColumn("reason", reason).select(
+    reason = F.when(misfit, "field_count").when(filled < F.col("filled"), "bad_value")
+    return records.withColumn("reason", reason).select(
         F.lit(kind).alias("kind"),
         "file_id",
         "file_name",
         (F.col("index") + 1).cast("bigint").alias("line_no"),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("raw_line"),
-        *(F.col(c).try_cast(to).alias(c) for c, to in types.items()),
+        *types,
     )
 
 
@@ -102,7 +110,7 @@ def audit_files(files: DataFrame, records_by_kind: Iterable[DataFrame]) -> DataF
         .agg(F.count_if(F.col("reason").isNull()).alias("good"), F.count("reason").alias("bad"))
     )
     return (
-        described.join(firsts, "key")
+        described.join(splittable(firsts), "key")
         .join(counts, ["kind", "file_id"], "left")
         .select(
             "kind",
@@ -137,11 +145,12 @@ def _split_fields(line: Column) -> Column:
 
 def _field_text(field: Column) -> Column:
     """A field without its quoting; null if it is empty."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1"))
+    return F.when(~field.isin("", '""'), F.coalesce(unquoted, field))
 
 
-def _is_malformed(text: Column, number_type: str) -> Column:
-    well_formed = text.rlike(_DECIMAL if number_type == "double" else _INTEGER)
-    return text.isNotNull() & ~(well_formed & text.try_cast(number_type).isNotNull())
+def _value(text: Column, to: str) -> Column:
+    """A field as its declared type; null for a number that is malformed or out of range."""
+    if to == "string":
+        return text
+    return F.when(text.rlike(_DECIMAL if to == "double" else _INTEGER), text.try_cast(to))

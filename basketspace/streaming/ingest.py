@@ -1,15 +1,11 @@
-"""Taking in arriving files, lines and orders, and watching their health."""
+"""Taking in arriving files, lines and orders."""
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketspace.functions.columns import utc_date
 from basketspace.operators.baskets import merge_baskets
-from basketspace.operators.health import DataQualityWarning
 from basketspace.plans.context import Run
 from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources import deliveries
@@ -80,46 +76,3 @@ def stream_order_matching(
         )
     )
     return keep_current(states, run.output, "order_states", ["order_id"])
-
-
-def stream_daily_health(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Keep a table of each day's faults in the arriving lines; late rows correct past days."""
-    run = Run(spark, data_dir, settings)
-    lines = run.stream("order_lines", ordered_at="timestamp")
-    lines = lines.withColumn("order_day", utc_date("ordered_at"))
-    faults = {
-        "null_order_id": F.col("order_id").isNull(),
-        "null_product_id": F.col("product_id").isNull(),
-        "null_reordered": F.col("reordered").isNull(),
-        "non_binary": ~F.col("reordered").isin(0, 1),
-    }
-    # A day's duplicates are its lines less the first sightings of each order and product.
-    key = ["order_day", "order_id", "product_id"]
-    firsts = lines.select(*key).dropDuplicates().select("order_day", F.lit(True).alias("first"))
-    marked = lines.withColumns(faults).select("order_day", F.lit(False).alias("first"), *faults)
-    days = (
-        marked.unionByName(firsts, allowMissingColumns=True)
-        .groupBy("order_day")
-        .agg(
-            F.count_if(~F.col("first")).alias("line_count"),
-            *(F.count_if(name).alias(name) for name in faults),
-            (F.count_if(~F.col("first")) - F.count_if("first")).alias("duplicate_lines"),
-        )
-        .withColumn("passed", F.greatest(*faults, "duplicate_lines") == 0)
-    )
-    table = versioned_table(run.output, "daily_health", days, ["order_day"])
-
-    def store_and_warn(batch: DataFrame, number: int) -> None:
-        changed = materialize(batch)
-        table.write(changed, number)
-        failing = changed.where(~F.col("passed"))
-        span = failing.agg(F.count("*"), F.min("order_day"), F.max("order_day"))
-        count, first, last = span.first()
-        if count:
-            message = f"batch {number}: {count} days fail the health checks, from {first} to {last}"
-            warnings.warn(message, DataQualityWarning, stacklevel=1)
-
-    for_each_batch(days, run.output, "daily_health", store_and_warn)
-    return table.read()

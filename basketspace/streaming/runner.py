@@ -1,7 +1,7 @@
 """Running a stream over the files that have arrived, with its progress and state checkpointed.
 
 No stream here has a watermark, because a row counts however late it comes. State therefore
-grows with the keys seen, and is kept in RocksDB on the executors' disks rather than their heaps.
+grows with the keys seen, so it lives in RocksDB or in Parquet tables, never on a heap.
 """
 
 from __future__ import annotations

@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketspace.functions.columns import as_rows, total
-from basketspace.functions.distances import set_distance
+from basketspace.functions.metrics import SetMetric
 from basketspace.operators import segments
+from basketspace.operators.feature_store import FeatureStore
+from basketspace.operators.medoids import Medoids
 from basketspace.operators.profiles import filled_vector
-from basketspace.operators.purchases import purchased_lines
+from basketspace.operators.purchases import purchase_sets, purchased_lines
 from basketspace.operators.segments import SegmentModel
 from basketspace.plans.context import Run
 from basketspace.plans.segments import JACCARD_MODEL, publish_jaccard_model
 from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources.versioned import VersionedTable
 from basketspace.sources.workspace import materialize
-from basketspace.streaming.customers import feature_updates
-from basketspace.streaming.runner import for_each_batch, keep_current, versioned_table
+from basketspace.streaming.customers import arriving_facts
+from basketspace.streaming.runner import for_each_batch, versioned_table
 
+_SEGMENT_SCHEMA = (
+    "user_id bigint, items array<bigint>, cluster int, medoid_id bigint, distance double"
+)
 _MODEL_SCHEMA = (
     "cluster int, place int, feature string, members bigint, known bigint, sum double, "
     "fill double, centre double"
@@ -33,46 +38,29 @@ def stream_segment_assignment(
     """Keep every customer's Jaccard segment current, from medoids that were saved beforehand.
 
     The model is the table that ``jaccard_segments`` leaves in the output folder. If it is not
-    there yet, it is fitted once on the lines so far. The stream keeps a copy of its own, because
-    its state counts overlaps with exactly these medoids.
+    there yet, it is fitted once on the lines so far. The stream keeps a copy of its own, so that
+    all customers are assigned by the same medoids even if the model is fitted again.
     """
     run = Run(spark, data_dir, settings)
     if not run.output.has(JACCARD_MODEL):
         publish_jaccard_model(run)
     model = run.output.stage("assignment_model", "fixed", lambda: run.output.read(JACCARD_MODEL))
-    lines = purchased_lines(run.stream("order_lines"), run.shop.orders)
-    new_cells = lines.select("user_id", "product_id").dropDuplicates()
-    return keep_current(_assign(new_cells, model), run.output, "purchase_segments", ["user_id"])
-
+    nearest = Medoids.from_table(SetMetric("jaccard"), model).nearest()
+    path = run.output.path("purchase_segments")
+    table = VersionedTable(spark, path, _SEGMENT_SCHEMA, ["user_id"])
+
+    def assign(batch: DataFrame, number: int) -> None:
+        arrived = materialize(purchase_sets(batch.distinct()))
+        touched = table.read(before=number).join(arrived, "user_id", "left_semi")
+        earlier = touched.select("user_id", F.col("items").alias("earlier"))
+        merged = F.sort_array(F.array_union("items", F.coalesce("earlier", "items")))
+        sets = arrived.join(earlier, "user_id", "left").withColumn("items", merged)
+        table.write(sets.withColumn("to", nearest).select("user_id", "items", "to.*"), number)
 
-def _assign(cells: DataFrame, model: DataFrame) -> DataFrame:
-    """The nearest medoid, from a count of each customer's products and of those each medoid has."""
-    medoids = sorted(model.select("user_id", F.size("items").alias("size")).collect())
-    holders = (
-        model.select("user_id", F.explode("items").alias("product_id"))
-        .groupBy("product_id")
-        .agg(F.collect_list("user_id").alias("holders"))
-    )
-    options = F.array(
-        *(
-            F.struct(
-                set_distance(
-                    "jaccard",
-                    F.count("*"),
-                    F.lit(medoid.size),
-                    F.count_if(F.array_contains("holders", medoid.user_id)),
-                ).alias("distance"),
-                F.lit(medoid.user_id).cast("bigint").alias("medoid_id"),
-            )
-            for medoid in medoids
-        )
-    ).cast("array<struct<distance double, medoid_id bigint>>")
-    return (
-        cells.join(holders, "product_id", "left")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("product_count"), F.array_min(options).alias("nearest"))
-        .select("user_id", "product_count", "nearest.medoid_id", "nearest.distance")
-    )
+    lines = purchased_lines(run.stream("order_lines"), run.shop.orders)
+    for_each_batch(lines.select("user_id", "product_id"), run.output, "purchase_segments", assign)
+    size = F.size("items").cast("bigint").alias("product_count")
+    return table.read().select("user_id", size, "medoid_id", "distance")
 
 
 def stream_segment_learning(
@@ -83,9 +71,8 @@ def stream_segment_learning(
     The model is saved after every batch, as a table that ``SegmentModel.from_table`` loads.
     """
     run = Run(spark, data_dir, settings)
-    updates, names = feature_updates(run), settings.features
-    learner = _Learner(run, updates)
-    for_each_batch(updates, run.output, "segment_learning", learner.learn)
+    learner, names = _Learner(run), settings.features
+    for_each_batch(arriving_facts(run), run.output, "segment_learning", learner.learn)
     centre = (F.max(F.when(F.col("feature") == n, F.col("centre"))).alias(n) for n in names)
     size = F.max("members").alias("customers")
     return learner.models.read().groupBy("cluster").agg(size, *centre)
@@ -99,14 +86,16 @@ class _Learner:
     ordered twice. Until there are enough distinct profiles for all segments, each batch refits.
     """
 
-    def __init__(self, run: Run, updates: DataFrame):
+    def __init__(self, run: Run):
         self.run, self.names = run, run.settings.features
-        like = updates.withColumn("cluster", F.lit(0))
+        self.profiles = FeatureStore(run.spark, run.output.path("segment_profiles"), self.names)
+        like = self.profiles.read().withColumn("cluster", F.lit(0))
         self.members = versioned_table(run.output, "segment_members", like, ["user_id"])
         self.models = VersionedTable(run.spark, run.output.path("segment_models"), _MODEL_SCHEMA)
 
-    def learn(self, batch: DataFrame, number: int) -> None:
-        changed, earlier = materialize(batch), self.members.read(before=number)
+    def learn(self, facts: DataFrame, number: int) -> None:
+        self.profiles.apply(facts, number)
+        changed, earlier = self.profiles.changed_by(number), self.members.read(before=number)
         saved = self.models.read(before=number)
         model = SegmentModel.from_table(saved)
         if len(model.centres) < self.run.settings.clusters:
@@ -114,9 +103,9 @@ class _Learner:
             self.members.replace(self._fit(unchanged.unionByName(changed)), number)
             sums = _sums(self.members.read(before=number + 1), self.names, sign=1)
         else:
-            joining = materialize(changed.withColumn("cluster", model.assign()["cluster"]))
+            assigned = changed.withColumn("cluster", model.assign()["cluster"])
+            joining = self.members.write(assigned, number)
             leaving = earlier.join(changed, "user_id", "left_semi")
-            self.members.write(joining, number)
             sums = saved.drop("fill", "centre").unionByName(_sums(joining, self.names, sign=1))
             sums = sums.unionByName(_sums(leaving, self.names, sign=-1))
         self.models.replace(_model_from(sums), number)

@@ -353,6 +353,13 @@ def test_purchase_scoreboard(rows, data_dir):
         assert_allclose(found.silhouette, exact, atol=0.02)
 
 
+@checks(scores.sample_scoreboard)
+def test_sample_scoreboard_marks_the_advice(rows, data_dir):
+    assert sorted(rows.metric) == sorted(METRICS)
+    assert rows.recommended.equals(rows.metric == advised_metric(data_dir, "purchase"))
+    assert (rows.silhouette.between(-1, 1) == (len(brute.purchases(data_dir)) > 1)).all()
+
+
 @checks(atlas.atlas_projection)
 def test_projection_follows_the_principal_components(rows, data_dir):
     vectors = brute.profiles(data_dir)
@@ -441,5 +448,6 @@ def test_a_shop_without_rows_gives_only_the_fixed_report_rows(job, result):
         quality.approx_distinct_counts: 1,
         features.approx_feature_quantiles: 5 * len(DEFAULT_FEATURES),
         scores.silhouette_scores: len(METRICS),
+        scores.sample_scoreboard: len(METRICS),
     }
     assert len(result) == fixed.get(job, 0)

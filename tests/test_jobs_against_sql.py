@@ -20,7 +20,7 @@ from basketspace.plans import (
     uploads,
     uploads_sql,
 )
-from basketspace.streaming import customers, final_tables_sql, ingest
+from basketspace.streaming import customers, final_tables_sql, health, ingest
 from basketspace.streaming.uploads import stream_upload_advice
 from tests.comparing import assert_same_rows, run_sql
 
@@ -75,7 +75,7 @@ STATEMENTS = {
     ingest.stream_csv_lines: final_tables_sql.DISTINCT_FILE_LINES,
     ingest.stream_basket_lines: loading_sql.BASKET_LINES,
     ingest.stream_order_matching: final_tables_sql.ORDER_STATES,
-    ingest.stream_daily_health: final_tables_sql.DAILY_HEALTH,
+    health.stream_daily_health: final_tables_sql.DAILY_HEALTH,
     customers.stream_customer_features: features_sql.CUSTOMER_FEATURES,
     customers.stream_purchase_matrix: final_tables_sql.PURCHASE_TIMES,
     customers.stream_customer_sample: final_tables_sql.SAMPLED_HISTORIES,

@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose
 
 from basketspace.functions.batches import to_lists
-from basketspace.functions.distances import vector_distance
+from basketspace.functions.distances import vector_distance, vector_parts
 from basketspace.functions.metrics import Mahalanobis, SetMetric, dense_metric, smallest
 from basketspace.functions.moments import Moments, whitening
 from basketspace.operators.advice import advise
@@ -53,7 +53,10 @@ def test_set_metrics_equal_the_dense_ones_on_flags(name, sets):
 def test_column_formulas_follow_the_definitions(spark, name):
     vectors = [[1.0, 0.0, 2.0], [0.0, 0.0, 4.0], [0.0, 0.0, 0.0], [-0.1, 0.7, 0.3]]
     pairs = spark.createDataFrame([(a, b) for a in vectors for b in vectors], ["a", "b"])
-    found = [row[0] for row in pairs.select(vector_distance(name, "a", "b", 3)).collect()]
+    parts = pairs.select(*(c for s in "ab" for c in vector_parts([pairs[s][i] for i in range(3)])))
+    sides = sorted("ab" * (len(parts.columns) // 2))
+    parts = parts.toDF(*(f"{column}_{side}" for column, side in zip(parts.columns, sides)))
+    found = [row[0] for row in parts.select(vector_distance(name, 3)).collect()]
     assert_allclose(found, brute.distances(vectors, name).ravel(), atol=1e-12)
     by_hand = {"euclidean": 2.236068, "manhattan": 3, "cosine": 0.105573, "jaccard": 0.5}
     assert found[1] == pytest.approx(by_hand[name], abs=1e-6)

@@ -133,7 +133,7 @@ def test_the_sample_flow_covers_the_sample_alone(spark, data_dirs, tmp_path):
     drawn = run_sql(data_dirs["small"], samples_sql.SAMPLE_KEYS.replace("50000", "60"))
     assert sorted(found.user_id) == sorted(drawn["user_id"].to_pylist())
     assert set(found.metric) == {"cosine"} and set(found.cluster) == {0, 1, 2}
-    assert pq.read_table(tmp_path / "advice")["customers"].to_pylist() == [60]
+    assert pq.read_table(tmp_path / "sample_advice")["customers"].to_pylist() == [60]
 
 
 def test_unsampled_customers_go_to_the_nearest_saved_centre(spark, data_dirs):

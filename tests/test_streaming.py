@@ -15,7 +15,7 @@ from basketspace.plans import features_sql, loading_sql
 from basketspace.plans.segments import jaccard_segments
 from basketspace.settings import DEFAULT_FEATURES, Settings
 from basketspace.sources.versioned import VersionedTable
-from basketspace.streaming import customers, final_tables_sql, ingest, segments
+from basketspace.streaming import customers, final_tables_sql, health, ingest, segments
 from basketspace.streaming.uploads import stream_upload_advice
 from tests import brute_force as brute
 from tests import shops
@@ -62,7 +62,7 @@ FINAL_TABLES = {
     ingest.stream_csv_lines: (["order_files"], final_tables_sql.DISTINCT_FILE_LINES),
     ingest.stream_basket_lines: (LINES, loading_sql.BASKET_LINES),
     ingest.stream_order_matching: ([*LINES, "grocery_orders"], final_tables_sql.ORDER_STATES),
-    ingest.stream_daily_health: (LINES, final_tables_sql.DAILY_HEALTH),
+    health.stream_daily_health: (LINES, final_tables_sql.DAILY_HEALTH),
     customers.stream_customer_features: (LINES, features_sql.CUSTOMER_FEATURES),
     customers.stream_purchase_matrix: (LINES, final_tables_sql.PURCHASE_TIMES),
     customers.stream_customer_sample: (LINES, final_tables_sql.SAMPLED_HISTORIES),
@@ -109,7 +109,7 @@ def test_failing_days_warn_and_days_are_utc_in_any_time_zone(spark, data_dirs):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     with pytest.warns(DataQualityWarning, match="days fail"):
-        final = ingest.stream_daily_health(session, data_dirs["odd"]).toArrow()
+        final = health.stream_daily_health(session, data_dirs["odd"]).toArrow()
     assert_same_rows(final, run_sql(data_dirs["odd"], final_tables_sql.DAILY_HEALTH))
 
 

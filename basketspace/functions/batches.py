@@ -12,7 +12,7 @@ import pyarrow as pa
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 # Cells of one distance tile; small enough to stay in the processor's cache.
-TILE_CELLS = 1 << 17
+TILE_CELLS = 1 << 16
 
 
 def _flatten(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:

@@ -169,14 +169,19 @@ class SetMetric(Metric):
         return lambda rows: self._measure(rows, targets)
 
     def _measure(self, rows: SetRows, targets: SetRows) -> np.ndarray:
-        shared = rows.overlaps(targets).astype(float)
+        """Works in one array, because fresh ones would cost more than the arithmetic."""
+        shared = rows.overlaps(targets)
         ours, theirs = rows.sizes[:, None].astype(float), targets.sizes.astype(float)
         if self.name == "cosine":
-            return 1 - shared / np.sqrt(ours * theirs)
-        either = ours + theirs - shared
-        if self.name == "jaccard":
-            return 1 - shared / either
-        return np.sqrt(either - shared) if self.name == "euclidean" else either - shared
+            work = ours * theirs
+            np.sqrt(work, out=work)
+        else:
+            work = ours + theirs
+            work -= shared
+        if self.name in ("cosine", "jaccard"):
+            return np.subtract(1, np.divide(shared, work, out=work), out=work)
+        work -= shared
+        return np.sqrt(work, out=work) if self.name == "euclidean" else work
 
 
 class SetMahalanobis(Euclidean):

@@ -1,13 +1,13 @@
 """k-medoids under any metric: clusters around real customers, for where no mean makes sense.
 
 A weighted sample of *probes* measures what a choice of medoids costs. Medoids are first chosen
-among the probes. Then every customer is tried as a replacement for each of them, in one scan
+among the probes. Then every customer is screened as a replacement for each of them, in one scan
 for all metrics, and the best challengers compete; this repeats while it still pays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,8 @@ from basketspace.operators.tasks import Arrays, batch_column, map_batches
 PROBES = 1536
 FIRST_CANDIDATES = 256
 FRESH_STARTS = 3
-CHALLENGERS_PER_MEDOID = 16
+SCREENING_PROBES = 384
+CHALLENGERS_PER_MEDOID = 48
 # Scans stop once one of them lowers the cost by less than this share.
 WORTHWHILE_GAIN = 0.01
 
@@ -76,21 +77,16 @@ def fit_medoids(
     return [Medoids(search.metric, search.medoids.sort_by("user_id")) for search in searches]
 
 
-def choose_medoids(
-    distances: np.ndarray, weights: np.ndarray, count: int, incumbents: Sequence[int] = ()
-) -> list[int]:
-    """The best rows of a candidate-by-probe matrix, from the ``incumbents`` and fresh starts."""
-    alone = distances @ weights
-    starts = [list(incumbents) or [int(alone.argmin())]]
-    starts += [[row] for row in range(len(distances))[-FRESH_STARTS:]]
-    trials = (_pam(distances, weights, count, start, 1e-12 * alone.min()) for start in starts)
+def choose_medoids(distances: np.ndarray, weights: np.ndarray, count: int) -> list[int]:
+    """The best ``count`` rows of a candidate-by-probe matrix that several starts lead to."""
+    starts = [int((distances @ weights).argmin()), *range(len(distances))[-FRESH_STARTS:]]
+    trials = (_improve(distances, weights, count, [start]) for start in starts)
     return min(trials, key=lambda rows: np.float32(distances[rows].min(axis=0) @ weights))
 
 
-def _pam(
-    distances: np.ndarray, weights: np.ndarray, count: int, chosen: list[int], noise: float
-) -> list[int]:
-    """Add medoids, then swap them, while it gains over ``noise`` (Kaufman and Rousseeuw 1990)."""
+def _improve(distances: np.ndarray, weights: np.ndarray, count: int, start: list[int]) -> list[int]:
+    """Add medoids and then swap them while it pays (PAM: Kaufman and Rousseeuw 1990)."""
+    chosen, noise = list(start), 1e-12 * (distances @ weights).min()
     while len(chosen) < count:
         current = distances[chosen].min(axis=0)
         gains = np.maximum(current - distances, 0) @ weights
@@ -127,15 +123,24 @@ class _Search:
 
     def __init__(self, metric: Metric, probes: pa.Table, weights: np.ndarray, count: int):
         self.metric, self.probes, self.weights, self.count = metric, probes, weights, count
-        self._choose(probes.slice(0, FIRST_CANDIDATES), incumbents=())
+        self._choose(probes.slice(0, FIRST_CANDIDATES), incumbents=0)
 
-    def score(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Lower is better: a column per medoid to replace, and a last one for lying far off."""
-        metric, rows = self.metric, self._encode(batch)
-        tiled = metric.tiled(rows, self._encode(self.probes))
-        swaps = np.vstack([self.standing.costs_after_swap(tile) for tile in tiled])
-        far_off = metric.distances(rows, self._encode(self.medoids)).min(axis=1)
-        return np.column_stack([swaps, -far_off]).astype(np.float32)
+    def screening(self) -> Callable[[pa.RecordBatch], np.ndarray]:
+        """A rough score for a batch, from a uniform part of the probes. Lower is better.
+
+        It has a column per medoid to replace, and a last one for lying far from all medoids.
+        """
+        metric, medoids = self.metric, self._encode(self.medoids)
+        probes = self._encode(self.probes.slice(0, SCREENING_PROBES))
+        standing = _Standing(metric.distances(medoids, probes), np.ones(len(probes)))
+
+        def score(batch: pa.RecordBatch) -> np.ndarray:
+            rows = metric.encode(batch[metric.column])
+            swaps = [standing.costs_after_swap(tile) for tile in metric.tiled(rows, probes)]
+            far_off = metric.distances(rows, medoids).min(axis=1)
+            return np.column_stack([np.vstack(swaps), -far_off]).astype(np.float32)
+
+        return score
 
     def admit(self, challengers: pa.Table) -> bool:
         """Let the challengers compete, and tell whether another scan is worthwhile."""
@@ -145,13 +150,17 @@ class _Search:
             # Every probe equals a medoid, so whoever differs is too rare to have been drawn.
             self.probes = pa.concat_tables([self.probes, candidates])
             self.weights = np.concatenate([self.weights, np.ones(len(candidates))])
-        self._choose(pa.concat_tables([self.medoids, candidates]), incumbents=range(found))
+        self._choose(pa.concat_tables([self.medoids, candidates]), incumbents=found)
         still_growing = found < len(self.medoids) < self.count
         return still_growing or self.standing.cost < cost * (1 - WORTHWHILE_GAIN)
 
-    def _choose(self, candidates: pa.Table, incumbents: Sequence[int]) -> None:
+    def _choose(self, candidates: pa.Table, incumbents: int) -> None:
+        """Choose among ``candidates``, of which the first ``incumbents`` are the medoids so far."""
         distances = self.metric.distances(self._encode(candidates), self._encode(self.probes))
-        chosen = choose_medoids(distances, self.weights, self.count, incumbents)
+        if incumbents:
+            chosen = _improve(distances, self.weights, self.count, list(range(incumbents)))
+        else:
+            chosen = choose_medoids(distances, self.weights, self.count)
         self.medoids = candidates.take(chosen)
         self.standing = _Standing(distances[chosen], self.weights)
 
@@ -161,11 +170,12 @@ class _Search:
 
 def _challengers(points: DataFrame, searches: Sequence[_Search]) -> pa.Table:
     """The best few of all customers for each column of each search's scores."""
+    screenings = [search.screening() for search in searches]
 
     def best_of_batch(batch: pa.RecordBatch) -> Iterator[Arrays]:
         batch = batch.sort_by("user_id")
-        for number, search in enumerate(searches):
-            scores = np.ascontiguousarray(search.score(batch).T)
+        for number, score in enumerate(screenings):
+            scores = np.ascontiguousarray(score(batch).T)
             best = smallest(scores, CHALLENGERS_PER_MEDOID)
             places, rows = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
             found = {name: batch[name].take(rows) for name in batch.column_names}

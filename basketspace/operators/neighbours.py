@@ -35,8 +35,8 @@ from basketspace.sources.workspace import materialize
 # A cell with more than CROWDED sites is split into cells of about CELL_SIZE.
 CROWDED = 4096
 CELL_SIZE = 768
-MAX_PIVOTS = 256
-SAMPLE_SIZE = 8192
+MAX_PIVOTS = 384
+SAMPLE_SIZE = 12_288
 MAX_LEVELS = 12
 TRIAL_SITES = 512
 

@@ -21,14 +21,15 @@ from basketspace.functions.metrics import Metric, SetMahalanobis, SetMetric
 from basketspace.functions.moments import whitening
 from basketspace.operators.baskets import order_owners
 from basketspace.operators.ranking import first_rows, top_per_group
-from basketspace.operators.tasks import fold_batches, map_batches
+from basketspace.operators.tasks import map_batches
 from basketspace.sources.tables import Shop
 from basketspace.sources.workspace import materialize
 
-# The most common products whose covariance is inverted; the matrix then takes 512 MB.
-MAX_COVARIANCE_WIDTH = 8192
+# The most common products that are correlated, and the most whose covariance is inverted.
+MAX_COMMON_PRODUCTS = 1 << 16
+MAX_COVARIANCE_WIDTH = 4096
 # The most products with a column of their own in a linear model.
-MAX_MODEL_WIDTH = 1 << 18
+MAX_MODEL_WIDTH = 1 << 17
 # Products per side of one block of co-purchase counts.
 PRODUCT_BLOCK = 1024
 
@@ -97,14 +98,15 @@ class PurchaseSpace:
         return materialize(self.cells.groupBy("product_id").agg(F.count("*").alias("buyers")))
 
     @cached_property
-    def common_products(self) -> pa.Table:
-        """``product_id`` and ``buyers`` of the common products, by id.
+    def common_products(self) -> np.ndarray:
+        """The ascending ids of the common products.
 
         They number at most the mean set size over the share that makes a product common, so
         more customers do not make this list longer.
         """
         is_common = F.col("buyers") * 100 >= self.size * self.common_percent
-        return self.buyers.where(is_common).toArrow().sort_by("product_id")
+        found = self.buyers.where(is_common).limit(MAX_COMMON_PRODUCTS + 1).toArrow()
+        return _at_most(MAX_COMMON_PRODUCTS, np.sort(found["product_id"].to_numpy()))
 
     @cached_property
     def columns(self) -> ProductColumns:
@@ -118,20 +120,13 @@ class PurchaseSpace:
     @cached_property
     def mahalanobis(self) -> SetMahalanobis:
         """The Mahalanobis distance over the flags of the common products."""
-        products = self.common_products["product_id"].to_numpy()
-        if len(products) > MAX_COVARIANCE_WIDTH:
-            raise ValueError(
-                f"{len(products)} common products are too many to invert their covariance; "
-                "raise common_product_percent"
-            )
+        products = _at_most(MAX_COVARIANCE_WIDTH, self.common_products)
         if not len(products):
             return SetMahalanobis(products, np.zeros((0, 1)))
-
-        def count_together(batch: pa.RecordBatch) -> np.ndarray:
-            flags = SetRows.from_arrow(batch["items"]).flags(products)
-            return (flags.T @ flags).astype(float)
-
-        both = fold_batches(self.points.select("items"), count_together, np.add)
+        pairs = self._joint_buyers().toArrow()
+        a, b = (np.searchsorted(products, pairs[side]) for side in ("product_a", "product_b"))
+        both = np.zeros((len(products), len(products)))
+        both[a, b] = both[b, a] = pairs["both_buyers"].to_numpy()
         expected = np.outer(np.diag(both), np.diag(both)) / self.size
         covariance = (both - expected) / max(self.size - 1, 1)
         return SetMahalanobis(products, whitening(covariance, self.ridge))
@@ -141,28 +136,10 @@ class PurchaseSpace:
         return F.size("items")
 
     def product_correlation(self) -> DataFrame:
-        """Joint buyers and the correlation of the flags, for every two common products.
-
-        Each task counts a whole batch of customers by matrix products and emits only the sums,
-        so no customer's products are ever paired up as rows.
-        """
-        products = self.common_products["product_id"].to_numpy()
-        blocks = [products[i : i + PRODUCT_BLOCK] for i in range(0, len(products), PRODUCT_BLOCK)]
-
-        def count_together(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
-            sets = SetRows.from_arrow(batch["items"])
-            for place, lower in enumerate(blocks):
-                flags = sets.flags(lower)
-                for upper in blocks[place:]:
-                    a, b = np.nonzero(lower[:, None] < upper)
-                    both = (flags.T @ sets.flags(upper))[a, b].astype(np.int64)
-                    yield {"product_a": lower[a], "product_b": upper[b], "both": both}
-
-        schema = "product_a bigint, product_b bigint, both bigint"
+        """Joint buyers and the correlation of the flags, for every two common products."""
         pairs = (
-            map_batches(self.points.select("items"), count_together, schema)
-            .groupBy("product_a", "product_b")
-            .agg(F.sum("both").alias("both_buyers"))
+            self._joint_buyers()
+            .where(F.col("product_a") < F.col("product_b"))
             .join(self.buyers.toDF("product_a", "a"), "product_a")
             .join(self.buyers.toDF("product_b", "b"), "product_b")
         )
@@ -201,3 +178,31 @@ class PurchaseSpace:
         )
         order = [comparable("share_gap").desc(), "product_id"]
         return top_per_group(scored, ["cluster"], order, count, "product_rank")
+
+    def _joint_buyers(self) -> DataFrame:
+        """``both_buyers`` for all common products with ``product_a`` at most ``product_b``.
+
+        Each task counts a whole batch of customers by matrix products and emits only the sums,
+        so no customer's products are ever paired up as rows.
+        """
+        products = self.common_products
+        blocks = [products[i : i + PRODUCT_BLOCK] for i in range(0, len(products), PRODUCT_BLOCK)]
+
+        def count_together(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+            sets = SetRows.from_arrow(batch["items"])
+            for place, lower in enumerate(blocks):
+                flags = sets.flags(lower)
+                for upper in blocks[place:]:
+                    a, b = np.nonzero(lower[:, None] <= upper)
+                    both = (flags.T @ sets.flags(upper))[a, b].astype(np.int64)
+                    yield {"product_a": lower[a], "product_b": upper[b], "both": both}
+
+        schema = "product_a bigint, product_b bigint, both bigint"
+        counts = map_batches(self.points.select("items"), count_together, schema)
+        return counts.groupBy("product_a", "product_b").agg(F.sum("both").alias("both_buyers"))
+
+
+def _at_most(limit: int, products: np.ndarray) -> np.ndarray:
+    if len(products) > limit:
+        raise ValueError(f"more than {limit} products are common; raise common_product_percent")
+    return products

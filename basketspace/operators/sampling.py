@@ -22,6 +22,9 @@ from basketspace.operators.ranking import ranked_first_rows, with_running_total
 from basketspace.sources.tables import Shop
 from basketspace.sources.workspace import materialize
 
+# A top-k ends in one task, so larger samples are cut from a distributed ranking instead.
+MAX_TOP_K = 200_000
+
 
 def history_customers(shop: Shop) -> DataFrame:
     """The distinct customers with at least one line in a history order."""
@@ -31,7 +34,11 @@ def history_customers(shop: Shop) -> DataFrame:
 
 def draw(customers: DataFrame, size: int, seed: int) -> DataFrame:
     """The first ``size`` of these distinct customers in draw order, with their ``draw_rank``."""
-    keyed = customers.where(F.col("user_id").isNotNull()).withColumn("_key", draw_key(seed))
+    known = customers.where(F.col("user_id").isNotNull())
+    if size > MAX_TOP_K:
+        drawn = with_draw_rank(known, seed).where(F.col("draw_rank") <= size)
+        return drawn.withColumn("draw_rank", F.col("draw_rank").cast("int"))
+    keyed = known.withColumn("_key", draw_key(seed))
     return ranked_first_rows(keyed, ["_key", "user_id"], size, "draw_rank").drop("_key")
 
 

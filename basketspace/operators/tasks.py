@@ -24,7 +24,7 @@ State = TypeVar("State")
 Arrays = Mapping[str, Any]
 
 # The most partial results that are merged in one place.
-FAN_IN = 64
+FAN_IN = 32
 
 
 def spread(frame: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:

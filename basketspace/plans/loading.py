@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketspace.operators import audits, profiling
 from basketspace.operators.baskets import merge_baskets
+from basketspace.operators.tasks import on_all_cores
 from basketspace.plans.context import Run
 from basketspace.session import concurrently
 from basketspace.settings import DEFAULTS, Settings
@@ -98,6 +99,8 @@ def csv_file_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def _parse(run: Run, kinds: Sequence[str]) -> dict[str, DataFrame]:
     files = {table: run.table(table) for table in {deliveries.DELIVERED_IN[k] for k in kinds}}
+    if "order_files" in files:
+        files["order_files"] = on_all_cores(files["order_files"], "file_id")
     return {k: deliveries.parse_records(files[deliveries.DELIVERED_IN[k]], k) for k in kinds}
 
 

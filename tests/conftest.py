@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # On small data the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", conf)

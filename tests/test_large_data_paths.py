@@ -19,16 +19,18 @@ from basketspace.operators import (
     pairs,
     purchases,
     ranking,
+    sampling,
     set_join,
     set_neighbours,
     tasks,
 )
 from basketspace.operators.components import connected_components
 from basketspace.operators.coreset import weighted_sample
-from basketspace.plans import distances_sql, features_sql, neighbours_sql, uploads_sql
+from basketspace.plans import distances_sql, features_sql, neighbours_sql, samples_sql, uploads_sql
 from basketspace.plans.distances import sample_mean_distances
 from basketspace.plans.features import product_correlation
 from basketspace.plans.neighbours import anchor_neighbours
+from basketspace.plans.samples import sample_customer_keys
 from basketspace.plans.segments import cosine_segments
 from basketspace.plans.uploads import upload_correlation
 from basketspace.sources.workspace import materialize
@@ -59,9 +61,10 @@ def crowded_sets(random) -> list[list[int]]:
         (anchors, "ANCHORS_PER_PASS", 4, anchor_neighbours, neighbours_sql.ANCHOR_NEIGHBOURS),
         (purchases, "PRODUCT_BLOCK", 16, product_correlation, features_sql.PRODUCT_CORRELATION),
         (pairs, "TILE_SIDE", 5, sample_mean_distances, distances_sql.SAMPLE_MEAN_DISTANCES),
+        (sampling, "MAX_TOP_K", 2, sample_customer_keys, samples_sql.SAMPLE_KEYS),
         (moments, "ROWS_PER_SHARD", 2, upload_correlation, uploads_sql.UPLOAD_CORRELATION),
     ],
-    ids=["anchor pages", "product blocks", "distance tiles", "upload shards"],
+    ids=["anchor pages", "product blocks", "distance tiles", "ranked draw", "upload shards"],
 )
 def test_cutting_work_up_changes_nothing(
     spark, data_dirs, monkeypatch, module, limit, value, job, sql

@@ -31,7 +31,7 @@ def labelled_orders(orders: DataFrame, labels: Sequence[str] = (HISTORY,)) -> Da
 def order_owners(orders: DataFrame) -> DataFrame:
     """The known customer of each history order, once per order."""
     owned = labelled_orders(orders).where(F.col("user_id").isNotNull())
-    return splittable(owned.select("order_id", "user_id").dropDuplicates(["order_id"]))
+    return _order_side(splittable(owned.select("order_id", "user_id").dropDuplicates(["order_id"])))
 
 
 def merge_baskets(shop: Shop, labels: Sequence[str] = (HISTORY,)) -> DataFrame:
@@ -56,7 +56,7 @@ def weighted_lines(shop: Shop, *lookups: str, labels: Sequence[str] = (HISTORY,)
     """
     orders = count_copies(labelled_orders(shop.orders, labels), "order_id", "order_copies")
     products = count_copies(shop.products, "product_id", "product_copies")
-    lines = _attach(shop.order_lines, orders, "order_id", "inner")
+    lines = _attach(shop.order_lines, _order_side(orders), "order_id", "inner")
     lines = _attach(lines, products, "product_id", "left")
     for name in lookups:
         lines = _attach(lines, shop.table(name), MERGE_KEYS[name], "left")
@@ -75,9 +75,18 @@ def count_copies(table: DataFrame, key: str, name: str) -> DataFrame:
     return splittable(table.groupBy(key).agg(*others, F.count("*").alias(name)))
 
 
+def _order_side(orders: DataFrame) -> DataFrame:
+    """One row per order, to be joined with all lines.
+
+    Both sides grow, so neither is broadcast. Distinct orders spread evenly over the partitions,
+    which makes them safe to hash, and spares the far more numerous lines a sort.
+    """
+    return orders.hint("shuffle_hash")
+
+
 def _attach(lines: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     added = [column for column in table.columns if column != key]
     clashes = sorted(set(added) & set(lines.columns))
     if clashes:
         raise ValueError(f"both sides of the merge on {key} have the columns {', '.join(clashes)}")
-    return lines.join(table, key, how).select(*lines.columns, *added)
+    return lines.join(table, key, how).selectExpr(*(f"`{c}`" for c in [*lines.columns, *added]))

@@ -25,7 +25,7 @@ from basketspace.operators.tasks import Arrays, batch_column, fold_batches
 
 log = logging.getLogger(__name__)
 
-SAMPLE_SIZE = 4096
+SAMPLE_SIZE = 2048
 TRIALS = 10
 # A fit is finished when no more than this share of the customers would still change cluster.
 SETTLED_SHARE = 0.015

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -29,7 +30,7 @@ from basketspace.functions.keys import content_key, uniform
 from basketspace.functions.metrics import Euclidean, smallest
 from basketspace.functions.skew import splittable
 from basketspace.operators.ranking import top_per_group
-from basketspace.operators.tasks import Arrays, apply_group_models, map_cogroups, map_groups
+from basketspace.operators.tasks import Arrays, apply_group_models, map_groups
 from basketspace.sources.workspace import materialize
 
 # A cell with more than CROWDED sites is split into cells of about CELL_SIZE.
@@ -39,6 +40,7 @@ MAX_PIVOTS = 384
 SAMPLE_SIZE = 12_288
 MAX_LEVELS = 12
 TRIAL_SITES = 512
+VISITS_PER_SHARD = 16_384
 
 # Distances that round alike may differ by this much.
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
@@ -46,6 +48,14 @@ _SITE_SCHEMA = "cell string, key string, ids array<bigint>, vec array<double>, r
 _EUCLIDEAN = Euclidean()
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The cells split at one depth, with their sizes, and the pivots of their children."""
+
+    crowded: DataFrame
+    pivots: DataFrame
+
+
 def nearest_neighbours(
     points: DataFrame,
     count: int,
@@ -64,17 +74,16 @@ def nearest_neighbours(
     keyed = points.withColumn("key", content_key("group", "vec"))
     sites, levels = _build_index(_sites(keyed, wanted), wanted, recall, seed)
 
-    visits = sites
-    if levels:
-        measure = partial(_with_radius, wanted=wanted)
-        visits = map_groups(sites, ["cell"], measure, _SITE_SCHEMA)
-        visits = visits.withColumn("cell", F.substring_index("cell", "/", 1))
-    for splits in levels:
-        visits = _descend(materialize(visits), splits, follow_radius=True)
-
     search = partial(_search_cell, wanted=wanted)
     schema = "key string, neighbour_id bigint, distance double"
-    found = map_cogroups(visits.drop("ids"), sites.drop("key"), ["cell"], search, schema)
+    if levels:
+        visits = _visits(sites, levels, wanted).drop("ids")
+        # A cell is small, but any number of sites may visit it; they are served in shards.
+        demand = materialize(visits.groupBy("cell").agg(F.count("*").alias("size")))
+        cells = sites.select("cell", "ids", "vec")
+        found = apply_group_models(visits, cells, demand, "key", search, schema, VISITS_PER_SHARD)
+    else:
+        found = map_groups(sites, ["cell"], lambda cell: search(cell, cell), schema)
     found = found.withColumn("distance", convert(F.col("distance")))
     return _hand_out(keyed, found, count)
 
@@ -92,25 +101,34 @@ def _sites(keyed: DataFrame, wanted: int) -> DataFrame:
 
 def _build_index(
     sites: DataFrame, wanted: int, recall: float, seed: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The sites in their final cells, and the pivots of the cells split at each level."""
+) -> tuple[DataFrame, list[_Level]]:
+    """The sites in their final cells, and the levels of splits that lead there."""
     sites, levels = materialize(sites), []
     choose = partial(_choose_pivots, wanted=wanted, recall=recall)
-    schema = "cell string, size bigint, child int, pivot array<double>, reach double"
-    for level in range(MAX_LEVELS):
+    schema = "cell string, child int, pivot array<double>, reach double"
+    for depth in range(MAX_LEVELS):
         sizes = sites.groupBy("cell").agg(F.count("*").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > CROWDED))
         if crowded.isEmpty():
             break
-        draw = uniform(F.array_min("ids"), seed + level)
+        draw = uniform(F.array_min("ids"), seed + depth)
         drawn = sites.join(crowded, "cell").withColumn("draw", draw)
         sample = drawn.where(F.col("draw") * F.col("size") <= SAMPLE_SIZE)
         sample = sample.select("cell", "size", "draw", "vec")
-        levels.append(materialize(map_groups(sample, ["cell"], choose, schema)))
+        levels.append(_Level(crowded, materialize(map_groups(sample, ["cell"], choose, schema))))
         sites = materialize(_descend(sites, levels[-1], follow_radius=False))
     return sites, levels
 
 
+def _visits(sites: DataFrame, levels: list[_Level], wanted: int) -> DataFrame:
+    """Each site once for every cell that may hold one of its neighbours."""
+    visits = map_groups(sites, ["cell"], partial(_with_radius, wanted=wanted), _SITE_SCHEMA)
+    visits = materialize(visits.withColumn("cell", F.substring_index("cell", "/", 1)))
+    for level in levels:
+        visits = materialize(_descend(visits, level, follow_radius=True))
+    return visits
+
+
 def _choose_pivots(sample: pa.Table, wanted: int, recall: float) -> Arrays:
     """Pivots that split one cell evenly, and the share of its radius that a site must search."""
     vectors = to_matrix(sample.sort_by("draw")["vec"])
@@ -124,7 +142,6 @@ def _choose_pivots(sample: pa.Table, wanted: int, recall: float) -> Arrays:
     reach = 1.0 if recall >= 1 else _trial_reach(vectors, pivots, wanted, recall)
     return {
         "cell": pa.repeat(sample["cell"][0], len(pivots)),
-        "size": pa.repeat(sample["size"][0], len(pivots)),
         "child": np.arange(len(pivots)),
         "pivot": to_lists(pivots),
         "reach": np.full(len(pivots), reach),
@@ -156,7 +173,7 @@ def _boundary_gaps(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray,
     return homes, np.divide(excess, 2 * apart, out=np.zeros_like(excess), where=excess > 0)
 
 
-def _descend(sites: DataFrame, splits: DataFrame, follow_radius: bool) -> DataFrame:
+def _descend(sites: DataFrame, level: _Level, follow_radius: bool) -> DataFrame:
     """Move the sites of split cells to their own child, or to every child within their radius."""
 
     def route(shard: pa.Table, split: pa.Table) -> Arrays:
@@ -169,8 +186,8 @@ def _descend(sites: DataFrame, splits: DataFrame, follow_radius: bool) -> DataFr
         names = pa.array([f"{split['cell'][0]}/{child}" for child in range(len(pivots))])
         return {name: shard[name] for name in shard.column_names} | {"cell": names.take(children)}
 
-    moved = apply_group_models(sites, splits, "cell", "key", route, _SITE_SCHEMA)
-    return sites.join(splits, "cell", "left_anti").unionByName(moved)
+    moved = apply_group_models(sites, level.pivots, level.crowded, "key", route, _SITE_SCHEMA)
+    return sites.join(level.crowded, "cell", "left_anti").unionByName(moved)
 
 
 def _with_radius(cell: pa.Table, wanted: int) -> Arrays:

@@ -27,13 +27,13 @@ def fill_value(name: str) -> Column:
 
     The mean is clamped to the range, so that float noise cannot make a constant feature vary.
     """
-    clamped = F.least(F.greatest(F.avg(name), F.min(name)), F.max(name))
-    return F.coalesce(clamped, F.lit(0.0))
+    return F.expr(f"coalesce(least(greatest(avg({name}), min({name})), max({name})), 0D) as {name}")
 
 
-def filled_vector(fills: Mapping[str, float | Column]) -> Column:
+def filled_vector(fills: Mapping[str, float]) -> Column:
     """The features named in ``fills`` as an array without nulls."""
-    return F.array(*(F.coalesce(F.col(n).cast("double"), F.lit(fill)) for n, fill in fills.items()))
+    values = (f"coalesce({name}, {sql_number(fill)})" for name, fill in fills.items())
+    return F.expr(f"cast(array({', '.join(values)}) as array<double>)")
 
 
 class ProfileSpace:
@@ -47,7 +47,7 @@ class ProfileSpace:
 
     @cached_property
     def fills(self) -> dict[str, float]:
-        return self.features.agg(*(fill_value(n).alias(n) for n in self.names)).first().asDict()
+        return self.features.agg(*map(fill_value, self.names)).first().asDict()
 
     @cached_property
     def points(self) -> DataFrame:
@@ -139,10 +139,9 @@ class ProfileSpace:
     def sample_fingerprints(self, sizes: Sequence[int], seed: int) -> DataFrame:
         """The fingerprint of a sample of each size, filled with that sample's own means."""
         samples = materialize(nested_samples(self.features, sizes, seed))
-        fills = samples.groupBy("sample_size").agg(
-            F.struct(*(fill_value(name).alias(name) for name in self.names)).alias("fills")
-        )
-        vec = filled_vector({name: F.col("fills")[name] for name in self.names})
+        means = F.struct(*map(fill_value, self.names)).alias("fills")
+        fills = samples.groupBy("sample_size").agg(means)
+        vec = F.array(*(F.coalesce(name, f"fills.{name}") for name in self.names))
         vectors = samples.join(fills, "sample_size").withColumns(
             {"vec": vec, "size": F.col("sample_size")}
         )

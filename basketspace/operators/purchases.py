@@ -41,7 +41,12 @@ def purchased_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def purchase_cells(shop: Shop) -> DataFrame:
     """The non-zero cells of the matrix: each ``user_id`` and ``product_id`` once."""
-    return purchased_lines(shop.order_lines, shop.orders).select("user_id", "product_id").distinct()
+    return cells_of(purchased_lines(shop.order_lines, shop.orders))
+
+
+def cells_of(lines: DataFrame) -> DataFrame:
+    """The same cells from basket lines that are already merged."""
+    return lines.select("user_id", "product_id").dropna().distinct()
 
 
 def purchase_sets(cells: DataFrame) -> DataFrame:

@@ -50,9 +50,12 @@ def with_draw_rank(customers: DataFrame, seed: int) -> DataFrame:
 
 
 def sampled_shop(shop: Shop, size: int, seed: int) -> Shop:
-    """The shop with only the drawn customers' orders, so that other lines are never merged."""
-    customers = materialize(draw(history_customers(shop), size, seed))
-    return shop.replace(orders=shop.orders.join(customers, "user_id", "left_semi"))
+    """The shop with only the drawn customers' orders.
+
+    They are stored, so that Spark sees how few they are and picks their lines without a shuffle.
+    """
+    customers = draw(history_customers(shop), size, seed)
+    return shop.replace(orders=materialize(shop.orders.join(customers, "user_id", "left_semi")))
 
 
 def nested_samples(customers: DataFrame, sizes: Sequence[int], seed: int) -> DataFrame:

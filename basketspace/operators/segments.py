@@ -80,8 +80,7 @@ class SegmentModel:
 
     def assign(self) -> Column:
         """A struct of ``cluster`` and ``distance`` for rows that hold the model's features."""
-        vectors = filled_vector(self.fills).cast("array<double>")
-        return Segments(Means(), self.centres).nearest(vectors)
+        return Segments(Means(), self.centres).nearest(filled_vector(self.fills))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per cluster and feature."""

@@ -114,22 +114,22 @@ def map_cogroups(
 def apply_group_models(
     rows: DataFrame,
     models: DataFrame,
-    key: str,
+    sizes: DataFrame,
     row_id: str,
     compute: Callable[[pa.Table, pa.Table], Arrays],
     schema: str,
     rows_per_shard: int = 4096,
 ) -> DataFrame:
-    """Run ``compute(rows, model)`` on each group that has a model, a shard at a time.
+    """Run ``compute(rows, model)`` on the groups in ``sizes``, a shard at a time.
 
-    ``models`` holds each group's model rows and its ``size``. Large groups are cut into shards
-    that each get a copy of the model, so neither the models nor a group need fit in one place.
+    ``sizes`` has two columns: the groups' key and the ``size`` of each. Large groups are cut
+    into shards that each get a copy of the group's rows in ``models``, so neither all models
+    nor a whole group need fit in one place.
     """
-    size = F.col("size")
-    sharded = rows.join(models.select(key, "size").distinct(), key).select(
-        *rows.columns, shard_of(row_id, size, rows_per_shard).alias("shard")
-    )
-    copies = models.withColumn("shard", every_shard(size, rows_per_shard))
+    key, size = sizes.columns[0], F.col("size")
+    shard, every = shard_of(row_id, size, rows_per_shard), every_shard(size, rows_per_shard)
+    sharded = rows.join(sizes, key).select(*rows.columns, shard.alias("shard"))
+    copies = models.join(sizes.select(key, every.alias("shard")), key)
     return map_cogroups(sharded, copies, [key, "shard"], compute, schema)
 
 

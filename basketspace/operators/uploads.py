@@ -132,7 +132,8 @@ class Uploads:
         )
         rows = self.usable.select("upload_id", "row_id", "vec")
         place = partial(_place_rows, settings=settings)
-        return apply_group_models(rows, models, "upload_id", "row_id", place, _ATLAS_SCHEMA)
+        sizes = self.shapes.select("upload_id", "size")
+        return apply_group_models(rows, models, sizes, "row_id", place, _ATLAS_SCHEMA)
 
     def _draw(self, size: int, seed: int) -> DataFrame:
         """About ``size`` rows of each upload and its far outliers, with the ``chance`` of each."""

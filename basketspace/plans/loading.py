@@ -105,8 +105,12 @@ def _parse(run: Run, kinds: Sequence[str]) -> dict[str, DataFrame]:
 
 
 def _load(run: Run, kinds: Sequence[str]) -> dict[str, DataFrame]:
-    """The accepted records of each kind. Files are parsed once, and the rest is quarantined."""
-    parsed = _parse(run, kinds).values()
-    records = concurrently(run.spark, *(partial(materialize, rows) for rows in parsed))
-    run.output.publish("rejected_records", deliveries.rejected(records))
-    return dict(zip(kinds, map(deliveries.accepted, records)))
+    """The accepted records of each kind; the others go to the table ``rejected_<kind>``."""
+
+    def load(kind: str, parsed: DataFrame) -> DataFrame:
+        records = materialize(parsed)
+        run.output.publish(f"rejected_{kind}", deliveries.rejected([records]))
+        return deliveries.accepted(records)
+
+    loads = (partial(load, kind, parsed) for kind, parsed in _parse(run, kinds).items())
+    return dict(zip(kinds, concurrently(run.spark, *loads)))

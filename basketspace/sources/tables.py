@@ -65,7 +65,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of one Parquet input, which may be a file or a folder."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name).select(*COLUMNS[name])
+    return conform(spark.read.parquet(table_path(data_dir, name)), name).selectExpr(*COLUMNS[name])
 
 
 def read_stream(
@@ -110,7 +110,7 @@ class Shop:
 
     @property
     def order_lines(self) -> DataFrame:
-        return self.table("order_lines").select(*COLUMNS["order_lines"])
+        return self.table("order_lines").selectExpr(*COLUMNS["order_lines"])
 
     @property
     def orders(self) -> DataFrame:

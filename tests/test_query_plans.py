@@ -79,4 +79,5 @@ def test_an_order_with_a_third_of_all_lines_is_split(spark, data_dirs, plan_of,
     )
     frame = build(Shop.from_parquet(session, data_dirs["odd"]).replace(order_lines=lines))
     frame.collect()
-    assert re.search(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[order_id", plan_of(frame))
+    split_join = r"ShuffledHashJoin\(skew=true\).*\nLeft keys \[1\]: \[order_id"
+    assert re.search(split_join, plan_of(frame))

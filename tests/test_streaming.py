@@ -1,5 +1,6 @@
 """Streams end with the same tables whatever the batches, the order of arrival and the stops."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -70,11 +71,23 @@ FINAL_TABLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def final_tables(spark, data_dirs, tmp_path_factory) -> dict[object, Future]:
+    """What each job ends with after three batches and a stop. The jobs run side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(
+                Arrivals(data_dirs["odd"], tmp_path_factory.mktemp("shop"), names).run_with_stops,
+                spark,
+                job,
+            )
+            for job, (names, _) in FINAL_TABLES.items()
+        }
+
+
 @pytest.mark.parametrize("job", FINAL_TABLES)
-def test_batches_and_restarts_do_not_matter(spark, data_dirs, tmp_path, job):
-    streamed, sql = FINAL_TABLES[job]
-    final = Arrivals(data_dirs["odd"], tmp_path, streamed).run_with_stops(spark, job)
-    assert_same_rows(final, run_sql(data_dirs["odd"], sql))
+def test_batches_and_restarts_do_not_matter(final_tables, data_dirs, job):
+    assert_same_rows(final_tables[job].result(), run_sql(data_dirs["odd"], FINAL_TABLES[job][1]))
 
 
 def test_displaced_customers_leave_the_sample_with_their_lines(spark, data_dirs, tmp_path):

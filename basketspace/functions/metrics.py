@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 from basketspace.functions.batches import ArrowColumn, SetRows, tiles, to_matrix
 from basketspace.functions.moments import Moments, whitening
@@ -31,6 +32,9 @@ class Metric(ABC):
         """The values in the form that the other methods take."""
         return to_matrix(values)
 
+    def points_of(self, customers: pa.Table | pa.RecordBatch) -> Points:
+        return self.encode(customers[self.column])
+
     @abstractmethod
     def against(self, targets: Points) -> Measure:
         """A function that gives the distance from each of its rows to each target."""
@@ -52,6 +56,10 @@ class Metric(ABC):
         """Each row's summed distance to all targets."""
         return np.concatenate([tile.sum(axis=1) for tile in self.tiled(rows, targets)])
 
+    def mutual_totals(self, rows: Points, targets: Points) -> np.ndarray:
+        """The rows' :meth:`totals` to the targets, followed by the targets' to the rows."""
+        return np.concatenate([self.totals(rows, targets), self.totals(targets, rows)])
+
 
 class Euclidean(Metric):
     name = "euclidean"
@@ -72,6 +80,11 @@ class Euclidean(Metric):
     def precise_distances(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         return np.sqrt(np.stack([_squared_norms(rows - target) for target in targets], axis=1))
 
+    def mutual_totals(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """By measuring each pair once."""
+        across, down = zip(*((t.sum(axis=1), t.sum(axis=0)) for t in self.tiled(rows, targets)))
+        return np.concatenate([*across, sum(down)])
+
 
 class Mahalanobis(Euclidean):
     """The Euclidean distance after ``(vector - origin) @ transform``."""

@@ -72,13 +72,13 @@ def _pages(anchors: DataFrame) -> Iterator[pa.Table]:
 
 def _search(points: DataFrame, page: pa.Table, metrics: Sequence[Metric], count: int) -> DataFrame:
     anchor_ids = page["user_id"].to_numpy()
-    targets = [(metric, metric.encode(page[metric.column])) for metric in metrics if len(page)]
+    targets = [(metric, metric.points_of(page)) for metric in metrics if len(page)]
 
     def best_of_batch(batch: pa.RecordBatch) -> Iterator[Arrays]:
         batch = batch.sort_by("user_id")
         ids = batch["user_id"].to_numpy()
         for metric, encoded in targets:
-            distances = metric.precise_distances(metric.encode(batch[metric.column]), encoded).T
+            distances = metric.precise_distances(metric.points_of(batch), encoded).T
             best = smallest(np.ascontiguousarray(distances).round(TIE_DECIMALS), count + 1)
             anchor, place = np.nonzero(ids[best] != anchor_ids[:, None])
             yield {

@@ -1,8 +1,13 @@
 """k-medoids under any metric: clusters around real customers, for where no mean makes sense.
 
-A weighted sample of *probes* measures what a choice of medoids costs. Medoids are first chosen
-among the probes. Then every customer is screened as a replacement for each of them, in one scan
-for all metrics, and the best challengers compete; this repeats while it still pays.
+Pricing every customer as a medoid for every other would be quadratic, so each step bounds one
+side. All metrics share the scans.
+
+1. A weighted sample of *probes* gives the first medoids.
+2. One scan screens every customer, against some probes, as a replacement for each medoid. The
+   best challengers compete on all probes.
+3. Further scans price the most promising swaps against every customer, and make the best one
+   while it pays.
 """
 
 from __future__ import annotations
@@ -15,18 +20,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from basketspace.functions.metrics import Metric, Points, nearest, smallest
+from basketspace.functions.metrics import Metric, nearest, smallest
+from basketspace.functions.swaps import Standing, choose_medoids, improve_medoids
 from basketspace.operators.coreset import weighted_sample
 from basketspace.operators.ranking import top_per_group
-from basketspace.operators.tasks import Arrays, batch_column, map_batches
+from basketspace.operators.tasks import Arrays, batch_column, fold_batches, map_batches
 
 PROBES = 1536
 FIRST_CANDIDATES = 256
-FRESH_STARTS = 3
 SCREENING_PROBES = 384
 CHALLENGERS_PER_MEDOID = 48
-# Scans stop once one of them lowers the cost by less than this share.
-WORTHWHILE_GAIN = 0.01
+FINALISTS_PER_MEDOID = 8
+# Swaps stop once one of them lowers the summed distance by less than this share.
+WORTHWHILE_GAIN = 0.005
+
+BatchScore = Callable[[pa.RecordBatch], np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,7 +49,7 @@ class Medoids:
         metric, customers = self.metric, self.customers
 
         def assign(values: pa.Array) -> Arrays:
-            targets = metric.encode(customers[metric.column])
+            targets = metric.points_of(customers)
             clusters, distances = nearest(metric.precise_distances(metric.encode(values), targets))
             ids = customers["user_id"].to_numpy()[clusters]
             return {"cluster": clusters, "medoid_id": ids, "distance": distances}
@@ -66,76 +74,39 @@ def fit_medoids(
     if not len(probes):
         return [Medoids(metric, probes) for metric in metrics]
     searches = [_Search(metric, probes, weights, count) for metric in metrics]
-    improving = searches
-    while improving:
-        challengers = _challengers(points, improving)
-        improving = [
-            search
-            for number, search in enumerate(improving)
-            if search.admit(challengers.filter(pc.field("search") == number))
-        ]
-    return [Medoids(search.metric, search.medoids.sort_by("user_id")) for search in searches]
-
-
-def choose_medoids(distances: np.ndarray, weights: np.ndarray, count: int) -> list[int]:
-    """The best ``count`` rows of a candidate-by-probe matrix that several starts lead to."""
-    starts = [int((distances @ weights).argmin()), *range(len(distances))[-FRESH_STARTS:]]
-    trials = (_improve(distances, weights, count, [start]) for start in starts)
-    return min(trials, key=lambda rows: np.float32(distances[rows].min(axis=0) @ weights))
-
-
-def _improve(distances: np.ndarray, weights: np.ndarray, count: int, start: list[int]) -> list[int]:
-    """Add medoids and then swap them while it pays (PAM: Kaufman and Rousseeuw 1990)."""
-    chosen, noise = list(start), 1e-12 * (distances @ weights).min()
-    while len(chosen) < count:
-        current = distances[chosen].min(axis=0)
-        gains = np.maximum(current - distances, 0) @ weights
-        if gains.max() <= noise:
-            break
-        chosen.append(int(gains.argmax()))
-    while True:
-        standing = _Standing(distances[chosen], weights)
-        costs = standing.costs_after_swap(distances)
-        candidate, place = np.unravel_index(costs.argmin(), costs.shape)
-        if not costs[candidate, place] < standing.cost * (1 - 1e-6) - noise:
-            return chosen
-        chosen[place] = int(candidate)
-
-
-class _Standing:
-    """Each probe's nearest and second nearest medoid, from which any swap can be priced."""
-
-    def __init__(self, medoid_distances: np.ndarray, weights: np.ndarray):
-        padded = np.vstack([medoid_distances, np.full_like(medoid_distances[:1], np.inf)])
-        self.first, self.second = np.sort(padded, axis=0)[:2]
-        owners = np.eye(len(medoid_distances))[medoid_distances.argmin(axis=0)]
-        self.orphaned, self.kept = owners * weights[:, None], (1 - owners) * weights[:, None]
-        self.cost = self.first @ weights
 
-    def costs_after_swap(self, distances: np.ndarray) -> np.ndarray:
-        """The cost if each candidate replaced each medoid (Schubert and Rousseeuw 2019)."""
-        kept = np.minimum(distances, self.first) @ self.kept
-        return kept + np.minimum(distances, self.second) @ self.orphaned
+    active = searches
+    while active:
+        active = [s for s, found in zip(active, _challengers(points, active)) if s.admit(found)]
+    active = searches
+    while active:
+        active = [s for s, costs in zip(active, _swap_costs(points, active)) if s.swap(costs)]
+    return [Medoids(search.metric, search.medoids.sort_by("user_id")) for search in searches]
 
 
 class _Search:
-    """The best medoids found so far under one metric."""
+    """The ``candidates`` under one metric, and the places of those ``chosen`` so far."""
 
     def __init__(self, metric: Metric, probes: pa.Table, weights: np.ndarray, count: int):
         self.metric, self.probes, self.weights, self.count = metric, probes, weights, count
-        self._choose(probes.slice(0, FIRST_CANDIDATES), incumbents=0)
+        self.candidates = probes.slice(0, FIRST_CANDIDATES)
+        self.chosen = choose_medoids(self._probe_distances(), weights, count)
+
+    @property
+    def medoids(self) -> pa.Table:
+        return self.candidates.take(self.chosen)
 
-    def screening(self) -> Callable[[pa.RecordBatch], np.ndarray]:
-        """A rough score for a batch, from a uniform part of the probes. Lower is better.
+    def screening(self) -> BatchScore:
+        """Rough scores for a batch, from a uniform part of the probes. Lower is better.
 
-        It has a column per medoid to replace, and a last one for lying far from all medoids.
+        They have a column per medoid to replace, and a last one for lying far from all medoids.
         """
-        metric, medoids = self.metric, self._encode(self.medoids)
-        probes = self._encode(self.probes.slice(0, SCREENING_PROBES))
-        standing = _Standing(metric.distances(medoids, probes), np.ones(len(probes)))
+        metric, medoids = self.metric, self.metric.points_of(self.medoids)
+        probes = metric.points_of(self.probes.slice(0, SCREENING_PROBES))
+        standing = Standing(metric.distances(medoids, probes), np.ones(len(probes)))
 
         def score(batch: pa.RecordBatch) -> np.ndarray:
-            rows = metric.encode(batch[metric.column])
+            rows = metric.points_of(batch)
             swaps = [standing.costs_after_swap(tile) for tile in metric.tiled(rows, probes)]
             far_off = metric.distances(rows, medoids).min(axis=1)
             return np.column_stack([np.vstack(swaps), -far_off]).astype(np.float32)
@@ -143,33 +114,50 @@ class _Search:
         return score
 
     def admit(self, challengers: pa.Table) -> bool:
-        """Let the challengers compete, and tell whether another scan is worthwhile."""
-        cost, found = self.standing.cost, len(self.medoids)
-        candidates = challengers.select(self.probes.column_names).cast(self.probes.schema)
+        """Let the challengers compete and keep the finalists; tells whether to screen again."""
+        found = len(self.chosen)
+        challengers = challengers.select(self.probes.column_names).cast(self.probes.schema)
         if found < self.count:
             # Every probe equals a medoid, so whoever differs is too rare to have been drawn.
-            self.probes = pa.concat_tables([self.probes, candidates])
-            self.weights = np.concatenate([self.weights, np.ones(len(candidates))])
-        self._choose(pa.concat_tables([self.medoids, candidates]), incumbents=found)
-        still_growing = found < len(self.medoids) < self.count
-        return still_growing or self.standing.cost < cost * (1 - WORTHWHILE_GAIN)
-
-    def _choose(self, candidates: pa.Table, incumbents: int) -> None:
-        """Choose among ``candidates``, of which the first ``incumbents`` are the medoids so far."""
-        distances = self.metric.distances(self._encode(candidates), self._encode(self.probes))
-        if incumbents:
-            chosen = _improve(distances, self.weights, self.count, list(range(incumbents)))
-        else:
-            chosen = choose_medoids(distances, self.weights, self.count)
-        self.medoids = candidates.take(chosen)
-        self.standing = _Standing(distances[chosen], self.weights)
-
-    def _encode(self, customers: pa.Table | pa.RecordBatch) -> Points:
-        return self.metric.encode(customers[self.metric.column])
-
-
-def _challengers(points: DataFrame, searches: Sequence[_Search]) -> pa.Table:
-    """The best few of all customers for each column of each search's scores."""
+            self.probes = pa.concat_tables([self.probes, challengers])
+            self.weights = np.concatenate([self.weights, np.ones(len(challengers))])
+        self.candidates = pa.concat_tables([self.medoids, challengers])
+        distances = self._probe_distances()
+        chosen = improve_medoids(distances, self.weights, self.count, range(found))
+
+        costs = Standing(distances[chosen], self.weights).costs_after_swap(distances)
+        finalists = np.unique(smallest(costs.T.astype(np.float32), FINALISTS_PER_MEDOID))
+        self.candidates = self.candidates.take([*chosen, *finalists])
+        self.chosen = list(range(len(chosen)))
+        return found < len(chosen) < self.count
+
+    def pricing(self) -> BatchScore:
+        """What a batch's customers would cost if each candidate replaced each medoid."""
+        metric, chosen = self.metric, self.chosen
+        candidates = metric.points_of(self.candidates)
+
+        def price(batch: pa.RecordBatch) -> np.ndarray:
+            distances = metric.distances(metric.points_of(batch), candidates).T
+            return Standing(distances[chosen], np.ones(len(batch))).costs_after_swap(distances)
+
+        return price
+
+    def swap(self, costs: np.ndarray) -> bool:
+        """Make the best swap by its cost over all customers; tells whether to look for another."""
+        # Single precision lets equal candidates tie, however the sums were added up.
+        costs = costs.astype(np.float32)
+        current = costs[self.chosen[0], 0]
+        candidate, place = np.unravel_index(costs.argmin(), costs.shape)
+        if costs[candidate, place] < current:
+            self.chosen[place] = int(candidate)
+        return costs[candidate, place] < current * (1 - WORTHWHILE_GAIN)
+
+    def _probe_distances(self) -> np.ndarray:
+        return self.metric.distances(*map(self.metric.points_of, (self.candidates, self.probes)))
+
+
+def _challengers(points: DataFrame, searches: Sequence[_Search]) -> list[pa.Table]:
+    """For each search, the best few of all customers in each column of its screening."""
     screenings = [search.screening() for search in searches]
 
     def best_of_batch(batch: pa.RecordBatch) -> Iterator[Arrays]:
@@ -188,5 +176,14 @@ def _challengers(points: DataFrame, searches: Sequence[_Search]) -> pa.Table:
     schema = ", ".join(f"{name} {kind}" for name, kind in points.dtypes)
     found = map_batches(points, best_of_batch, f"{schema}, search int, place int, score float")
     keys, order = ["search", "place"], ["score", "user_id"]
-    best = top_per_group(found, keys, order, CHALLENGERS_PER_MEDOID, "rank")
-    return best.toArrow().sort_by("user_id")
+    best = top_per_group(found, keys, order, CHALLENGERS_PER_MEDOID, "rank").toArrow()
+    return [best.filter(pc.field("search") == n).sort_by("user_id") for n in range(len(searches))]
+
+
+def _swap_costs(points: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
+    pricings = [search.pricing() for search in searches]
+    return fold_batches(
+        points,
+        lambda batch: [price(batch) for price in pricings],
+        lambda ours, theirs: list(map(np.add, ours, theirs)),
+    )

@@ -123,19 +123,24 @@ def rank_agreement(distances: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def mean_distances(points: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Each customer's exact mean distance to all other ``points``, one column per metric.
 
-    The distance matrix is cut into tiles, and a task reduces its tile to one sum per row, so no
-    pair is ever emitted. The work is still quadratic: this is meant for samples.
+    Half of the distance matrix is cut into tiles, and a task reduces its tile to one sum per
+    customer, so no pair is ever emitted. The work is still quadratic: this is for samples.
     """
     size = points.count()
     names = [metric.name for metric in metrics]
     own = shard_of("user_id", F.lit(max(size, 1)), TILE_SIDE)
     every = every_shard(F.lit(max(size, 1)), TILE_SIDE)
+    upper_half = F.col("row") <= F.col("column")
     rows = points.select("user_id", "vec", own.alias("row"), every.alias("column"))
-    targets = points.select("vec", every.alias("row"), own.alias("column"))
+    targets = points.select("user_id", "vec", every.alias("row"), own.alias("column"))
+    rows, targets = rows.where(upper_half), targets.where(upper_half)
 
     def sum_tile(ours: pa.Table, theirs: pa.Table) -> Arrays:
-        sums = {m.name: m.totals(m.encode(ours["vec"]), m.encode(theirs["vec"])) for m in metrics}
-        return {"user_id": ours["user_id"], **sums}
+        # A tile on the diagonal has the same customers on both sides.
+        share = 0.5 if ours["row"][0] == ours["column"][0] else 1.0
+        sums = (share * m.mutual_totals(m.points_of(ours), m.points_of(theirs)) for m in metrics)
+        ids = np.concatenate([ours["user_id"], theirs["user_id"]])
+        return {"user_id": ids, **dict(zip(names, sums))}
 
     schema = ", ".join(["user_id bigint", *(f"{name} double" for name in names)])
     return (

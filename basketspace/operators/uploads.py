@@ -18,8 +18,8 @@ from basketspace.functions.keys import uniform
 from basketspace.functions.layout import Layout
 from basketspace.functions.metrics import Metric, dense_metric, nearest
 from basketspace.functions.moments import MOMENTS_SCHEMA, moments_from_arrow
+from basketspace.functions.swaps import choose_medoids
 from basketspace.operators.advice import advise
-from basketspace.operators.medoids import choose_medoids
 from basketspace.operators.moments import fingerprints, group_moments
 from basketspace.operators.neighbours import nearest_neighbours
 from basketspace.operators.tasks import Arrays, apply_group_models, map_cogroups, on_all_cores
@@ -160,7 +160,7 @@ def _metric_of(upload: pa.Table, settings: Settings) -> Metric:
 
 def _fit_upload(sample: pa.Table, upload: pa.Table, settings: Settings) -> Arrays:
     metric, sample = _metric_of(upload, settings), sample.sort_by("draw")
-    points = metric.encode(sample["vec"])
+    points = metric.points_of(sample)
     distances = metric.distances(points, points)
     medoids = choose_medoids(distances, 1 / sample["chance"].to_numpy(), settings.clusters)
     layout = Layout.fit(metric, points, settings.tsne, settings.seed)
@@ -176,7 +176,7 @@ def _place_rows(rows: pa.Table, model: pa.Table, settings: Settings) -> Arrays:
         return model[name][0].values.to_numpy().reshape(-1, width)
 
     metric = _metric_of(model, settings)
-    points = metric.encode(rows["vec"])
+    points = metric.points_of(rows)
     layout = Layout(metric, stored("landmarks", points.shape[1]), stored("positions", 2))
     return {
         "row_id": rows["row_id"],

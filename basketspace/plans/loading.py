@@ -21,12 +21,13 @@ from basketspace.sources.workspace import materialize
 def basket_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the five tables, keep the history orders and publish the basket lines."""
     run = Run(spark, data_dir, settings)
-    output, merged = run.output, merge_baskets(run.shop)
+    shop = run.shop.replace(order_lines=on_all_cores(run.shop.order_lines, "order_id"))
+    output, merged = run.output, merge_baskets(shop)
     lines, _, _ = concurrently(
         spark,
         lambda: output.publish("basket_lines", merged),
         lambda: output.report("filter_audit", audits.filter_audit(run.shop)),
-        lambda: output.report("distinct_counts", profiling.distinct_counts(merged)),
+        lambda: output.report("distinct_counts", profiling.distinct_counts(run.shop)),
     )
     return lines
 

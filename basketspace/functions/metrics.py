@@ -62,6 +62,8 @@ class Metric(ABC):
 
 
 class Euclidean(Metric):
+    """The root of the summed squared differences."""
+
     name = "euclidean"
 
     def against(self, targets: np.ndarray) -> Measure:
@@ -95,10 +97,14 @@ class Mahalanobis(Euclidean):
         self.origin, self.transform = origin, transform
 
     def encode(self, values: ArrowColumn) -> np.ndarray:
-        return (to_matrix(values) - self.origin) @ self.transform
+        """Adds term by term, because a matrix product may round equal rows differently."""
+        centred = to_matrix(values) - self.origin
+        return sum(np.outer(feature, row) for feature, row in zip(centred.T, self.transform))
 
 
 class Manhattan(Metric):
+    """The summed absolute differences."""
+
     name = "manhattan"
 
     def against(self, targets: np.ndarray) -> Measure:
@@ -124,6 +130,8 @@ class Manhattan(Metric):
 
 
 class Cosine(Metric):
+    """1 minus the cosine of the angle between two vectors."""
+
     name = "cosine"
 
     def encode(self, values: ArrowColumn) -> np.ndarray:
@@ -144,6 +152,8 @@ class Cosine(Metric):
 
 
 class Jaccard(Metric):
+    """1 minus the dimensions that are non-zero in both vectors over those in either; 0 if none."""
+
     name = "jaccard"
 
     def encode(self, values: ArrowColumn) -> np.ndarray:

@@ -128,8 +128,10 @@ def whitening(covariance: np.ndarray, ridge: float) -> np.ndarray:
 
 
 def principal_axes(covariance: np.ndarray, count: int) -> np.ndarray:
-    """The leading unit eigenvectors as oriented columns."""
-    return orient(np.linalg.eigh(covariance)[1][:, ::-1][:, :count], count)
+    """The leading unit eigenvectors as oriented columns; zeros where there is no variance left."""
+    variances, axes = np.linalg.eigh(covariance)
+    axes = axes * (variances > 1e-15 * variances[-1])
+    return orient(axes[:, ::-1][:, :count], count)
 
 
 def orient(axes: np.ndarray, count: int) -> np.ndarray:

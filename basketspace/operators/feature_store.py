@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketspace.functions.skew import splittable
 from basketspace.operators.features import (
     FACTS_SCHEMA,
     customer_activity,
@@ -39,7 +40,7 @@ class FeatureStore:
             return
         activity = self._activity.write(self._activity_of(facts, batch), batch)
         if not self._activity.is_empty(before=batch):
-            touched = activity.select("user_id").distinct()
+            touched = splittable(activity.select("user_id").distinct())
             earlier = self._activity.read(before=batch).join(touched, "user_id", "left_semi")
             first_seen = F.min("batch").alias("batch")
             activity = merge_activity(earlier.unionByName(activity), self.names, first_seen)

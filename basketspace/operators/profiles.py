@@ -47,6 +47,7 @@ class ProfileSpace:
 
     @cached_property
     def fills(self) -> dict[str, float]:
+        """The value that replaces a null in each feature."""
         return self.features.agg(*map(fill_value, self.names)).first().asDict()
 
     @cached_property
@@ -85,6 +86,7 @@ class ProfileSpace:
         return F.sqrt(sum(F.pow(coordinate, 2) for coordinate in coordinates))
 
     def fingerprint(self) -> DataFrame:
+        """One row with the statistics from which a metric is chosen."""
         arrays = {name: [value] for name, value in self.moments.fingerprint().items()}
         return local_table(self.features.sparkSession, arrays, FINGERPRINT_SCHEMA)
 

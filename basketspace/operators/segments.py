@@ -33,10 +33,12 @@ def kmeans_runs(
 def kmeans(
     space: ProfileSpace, count: int, seed: int, transform: np.ndarray | None = None
 ) -> Segments:
+    """One k-means clustering of the profiles."""
     return kmeans_runs(space, [(count, seed)], transform)[0]
 
 
 def kmedians(space: ProfileSpace, count: int, seed: int) -> Segments:
+    """A clustering of the profiles around medians, by the Manhattan distance."""
     return fit_segments(space.points, Medians(), space.remoteness(), [(count, seed)])[0]
 
 
@@ -97,6 +99,7 @@ class SegmentModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> SegmentModel:
+        """Load a model from a table with the columns that :meth:`to_table` gives."""
         rows = sorted(table.collect(), key=lambda row: (row.cluster, row.place))
         fills = {row.feature: row.fill for row in rows}
         return cls(fills, np.array([row.centre for row in rows]).reshape(-1, len(fills) or 1))

@@ -118,7 +118,7 @@ def apply_group_models(
     row_id: str,
     compute: Callable[[pa.Table, pa.Table], Arrays],
     schema: str,
-    rows_per_shard: int = 4096,
+    rows_per_shard: int = 2048,
 ) -> DataFrame:
     """Run ``compute(rows, model)`` on the groups in ``sizes``, a shard at a time.
 

@@ -81,6 +81,7 @@ class Uploads:
 
     @cached_property
     def shapes(self) -> DataFrame:
+        """The ``dimensions`` of each upload, and the ``size`` of its usable part."""
         return materialize(commonest_shapes(shape_sizes(sound_rows(self.rows))))
 
     @property
@@ -101,6 +102,7 @@ class Uploads:
 
     @cached_property
     def moments(self) -> DataFrame:
+        """One row of moments for each upload that has usable rows."""
         largest = self.shapes.agg(F.max("size")).first()[0] or 0
         return materialize(group_moments(self.usable, ["upload_id"], "row_id", largest))
 

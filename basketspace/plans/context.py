@@ -41,9 +41,11 @@ class Run:
         return self.purchase_space(purchase_cells(self.shop))
 
     def profile_space(self, features: DataFrame) -> ProfileSpace:
+        """Store a feature table for repeated scans, and give its space."""
         return ProfileSpace(materialize_spread(features, "user_id"), self.settings.ridge)
 
     def purchase_space(self, cells: DataFrame) -> PurchaseSpace:
+        """Store the sets of these distinct cells for repeated scans, and give their space."""
         sets = materialize_spread(purchase_sets(cells), "user_id")
         return PurchaseSpace(sets, self.settings.ridge, self.settings.common_product_percent)
 

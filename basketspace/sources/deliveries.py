@@ -41,33 +41,18 @@ def parse_records(files: DataFrame, kind: str) -> DataFrame:
     ``bad_value``, and ``raw_line`` holds the line.
     """
     types = {**COLUMNS[kind], **dict.fromkeys(OPTIONAL_COLUMNS.get(kind, ()), "string")}
-    header = F.col("header")
-    lines = (
-        files.where((F.col("kind") == kind) & _has_columns(kind))
-        .withColumn("header", _header())
-        .select(
-            "file_id",
-            "file_name",
-            "content",
-            F.size(header).alias("width"),
-            *((F.array_position(header, c) - 1).cast("int").alias(f"{c}_at") for c in types),
-        )
-        .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
-    )
-    origin = {name: F.col(name) for name in ("file_id", "file_name", "index", "line")}
+    lines = _record_lines(files.where((F.col("kind") == kind) & _has_columns(kind)), types)
+    kept = {name: F.col(name) for name in ("file_id", "file_name", "index", "line", "misfit")}
     texts = {c: _field_text(F.get("fields", F.col(f"{c}_at"))) for c in types}
     values = {c: _value(F.col(c), to) for c, to in types.items()}
-    misfit, filled = F.col("misfit"), F.expr(" + ".join(f"int({c} is not null)" for c in types))
+    # A malformed number turns null, so a sound record has as many values as it had texts.
+    non_null = F.expr(" + ".join(f"int({c} is not null)" for c in types))
+    reason = F.when(F.col("misfit"), "field_count").when(non_null < F.col("texts"), "bad_value")
     # Each step is a generator, which Spark neither copies into later filters nor merges with
     # the next step into a method too long to be compiled.
-    records = (
-        lines.withColumn("fields", _split_fields(F.col("line")))
-        .select(as_rows([{**origin, **texts, "misfit": F.size("fields") != F.col("width")}]))
-        .select(as_rows([{**origin, **values, "misfit": misfit, "filled": filled}]))
-    )
-    reason = F.when(misfit, "field_count").when(filled < F.col("filled"), "bad_value")
-    return records.withColumn("reason", reason).select(
+    as_texts = lines.select(as_rows([{**kept, **texts}]))
+    as_values = as_texts.select(as_rows([{**kept, **values, "texts": non_null}]))
+    return as_values.withColumn("reason", reason).select(
         F.lit(kind).alias("kind"),
         "file_id",
         "file_name",
@@ -123,6 +108,20 @@ def audit_files(files: DataFrame, records_by_kind: Iterable[DataFrame]) -> DataF
     )
 
 
+def _record_lines(files: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The lines that hold records, with their ``fields`` and, as ``<column>_at``, where each is."""
+    header = F.col("header")
+    places = ((F.array_position(header, c) - 1).cast("int").alias(f"{c}_at") for c in columns)
+    return (
+        files.withColumn("header", _header())
+        .select("file_id", "file_name", "content", F.size(header).alias("width"), *places)
+        .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
+        .where((F.col("index") > 0) & (F.col("line") != ""))
+        .withColumn("fields", _split_fields(F.col("line")))
+        .withColumn("misfit", F.size("fields") != F.col("width"))
+    )
+
+
 def _outcomes(records_by_kind: Iterable[DataFrame]) -> DataFrame:
     columns = ("kind", "file_id", "line_no", "reason", "raw_line")
     return reduce(DataFrame.unionByName, (records.select(*columns) for records in records_by_kind))

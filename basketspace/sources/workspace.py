@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketspace.sources.filesystem import Location
 
@@ -92,6 +92,7 @@ class Output:
 
     def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``frame`` as the table ``name``, replacing an earlier one, and read it back."""
+        self._claim(name)
         replace_table(frame, self.path(name), partition_by)
         log.info("published %s", self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
@@ -100,7 +101,8 @@ class Output:
         """Publish a report and repeat its first rows in the log."""
         table = self.publish(name, frame)
         if log.isEnabledFor(logging.INFO):
-            log_rows(name, table.take(LOGGED_ROWS))
+            for row in table.take(LOGGED_ROWS):
+                log.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
         return table
 
     def stage(self, name: str, run_key: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -117,7 +119,10 @@ class Output:
         marker.touch()
         return table
 
-
-def log_rows(name: str, rows: Sequence[Row]) -> None:
-    for row in rows:
-        log.info("%s: %s", name, ", ".join(f"{key}={value}" for key, value in row.asDict().items()))
+    def _claim(self, name: str) -> None:
+        """Record that the table is ours, so that a rerun replaces it but never a foreign folder."""
+        claim = Location(self.spark, self.path(f"_published/{name}"))
+        if not claim.exists():
+            if Location(self.spark, self.path(name)).exists():
+                raise FileExistsError(f"{self.path(name)} was not published by these jobs")
+            claim.touch()

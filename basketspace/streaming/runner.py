@@ -11,8 +11,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from basketspace.plans.context import Run
+from basketspace.sources.tables import Shop
 from basketspace.sources.versioned import VersionedTable
 from basketspace.sources.workspace import Output
 
@@ -36,6 +39,21 @@ def for_each_batch(
     _drain(stream.writeStream.outputMode("update").foreachBatch(handle), output, name)
 
 
+def for_each_arrival(run: Run, name: str, handle: Callable[[Shop, int], None]) -> None:
+    """Pass each batch of order lines to ``handle`` as a shop of its own, with the batch's number.
+
+    The shop's orders are cut to the range of ids in the batch. Where ids rise with time, a batch
+    thus reads a few recent files of the orders instead of all of them.
+    """
+
+    def handle_batch(lines: DataFrame, number: int) -> None:
+        low, high = lines.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = run.shop.orders.where(F.col("order_id").between(low, high))
+        handle(run.shop.replace(order_lines=lines, orders=orders), number)
+
+    for_each_batch(run.stream("order_lines"), run.output, name, handle_batch)
+
+
 def keep_current(stream: DataFrame, output: Output, name: str, keys: Sequence[str]) -> DataFrame:
     """Upsert the rows that a streaming aggregate changes into a table, and return that table."""
     table = versioned_table(output, name, stream, keys)

@@ -11,18 +11,20 @@ from basketspace.functions.columns import as_rows, total
 from basketspace.functions.metrics import SetMetric
 from basketspace.operators import segments
 from basketspace.operators.feature_store import FeatureStore
+from basketspace.operators.features import shop_facts
 from basketspace.operators.medoids import Medoids
 from basketspace.operators.profiles import filled_vector
-from basketspace.operators.purchases import purchase_sets, purchased_lines
+from basketspace.operators.purchases import purchase_cells, purchase_sets
 from basketspace.operators.segments import SegmentModel
 from basketspace.plans.context import Run
 from basketspace.plans.segments import JACCARD_MODEL, publish_jaccard_model
 from basketspace.settings import DEFAULTS, Settings
+from basketspace.sources.tables import Shop
 from basketspace.sources.versioned import VersionedTable
 from basketspace.sources.workspace import materialize
-from basketspace.streaming.customers import arriving_facts
-from basketspace.streaming.runner import for_each_batch, versioned_table
+from basketspace.streaming.runner import for_each_arrival, versioned_table
 
+_OWN_MODEL = "assignment_model"
 _SEGMENT_SCHEMA = (
     "user_id bigint, items array<bigint>, cluster int, medoid_id bigint, distance double"
 )
@@ -42,27 +44,37 @@ def stream_segment_assignment(
     all customers are assigned by the same medoids even if the model is fitted again.
     """
     run = Run(spark, data_dir, settings)
-    if not run.output.has(JACCARD_MODEL):
-        publish_jaccard_model(run)
-    model = run.output.stage("assignment_model", "fixed", lambda: run.output.read(JACCARD_MODEL))
-    nearest = Medoids.from_table(SetMetric("jaccard"), model).nearest()
+    nearest = _fixed_model(run).nearest()
     path = run.output.path("purchase_segments")
     table = VersionedTable(spark, path, _SEGMENT_SCHEMA, ["user_id"])
 
-    def assign(batch: DataFrame, number: int) -> None:
-        arrived = materialize(purchase_sets(batch.distinct()))
+    def assign(shop: Shop, number: int) -> None:
+        arrived = materialize(purchase_sets(purchase_cells(shop)))
         touched = table.read(before=number).join(arrived, "user_id", "left_semi")
         earlier = touched.select("user_id", F.col("items").alias("earlier"))
         merged = F.sort_array(F.array_union("items", F.coalesce("earlier", "items")))
         sets = arrived.join(earlier, "user_id", "left").withColumn("items", merged)
         table.write(sets.withColumn("to", nearest).select("user_id", "items", "to.*"), number)
 
-    lines = purchased_lines(run.stream("order_lines"), run.shop.orders)
-    for_each_batch(lines.select("user_id", "product_id"), run.output, "purchase_segments", assign)
+    for_each_arrival(run, "purchase_segments", assign)
     size = F.size("items").cast("bigint").alias("product_count")
     return table.read().select("user_id", size, "medoid_id", "distance")
 
 
+def _fixed_model(run: Run) -> Medoids:
+    """The stream's own copy of the model. A model without medoids counts as none."""
+    output = run.output
+
+    def is_saved(name: str) -> bool:
+        return output.has(name) and not output.read(name).isEmpty()
+
+    if not is_saved(_OWN_MODEL):
+        if not is_saved(JACCARD_MODEL):
+            publish_jaccard_model(run)
+        output.publish(_OWN_MODEL, output.read(JACCARD_MODEL))
+    return Medoids.from_table(SetMetric("jaccard"), output.read(_OWN_MODEL))
+
+
 def stream_segment_learning(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -72,7 +84,7 @@ def stream_segment_learning(
     """
     run = Run(spark, data_dir, settings)
     learner, names = _Learner(run), settings.features
-    for_each_batch(arriving_facts(run), run.output, "segment_learning", learner.learn)
+    for_each_arrival(run, "segment_learning", learner.learn)
     centre = (F.max(F.when(F.col("feature") == n, F.col("centre"))).alias(n) for n in names)
     size = F.max("members").alias("customers")
     return learner.models.read().groupBy("cluster").agg(size, *centre)
@@ -93,8 +105,8 @@ class _Learner:
         self.members = versioned_table(run.output, "segment_members", like, ["user_id"])
         self.models = VersionedTable(run.spark, run.output.path("segment_models"), _MODEL_SCHEMA)
 
-    def learn(self, facts: DataFrame, number: int) -> None:
-        self.profiles.apply(facts, number)
+    def learn(self, shop: Shop, number: int) -> None:
+        self.profiles.apply(shop_facts(shop), number)
         changed, earlier = self.profiles.changed_by(number), self.members.read(before=number)
         saved = self.models.read(before=number)
         model = SegmentModel.from_table(saved)

@@ -68,6 +68,13 @@ def test_mahalanobis_divides_by_the_deviations():
     assert metric.distances(points, points)[0, 1] == pytest.approx(2**0.5)
 
 
+def test_equal_vectors_are_whitened_alike_in_batches_of_any_size():
+    vectors = np.random.default_rng(0).normal(size=(37, 10))
+    metric = dense_metric("mahalanobis", Moments.of(vectors), brute.RIDGE)
+    alone = [metric.encode(to_lists(vector[None])) for vector in vectors]
+    assert np.array_equal(np.vstack(alone), metric.encode(to_lists(vectors)))
+
+
 def test_a_singular_covariance_needs_regularisation():
     with pytest.raises(ValueError, match="singular"):
         whitening(np.ones((2, 2)), ridge=0)

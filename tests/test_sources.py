@@ -92,6 +92,14 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark, tmp_path):
     assert earlier.exists() and not inside.exists() and published.count() == 3
 
 
+def test_publishing_never_replaces_a_foreign_folder(spark, tmp_path):
+    (tmp_path / "features").mkdir()
+    (tmp_path / "features" / "notes.txt").write_text("someone else's work")
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).publish("features", spark.range(1))
+    assert (tmp_path / "features" / "notes.txt").exists()
+
+
 def test_a_stage_is_rebuilt_only_for_another_run_key(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     assert output.stage("numbers", "a", lambda: spark.range(2)).count() == 2
@@ -115,3 +123,4 @@ def test_upserts_survive_replays_compaction_and_unfinished_batches(spark, tmp_pa
     assert table.has_batch(3) and not table.has_batch(4)
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
     assert folders == {"000000000002-snapshot", "000000000003-changes"}
+    assert table.superseded() == [f"{tmp_path}/00000000000{batch}-changes" for batch in (0, 1)]

@@ -118,6 +118,21 @@ def test_a_stop_between_two_writes_of_a_batch_doubles_nothing(
     assert_same_rows(final, run_sql(data_dirs["odd"], final_tables_sql.CURRENT_UPLOAD_METRICS))
 
 
+def test_a_stream_can_start_before_any_file_has_arrived(spark, data_dirs, tmp_path):
+    arrivals, job = Arrivals(data_dirs["lonely"], tmp_path, LINES), ingest.stream_basket_lines
+    assert job(spark, arrivals.data_dir, arrivals.settings).isEmpty()
+    assert len(arrivals.run_with_stops(spark, job)) == 1
+
+
+def test_a_model_is_not_fixed_before_there_is_a_customer(spark, data_dirs, tmp_path):
+    arrivals = Arrivals(data_dirs["lonely"], tmp_path, LINES)
+    arrivals.deliver(1)
+    assert segments.stream_segment_assignment(spark, arrivals.data_dir, arrivals.settings).isEmpty()
+    arrivals.deliver(0)
+    final = segments.stream_segment_assignment(spark, arrivals.data_dir, arrivals.settings)
+    assert [tuple(row) for row in final.collect()] == [(7, 1, 7, 0.0)]
+
+
 def test_failing_days_warn_and_days_are_utc_in_any_time_zone(spark, data_dirs):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")

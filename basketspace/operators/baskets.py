@@ -34,14 +34,23 @@ def order_owners(orders: DataFrame) -> DataFrame:
     return _order_side(splittable(owned.select("order_id", "user_id").dropDuplicates(["order_id"])))
 
 
-def merge_baskets(shop: Shop, labels: Sequence[str] = (HISTORY,)) -> DataFrame:
-    """One row per line of a labelled order and combination of matching rows.
+def merge_baskets(shop: Shop) -> DataFrame:
+    """One row per line of a history order and combination of matching rows.
 
     Nothing is cleaned: a line without a product, department or aisle stays with nulls, and
     repeated keys multiply. The label is filtered ahead of the only large join. No join carries
     a hint; Spark broadcasts the catalog while its size allows, and splits hot keys otherwise.
     """
-    lines = _attach(shop.order_lines, labelled_orders(shop.orders, labels), "order_id", "inner")
+    return with_catalog(history_lines(shop), shop)
+
+
+def history_lines(shop: Shop) -> DataFrame:
+    """The lines of history orders with their order's columns."""
+    return _attach(shop.order_lines, labelled_orders(shop.orders), "order_id", "inner")
+
+
+def with_catalog(lines: DataFrame, shop: Shop) -> DataFrame:
+    """``lines`` with their product, department and aisle; no line is lost."""
     for name in ("products", "departments", "aisles"):
         lines = _attach(lines, shop.table(name), MERGE_KEYS[name], "left")
     return lines

@@ -22,7 +22,7 @@ from basketspace.functions.batches import SetRows, to_lists
 from basketspace.functions.keys import content_key
 from basketspace.functions.minhash import min_hashes
 from basketspace.functions.skew import every_shard, shard_of, splittable
-from basketspace.operators.tasks import Arrays, batch_column
+from basketspace.operators.tasks import Arrays, batch_column, spread
 from basketspace.sources.workspace import materialize
 
 BITMAP_WORDS = 4
@@ -65,11 +65,12 @@ class Lookalikes:
         members = self.members.select("user_id", "set_id")
         seconds = members.toDF("b", "set_b").join(copies, "set_b")
         seconds = seconds.select("b", "set_b", shard_of("b", count, HOSTS_PER_SHARD).alias("shard"))
+        # A task buffers all that one row expands to, so a shuffle follows each expansion.
+        links = self.links.union(equal).join(copies, "set_b")
+        firsts = spread(members.toDF("a", "set_a").join(links, "set_a"), ["a", "set_b"])
+        sharded = firsts.withColumn("shard", every_shard(count, HOSTS_PER_SHARD))
         return (
-            self.links.union(equal)
-            .join(copies, "set_b")
-            .join(members.toDF("a", "set_a"), "set_a")
-            .withColumn("shard", every_shard(count, HOSTS_PER_SHARD))
+            spread(sharded, ["set_b", "shard"])
             .join(seconds, ["set_b", "shard"])
             .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
             .select(

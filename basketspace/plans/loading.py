@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from basketspace.operators import audits, profiling
-from basketspace.operators.baskets import merge_baskets
+from basketspace.operators.baskets import history_lines, merge_baskets
 from basketspace.operators.tasks import on_all_cores
 from basketspace.plans.context import Run
 from basketspace.session import concurrently
@@ -23,11 +23,12 @@ def basket_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     run = Run(spark, data_dir, settings)
     shop = run.shop.replace(order_lines=on_all_cores(run.shop.order_lines, "order_id"))
     output, merged = run.output, merge_baskets(shop)
+    counts = profiling.distinct_counts(history_lines(run.shop))
     lines, _, _ = concurrently(
         spark,
         lambda: output.publish("basket_lines", merged),
         lambda: output.report("filter_audit", audits.filter_audit(run.shop)),
-        lambda: output.report("distinct_counts", profiling.distinct_counts(run.shop)),
+        lambda: output.report("distinct_counts", counts),
     )
     return lines
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketspace.operators import audits, health, profiling
-from basketspace.operators.baskets import merge_baskets, weighted_lines
+from basketspace.operators.baskets import history_lines, weighted_lines, with_catalog
 from basketspace.plans.context import Run
 from basketspace.settings import DEFAULTS, Settings
 
@@ -53,7 +53,9 @@ def column_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def preview_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the first five basket lines, the same ones on every run."""
     run = Run(spark, data_dir, settings)
-    return profiling.preview(merge_baskets(run.shop), PREVIEW_ROWS)
+    # The catalog can only repeat lines, so it is enough to attach it to the first few.
+    firsts = profiling.preview(history_lines(run.shop), PREVIEW_ROWS)
+    return profiling.preview(with_catalog(firsts, run.shop), PREVIEW_ROWS)
 
 
 def approx_distinct_counts(

@@ -135,6 +135,13 @@ def test_lengthened_and_sharded_buckets_miss_no_pair(
     assert sorted(map(tuple, found.customer_pairs().collect())) == expected
 
 
+def test_the_pairs_of_many_equal_sets_come_from_many_tasks(spark):
+    sets = spark.range(5000).selectExpr("id as user_id", "sequence(1L, 12L) as items")
+    found = set_join.exact_lookalikes(sets, 0.5, 10).customer_pairs()
+    per_task = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5000 * 4999 // 2 and max(per_task) < sum(per_task) / 2
+
+
 def test_waves_are_added_until_the_neighbours_are_good_enough(spark, monkeypatch, crowded_sets):
     monkeypatch.setattr(set_neighbours, "BLOCK_SIZE", 24)
     sets = stored(spark, "items", crowded_sets)

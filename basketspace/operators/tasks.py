@@ -129,7 +129,9 @@ def apply_group_models(
     key, size = sizes.columns[0], F.col("size")
     shard, every = shard_of(row_id, size, rows_per_shard), every_shard(size, rows_per_shard)
     sharded = rows.join(sizes, key).select(*rows.columns, shard.alias("shard"))
-    copies = models.join(sizes.select(key, every.alias("shard")), key)
+    # An outer join streams the shards, so no task holds all copies of a large group's model.
+    shards = spread(sizes.select(key, every.alias("shard")), [key, "shard"])
+    copies = shards.join(models, key, "left")
     return map_cogroups(sharded, copies, [key, "shard"], compute, schema)
 
 

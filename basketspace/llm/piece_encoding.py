@@ -174,10 +174,11 @@ class Encoder:
 
     def _compare(self, pre_tokens: pa.Array, ids: pa.ListArray) -> None:
         library = self._vocabulary.library
-        # The library puts back the space that starts a text.
+        # The library puts back the space that starts a text, unless nothing follows it.
         texts = pc.utf8_slice_codeunits(pre_tokens, library.normalize("a").count(SPACE))
-        expected = library.encode(texts.to_pylist(), num_threads=1)
-        _require_equal(ids, pa.array(expected, ids.type), "encodes")
+        filled = pc.not_equal(texts, "")
+        expected = library.encode(texts.filter(filled).to_pylist(), num_threads=1)
+        _require_equal(ids.filter(filled), pa.array(expected, ids.type), "encodes")
 
 
 class Decoder:
@@ -203,7 +204,10 @@ class Decoder:
         firsts = spelled[np.searchsorted(spelled, offsets[:-1])]
         spellings = ids.copy()
         spellings[firsts[firsts < offsets[1:]]] += self._size
-        texts = _as_text(joined(self._spellings.take(spellings), counts, ""))
+        # The bytes of one character cannot lie on both sides of a control id.
+        cuts = np.union1d(offsets, np.flatnonzero(~self._is_spelled[ids]))
+        parts = _as_text(joined(self._spellings.take(spellings), np.diff(cuts), ""))
+        texts = joined(parts, np.diff(np.searchsorted(cuts, offsets)), "")
         if self._check:
             rows = np.split(ids, offsets[1:-1])
             expected = [self._library.decode(row.tolist()) if len(row) else "" for row in rows]

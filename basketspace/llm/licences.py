@@ -20,7 +20,7 @@ from basketspace.sources.workspace import materialize
 
 MIN_SIMILARITY = 0.5
 # Patterns on lower-case text: a line that may belong to a notice, a licence file's name, a word.
-LEGAL_LINE = r"licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain"
+LEGAL_LINE = r"licen[cs]|copyright|rights reserved|permission|redistribut|warrant|unencumbered"
 LICENCE_FILE = r"(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)?"
 

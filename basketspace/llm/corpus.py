@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from basketspace.operators.tasks import Arrays, map_batches
 from basketspace.sources.workspace import materialize
 
+Cache = TypeVar("Cache")
+
 CHUNK_BYTES = 1 << 22
 
 
@@ -91,6 +94,12 @@ def chunk_column(compute: Callable[..., Arrays], schema: str, *inputs: Column) -
     return F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()(F.struct(*inputs))
 
 
+def per_worker(spark: SparkSession, cache: Cache) -> Callable[[], Cache]:
+    """Gives the tasks that one Python worker runs, one after another, the same copy of ``cache``."""
+    shelf = spark.sparkContext.broadcast({})
+    return lambda: shelf.value.setdefault("cache", cache)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

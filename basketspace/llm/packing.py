@@ -10,24 +10,38 @@ length and looks up their slots. The result is that of packing the whole corpus
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketspace.llm.corpus import document_id, map_chunks, whole_text
-from basketspace.llm.words import WordCache, Words, bounds, cut_bytes, lists_of, owners, ranges
+from basketspace.llm.corpus import document_id, map_chunks, per_worker, whole_text
+from basketspace.llm.words import (
+    WordCache,
+    Words,
+    bounds,
+    cut_bytes,
+    joined,
+    lists_of,
+    owners,
+    ranges,
+    raw_bytes,
+)
 from basketspace.operators.tasks import Arrays, local_table
 from basketspace.sources.workspace import materialize
 
 CAPACITY = 2048
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+# Words are encoded so many at a time, with a special token between them that no word can hold.
 WORDS_PER_CALL = 256
+SEPARATOR = "\n"
 
 
 def cut_pieces(
@@ -39,10 +53,10 @@ def cut_pieces(
     (little-endian unsigned 32-bit numbers). A null or empty text gives one piece that holds only
     ``end_id``. Every row is a document, also if it is repeated or its id is null.
     """
-    encoder = _TextEncoder(Tokenizer.from_file(tokenizer_file))
+    encoder = per_worker(documents.sparkSession, _TextEncoder(Tokenizer.from_file(tokenizer_file)))
 
     def cut(chunk: pa.RecordBatch) -> Arrays:
-        encoded = encoder.encode(chunk["text"])
+        encoded = encoder().encode(chunk["text"])
         counts = encoded.value_lengths().to_numpy().astype(np.int64)
         ids = np.insert(encoded.flatten().to_numpy().astype("<u4"), np.cumsum(counts), end_id)
         pieces = counts // capacity + 1
@@ -190,31 +204,42 @@ def _number_by_length(pieces: DataFrame) -> DataFrame:
 
 
 class _TextEncoder:
-    """Encodes texts; word by word through a cache if the tokenizer drops white space."""
+    """Encodes texts. If the tokenizer ignores case and white space, each word is encoded once."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        probe = " It's a\tprobe ,\n\nof  1 2\r\x0b\x0cspaces "
-        by_word = [id_ for word in probe.split() for id_ in self._ids(word)]
-        self._words = WordCache(self._encode_words) if by_word == self._ids(probe) else None
+        self._tokenizer, self._words = tokenizer, None
+        specials = tokenizer.get_added_tokens_decoder().values()
+        self._special = "|".join(rf"\Q{token.content.lower()}\E" for token in specials) or "^$"
+        probe = pa.array([" It's A\tprobe,\n\nOF  1 2\r\x0b\x0cspaces... and; marks: all! Yes? "])
+        words = Words.of(self._simplified(probe)).flat.to_pylist()
+        if [id_ for word in words for id_ in self._ids(word)] == self._ids(probe[0].as_py()):
+            tokenizer.add_special_tokens([SEPARATOR])
+            self._words = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words is None:
             return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
-        words = Words.of(texts)
-        return words.concatenate(self._words(words.flat))
+        words = Words.of(self._simplified(texts))
+        return words.concatenate(self._words.look_up(words.flat))
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Lower case with punctuation set apart, which leaves far fewer distinct words."""
+        lowered = pc.ascii_lower(texts)
+        data, offsets = raw_bytes(lowered)
+        ends = 1 + np.flatnonzero((data[:-1] - ord("a") < 26) & (data[1:] < ord("A")))
+        marks = ends[np.isin(data[ends], list(b".,;:!?"))]
+        spaced = cut_bytes(np.insert(data, marks, ord(" ")), offsets + marks.searchsorted(offsets))
+        has_special = pc.match_substring_regex(lowered, self._special)
+        return pc.if_else(has_special, texts, spaced.view(pa.string()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            word_ids = np.array(encoding.word_ids, np.int64)
-            counts[start : start + len(some)] = np.bincount(word_ids, minlength=len(some))
-        return lists_of(np.array(ids, np.uint32), counts)
+        ids, calls = array("I"), np.bincount(np.arange(len(words)) // WORDS_PER_CALL)
+        for some in joined(words, calls, SEPARATOR).to_pylist():
+            ids.extend(self._ids(some + SEPARATOR))
+        ends = np.flatnonzero(np.asarray(ids) == self._tokenizer.token_to_id(SEPARATOR))
+        return lists_of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)

@@ -2,7 +2,7 @@
 
 A pre-token starts as its characters. All adjacent pairs that spell a piece are on an agenda; the
 pair with the best score, leftmost among equals, is merged, and its two new neighbour pairs join the
-agenda. Each task encodes a distinct pre-token once. Nothing is shuffled.
+agenda. A worker encodes a distinct pre-token once. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.llm.corpus import chunk_column, document_id, whole_text
+from basketspace.llm.corpus import chunk_column, document_id, per_worker, whole_text
 from basketspace.llm.piece_vocabulary import SPACE, PieceVocabulary, utf8_lengths
 from basketspace.llm.words import (
     WordCache,
@@ -51,11 +51,11 @@ def encode_documents(documents: DataFrame, model_file: str, check: bool = True)
     """
     vocabulary = PieceVocabulary(model_file)
     encoder, decoder = Encoder(vocabulary, check), Decoder(vocabulary, check)
-    encode_words = WordCache(encoder.encode)
+    cache = per_worker(documents.sparkSession, WordCache(encoder.encode))
 
     def round_trip(texts: pa.Array) -> Arrays:
         words = vocabulary.pre_tokens(texts)
-        ids = words.concatenate(encode_words(words.flat))
+        ids = words.concatenate(cache().look_up(words.flat))
         return {"ids": ids, "decoded": decoder.decode(ids)}
 
     coded = chunk_column(round_trip, "ids array<int>, decoded string", whole_text())

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from basketspace.llm.corpus import chunk_column, document_id, whole_text
+from basketspace.llm.corpus import chunk_column, document_id, per_worker, whole_text
 from basketspace.llm.piece_vocabulary import PieceVocabulary, utf8_lengths
 from basketspace.llm.words import WordCache, bounds, code_points, sums
 from basketspace.operators.tasks import Arrays
@@ -33,11 +33,12 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     null. A null or empty text gives zeros.
     """
     vocabulary = PieceVocabulary(model_file)
-    terminals = WordCache(UnigramModel(log_probabilities(vocabulary)).terminals)
+    model = UnigramModel(log_probabilities(vocabulary))
+    terminals = per_worker(documents.sparkSession, WordCache(model.terminals))
 
     def count(texts: pa.Array) -> Arrays:
         words = vocabulary.pre_tokens(texts)
-        tokens, scores = (field.to_numpy() for field in terminals(words.flat).flatten())
+        tokens, scores = (field.to_numpy() for field in terminals().look_up(words.flat).flatten())
         return {
             "n_pre_tokens": words.counts,
             "n_tokens": sums(tokens, words.offsets),

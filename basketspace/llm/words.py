@@ -58,14 +58,18 @@ class WordCache:
         self._compute, self._capacity = compute, capacity
         self._words = self._results = None
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def look_up(self, words: pa.Array) -> pa.Array:
         if self._words is None or len(self._words) > self._capacity:
             self._words, self._results = words[:0], self._compute(words[:0])
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = coded.dictionary
-        self._results = pa.concat_arrays([self._results, self._compute(self._words[known:])])
-        return self._results.take(coded.indices[known:])
+        coded = pc.dictionary_encode(words)
+        found = pc.index_in(self._words, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._results.take(slots).take(coded.indices)
 
 
 def bounds(counts: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 Two bigram models are counted, one on target texts and one on the whole corpus. They are matched:
 the same vocabulary, the same count cut-off, and the same absolute discounting with interpolation.
 A document's score is its mean loss per token under the target model less that under the background
-model, so lower scores mean more like the target.
+model, so lower scores mean more like the target. The background model has seen every document, so
+it judges each bigram with that one occurrence left out.
 
 The vocabulary and the frequent bigrams have a fixed upper bound and go to every task, which also
 takes the hot keys out of the shuffle. All other bigrams stay in a table that grows with the corpus;
@@ -217,7 +218,8 @@ def _look_up(corpus: DataFrame, table: DataFrame, frequent: pa.Table, replies: P
 def _score(block: pa.Table, counts: pa.Table, models: list[_Model]) -> Arrays:
     known, firsts = np.unique(counts["bigram"].to_numpy(), return_index=True)
     index, parts = pd.Index(known), []
-    tallies = [np.append(counts[name].to_numpy()[firsts], 0) for name in MODELS]
+    in_target, in_corpus = (np.append(counts[name].to_numpy()[firsts], 0) for name in MODELS)
+    tallies = in_target, in_corpus - 1
     for batch in filter(len, block.to_batches()):
         for chunk in chunks(batch):
             bigrams, offsets = _bigrams(chunk)

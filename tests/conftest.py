@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 from basketspace.session import build_session
 from tests import shops
 
+# The generated data sets. The dirty one, with more nulls and repeats, is optional.
+GENERATED = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1", "dirty": "odd"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -31,17 +34,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """The folder of each data set: two generated shops, and those built in ``tests.shops``."""
+    """The folder of each data set: the generated ones, and the shops built in ``tests.shops``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     root = Path(os.environ["TEST_DATA_DIR"])
     built = {
         name: shops.write(build(), tmp_path_factory.mktemp(name))
         for name, build in shops.BUILDERS.items()
     }
-    return {"small": str(root / "sf0.001"), "medium": str(root / "sf0.01"), **built}
+    return {name: str(root / folder) for name, folder in GENERATED.items()} | built
 
 
 @pytest.fixture
 def data_dir(data_dirs: dict[str, str], data_set: str) -> str:
+    if data_set == "dirty" and not Path(data_dirs[data_set]).exists():
+        pytest.skip(f"{data_dirs[data_set]} is not there")
     return data_dirs[data_set]
 
 
@@ -64,6 +71,6 @@ def running_jobs(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
 
 
 @pytest.fixture
-def result(running_jobs, job, data_set: str) -> pa.Table:
+def result(running_jobs, job, data_set: str, data_dir: str) -> pa.Table:
     """What ``job`` returns on ``data_set`` with the default settings."""
     return running_jobs[job, data_set].result()

@@ -51,6 +51,14 @@ def local_table(spark: SparkSession, arrays: Arrays, schema: str) -> DataFrame:
     return spark.createDataFrame(pa.table(arrays, schema=arrow), struct)
 
 
+def columns_of(rows: pa.Table | pa.RecordBatch) -> dict[str, Any]:
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def schema_of(frame: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in frame.dtypes)
+
+
 def batch_column(compute: Callable[..., Arrays], schema: str, *inputs: str | Column) -> Column:
     """A struct column that ``compute`` derives from Arrow arrays of the ``inputs``."""
     struct, arrow = _schemas(schema)

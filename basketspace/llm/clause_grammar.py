@@ -34,9 +34,9 @@ REACH = 4
 
 # The built-in lexicon: common English words and punctuation, by their part in a clause.
 LEXICON = {
-    Symbol.INSULT: "asshole bastard bitch clown creep cretin disgusting dumb fool fools freak idiot "
-    "idiotic idiots imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash "
-    "ugly useless vermin worthless",
+    Symbol.INSULT: "asshole bastard bitch clown creep cretin disgusting dumb fool fools freak "
+    "idiot idiotic idiots imbecile jerk loser losers moron morons pathetic scum scumbag stupid "
+    "trash ugly useless vermin worthless",
     Symbol.VIOLENCE: "beat burn choke destroy hurt kill murder punch shoot smash stab strangle",
     Symbol.INTENSIFIER: "absolute complete damn fucking really such total totally utter",
     Symbol.INTENT: "gonna going i'll shall wanna want we'll will",
@@ -110,7 +110,8 @@ def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
     attributed, quoted = state
     if symbol == Symbol.HIT:
         return Arc(state, symbol, Factor.REPORTED if attributed or quoted else 0)
-    return Arc((attributed or symbol == Symbol.REPORTER, quoted != (symbol == Symbol.QUOTE)), symbol)
+    attributed |= symbol == Symbol.REPORTER
+    return Arc((attributed, quoted != (symbol == Symbol.QUOTE)), symbol)
 
 
 class ClauseGrammar:

@@ -1,4 +1,4 @@
-"""Near-duplicate documents by an exact Jaccard join of word n-grams (PPJoin+, Xiao and others 2008).
+"""Near duplicates by an exact Jaccard join of word n-grams (PPJoin+, Xiao and others 2008).
 
 With each set ordered from rare to common, two similar sets share a shingle within short prefixes.
 Sets are joined on those shingles. Pairs whose lengths or positions rule out enough overlap are
@@ -47,11 +47,11 @@ class JaccardJoin:
         self._sets = self._rows.where(F.col("tokens").isNotNull())
 
     def members(self) -> DataFrame:
-        """For each row ``doc_id``, ``n_shingles`` and ``set_id``: the first id with an equal set."""
+        """Each row's ``doc_id``, ``n_shingles`` and ``set_id``: the first id with an equal set."""
         return self._rows.select("doc_id", F.col("size").alias("n_shingles"), "set_id")
 
     def links(self) -> DataFrame:
-        """Every link between distinct sets: their ids ``a`` < ``b``, ``overlap`` and ``jaccard``."""
+        """All links between distinct sets: the ids ``a`` < ``b``, ``overlap`` and ``jaccard``."""
         return self._links_between(self._sets.withColumn("group", F.col("set_id")))
 
     def components(self) -> DataFrame:
@@ -177,4 +177,5 @@ def least_difference(ours: np.ndarray, theirs: np.ndarray, depth: int) -> int:
     cut = int(theirs.searchsorted(ours[middle]))
     found = int(cut < len(theirs) and theirs[cut] == ours[middle])
     below = least_difference(ours[:middle], theirs[:cut], depth - 1)
-    return below + 1 - found + least_difference(ours[middle + 1 :], theirs[cut + found :], depth - 1)
+    above = least_difference(ours[middle + 1 :], theirs[cut + found :], depth - 1)
+    return below + above + 1 - found

@@ -43,7 +43,7 @@ NEAR_DUPLICATES = f"""
 WITH RECURSIVE {_windows(_LOWERED, 5)},
 shingles AS (SELECT DISTINCT doc_id, phrase FROM windows WHERE whole OR place = 1),
 sizes AS (
-    SELECT doc_id, count(phrase) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(phrase) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS overlap
@@ -66,7 +66,9 @@ GROUP BY ALL
 
 QUALITY_COUNTS = rf"""
 WITH {_windows("text", 5)},
-marked AS (SELECT *, whole AND count(*) OVER (PARTITION BY doc_id, phrase) > 1 AS twice FROM windows),
+marked AS (
+    SELECT *, whole AND count(*) OVER (PARTITION BY doc_id, phrase) > 1 AS twice FROM windows
+),
 covered AS (
     SELECT doc_id, bool_or(twice) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS hit
     FROM marked
@@ -88,7 +90,9 @@ FROM lined LEFT JOIN repeats USING (doc_id)
 
 REPEATED_PASSAGES = f"""
 WITH {_windows("text", 13)},
-marked AS (SELECT *, whole AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS late FROM windows),
+marked AS (
+    SELECT *, whole AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS late FROM windows
+),
 covered AS (
     SELECT doc_id, place, word,
         bool_or(late) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from basketspace.llm.corpus import chunks, document_id, map_chunks, store, text_bytes, whole_text
 from basketspace.llm.parcels import PARCELS, Parcels, bucket_count, bucket_of
 from basketspace.llm.words import Words, cut_bytes, hash_strings, raw_bytes, run_bounds, sums
-from basketspace.operators.tasks import Arrays, map_batches, map_cogroups
+from basketspace.operators.tasks import Arrays, columns_of, map_batches, map_cogroups
 from basketspace.sources.workspace import materialize
 
 MAX_WORDS = 1_000_000
@@ -179,7 +179,9 @@ def _smoothed_models(counts: DataFrame, words: int) -> list[_Model]:
     return [_Model(by_word(name), by_word(f"{name}_kept")) for name in MODELS]
 
 
-def _look_up(corpus: DataFrame, table: DataFrame, frequent: pa.Table, replies: Parcels) -> DataFrame:
+def _look_up(
+    corpus: DataFrame, table: DataFrame, frequent: pa.Table, replies: Parcels
+) -> DataFrame:
     """Parcels that give each block the rows of ``table`` for its bigrams."""
     post = Parcels(f"{COUNTS}, asker int", replies.buckets)
     at_hand = pd.Index(frequent["bigram"].to_numpy())
@@ -198,7 +200,7 @@ def _look_up(corpus: DataFrame, table: DataFrame, frequent: pa.Table, replies: P
         return post.pack({"bigram": bigrams, **zeros, "asker": askers, "bucket": buckets})
 
     def offer(rows: pa.RecordBatch) -> list[Arrays]:
-        columns = dict(zip(rows.column_names, rows.columns))
+        columns = columns_of(rows)
         buckets = bucket_of(rows["bigram"].to_numpy(), post.buckets)
         return [post.pack({**columns, "asker": np.full(len(rows), NOBODY), "bucket": buckets})]
 
@@ -206,9 +208,10 @@ def _look_up(corpus: DataFrame, table: DataFrame, frequent: pa.Table, replies: P
         askers, bigrams = records["asker"].to_numpy(), records["bigram"].to_numpy()
         offers = np.flatnonzero(askers == NOBODY)
         found = pd.Index(bigrams[offers]).get_indexer(bigrams)
-        asked, blanks = np.flatnonzero((askers != NOBODY) & (found >= 0)), np.flatnonzero(bigrams == RARE)
+        asked = np.flatnonzero((askers != NOBODY) & (found >= 0))
+        blanks = np.flatnonzero(bigrams == RARE)
         rows = records.take(np.concatenate([offers[found[asked]], blanks]))
-        columns = dict(zip(rows.column_names, rows.columns))
+        columns = columns_of(rows)
         return replies.pack({**columns, "bucket": askers[np.concatenate([asked, blanks])]})
 
     questions = map_chunks(corpus.select("ids", "address"), ask, PARCELS)

@@ -104,7 +104,7 @@ def _passages(files: DataFrame) -> DataFrame:
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and word pair in each lower-case ``passage``."""
-    spelled = F.regexp_replace(F.replace("passage", F.lit("licence"), F.lit("license")), r"\.0\b", "")
+    spelled = F.regexp_replace(F.regexp_replace("passage", "licence", "license"), r"\.0\b", "")
     words = F.col("words")
     pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
     return (

@@ -96,7 +96,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """For each ``sequence_id``, its ``ids`` end to end and the ``doc_ids`` and ``offsets`` in it."""
+    """For each ``sequence_id``, its ``ids`` end to end, with its ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda whole, part: F.concat(whole, part))
     return (
@@ -152,7 +152,7 @@ class _Plan:
 
     def pair(self, length: int, partner: int) -> None:
         waiting = self._waiting
-        pairs = waiting[length] // 2 if partner == length else min(waiting[length], waiting[partner])
+        pairs = min(waiting[length], waiting[partner]) // (2 if partner == length else 1)
         if pairs:
             self._keep(self._put(self._put(self._open(pairs), length), partner))
 

@@ -41,7 +41,7 @@ class LibraryMismatch(RuntimeError):
 
 
 def encode_documents(documents: DataFrame, model_file: str, check: bool = True) -> DataFrame:
-    """``doc_id``, the ``ids`` of each whole text without begin or end id, and their ``decoded`` text.
+    """``doc_id``, each whole text's ``ids`` without begin or end id, and their ``decoded`` text.
 
     With ``check``, each Arrow batch is compared with the library: the ids of all its pre-tokens
     and all decoded texts. A difference fails the job with :class:`LibraryMismatch`.

@@ -1,4 +1,4 @@
-"""Quality rules: plain counts, and a likelihood ratio of hashed n-grams (after Xie and others 2023).
+"""Quality rules: plain counts, and a likelihood ratio of hashed n-grams (Xie and others 2023).
 
 Words, word pairs and pairs of word shapes are hashed into a fixed number of slots. One multinomial
 over the slots is counted on trusted texts, and one on the whole raw corpus. A document's score is
@@ -103,7 +103,8 @@ class QualityModel:
         totals = np.bincount(rows, self.log_ratios[slots], len(texts))
         log_ratio = totals / np.maximum(np.bincount(rows, minlength=len(texts)), 1)
         repeats = _repeat_words(words, hashes)
-        failed = (n_words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * n_words)
+        repetitive = 100 * repeats > limits.max_repeat_percent * n_words
+        failed = (n_words < limits.min_words) | repetitive
         data, offsets = raw_bytes(texts)
         symbols = np.flatnonzero(_byte_table([SYMBOLS])[data])
         return {

@@ -28,7 +28,7 @@ from basketspace.llm.words import (
     run_bounds,
     window_hashes,
 )
-from basketspace.operators.tasks import Arrays
+from basketspace.operators.tasks import Arrays, columns_of
 
 # Bytes of text whose shingles fill one bucket.
 BUCKET_BYTES = 6 << 20
@@ -44,7 +44,7 @@ SETS = "row bigint, doc_id bigint, size bigint, tokens array<bigint>"
 
 
 def shingle_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """A unique ``row``, ``doc_id``, the set's ``size`` and its shared shingles as sorted ``tokens``.
+    """A unique ``row``, ``doc_id``, the set's ``size``, and its shared shingles as ``tokens``.
 
     ``tokens`` is empty where less than ``percent`` of the set is shared, as such a set cannot be
     that similar to any other.
@@ -97,14 +97,14 @@ def _count(records: pa.RecordBatch) -> Arrays:
     totals = np.bincount(codes, np.maximum(counts, 0)).astype(np.int64)
     counts = np.where(counts > 0, totals[codes], counts)
     shared = records.filter(counts != 1)
-    columns = dict(zip(shared.column_names, shared.columns))
-    return {**columns, "count": counts[counts != 1], "bucket": shared["home"]}
+    return columns_of(shared) | {"count": counts[counts != 1], "bucket": shared["home"]}
 
 
 def _assemble(percent: int, records: pa.RecordBatch) -> Arrays:
     is_header = records["count"].to_numpy() == HEADER
     headers = records.filter(is_header).sort_by("row")
-    rows, values, counts = (records[name].to_numpy()[~is_header] for name in ("row", "value", "count"))
+    members = records.filter(~is_header)
+    rows, values, counts = (members[name].to_numpy() for name in ("row", "value", "count"))
     codes, shingles = pd.factorize(values)
     frequencies = np.ones(len(shingles), np.int64)
     np.maximum.at(frequencies, codes, counts)

@@ -51,5 +51,5 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. An empty text is just the end token."""
+    """Give every piece of every row its place in a sequence. An empty text is the end token."""
     return packing_layout(docs)

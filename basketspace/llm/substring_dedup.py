@@ -46,7 +46,7 @@ from basketspace.llm.words import (
     sums,
     window_hashes,
 )
-from basketspace.operators.tasks import Arrays
+from basketspace.operators.tasks import Arrays, columns_of
 from basketspace.sources.workspace import materialize
 
 WINDOW = 13
@@ -156,8 +156,7 @@ def _settle_equal_runs(runs: pa.RecordBatch, reach: int) -> Arrays:
     doc_ids, buckets = runs["doc_id"].to_numpy(), runs["bucket"].to_numpy()
     settled = _has_earlier_twin(runs["words"], doc_ids)
     elsewhere = buckets - buckets % reach + bucket_of(doc_ids, reach)
-    return {
-        **dict(zip(runs.column_names, runs.columns)),
+    return columns_of(runs) | {
         "words": pc.if_else(settled, "", runs["words"]),
         "bucket": np.where(settled, elsewhere, buckets),
     }

@@ -69,7 +69,7 @@ class UnigramModel:
         prefixes = sorted({piece[:end] for piece in scores for end in range(1, len(piece) + 1)})
         state = {prefix: number for number, prefix in enumerate([*prefixes, ""])}
         self._start = state[""]
-        self._steps = pd.Index([state[text[:-1]] << POINT_BITS | ord(text[-1]) for text in prefixes])
+        self._steps = pd.Index([state[p[:-1]] << POINT_BITS | ord(p[-1]) for p in prefixes])
         self._scores = np.array([*(scores.get(prefix, -np.inf) for prefix in prefixes), -np.inf])
         self._unknown = min(scores.values()) - UNKNOWN_PENALTY
 

@@ -38,7 +38,7 @@ def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """A stored table of ``vec_id`` and ``vector``: floor(scale * x) of each ``embedding``.
 
     A row takes no part if its id or vector is null, if a component is null or not finite, or if
-    its squared length would not fit in 64 bits. Of rows that share an id, the smallest vector stays.
+    its squared length would not fit in 64 bits. Of rows with one id, the smallest vector stays.
     """
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
     rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), scaled.alias("scaled"))

@@ -29,7 +29,7 @@ from basketspace.llm.corpus import (
     whole_text,
 )
 from basketspace.llm.words import Words, run_bounds
-from basketspace.operators.tasks import Arrays
+from basketspace.operators.tasks import Arrays, columns_of
 from basketspace.sources.workspace import materialize
 
 MAX_EXAMPLES = 50_000
@@ -99,11 +99,12 @@ class ToxicityModel:
             worst = order[run_bounds(found.rows[order])[:-1]]
             clauses = np.bincount(found.rows, minlength=len(texts))
             quoted = found.tokens.join(found.starts[worst], (found.ends - found.starts)[worst])
+            places = pa.array(np.cumsum(clauses > 0) - 1, mask=clauses == 0)
             return {
                 "score": score,
                 "predicted": (score >= 0.5).astype(np.int32),
                 "n_clauses": clauses,
-                "worst_clause": quoted.take(pa.array(np.cumsum(clauses > 0) - 1, mask=clauses == 0)),
+                "worst_clause": quoted.take(places),
             }
 
         return chunk_column(judge, VERDICT, whole_text(text))
@@ -147,7 +148,7 @@ class _Matcher:
     def label(self, examples: pa.RecordBatch) -> Arrays:
         found = self.match(examples["text"])
         hit = examples.select(["doc_id", "toxic"]).take(found.rows[found.clause])
-        return {"doc_id": hit["doc_id"], "toxic": hit["toxic"], "cue": found.cue, "bits": found.bits}
+        return columns_of(hit) | {"cue": found.cue, "bits": found.bits}
 
 
 def _tokens(texts: pa.Array) -> Words:

@@ -46,7 +46,8 @@ def shingles(text: str | None, width: int) -> frozenset:
 def similar(rows: list[tuple[int, frozenset]], percent: int) -> list[tuple[int, int, int]]:
     """Both ids and the overlap of every linked pair."""
     pairs = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(rows, 2))
-    return [(*sorted([a, b]), n) for a, b, n, both in pairs if n and 100 * n >= percent * (both - n)]
+    linked = ((a, b, n) for a, b, n, both in pairs if n and 100 * n >= percent * (both - n))
+    return [(min(a, b), max(a, b), n) for a, b, n in linked]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
@@ -146,4 +147,5 @@ def test_a_corpus_without_words_stays_as_it_is(spark, rows):
     documents = frame(spark, rows)
     components = bag(JaccardJoin(documents).components(), "doc_id", "n_shingles", "component_id")
     assert components == Counter((doc_id, 0, doc_id) for doc_id, _ in rows)
-    assert bag(remove_repeats(documents), "doc_id", "kept_text") == Counter((i, "") for i, _ in rows)
+    kept = bag(remove_repeats(documents), "doc_id", "kept_text")
+    assert kept == Counter((doc_id, "") for doc_id, _ in rows)

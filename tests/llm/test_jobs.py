@@ -63,7 +63,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 def test_every_stage_has_a_defined_result_for_odd_rows(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, odd_rows())
     docs, every = jobs.read(spark, folder), Counter((doc_id,) for doc_id, _ in odd_rows())
-    kept = {name: bag(stage(spark, docs, folder), "doc_id") for name, stage in corpus_pipeline.STAGES}
+    stages = corpus_pipeline.STAGES
+    kept = {name: bag(stage(spark, docs, folder), "doc_id") for name, stage in stages}
     assert set(every - kept["quality_rules"]) == {(doc_id,) for doc_id in range(11) if doc_id != 6}
     assert kept["toxicity"] == kept["substring_dedup"] == every
     assert kept["ngram_jaccard_join"] == Counter((doc_id,) for doc_id in [*range(11), -(2**63), 50])

@@ -107,7 +107,8 @@ def test_the_job_reports_digests_of_the_library_results(spark, data_dirs):
     library, expected = coders()[0].library, Counter()
     for row in jobs.read(spark, data_dirs["small"]).collect():
         ids = library.encode(row.text)
-        expected[row.doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))] = 1
+        digests = digest(",".join(map(str, ids))), digest(library.decode(ids))
+        expected[row.doc_id, len(ids), *digests] += 1
     assert bag(jobs.piece_round_trip(spark, data_dirs["small"])) == expected
 
 

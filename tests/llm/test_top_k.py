@@ -43,7 +43,8 @@ def test_shards_and_blocks_merge_to_the_exact_ranking(spark, k):
     whole = {n: [math.floor(64 * x) for x in vector] for n, vector in enumerate(sound, -9)}
     expected = Counter()
     for query in (n for n in whole if n % 3 == 0):
-        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole if n != query}
+        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole}
+        del scores[query]
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         expected.update((query, rank, n, scores[n]) for rank, n in enumerate(best, 1))
     assert bag(found) == expected

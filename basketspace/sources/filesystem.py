@@ -9,6 +9,7 @@ class Location:
     """A file or folder on the Hadoop file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +25,18 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def first_line(self) -> str | None:
+        """The first line with text of this file, which may be compressed; None if it has none."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._system.getConf()).getCodec(self._path)
+        raw = self._system.open(self._path)
+        stream = codec.createInputStream(raw) if codec else raw
+        scanner = self._jvm.java.util.Scanner(stream, "UTF-8")
+        try:
+            return scanner.findWithinHorizon(r"[^\r\n]+", 0)
+        finally:
+            scanner.close()
+
     def touch(self) -> None:
         self._system.create(self._path).close()
 

@@ -1,9 +1,9 @@
-"""The exact nearest customers of a few chosen anchors, found in one pass over everyone."""
+"""The exact nearest customers of chosen anchors, found in one scan of everyone."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -13,29 +13,35 @@ from pyspark.sql import functions as F
 
 from basketspace.functions.columns import TIE_DECIMALS, comparable
 from basketspace.functions.metrics import Metric, smallest
-from basketspace.operators.ranking import first_rows, top_per_group
-from basketspace.operators.tasks import Arrays, map_batches
+from basketspace.functions.skew import every_shard, shard_of
+from basketspace.operators.ranking import top_per_group
+from basketspace.operators.tasks import Arrays, apply_group_models
+from basketspace.sources.workspace import materialize
 
-# The most anchors that are sent to the tasks at once; a longer list takes further passes.
-ANCHORS_PER_PASS = 256
+# The anchors and the customers that meet in one task, and the anchors measured at a time there.
+ANCHORS_PER_BLOCK = 8192
+ROWS_PER_SHARD = 8192
+ANCHORS_PER_STEP = 256
 
 
 def anchor_neighbours(
     points: DataFrame, anchors: DataFrame, metrics: Sequence[Metric], count: int
 ) -> DataFrame:
-    """For each metric and anchor among ``points``, the ``count`` nearest other customers.
+    """For each metric and anchor among the stored ``points``, the ``count`` nearest others.
 
-    Every batch passes on only its own best candidates. Ties go to the smaller ``user_id``.
+    Blocks of anchors meet shards of customers, and each meeting passes on only its best finds.
+    Ties go to the smaller ``user_id``.
     """
-    known = points.join(anchors.select("user_id"), "user_id", "left_semi")
-    found = (_search(points, page, metrics, count) for page in _pages(known))
-    ranked = top_per_group(
-        reduce(DataFrame.unionByName, found),
-        ["metric", "anchor_id"],
-        [comparable("distance"), "neighbour_id"],
-        count,
-        "neighbour_rank",
-    )
+    known = materialize(points.join(anchors.select("user_id"), "user_id", "left_semi"))
+    blocks = F.lit(max(known.count(), 1)), ANCHORS_PER_BLOCK
+    known = known.withColumn("block", shard_of("user_id", *blocks))
+    sizes = known.select("block", F.lit(points.count()).alias("size")).distinct()
+    rows = points.withColumn("block", every_shard(*blocks))
+    search = partial(_search, metrics, count)
+    schema = "metric string, anchor_id bigint, neighbour_id bigint, distance double"
+    found = apply_group_models(rows, known, sizes, "user_id", search, schema, ROWS_PER_SHARD)
+    order = [comparable("distance"), "neighbour_id"]
+    ranked = top_per_group(found, ["metric", "anchor_id"], order, count, "neighbour_rank")
     return ranked.select("metric", "anchor_id", "neighbour_rank", "neighbour_id", "distance")
 
 
@@ -59,34 +65,17 @@ def shared_neighbours(neighbours: DataFrame, metrics: Sequence[str]) -> DataFram
     return counted.select("anchor_id", F.inline("rows"))
 
 
-def _pages(anchors: DataFrame) -> Iterator[pa.Table]:
-    """All anchors, ``ANCHORS_PER_PASS`` at a time; the last page may be empty."""
-    remaining = anchors
-    while True:
-        page = first_rows(remaining, ["user_id"], ANCHORS_PER_PASS).toArrow()
-        yield page
-        if len(page) < ANCHORS_PER_PASS:
-            return
-        remaining = anchors.where(F.col("user_id") > page["user_id"][-1].as_py())
-
-
-def _search(points: DataFrame, page: pa.Table, metrics: Sequence[Metric], count: int) -> DataFrame:
-    anchor_ids = page["user_id"].to_numpy()
-    targets = [(metric, metric.points_of(page)) for metric in metrics if len(page)]
-
-    def best_of_batch(batch: pa.RecordBatch) -> Iterator[Arrays]:
-        batch = batch.sort_by("user_id")
-        ids = batch["user_id"].to_numpy()
-        for metric, encoded in targets:
-            distances = metric.precise_distances(metric.points_of(batch), encoded).T
+def _search(metrics: Sequence[Metric], count: int, rows: pa.Table, anchors: pa.Table) -> Arrays:
+    rows, found = rows.sort_by("user_id"), []
+    ids = rows["user_id"].to_numpy()
+    for metric in metrics:
+        points = metric.points_of(rows)
+        for step in anchors.to_batches(ANCHORS_PER_STEP):
+            anchor_ids = step["user_id"].to_numpy()
+            distances = metric.precise_distances(points, metric.points_of(step)).T
             best = smallest(np.ascontiguousarray(distances).round(TIE_DECIMALS), count + 1)
             anchor, place = np.nonzero(ids[best] != anchor_ids[:, None])
-            yield {
-                "metric": pa.repeat(metric.name, len(anchor)),
-                "anchor_id": anchor_ids[anchor],
-                "neighbour_id": ids[best[anchor, place]],
-                "distance": distances[anchor, best[anchor, place]],
-            }
-
-    schema = "metric string, anchor_id bigint, neighbour_id bigint, distance double"
-    return map_batches(points if targets else points.limit(0), best_of_batch, schema)
+            names, row = np.full(len(anchor), metric.name), best[anchor, place]
+            found.append((names, anchor_ids[anchor], ids[row], distances[anchor, row]))
+    columns = map(np.concatenate, zip(*found))
+    return dict(zip(("metric", "anchor_id", "neighbour_id", "distance"), columns))

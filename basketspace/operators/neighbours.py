@@ -17,9 +17,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,6 @@ CROWDED = 4096
 CELL_SIZE = 768
 MAX_PIVOTS = 384
 SAMPLE_SIZE = 12_288
-MAX_LEVELS = 12
 TRIAL_SITES = 512
 VISITS_PER_SHARD = 16_384
 
@@ -103,30 +103,31 @@ def _build_index(
     sites: DataFrame, wanted: int, recall: float, seed: int
 ) -> tuple[DataFrame, list[_Level]]:
     """The sites in their final cells, and the levels of splits that lead there."""
-    sites, levels = materialize(sites), []
+    sites, settled, levels = materialize(sites), [], []
     choose = partial(_choose_pivots, wanted=wanted, recall=recall)
     schema = "cell string, child int, pivot array<double>, reach double"
-    for depth in range(MAX_LEVELS):
+    while True:
         sizes = sites.groupBy("cell").agg(F.count("*").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > CROWDED))
         if crowded.isEmpty():
-            break
-        draw = uniform(F.array_min("ids"), seed + depth)
+            return reduce(DataFrame.unionByName, settled, sites), levels
+        draw = uniform(F.array_min("ids"), seed + len(levels))
         drawn = sites.join(crowded, "cell").withColumn("draw", draw)
         sample = drawn.where(F.col("draw") * F.col("size") <= SAMPLE_SIZE)
         sample = sample.select("cell", "size", "draw", "vec")
         levels.append(_Level(crowded, materialize(map_groups(sample, ["cell"], choose, schema))))
+        settled.append(sites.join(crowded, "cell", "left_anti"))
         sites = materialize(_descend(sites, levels[-1], follow_radius=False))
-    return sites, levels
 
 
 def _visits(sites: DataFrame, levels: list[_Level], wanted: int) -> DataFrame:
     """Each site once for every cell that may hold one of its neighbours."""
     visits = map_groups(sites, ["cell"], partial(_with_radius, wanted=wanted), _SITE_SCHEMA)
-    visits = materialize(visits.withColumn("cell", F.substring_index("cell", "/", 1)))
+    visits, settled = materialize(visits.withColumn("cell", F.substring_index("cell", "/", 1))), []
     for level in levels:
+        settled.append(visits.join(level.crowded, "cell", "left_anti"))
         visits = materialize(_descend(visits, level, follow_radius=True))
-    return visits
+    return reduce(DataFrame.unionByName, settled, visits)
 
 
 def _choose_pivots(sample: pa.Table, wanted: int, recall: float) -> Arrays:
@@ -139,6 +140,9 @@ def _choose_pivots(sample: pa.Table, wanted: int, recall: float) -> Arrays:
     # A cell needs enough sites to give each of them a finite radius.
     held = np.bincount(_EUCLIDEAN.distances(vectors, pivots).argmin(axis=1), minlength=len(pivots))
     pivots = pivots[held >= min(wanted, held.max())]
+    if len(pivots) == 1:
+        # No boundary parts these sites. They are halved at random, and a visitor sees both halves.
+        pivots = pivots[[0, 0]]
     reach = 1.0 if recall >= 1 else _trial_reach(vectors, pivots, wanted, recall)
     return {
         "cell": pa.repeat(sample["cell"][0], len(pivots)),
@@ -174,7 +178,7 @@ def _boundary_gaps(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray,
 
 
 def _descend(sites: DataFrame, level: _Level, follow_radius: bool) -> DataFrame:
-    """Move the sites of split cells to their own child, or to every child within their radius."""
+    """The sites of split cells, each in its own child or in every child within its radius."""
 
     def route(shard: pa.Table, split: pa.Table) -> Arrays:
         pivots = to_matrix(split.sort_by("child")["pivot"])
@@ -183,11 +187,12 @@ def _descend(sites: DataFrame, level: _Level, follow_radius: bool) -> DataFrame:
             radii = shard["radius"].to_numpy() * max(split["reach"][0].as_py(), _TIE_MARGIN)
             rows, children = np.nonzero(gaps <= radii[:, None])
             shard = shard.take(rows)
+        elif np.array_equal(pivots[0], pivots[-1]):
+            children = pd.util.hash_array(shard["key"].to_numpy() + split["cell"][0].as_py()) % 2
         names = pa.array([f"{split['cell'][0]}/{child}" for child in range(len(pivots))])
         return {name: shard[name] for name in shard.column_names} | {"cell": names.take(children)}
 
-    moved = apply_group_models(sites, level.pivots, level.crowded, "key", route, _SITE_SCHEMA)
-    return sites.join(level.crowded, "cell", "left_anti").unionByName(moved)
+    return apply_group_models(sites, level.pivots, level.crowded, "key", route, _SITE_SCHEMA)
 
 
 def _with_radius(cell: pa.Table, wanted: int) -> Arrays:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 import math
-import warnings
 from functools import partial
 
 import numpy as np
@@ -35,7 +34,7 @@ log = logging.getLogger(__name__)
 BLOCK_SIZE = 1024
 SIGNATURE_LENGTH = 4
 ORDERINGS_PER_WAVE = 3
-MAX_WAVES = 16
+MAX_WAVES = 200
 PROBES = 250
 
 _JACCARD = SetMetric("jaccard")
@@ -64,8 +63,7 @@ def approximate_neighbours(sets: DataFrame, count: int, quality: float, seed: in
             return found
         more = _search_blocks(_blocks(sets, size, seed + wave), count)
         found = materialize(_best(found.drop("neighbour_rank").unionByName(more), count))
-    warnings.warn(f"the neighbours may fall short of quality {quality}", stacklevel=2)
-    return found
+    raise RuntimeError(f"the neighbours did not reach quality {quality} in {MAX_WAVES} waves")
 
 
 def _blocks(sets: DataFrame, size: int, seed: int) -> DataFrame:

@@ -88,15 +88,6 @@ class SetRows:
         flags[self.owners[found], columns] = 1
         return flags
 
-    def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The flags of non-empty sets of column numbers, multiplied by ``matrix``."""
-        return np.add.reduceat(matrix[self.items], self.offsets[:-1])
-
-    def transposed_times(self, matrix: np.ndarray, width: int) -> np.ndarray:
-        """The transposed flags of sets of column numbers, multiplied by ``matrix``."""
-        sums = (np.bincount(self.items, column[self.owners], width) for column in matrix.T)
-        return np.column_stack(list(sums))
-
     def overlaps(self, targets: SetRows) -> np.ndarray:
         """The number of products that each row shares with each target.
 

@@ -40,10 +40,10 @@ def sql_number(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def linear_combination(terms: Sequence[str], weights: Iterable[float]) -> Column:
+def weighted_sum(terms: Sequence[str], weights: Iterable[float]) -> str:
     """The weighted sum of SQL terms as plain arithmetic, which stays in generated code."""
     products = (f"({term}) * {sql_number(w)}" for term, w in zip(terms, weights) if w)
-    return F.expr(" + ".join(products) or "0D")
+    return " + ".join(products) or "0D"
 
 
 def utc_date(column: str) -> Column:

@@ -3,70 +3,85 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
 
 import numpy as np
 
-from basketspace.functions.batches import ArrowColumn, SetRows, to_matrix
-from basketspace.functions.metrics import Euclidean, Manhattan, Points
+from basketspace.functions.columns import sql_number, weighted_sum
+from basketspace.functions.metrics import Euclidean, Mahalanobis, Manhattan, Metric
 
 
 class Geometry(ABC):
-    """Clusters the values of the DataFrame column ``column`` around dense centres."""
+    """A customer costs their distance to a centre under ``metric``, raised to ``power``."""
 
-    column = "vec"
+    metric: Metric
+    power: int
 
-    @abstractmethod
-    def encode(self, values: ArrowColumn) -> Points:
-        """The values in the form that the other methods take."""
-
-    @abstractmethod
-    def costs(self, points: Points, centres: np.ndarray) -> np.ndarray:
+    def costs(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         """What each point would add to the objective at each centre."""
+        return self.metric.precise_distances(points, centres) ** self.power
+
+    def cheapest(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's centre and its cost there. Costs tie in single precision, as in the SQL."""
+        costs = self.costs(points, centres)
+        clusters = costs.astype(np.float32).argmin(axis=1)
+        return clusters, costs[np.arange(len(points)), clusters]
+
+    def cheapest_sql(self, terms: Sequence[str], dividers: np.ndarray, centres: np.ndarray) -> str:
+        """A struct of the best divider's ``cost`` and ``cluster``, and a ``distance``."""
+        options = (
+            f"named_struct('cost', float({self._cost_sql(terms, divider)}), 'cluster', {cluster}, "
+            f"'distance', pow({self._cost_sql(terms, centre)}, 1 / {self.power}))"
+            for cluster, (divider, centre) in enumerate(zip(dividers, centres))
+        )
+        nothing = "cast(null as struct<cost float, cluster int, distance double>)"
+        return f"least({', '.join([*options, nothing, nothing])})"
 
-    def distance(self, costs: np.ndarray) -> np.ndarray:
-        return costs
+    @abstractmethod
+    def _cost_sql(self, terms: Sequence[str], centre: np.ndarray) -> str:
+        """:meth:`costs` at one centre, for the vector of these SQL terms."""
 
-    def centre_at(self, points: Points, row: int) -> np.ndarray:
-        return points[row]
+    @abstractmethod
+    def recentre(self, points: np.ndarray, members: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """The best centres. ``members`` holds each point's weight in the column of its centre."""
 
-    def pull(self, points: Points, members: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        """The summed offsets of each centre's members, which add up across batches.
 
-        ``members`` holds each point's weight in the column of its centre. Summing offsets
-        instead of positions leaves the centre of equal points exactly on them.
-        """
-        return members.T @ (points - centres[members.argmax(axis=1)])
+def pull(points: np.ndarray, members: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The summed offsets of each centre's members, which add up across batches.
 
-    def recentre(self, points: Points, members: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        """The best centres for these members; every centre must have some."""
-        return centres + self.pull(points, members, centres) / members.sum(axis=0)[:, None]
+    Summing offsets instead of positions leaves the centre of equal points exactly on them.
+    """
+    return members.T @ (points - centres[members.argmax(axis=1)])
 
 
 class Means(Geometry):
     """Squared Euclidean distance to the mean, in the coordinates that ``metric`` encodes."""
 
-    def __init__(self, metric: Euclidean | None = None):
-        self.metric = metric or Euclidean()
+    power = 2
 
-    def encode(self, values: ArrowColumn) -> np.ndarray:
-        return self.metric.encode(values)
+    def __init__(self, metric: Mahalanobis | None = None):
+        self.metric = metric or Euclidean()
 
-    def costs(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return self.metric.precise_distances(points, centres) ** 2
+    def _cost_sql(self, terms: Sequence[str], centre: np.ndarray) -> str:
+        if isinstance(self.metric, Mahalanobis):
+            centred = [f"{t} - {sql_number(o)}" for t, o in zip(terms, self.metric.origin)]
+            terms = [weighted_sum(centred, axis) for axis in self.metric.transform.T]
+        return " + ".join(f"pow({t} - {sql_number(c)}, 2)" for t, c in zip(terms, centre))
 
-    def distance(self, costs: np.ndarray) -> np.ndarray:
-        return np.sqrt(costs)
+    def recentre(self, points: np.ndarray, members: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        return centres + pull(points, members, centres) / members.sum(axis=0)[:, None]
 
 
 class Medians(Geometry):
     """Manhattan distance to the median of each dimension."""
 
-    def encode(self, values: ArrowColumn) -> np.ndarray:
-        return to_matrix(values)
+    metric, power = Manhattan(), 1
 
     def costs(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return Manhattan().distances(centres, points).T
+        return self.metric.distances(centres, points).T
+
+    def _cost_sql(self, terms: Sequence[str], centre: np.ndarray) -> str:
+        return " + ".join(f"abs({t} - {sql_number(c)})" for t, c in zip(terms, centre))
 
     def recentre(self, points: np.ndarray, members: np.ndarray, centres: np.ndarray) -> np.ndarray:
         return np.stack(
@@ -75,30 +90,3 @@ class Medians(Geometry):
                 for w in members.T
             ]
         )
-
-
-class Directions(Geometry):
-    """Cosine distance of purchase sets to the mean of their unit vectors (spherical k-means)."""
-
-    column = "items"
-
-    def __init__(self, to_columns: Callable[[ArrowColumn], SetRows], width: int):
-        self.to_columns, self.width = to_columns, width
-
-    def encode(self, values: ArrowColumn) -> SetRows:
-        return self.to_columns(values)
-
-    def costs(self, points: SetRows, centres: np.ndarray) -> np.ndarray:
-        lengths = np.sqrt(np.outer(points.sizes, np.einsum("ij,ij->i", centres, centres)))
-        costs = 1 - points.times(centres.T) / lengths
-        return np.where(costs < 1e-12, 0, costs)
-
-    def centre_at(self, points: SetRows, row: int) -> np.ndarray:
-        one = points[row : row + 1]
-        return np.bincount(one.items, minlength=self.width) / np.sqrt(one.sizes)
-
-    def pull(self, points: SetRows, members: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        cells = members.argmax(axis=1)[points.owners] * self.width + points.items
-        units = (members.sum(axis=1) / np.sqrt(points.sizes))[points.owners]
-        sums = np.bincount(cells, units, centres.size).reshape(centres.shape)
-        return sums - members.sum(axis=0)[:, None] * centres

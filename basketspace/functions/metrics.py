@@ -52,13 +52,14 @@ class Metric(ABC):
         measure = self.against(targets)
         return (measure(rows[tile]) for tile in tiles(len(rows), len(targets)))
 
-    def totals(self, rows: Points, targets: Points) -> np.ndarray:
-        """Each row's summed distance to all targets."""
-        return np.concatenate([tile.sum(axis=1) for tile in self.tiled(rows, targets)])
+    def totals(self, rows: Points, targets: Points, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum of its distances to all targets."""
+        return np.concatenate([tile @ weights for tile in self.tiled(rows, targets)])
 
     def mutual_totals(self, rows: Points, targets: Points) -> np.ndarray:
-        """The rows' :meth:`totals` to the targets, followed by the targets' to the rows."""
-        return np.concatenate([self.totals(rows, targets), self.totals(targets, rows)])
+        """The rows' plain :meth:`totals` to the targets, followed by the targets' to the rows."""
+        sides = (rows, targets), (targets, rows)
+        return np.concatenate([self.totals(a, b, np.ones(len(b))) for a, b in sides])
 
 
 class Euclidean(Metric):
@@ -119,13 +120,14 @@ class Manhattan(Metric):
 
         return measure
 
-    def totals(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def totals(self, rows: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """By prefix sums over each sorted dimension, without visiting the pairs."""
         sums = np.zeros(len(rows))
-        for ours, theirs in zip(rows.T, np.sort(targets.T)):
-            below = np.searchsorted(theirs, ours)
-            prefix = np.concatenate([[0], np.cumsum(theirs - theirs[0])])
-            sums += (ours - theirs[0]) * (2 * below - len(theirs)) + prefix[-1] - 2 * prefix[below]
+        for ours, theirs in zip((rows - targets[0]).T, (targets - targets[0]).T):
+            order = np.argsort(theirs)
+            below = np.searchsorted(theirs[order], ours)
+            mass, moment = (np.cumsum(np.append(0, x[order])) for x in (weights, weights * theirs))
+            sums += ours * (2 * mass[below] - mass[-1]) + moment[-1] - 2 * moment[below]
         return sums
 
 
@@ -144,11 +146,11 @@ class Cosine(Metric):
     def against(self, targets: np.ndarray) -> Measure:
         return lambda rows: _snap_to_zero(1 - rows @ targets.T, 1)
 
-    def totals(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def totals(self, rows: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """By one product with the sum of the targets, without visiting the pairs."""
-        shifted = (targets - targets[0]).sum(axis=0)
-        sums = len(targets) * (1 - rows @ targets[0]) - rows @ shifted
-        return _snap_to_zero(sums, len(targets))
+        shifted = weights @ (targets - targets[0])
+        sums = weights.sum() * (1 - rows @ targets[0]) - rows @ shifted
+        return _snap_to_zero(sums, weights.sum())
 
 
 class Jaccard(Metric):
@@ -169,11 +171,12 @@ class Jaccard(Metric):
 
         return measure
 
-    def totals(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def totals(self, rows: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """By the distinct patterns of non-zero dimensions, of which profiles have few."""
         packed = np.packbits(targets.astype(bool), axis=1)
         patterns = packed.view(f"V{packed.shape[1]}").ravel()
-        _, examples, counts = np.unique(patterns, return_index=True, return_counts=True)
+        _, examples, kinds = np.unique(patterns, return_index=True, return_inverse=True)
+        counts = np.bincount(kinds, weights)
         return np.concatenate([tile @ counts for tile in self.tiled(rows, targets[examples])])
 
 
@@ -255,7 +258,7 @@ def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _snap_to_zero(sums: np.ndarray, terms: int) -> np.ndarray:
+def _snap_to_zero(sums: np.ndarray, terms: float) -> np.ndarray:
     """Cosine distances, or sums of them, without the float noise between equal directions."""
     sums[sums < 4e-15 * terms] = 0
     return sums

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 import numpy as np
 
 FRESH_STARTS = 3
+# Swaps on all points stop once the best of them gains less than this share.
+WORTHWHILE_GAIN = 0.005
 
 
 class Standing:

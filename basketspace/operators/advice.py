@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.columns import comparable
-from basketspace.settings import Thresholds
+from basketspace.functions.columns import as_rows, comparable
+from basketspace.settings import METRICS, Thresholds
 
 FINGERPRINT_SCHEMA = (
     "customers bigint, dimensions bigint, sparsity double, scale_variance double, "
@@ -59,24 +61,77 @@ RULES = (
 
 def advise(fingerprints: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add ``rule_no``, ``metric`` and ``reason`` to each fingerprint; nulls reach no threshold."""
-    limits = {
+
+    def outcome(number: int, rule: Rule) -> Column:
+        reason = _explain(f"Use {rule.metric}: {rule.because}", rule.statistics, thresholds)
+        choice = [F.lit(number).alias("rule_no"), F.lit(rule.metric).alias("metric")]
+        return F.when(_reach(rule.statistics, thresholds), F.struct(*choice, reason))
+
+    advice = F.coalesce(*(outcome(number, rule) for number, rule in enumerate(RULES, start=1)))
+    return fingerprints.withColumn("advice", advice).select(*fingerprints.columns, "advice.*")
+
+
+def judge_metrics(fingerprints: DataFrame, key: str, thresholds: Thresholds) -> DataFrame:
+    """For each fingerprint's ``key`` and each ``metric``, a ``verdict`` and its ``reason``.
+
+    The verdict is ``recommended`` for the advised metric. Otherwise Euclidean is ``misled``, and
+    Manhattan is ``zero_sensitive`` on sparse data. Any other is ``suitable`` if a rule for it
+    holds, which ``rule_no`` then names, and ``not_indicated`` if none does.
+    """
+    winner = F.col("rule_no")
+
+    def judged(metric: str) -> dict[str, Column | str]:
+        own = {number: rule for number, rule in enumerate(RULES, start=1) if rule.metric == metric}
+        holds = {
+            number: _reach(rule.statistics, thresholds) if rule.statistics else winner == number
+            for number, rule in own.items()
+        }
+
+        def case(applies: Column, verdict: str, why: str, statistics: Sequence[str]) -> Column:
+            reason = _explain(f"{metric} {why}", statistics, thresholds)
+            return F.when(applies, F.struct(F.lit(verdict).alias("verdict"), reason))
+
+        cases = [
+            case(winner == number, "recommended", f"wins: {rule.because}", rule.statistics)
+            for number, rule in own.items()
+        ]
+        if metric == "euclidean":
+            for number, rule in enumerate(RULES[:-1], start=1):
+                why = f"is misled: {rule.because}"
+                cases.append(case(winner == number, "misled", why, rule.statistics))
+        if metric == "manhattan":
+            why = "loses: on sparse data it counts non-zero values rather than their overlap"
+            sparse = _reach(["sparsity"], thresholds)
+            cases.append(case(sparse, "zero_sensitive", why, ["sparsity"]))
+        for number, rule in own.items():
+            why = f"would suit, but an earlier rule wins: {rule.because}"
+            cases.append(case(holds[number], "suitable", why, rule.statistics))
+        needed = sorted({name for rule in own.values() for name in rule.statistics})
+        cases.append(case(F.lit(True), "not_indicated", "loses: no rule for it holds", needed))
+        first = F.coalesce(*(F.when(applies, number) for number, applies in holds.items()))
+        return {"metric": metric, "rule_no": first, "judged": F.coalesce(*cases)}
+
+    rows = advise(fingerprints, thresholds).select(key, as_rows(map(judged, METRICS)))
+    return rows.select(key, "metric", "rule_no", "judged.*")
+
+
+def _limits(thresholds: Thresholds) -> dict[str, float]:
+    return {
         "sparsity": thresholds.sparsity,
         "scale_variance": thresholds.scale_variance,
         "binary_ratio": thresholds.binary_ratio,
         "max_correlation": thresholds.correlation,
     }
-    reached = {name: comparable(name) >= limit for name, limit in limits.items()}
-    evidence = {
-        name: F.format_string(f"{name} %.4f (threshold {limit:g})", name)
-        for name, limit in limits.items()
-    }
 
-    def outcome(number: int, rule: Rule) -> Column:
-        holds = reduce(lambda a, b: a & b, (reached[s] for s in rule.statistics), F.lit(True))
-        figures = F.concat_ws(", ", *(evidence[name] for name in rule.statistics or limits))
-        reason = F.concat(F.lit(f"Use {rule.metric}: {rule.because}. Measured: "), figures)
-        choice = [F.lit(number).alias("rule_no"), F.lit(rule.metric).alias("metric")]
-        return F.when(holds, F.struct(*choice, reason.alias("reason")))
 
-    advice = F.coalesce(*(outcome(number, rule) for number, rule in enumerate(RULES, start=1)))
-    return fingerprints.withColumn("advice", advice).select(*fingerprints.columns, "advice.*")
+def _reach(statistics: Sequence[str], thresholds: Thresholds) -> Column:
+    limits = _limits(thresholds)
+    return reduce(and_, (comparable(name) >= limits[name] for name in statistics), F.lit(True))
+
+
+def _explain(claim: str, statistics: Sequence[str], thresholds: Thresholds) -> Column:
+    """The claim with the values and thresholds of these statistics, or of all if none is named."""
+    limits = _limits(thresholds)
+    names = statistics or limits
+    figures = ", ".join(f"{name} %.4f (threshold {limits[name]:g})" for name in names)
+    return F.format_string(f"{claim}. Measured: {figures}", *names).alias("reason")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketspace.functions.skew import splittable
 from basketspace.operators.features import (
     FACTS_SCHEMA,
     customer_activity,
@@ -28,23 +27,27 @@ class FeatureStore:
         self.names = names
         activity = self._activity_of(spark.createDataFrame([], FACTS_SCHEMA), batch=0)
         features = self._features_of(activity, batch=0)
-        self._activity = VersionedTable(spark, f"{folder}/activity", activity.schema)
+        self._activity = VersionedTable(
+            spark, f"{folder}/activity", activity.schema, bucket_by="user_id"
+        )
         self._features = VersionedTable(spark, f"{folder}/features", features.schema, ["user_id"])
 
-    def apply(self, facts: DataFrame, batch: int) -> None:
+    def apply(self, facts: DataFrame, batch: int, version: str = "") -> None:
         """Upsert the customers of this batch, and leave all others as they are.
 
-        The caller numbers the batches upwards. One that has been applied is not applied again.
+        The caller numbers the batches upwards. One that has been applied in this ``version`` is not
+        applied again. Another version replaces it; the caller then renews all later batches too.
         """
-        if self._features.has_batch(batch):
+        applied = self._activity.mark(batch, f"APPLIED_{version}")
+        if applied.exists() and self._features.has_batch(batch):
             return
         activity = self._activity.write(self._activity_of(facts, batch), batch)
         if not self._activity.is_empty(before=batch):
-            touched = splittable(activity.select("user_id").distinct())
-            earlier = self._activity.read(before=batch).join(touched, "user_id", "left_semi")
+            earlier = self._activity.look_up(activity, before=batch)
             first_seen = F.min("batch").alias("batch")
             activity = merge_activity(earlier.unionByName(activity), self.names, first_seen)
         self._features.write(self._features_of(activity, batch), batch)
+        applied.touch()
 
     def read(self) -> DataFrame:
         """The current features of all customers."""
@@ -70,3 +73,9 @@ class FeatureStore:
     def _features_of(self, activity: DataFrame, batch: int) -> DataFrame:
         features = features_of(activity, self.names, F.min("batch").alias("first_batch"))
         return features.withColumn("last_batch", F.lit(batch))
+
+
+def content_version(facts: DataFrame) -> str:
+    """A name for these rows that does not depend on their order or on the files that hold them."""
+    rows, digest = facts.selectExpr("count(*)", "sum(cast(xxhash64(*) as decimal(20)))").first()
+    return f"{rows}_{int(digest or 0) % 2**64:x}"

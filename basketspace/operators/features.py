@@ -47,7 +47,7 @@ _MEASURES = {
     "reorder_lines": F.sum,
     "organic_lines": F.sum,
     "department_bits": F.bit_or,
-    "gap": F.max,
+    "gap": F.min,
 }
 # A rank error of 1 in 10,000 for estimated percentiles.
 QUANTILE_ACCURACY = 10_000
@@ -96,6 +96,11 @@ def customer_features(
     return features_of(customer_activity(shop_facts(shop, labels), names), names)
 
 
+def basket_features(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same features from merged basket lines; an order's smallest gap counts."""
+    return features_of(customer_activity(basket_facts(lines), names), names)
+
+
 def category_spread(lines: DataFrame) -> DataFrame:
     """The number of department names that each customer bought from."""
     owned = lines.where(F.col("user_id").isNotNull())

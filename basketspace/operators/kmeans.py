@@ -1,9 +1,9 @@
-"""k-means and its Manhattan, Mahalanobis and cosine variants over all customers.
+"""k-means and its Manhattan and Mahalanobis variants over all customers.
 
-Lloyd's iterations run on the full table, one scan each, and only per-cluster sums leave a task.
-They start from the best of several k-means++ trials on a weighted sample, which guards against
-poor local optima and leaves few scans to do. Several models share the same scans. MLlib's
-``KMeans`` offers neither medians nor several starts, and would fit each model on its own.
+Several k-means++ starts are grown on a summary of all customers. The first scan prices each on the
+full table, and the cheapest goes on: Lloyd's iterations take one scan each, in which only
+per-cluster sums leave a task, until the cost has converged. Several models share the same scans.
+MLlib's ``KMeans`` offers neither medians nor several starts, and would fit each model on its own.
 """
 
 from __future__ import annotations
@@ -17,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.geometry import Geometry, Medians
-from basketspace.functions.metrics import Points, nearest
-from basketspace.operators.coreset import weighted_sample
+from basketspace.functions.geometry import Geometry, Medians, pull
 from basketspace.operators.ranking import medians
-from basketspace.operators.tasks import Arrays, batch_column, fold_batches
+from basketspace.operators.summaries import customer_summaries
+from basketspace.operators.tasks import fold_batches
 
 log = logging.getLogger(__name__)
 
-SAMPLE_SIZE = 2048
-TRIALS = 10
-# A fit is finished when no more than this share of the customers would still change cluster.
-SETTLED_SHARE = 0.015
+SUMMARY_SIZE = 2048
+STARTS = 10
+# A fit is finished when reassigning would lower the cost by less than the first share, and would
+# move no more than the second share of the customers.
+SETTLED_COST = 1e-4
+SETTLED_SHARE = 0.01
 MAX_SCANS = 200
 
 
@@ -45,97 +46,102 @@ class Segments:
     sizes: np.ndarray | None = None
     costs: np.ndarray | None = None
 
-    def membership(self, values: Column | None = None) -> Column:
-        """A struct of each fitted customer's ``cluster`` and the ``distance`` to its centre."""
-        return self._assign(self.dividers, values)
+    def membership(self, terms: Sequence[str] | None = None) -> Column:
+        """A struct of each fitted customer's ``cluster`` and the ``distance`` to its centre.
 
-    def nearest(self, values: Column | None = None) -> Column:
-        """The same struct for the nearest centre, for customers who were not in the fit."""
-        return self._assign(self.centres, values)
-
-    def _assign(self, dividers: np.ndarray, values: Column | None) -> Column:
-        geometry, centres = self.geometry, self.centres
+        The customer's vector is ``vec``, unless SQL ``terms`` give its elements.
+        """
+        return self._assign(self.dividers, terms)
 
-        def assign(batch: pa.Array) -> Arrays:
-            points = geometry.encode(batch)
-            clusters = nearest(geometry.costs(points, dividers))[0]
-            costs = geometry.costs(points, centres)[np.arange(len(points)), clusters]
-            return {"cluster": clusters, "distance": geometry.distance(costs)}
+    def nearest(self, terms: Sequence[str] | None = None) -> Column:
+        """The same struct for the nearest centre, for customers who were not in the fit."""
+        return self._assign(self.centres, terms)
 
-        source = geometry.column if values is None else values
-        return batch_column(assign, "cluster int, distance double", source)
+    def _assign(self, dividers: np.ndarray, terms: Sequence[str] | None) -> Column:
+        terms = terms or [f"vec[{place}]" for place in range(self.centres.shape[-1])]
+        return F.expr(self.geometry.cheapest_sql(terms, dividers, self.centres)).dropFields("cost")
 
 
 @dataclass(frozen=True, eq=False)
 class _Tally:
-    """What one scan learns about one model."""
+    """What one scan learns about one model; ``moved`` and ``saved`` are what reassigning does."""
 
     sizes: np.ndarray
     costs: np.ndarray
     pull: np.ndarray
     moved: int
+    saved: float
     worst_cost: float
     worst_point: np.ndarray
 
     @classmethod
-    def of(cls, points: Points, model: Segments) -> _Tally:
-        geometry, dividers, count = model.geometry, model.dividers, len(model.centres)
-        clusters, costs = nearest(geometry.costs(points, model.centres))
-        before = -1 if dividers is None else nearest(geometry.costs(points, dividers))[0]
+    def of(cls, points: np.ndarray, model: Segments) -> _Tally:
+        geometry, centres, count = model.geometry, model.centres, len(model.centres)
+        clusters, costs = geometry.cheapest(points, centres)
+        moved, saved = len(points), np.inf
+        if model.dividers is not None:
+            before = geometry.cheapest(points, model.dividers)[0]
+            held = (np.abs(points - centres[before]) ** geometry.power).sum(axis=1)
+            moved, saved = np.sum(clusters != before), np.sum((held - costs)[clusters != before])
         return cls(
             np.bincount(clusters, minlength=count),
             np.bincount(clusters, costs, count),
-            geometry.pull(points, np.eye(count)[clusters], model.centres),
-            int(np.sum(clusters != before)),
+            pull(points, np.eye(count)[clusters], centres),
+            moved,
+            saved,
             costs.max(),
-            geometry.centre_at(points, costs.argmax()),
+            points[costs.argmax()],
         )
 
     def merge(self, other: _Tally) -> _Tally:
         worst = max(self, other, key=lambda tally: (tally.worst_cost, tally.worst_point.tobytes()))
-        return replace(
-            worst,
-            sizes=self.sizes + other.sizes,
-            costs=self.costs + other.costs,
-            pull=self.pull + other.pull,
-            moved=self.moved + other.moved,
-        )
+        summed = ("sizes", "costs", "pull", "moved", "saved")
+        return replace(worst, **{n: getattr(self, n) + getattr(other, n) for n in summed})
+
+
+def is_settled(moved: int, customers: int, saved: float, cost: float) -> bool:
+    """Whether a reassignment that moves so many and saves so much ends a fit."""
+    return moved <= SETTLED_SHARE * customers and saved <= SETTLED_COST * cost
 
 
 def fit_segments(
-    points: DataFrame, geometry: Geometry, importance: Column, runs: Sequence[tuple[int, int]]
+    points: DataFrame, geometry: Geometry, runs: Sequence[tuple[int, int]]
 ) -> list[Segments]:
     """One clustering of the stored ``points`` for each ``(cluster count, seed)`` in ``runs``.
 
-    ``importance`` should grow like a customer's cost in one single cluster. A clustering has
-    fewer clusters than asked for only if there are fewer distinct points.
+    A clustering has fewer clusters than asked for only if there are fewer distinct points.
     """
-    samples = {s: weighted_sample(points, importance, SAMPLE_SIZE, s) for s in {s for _, s in runs}}
-    if not len(samples[runs[0][1]][0]):
+    ((members, weights),) = customer_summaries(points, [geometry.metric], SUMMARY_SIZE)
+    if not len(members):
         nothing = np.zeros(0)
         return [Segments(geometry, nothing, nothing, nothing, nothing) for _ in runs]
-    models = [_best_start(geometry, *samples[seed], count, seed) for count, seed in runs]
-    for scan in range(MAX_SCANS):
-        unfinished = [run for run, model in enumerate(models) if model.sizes is None]
-        if not unfinished:
-            log.info("%d clusterings settled after %d scans", len(models), scan)
-            return models
-        for run, tally in zip(unfinished, _scan(points, [models[run] for run in unfinished])):
-            models[run] = _advance(points, models[run], tally, wanted=runs[run][0])
+    summary, finished = geometry.metric.points_of(members), {}
+    rivals = {run: _starts(geometry, summary, weights, *run) for run in runs}
+    for scan in range(1, MAX_SCANS + 1):
+        models = [model for starts in rivals.values() for model in starts]
+        tallies = dict(zip(models, _scan(points, models)))
+        for run, starts in list(rivals.items()):
+            best = min(starts, key=lambda start: np.float32(tallies[start].costs.sum()))
+            rivals[run] = [_advance(points, best, tallies[best], wanted=run[0])]
+            if rivals[run][0].sizes is not None:
+                finished[run] = rivals.pop(run)[0]
+        if not rivals:
+            log.info("%d clusterings settled after %d scans", len(runs), scan)
+            return [finished[run] for run in runs]
     raise RuntimeError(f"the clustering did not settle within {MAX_SCANS} scans")
 
 
 def _scan(points: DataFrame, models: Sequence[Segments]) -> list[_Tally]:
-    geometry = models[0].geometry
+    metric = models[0].geometry.metric
 
     def tally_batch(batch: pa.RecordBatch) -> list[_Tally]:
-        encoded = geometry.encode(batch[geometry.column])
+        encoded = metric.points_of(batch)
         return [_Tally.of(encoded, model) for model in models]
 
     def merge(ours: list[_Tally], theirs: list[_Tally]) -> list[_Tally]:
         return list(map(_Tally.merge, ours, theirs))
 
-    return fold_batches(points.select(geometry.column), tally_batch, merge)
+    return fold_batches(points.select("vec"), tally_batch, merge)
 
 
 def _advance(points: DataFrame, model: Segments, tally: _Tally, wanted: int) -> Segments:
@@ -145,7 +151,7 @@ def _advance(points: DataFrame, model: Segments, tally: _Tally, wanted: int) ->
         return Segments(model.geometry, np.vstack([centres, tally.worst_point]))
     if len(centres) < len(model.centres):
         return Segments(model.geometry, centres)
-    if tally.moved <= SETTLED_SHARE * tally.sizes.sum():
+    if is_settled(tally.moved, tally.sizes.sum(), tally.saved, tally.costs.sum()):
         return replace(model, sizes=tally.sizes, costs=tally.costs)
     if isinstance(model.geometry, Medians):
         return Segments(model.geometry, _exact_medians(points, model), dividers=centres)
@@ -163,26 +169,25 @@ def _exact_medians(points: DataFrame, model: Segments) -> np.ndarray:
     return centres
 
 
-def _best_start(
-    geometry: Geometry, sample: pa.Table, weights: np.ndarray, count: int, seed: int
-) -> Segments:
-    points, random = geometry.encode(sample[geometry.column]), np.random.default_rng(seed)
-    trials = (
-        _iterate(geometry, points, weights, _seed(geometry, points, weights, count, random), 2e-3)
-        for _ in range(TRIALS)
-    )
-    best = min(trials, key=lambda trial: trial[0])[1]
-    return Segments(geometry, _iterate(geometry, points, weights, best, 1e-5)[1])
+def _starts(
+    geometry: Geometry, points: np.ndarray, weights: np.ndarray, count: int, seed: int
+) -> list[Segments]:
+    random = np.random.default_rng(seed)
+    seeds = (_seed(geometry, points, weights, count, random) for _ in range(STARTS))
+    return [Segments(geometry, _iterate(geometry, points, weights, centres)) for centres in seeds]
 
 
 def _seed(
-    geometry: Geometry, points: Points, weights: np.ndarray, count: int, random: np.random.Generator
+    geometry: Geometry,
+    points: np.ndarray,
+    weights: np.ndarray,
+    count: int,
+    random: np.random.Generator,
 ) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii 2007): the best of three draws, by cost."""
     centres, costs, chances = [], np.full((len(weights), 1), np.inf), weights
     while len(centres) < count and chances.any():
-        rows = random.choice(len(weights), 3, p=chances / chances.sum())
-        options = np.stack([geometry.centre_at(points, row) for row in rows])
+        options = points[random.choice(len(weights), 3, p=chances / chances.sum())]
         outcomes = np.minimum(costs, geometry.costs(points, options))
         best = (weights @ outcomes).argmin()
         centres.append(options[best])
@@ -191,15 +196,15 @@ def _seed(
 
 
 def _iterate(
-    geometry: Geometry, points: Points, weights: np.ndarray, centres: np.ndarray, tolerance: float
-) -> tuple[float, np.ndarray]:
-    """Lloyd's iterations on the sample, until the cost falls by less than this share."""
+    geometry: Geometry, points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> np.ndarray:
+    """Lloyd's iterations on the summary, until its cost has converged."""
     previous = np.inf
     while True:
-        clusters, costs = nearest(geometry.costs(points, centres))
-        cost = weights @ costs
-        if not cost < previous * (1 - tolerance):
-            return cost, centres
+        clusters, costs = geometry.cheapest(points, centres)
+        if not weights @ costs < previous * (1 - SETTLED_COST):
+            return centres
         members = np.eye(len(centres))[clusters] * weights[:, None]
         used = members.any(axis=0)
-        previous, centres = cost, geometry.recentre(points, members[:, used], centres[used])
+        previous = weights @ costs
+        centres = geometry.recentre(points, members[:, used], centres[used])

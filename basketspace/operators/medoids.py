@@ -3,11 +3,10 @@
 Pricing every customer as a medoid for every other would be quadratic, so each step bounds one
 side. All metrics share the scans.
 
-1. A weighted sample of *probes* gives the first medoids.
-2. One scan screens every customer, against some probes, as a replacement for each medoid. The
-   best challengers compete on all probes.
-3. Further scans price the most promising swaps against every customer, and make the best one
-   while it pays.
+1. A weighted summary of all customers gives the first medoids.
+2. One scan screens every customer, against that summary, as a replacement for each medoid.
+3. Further scans price the best challengers on every customer, and swap while that pays.
+4. If the medoids have changed much, everyone is screened again.
 """
 
 from __future__ import annotations
@@ -21,18 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketspace.functions.metrics import Metric, nearest, smallest
-from basketspace.functions.swaps import Standing, choose_medoids, improve_medoids
-from basketspace.operators.coreset import weighted_sample
+from basketspace.functions.swaps import WORTHWHILE_GAIN, Standing, choose_medoids
 from basketspace.operators.ranking import top_per_group
-from basketspace.operators.tasks import Arrays, batch_column, fold_batches, map_batches
-
-PROBES = 1536
-FIRST_CANDIDATES = 256
-SCREENING_PROBES = 384
-CHALLENGERS_PER_MEDOID = 48
-FINALISTS_PER_MEDOID = 8
-# Swaps stop once one of them lowers the summed distance by less than this share.
-WORTHWHILE_GAIN = 0.005
+from basketspace.operators.summaries import customer_summaries
+from basketspace.operators.tasks import (
+    Arrays,
+    batch_column,
+    columns_of,
+    fold_batches,
+    map_batches,
+    schema_of,
+)
+
+CHALLENGERS_PER_MEDOID = 24
 
 BatchScore = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -66,94 +66,78 @@ class Medoids:
         return cls(metric, table.drop("cluster").toArrow().sort_by("user_id"))
 
 
-def fit_medoids(
-    points: DataFrame, metrics: Sequence[Metric], importance: Column, count: int, seed: int
-) -> list[Medoids]:
+def fit_medoids(points: DataFrame, metrics: Sequence[Metric], count: int) -> list[Medoids]:
     """``count`` medoids of the stored ``points`` for each metric; fewer if no more differ."""
-    probes, weights = weighted_sample(points, importance, PROBES, seed)
-    if not len(probes):
-        return [Medoids(metric, probes) for metric in metrics]
-    searches = [_Search(metric, probes, weights, count) for metric in metrics]
-
+    summaries = customer_summaries(points, metrics)
+    if not len(summaries[0][0]):
+        return [Medoids(metric, summaries[0][0]) for metric in metrics]
+    searches = [_Search(metric, *summary, count) for metric, summary in zip(metrics, summaries)]
     active = searches
     while active:
-        active = [s for s, found in zip(active, _challengers(points, active)) if s.admit(found)]
-    active = searches
-    while active:
-        active = [s for s, costs in zip(active, _swap_costs(points, active)) if s.swap(costs)]
+        for search, challengers in zip(active, _challengers(points, active)):
+            search.admit(challengers)
+        active = swapping = _swap(points, active)
+        while swapping:
+            swapping = _swap(points, swapping)
     return [Medoids(search.metric, search.medoids.sort_by("user_id")) for search in searches]
 
 
 class _Search:
     """The ``candidates`` under one metric, and the places of those ``chosen`` so far."""
 
-    def __init__(self, metric: Metric, probes: pa.Table, weights: np.ndarray, count: int):
-        self.metric, self.probes, self.weights, self.count = metric, probes, weights, count
-        self.candidates = probes.slice(0, FIRST_CANDIDATES)
-        self.chosen = choose_medoids(self._probe_distances(), weights, count)
+    def __init__(self, metric: Metric, summary: pa.Table, weights: np.ndarray, count: int):
+        self.metric, self.candidates = metric, summary
+        self.summary, self.weights = metric.points_of(summary), weights
+        self.chosen = choose_medoids(metric.distances(self.summary, self.summary), weights, count)
 
     @property
     def medoids(self) -> pa.Table:
         return self.candidates.take(self.chosen)
 
     def screening(self) -> BatchScore:
-        """Rough scores for a batch, from a uniform part of the probes. Lower is better.
-
-        They have a column per medoid to replace, and a last one for lying far from all medoids.
-        """
-        metric, medoids = self.metric, self.metric.points_of(self.medoids)
-        probes = metric.points_of(self.probes.slice(0, SCREENING_PROBES))
-        standing = Standing(metric.distances(medoids, probes), np.ones(len(probes)))
+        """What the summary would cost if each customer of a batch replaced each medoid."""
+        metric, summary = self.metric, self.summary
+        standing = Standing(metric.distances(metric.points_of(self.medoids), summary), self.weights)
 
         def score(batch: pa.RecordBatch) -> np.ndarray:
-            rows = metric.points_of(batch)
-            swaps = [standing.costs_after_swap(tile) for tile in metric.tiled(rows, probes)]
-            far_off = metric.distances(rows, medoids).min(axis=1)
-            return np.column_stack([np.vstack(swaps), -far_off]).astype(np.float32)
+            tiles = metric.tiled(metric.points_of(batch), summary)
+            return np.vstack([standing.costs_after_swap(t) for t in tiles]).astype(np.float32)
 
         return score
 
-    def admit(self, challengers: pa.Table) -> bool:
-        """Let the challengers compete and keep the finalists; tells whether to screen again."""
-        found = len(self.chosen)
-        challengers = challengers.select(self.probes.column_names).cast(self.probes.schema)
-        if found < self.count:
-            # Every probe equals a medoid, so whoever differs is too rare to have been drawn.
-            self.probes = pa.concat_tables([self.probes, challengers])
-            self.weights = np.concatenate([self.weights, np.ones(len(challengers))])
-        self.candidates = pa.concat_tables([self.medoids, challengers])
-        distances = self._probe_distances()
-        chosen = improve_medoids(distances, self.weights, self.count, range(found))
-
-        costs = Standing(distances[chosen], self.weights).costs_after_swap(distances)
-        finalists = np.unique(smallest(costs.T.astype(np.float32), FINALISTS_PER_MEDOID))
-        self.candidates = self.candidates.take([*chosen, *finalists])
-        self.chosen = list(range(len(chosen)))
-        return found < len(chosen) < self.count
+    def admit(self, challengers: pa.Table) -> None:
+        medoids = self.medoids
+        challengers = challengers.select(medoids.column_names).cast(medoids.schema)
+        self.candidates = pa.concat_tables([medoids, challengers])
+        self.chosen = list(range(len(medoids)))
 
     def pricing(self) -> BatchScore:
-        """What a batch's customers would cost if each candidate replaced each medoid."""
+        """For each candidate in each medoid's place, what a batch and that cluster's part cost."""
         metric, chosen = self.metric, self.chosen
         candidates = metric.points_of(self.candidates)
 
         def price(batch: pa.RecordBatch) -> np.ndarray:
             distances = metric.distances(metric.points_of(batch), candidates).T
-            return Standing(distances[chosen], np.ones(len(batch))).costs_after_swap(distances)
+            standing = Standing(distances[chosen], np.ones(len(batch)))
+            return np.stack([standing.costs_after_swap(distances), distances @ standing.orphaned])
 
         return price
 
-    def swap(self, costs: np.ndarray) -> bool:
-        """Make the best swap by its cost over all customers; tells whether to look for another."""
+    def swap(self, prices: np.ndarray) -> bool:
+        """Make the best single swap, or give every cluster its best candidate if that is cheaper.
+
+        Tells whether the gain on all customers was worth looking for more.
+        """
         # Single precision lets equal candidates tie, however the sums were added up.
-        costs = costs.astype(np.float32)
-        current = costs[self.chosen[0], 0]
-        candidate, place = np.unravel_index(costs.argmin(), costs.shape)
-        if costs[candidate, place] < current:
+        swaps, clusters = prices.astype(np.float32)
+        current, best = swaps[self.chosen[0], 0], clusters.argmin(axis=0).tolist()
+        together = clusters.min(axis=0).sum() if len(set(best)) == len(best) else np.inf
+        if together < swaps.min() * (1 - 1e-6):
+            self.chosen = best
+        elif swaps.min() < current:
+            candidate, place = np.unravel_index(swaps.argmin(), swaps.shape)
             self.chosen[place] = int(candidate)
-        return costs[candidate, place] < current * (1 - WORTHWHILE_GAIN)
-
-    def _probe_distances(self) -> np.ndarray:
-        return self.metric.distances(*map(self.metric.points_of, (self.candidates, self.probes)))
+        return min(together, swaps.min()) < current * (1 - WORTHWHILE_GAIN)
 
 
 def _challengers(points: DataFrame, searches: Sequence[_Search]) -> list[pa.Table]:
@@ -166,24 +150,25 @@ def _challengers(points: DataFrame, searches: Sequence[_Search]) -> list[pa.Tabl
             scores = np.ascontiguousarray(score(batch).T)
             best = smallest(scores, CHALLENGERS_PER_MEDOID)
             places, rows = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-            found = {name: batch[name].take(rows) for name in batch.column_names}
-            yield found | {
+            yield columns_of(batch.take(rows)) | {
                 "search": np.full(len(rows), number),
                 "place": places,
                 "score": scores[places, rows],
             }
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in points.dtypes)
-    found = map_batches(points, best_of_batch, f"{schema}, search int, place int, score float")
+    schema = f"{schema_of(points)}, search int, place int, score float"
+    found = map_batches(points, best_of_batch, schema)
     keys, order = ["search", "place"], ["score", "user_id"]
     best = top_per_group(found, keys, order, CHALLENGERS_PER_MEDOID, "rank").toArrow()
     return [best.filter(pc.field("search") == n).sort_by("user_id") for n in range(len(searches))]
 
 
-def _swap_costs(points: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray]:
+def _swap(points: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
+    """Price and make swaps in one scan; returns the searches that gained by it."""
     pricings = [search.pricing() for search in searches]
-    return fold_batches(
+    totals = fold_batches(
         points,
         lambda batch: [price(batch) for price in pricings],
         lambda ours, theirs: list(map(np.add, ours, theirs)),
     )
+    return [search for search, prices in zip(searches, totals) if search.swap(prices)]

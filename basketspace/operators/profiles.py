@@ -10,15 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.batches import to_matrix
-from basketspace.functions.columns import as_rows, comparable, linear_combination, sql_number
+from basketspace.functions.columns import as_rows, comparable, sql_number, weighted_sum
 from basketspace.functions.metrics import Metric, dense_metric
 from basketspace.functions.moments import Moments, principal_axes, whitening
 from basketspace.operators.advice import FINGERPRINT_SCHEMA
 from basketspace.operators.moments import fingerprints, group_moments
 from basketspace.operators.ranking import ranked_first_rows
 from basketspace.operators.sampling import all_sizes, nested_samples
-from basketspace.operators.tasks import fold_batches, local_table
+from basketspace.operators.tasks import local_table
 from basketspace.sources.workspace import materialize
 
 
@@ -30,10 +29,9 @@ def fill_value(name: str) -> Column:
     return F.expr(f"coalesce(least(greatest(avg({name}), min({name})), max({name})), 0D) as {name}")
 
 
-def filled_vector(fills: Mapping[str, float]) -> Column:
-    """The features named in ``fills`` as an array without nulls."""
-    values = (f"coalesce({name}, {sql_number(fill)})" for name, fill in fills.items())
-    return F.expr(f"cast(array({', '.join(values)}) as array<double>)")
+def filled_terms(fills: Mapping[str, float]) -> list[str]:
+    """SQL for each feature named in ``fills``, without nulls."""
+    return [f"coalesce({name}, {sql_number(fill)})" for name, fill in fills.items()]
 
 
 class ProfileSpace:
@@ -53,14 +51,24 @@ class ProfileSpace:
     @cached_property
     def points(self) -> DataFrame:
         """``user_id`` and ``vec``: the unscaled features, with nulls filled."""
-        return self.features.select("user_id", filled_vector(self.fills).alias("vec"))
+        vec = f"cast(array({', '.join(filled_terms(self.fills))}) as array<double>) as vec"
+        return self.features.selectExpr("user_id", vec)
 
     @cached_property
     def moments(self) -> Moments:
-        moments = fold_batches(
-            self.points.select("vec"), lambda batch: Moments.of(to_matrix(batch[0])), Moments.merge
-        )
-        return moments or Moments.of_nothing(len(self.names))
+        values, mean = filled_terms(self.fills), np.array(list(self.fills.values()))
+        centred = [f"({value} - {sql_number(fill)})" for value, fill in zip(values, mean)]
+        upper = np.triu_indices(len(values))
+        sums = [[f"sum({centred[a]} * {centred[b]})" for a, b in zip(*upper)]]
+        for aggregate in ("min({})", "max({})", "count_if({} = 0)", "count_if({} = 1)"):
+            sums.append(list(map(aggregate.format, values)))
+        arrays = (f"array({', '.join(terms)})" for terms in sums)
+        size, products, *others = self.features.selectExpr("count(*)", *arrays).first()
+        if not size:
+            return Moments.of_nothing(len(values))
+        comoments = np.zeros((len(values), len(values)))
+        comoments[upper] = comoments.T[upper] = products
+        return Moments(size, mean, comoments, *map(np.array, others))
 
     @cached_property
     def whitening(self) -> np.ndarray:
@@ -75,16 +83,11 @@ class ProfileSpace:
 
     def coordinates(self, transform: np.ndarray) -> list[Column]:
         """The centred ``vec`` multiplied by ``transform``."""
-        return [linear_combination(self._centred(), axis) for axis in transform.T]
+        return [F.expr(weighted_sum(self._centred(), axis)) for axis in transform.T]
 
     def metric(self, name: str) -> Metric:
         return dense_metric(name, self.moments, self.ridge)
 
-    def remoteness(self, transform: np.ndarray | None = None) -> Column:
-        """How far ``vec`` lies from the mean, after ``transform`` if one is given."""
-        coordinates = self.coordinates(np.eye(len(self.names)) if transform is None else transform)
-        return F.sqrt(sum(F.pow(coordinate, 2) for coordinate in coordinates))
-
     def fingerprint(self) -> DataFrame:
         """One row with the statistics from which a metric is chosen."""
         arrays = {name: [value] for name, value in self.moments.fingerprint().items()}
@@ -102,7 +105,8 @@ class ProfileSpace:
 
     def outliers(self, count: int) -> DataFrame:
         """The ``count`` customers farthest from the mean by the Mahalanobis distance."""
-        scored = self.points.select("user_id", self.remoteness(self.whitening).alias("distance"))
+        distance = F.sqrt(sum(F.pow(axis, 2) for axis in self.coordinates(self.whitening)))
+        scored = self.points.select("user_id", distance.alias("distance"))
         keyed = scored.withColumn("key", -comparable("distance"))
         ranked = ranked_first_rows(keyed, ["key", "user_id"], count, "outlier_rank")
         return ranked.select("outlier_rank", "user_id", "distance")

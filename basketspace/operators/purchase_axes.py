@@ -1,75 +1,109 @@
 """The two leading principal components of the whole sparse purchase matrix.
 
 MLlib's PCA forms the product-by-product covariance, which would take 20 GB at 50,000 products.
-Here each scan multiplies that matrix with a few vectors without forming it, and the components
-are extracted from the growing Krylov space (Musco and Musco 2015).
+Here each step multiplies that matrix with a few vectors by two joins, and the components are
+extracted from the growing Krylov space (Musco and Musco 2015). The vectors are a table with a row
+per product, so the assortment may be of any size; only their dot products reach the driver program.
 """
 
 from __future__ import annotations
 
-import warnings
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from basketspace.functions.moments import orient
+from basketspace.functions.batches import to_lists, to_matrix
+from basketspace.functions.keys import uniform
 from basketspace.operators.purchases import PurchaseSpace
 from basketspace.operators.tasks import Arrays, batch_column, fold_batches
+from basketspace.sources.workspace import materialize
 
-BLOCK_WIDTH = 8
+BLOCK_WIDTH = 16
 # A component is final once its residual is below this share of its variance.
 TOLERANCE = 1e-3
-MAX_SCANS = 30
-
-
-def map_position(space: PurchaseSpace, seed: int) -> Column:
-    """A struct of ``x`` and ``y``: a customer's centred ``items`` along the two components."""
-    columns = space.columns
-    mean, axes = _leading_axes(space, seed) if space.size else (np.zeros(0), np.zeros((0, 2)))
-    origin = mean @ axes
-
-    def project(items: pa.Array) -> Arrays:
-        return dict(zip("xy", (columns.encode(items).times(axes) - origin).T))
-
-    return batch_column(project, "x double, y double", "items")
-
-
-def _leading_axes(space: PurchaseSpace, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean vector, and the two components as columns."""
-    width = space.columns.width
-    basis = images = np.zeros((width, 0))
-    block = np.random.default_rng(seed).standard_normal((width, BLOCK_WIDTH))
-    for _ in range(MAX_SCANS):
-        block = _new_directions(block, basis)
-        mean, image = _covariance_times(space, block)
-        basis, images = np.hstack([basis, block]), np.hstack([images, image])
-        variances, mixes = np.linalg.eigh(basis.T @ images)
-        variances, mixes = variances[::-1][:BLOCK_WIDTH], mixes[:, ::-1][:, :BLOCK_WIDTH]
-        axes = basis @ mixes
-        block = images @ mixes - axes * variances
-        if np.all(np.linalg.norm(block[:, :2], axis=0) <= TOLERANCE * variances[:2] + 1e-12):
-            break
-    else:
-        warnings.warn(f"the components were not final after {MAX_SCANS} scans", stacklevel=3)
-    return mean, orient(axes[:, :2], 2)
-
-
-def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what ``block`` adds to ``basis``."""
-    directions, strengths, _ = np.linalg.svd(block - basis @ (basis.T @ block), full_matrices=False)
-    return directions[:, strengths > 1e-6 * strengths[0]]
-
-
-def _covariance_times(space: PurchaseSpace, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The mean vector, and the covariance matrix multiplied by ``block``, from one scan."""
-    columns, block = space.columns, np.ascontiguousarray(block)
-
-    def multiply(batch: pa.RecordBatch) -> np.ndarray:
-        sets = columns.encode(batch["items"])
-        ones_and_scores = np.column_stack([np.ones(len(sets)), sets.times(block)])
-        return sets.transposed_times(ones_and_scores, columns.width)
-
-    sums = fold_batches(space.points.select("items"), multiply, np.add) / space.size
-    mean = sums[:, 0]
-    return mean, sums[:, 1:] - np.outer(mean, mean @ block)
+MAX_STEPS = 100
+
+
+def map_positions(space: PurchaseSpace, seed: int) -> DataFrame:
+    """``user_id``, ``x`` and ``y``: each customer's centred flags along the two components."""
+    if not space.size:
+        return space.points.selectExpr("user_id", "0D as x", "0D as y")
+    loadings = _leading_axes(space, seed)
+    # The largest loading of each component is made positive.
+    largest = (f"max_by(block[{i}], (round(abs(block[{i}]), 9), product_id))" for i in range(2))
+    signs = [1 if loading >= 0 else -1 for loading in loadings.selectExpr(*largest).first()]
+    axes = ((F.col("scores")[i] * signs[i]).alias(name) for i, name in enumerate("xy"))
+    return _centred_scores(space, loadings, 2).select("user_id", *axes)
+
+
+def _leading_axes(space: PurchaseSpace, seed: int) -> DataFrame:
+    """The two components as the ``block`` of each product."""
+    # The leading components load on products that many buy, so the start favours those.
+    draws = (uniform("product_id", seed + axis) - 0.5 for axis in range(BLOCK_WIDTH))
+    start = F.array(*(draw * F.col("buyers") / space.size for draw in draws)).alias("block")
+    nothing = F.array().cast("array<double>")
+    table = space.buyers.select("*", nothing.alias("basis"), nothing.alias("images"), start)
+    width = BLOCK_WIDTH
+    for _ in range(MAX_STEPS):
+        table = materialize(_extend(space, table, width))
+        gram = fold_batches(table.select(F.concat("basis", "images")), _dot_products, np.add)
+        axes, residuals, variances = _ritz_pairs(gram)
+        errors = np.einsum("ij,ij->j", residuals, gram @ residuals)
+        noise = 1e-12 * variances[0] ** 2 + 1e-24
+        fresh = _orthonormal(residuals, gram, noise)
+        if not fresh.size or np.all(errors[:2] <= (TOLERANCE * variances[:2]) ** 2 + noise):
+            return _with_block(table, np.pad(axes, ((0, 0), (0, 1)))[:, :2])
+        table, width = _with_block(table, fresh), fresh.shape[1]
+    raise RuntimeError(f"the components were not final after {MAX_STEPS} steps")
+
+
+def _centred_scores(space: PurchaseSpace, table: DataFrame, width: int) -> DataFrame:
+    """The ``scores`` of each customer: their centred flags multiplied by the ``block``."""
+    totals = table.selectExpr(*(f"sum(buyers * block[{i}])" for i in range(width))).first()
+    scores = (F.sum(F.col("block")[i]) - total / space.size for i, total in enumerate(totals))
+    joined = space.cells.join(table.select("product_id", "block"), "product_id")
+    return joined.groupBy("user_id").agg(F.array(*scores).alias("scores"))
+
+
+def _extend(space: PurchaseSpace, table: DataFrame, width: int) -> DataFrame:
+    """Append the ``block`` to the ``basis``, and its product with the covariance to ``images``."""
+    scored = space.points.join(_centred_scores(space, table, width), "user_id")
+    cells = scored.select(F.explode("items").alias("product_id"), "scores")
+    image = F.array(*(F.sum(F.col("scores")[i]) / space.size for i in range(width)))
+    return table.join(cells.groupBy("product_id").agg(image.alias("image")), "product_id").select(
+        "product_id",
+        "buyers",
+        F.concat("basis", "block").alias("basis"),
+        F.concat("images", "image").alias("images"),
+    )
+
+
+def _dot_products(batch: pa.RecordBatch) -> np.ndarray:
+    vectors = to_matrix(batch[0])
+    return vectors.T @ vectors
+
+
+def _with_block(table: DataFrame, mixes: np.ndarray) -> DataFrame:
+    """Store these mixes of the basis and the images as the next ``block``."""
+
+    def mix(vectors: pa.Array) -> Arrays:
+        return {"block": to_lists(to_matrix(vectors) @ mixes)}
+
+    block = batch_column(mix, "block array<double>", F.concat("basis", "images"))["block"]
+    return materialize(table.withColumn("block", block))
+
+
+def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best axes in the basis and their residuals, both as mixes, and their variances."""
+    half = len(gram) // 2
+    basis = _orthonormal(np.eye(len(gram), half), gram, 1e-12 * gram[0, 0])
+    variances, turns = np.linalg.eigh(basis.T @ gram @ np.roll(basis, half, axis=0))
+    variances, axes = variances[::-1][:BLOCK_WIDTH], basis @ turns[:, ::-1][:, :BLOCK_WIDTH]
+    return axes, np.roll(axes, half, axis=0) - axes * variances, variances
+
+
+def _orthonormal(mixes: np.ndarray, gram: np.ndarray, noise: float) -> np.ndarray:
+    """Mixes for an orthonormal basis of the same span, without directions of negligible length."""
+    squares, turns = np.linalg.eigh(mixes.T @ gram @ mixes)
+    return mixes @ turns[:, squares > noise] / np.sqrt(squares[squares > noise])

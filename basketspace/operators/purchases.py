@@ -7,31 +7,26 @@ its length is bounded by the assortment, however many lines a customer has.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cached_property
+from itertools import combinations_with_replacement, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.batches import ArrowColumn, SetRows, locate
+from basketspace.functions.batches import SetRows
 from basketspace.functions.columns import comparable
 from basketspace.functions.metrics import Metric, SetMahalanobis, SetMetric
-from basketspace.functions.moments import whitening
 from basketspace.operators.baskets import order_owners
-from basketspace.operators.ranking import first_rows, top_per_group
-from basketspace.operators.tasks import map_batches
+from basketspace.operators.ranking import top_per_group
+from basketspace.operators.tasks import fold_batches
 from basketspace.sources.tables import Shop
 from basketspace.sources.workspace import materialize
 
-# The most common products that are correlated, and the most whose covariance is inverted.
-MAX_COMMON_PRODUCTS = 1 << 16
-MAX_COVARIANCE_WIDTH = 4096
-# The most products with a column of their own in a linear model.
-MAX_MODEL_WIDTH = 1 << 17
-# Products per side of one block of co-purchase counts.
+# Products per side of one block of co-purchase counts, and the batches that a task sums at a time.
 PRODUCT_BLOCK = 1024
+BATCHES_PER_SUM = 32
 
 
 def purchased_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -54,30 +49,6 @@ def purchase_sets(cells: DataFrame) -> DataFrame:
     return cells.groupBy("user_id").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
 
 
-@dataclass(frozen=True, eq=False)
-class ProductColumns:
-    """Gives every product a column in a model of bounded width.
-
-    The ``known`` products have a column each. If the assortment is wider than a model may be,
-    the rarest products share ``overflow`` further columns by their id.
-    """
-
-    known: np.ndarray
-    overflow: int
-
-    @property
-    def width(self) -> int:
-        return len(self.known) + self.overflow
-
-    def encode(self, values: ArrowColumn) -> SetRows:
-        """The sets with column numbers in place of product ids."""
-        sets = SetRows.from_arrow(values)
-        found, positions = locate(self.known, sets.items)
-        columns = len(self.known) + sets.items % max(self.overflow, 1)
-        columns[found] = positions
-        return SetRows(sets.offsets, columns)
-
-
 class PurchaseSpace:
     """The sets of a stored table, with statistics that are computed on first use.
 
@@ -109,42 +80,43 @@ class PurchaseSpace:
         They number at most the mean set size over the share that makes a product common, so
         more customers do not make this list longer.
         """
-        is_common = F.col("buyers") * 100 >= self.size * self.common_percent
-        found = self.buyers.where(is_common).limit(MAX_COMMON_PRODUCTS + 1).toArrow()
-        return _at_most(MAX_COMMON_PRODUCTS, np.sort(found["product_id"].to_numpy()))
+        return np.sort(self._common.toArrow()["product_id"].to_numpy())
 
-    @cached_property
-    def columns(self) -> ProductColumns:
-        best_sellers = first_rows(self.buyers, [F.desc("buyers"), "product_id"], MAX_MODEL_WIDTH)
-        known = np.sort(best_sellers.toArrow()["product_id"].to_numpy())
-        return ProductColumns(known, MAX_MODEL_WIDTH if len(known) == MAX_MODEL_WIDTH else 0)
+    @property
+    def _common(self) -> DataFrame:
+        return self.buyers.where(F.col("buyers") * 100 >= self.size * self.common_percent)
 
     def metric(self, name: str) -> Metric:
         return self.mahalanobis if name == SetMahalanobis.name else SetMetric(name)
 
     @cached_property
     def mahalanobis(self) -> SetMahalanobis:
-        """The Mahalanobis distance over the flags of the common products."""
-        products = _at_most(MAX_COVARIANCE_WIDTH, self.common_products)
-        if not len(products):
-            return SetMahalanobis(products, np.zeros((0, 1)))
-        pairs = self._joint_buyers().toArrow()
-        a, b = (np.searchsorted(products, pairs[side]) for side in ("product_a", "product_b"))
-        both = np.zeros((len(products), len(products)))
-        both[a, b] = both[b, a] = pairs["both_buyers"].to_numpy()
-        expected = np.outer(np.diag(both), np.diag(both)) / self.size
-        covariance = (both - expected) / max(self.size - 1, 1)
-        return SetMahalanobis(products, whitening(covariance, self.ridge))
-
-    def remoteness(self) -> Column:
-        """How far a set lies from the mean, which in sparse data is its size."""
-        return F.size("items")
+        """The Mahalanobis distance over the flags of the common products.
+
+        The covariance is kept as a triangular factor, merged across tasks (Demmel and others
+        2012). It has no more rows than there are customers or common products, and customers
+        differ only within its span, so it gives exact distances also where products are the more.
+        """
+        products = self.common_products
+        if not len(products) or self.size < 2:
+            return SetMahalanobis(products, np.zeros((len(products), 1)))
+
+        def factor(batch: pa.RecordBatch) -> np.ndarray:
+            # The leading column of ones takes the mean out of all others.
+            flags = SetRows.from_arrow(batch["items"]).flags(products)
+            return np.linalg.qr(np.column_stack([np.ones(len(flags)), flags]), mode="r")
+
+        merged = fold_batches(self.points, factor, lambda *two: np.linalg.qr(np.vstack(two), "r"))
+        _, spreads, axes = np.linalg.svd(merged[1:, 1:], full_matrices=False)
+        variances = spreads**2 / (self.size - 1)
+        if not self.ridge and np.sum(variances > 1e-12) < len(products):
+            raise ValueError("the covariance matrix is singular; turn regularisation on")
+        return SetMahalanobis(products, axes.T / np.sqrt(variances + self.ridge))
 
     def product_correlation(self) -> DataFrame:
         """Joint buyers and the correlation of the flags, for every two common products."""
         pairs = (
             self._joint_buyers()
-            .where(F.col("product_a") < F.col("product_b"))
             .join(self.buyers.toDF("product_a", "a"), "product_a")
             .join(self.buyers.toDF("product_b", "b"), "product_b")
         )
@@ -185,29 +157,26 @@ class PurchaseSpace:
         return top_per_group(scored, ["cluster"], order, count, "product_rank")
 
     def _joint_buyers(self) -> DataFrame:
-        """``both_buyers`` for all common products with ``product_a`` at most ``product_b``.
+        """``both_buyers`` for all common products with ``product_a`` below ``product_b``.
 
-        Each task counts a whole batch of customers by matrix products and emits only the sums,
-        so no customer's products are ever paired up as rows.
+        A task counts many batches of customers by matrix products and emits only the sums above
+        zero, so no customer's products are ever paired up as rows. The zeros are added once.
         """
         products = self.common_products
         blocks = [products[i : i + PRODUCT_BLOCK] for i in range(0, len(products), PRODUCT_BLOCK)]
 
-        def count_together(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
-            sets = SetRows.from_arrow(batch["items"])
-            for place, lower in enumerate(blocks):
-                flags = sets.flags(lower)
-                for upper in blocks[place:]:
-                    a, b = np.nonzero(lower[:, None] <= upper)
-                    both = (flags.T @ sets.flags(upper))[a, b].astype(np.int64)
-                    yield {"product_a": lower[a], "product_b": upper[b], "both": both}
+        def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = (SetRows.from_arrow(batch["items"]) for batch in batches)
+            while held := list(islice(waiting, BATCHES_PER_SUM)):
+                for lower, upper in combinations_with_replacement(blocks, 2):
+                    both = sum((s.flags(lower).T @ s.flags(upper)).astype(np.int64) for s in held)
+                    a, b = np.nonzero(both * (lower[:, None] < upper))
+                    pairs = {"product_a": lower[a], "product_b": upper[b]}
+                    yield pa.record_batch(pairs | {"both": both[a, b]})
 
         schema = "product_a bigint, product_b bigint, both bigint"
-        counts = map_batches(self.points.select("items"), count_together, schema)
-        return counts.groupBy("product_a", "product_b").agg(F.sum("both").alias("both_buyers"))
-
-
-def _at_most(limit: int, products: np.ndarray) -> np.ndarray:
-    if len(products) > limit:
-        raise ValueError(f"more than {limit} products are common; raise common_product_percent")
-    return products
+        counts = self.points.select("items").mapInArrow(count_together, schema)
+        others = F.explode(self._common.agg(F.collect_list("product_id")).scalar()).alias("other")
+        zeros = self._common.select("product_id", others, F.lit(0)).where("product_id < other")
+        pairs = counts.union(zeros).groupBy("product_a", "product_b")
+        return pairs.agg(F.sum("both").alias("both_buyers"))

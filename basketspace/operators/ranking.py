@@ -9,21 +9,16 @@ from pyspark.sql import functions as F
 
 from basketspace.sources.workspace import materialize
 
-# The most partitions whose top rows are merged by the last task of a global top-k.
-MERGE_WIDTH = 512
-
-
-def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``; at most ``MERGE_WIDTH * count`` meet in a task."""
-    return frame.coalesce(MERGE_WIDTH).orderBy(*order).limit(count)
-
 
 def ranked_first_rows(
     frame: DataFrame, order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
-    """:func:`first_rows`, numbered from 1. The window sees only the ``count`` rows kept."""
+    """The first ``count`` rows in ``order``, numbered from 1.
+
+    One task merges the first rows of all partitions, so either ``count`` or the frame is small.
+    """
     place = F.row_number().over(Window.orderBy(*order))
-    return first_rows(frame, order, count).withColumn(rank, place)
+    return frame.orderBy(*order).limit(count).withColumn(rank, place)
 
 
 def top_per_group(

@@ -10,6 +10,7 @@ import warnings
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +28,38 @@ MAX_TOP_K = 200_000
 
 
 def history_customers(shop: Shop) -> DataFrame:
-    """The distinct customers with at least one line in a history order."""
+    """A stored table of the customers with at least one line in a history order."""
     filled = shop.order_lines.select("order_id").distinct()
-    return order_owners(shop.orders).join(filled, "order_id").select("user_id").distinct()
+    owners = order_owners(shop.orders).join(filled, "order_id")
+    return materialize(owners.select("user_id").distinct())
 
 
 def draw(customers: DataFrame, size: int, seed: int) -> DataFrame:
-    """The first ``size`` of these distinct customers in draw order, with their ``draw_rank``."""
-    known = customers.where(F.col("user_id").isNotNull())
+    """The first ``size`` of these stored, distinct customers in draw order, with a ``draw_rank``.
+
+    Only ids are ranked; any other columns are joined on afterwards.
+    """
+    contenders = draw_contenders(customers, size, seed)
     if size > MAX_TOP_K:
-        drawn = with_draw_rank(known, seed).where(F.col("draw_rank") <= size)
-        return drawn.withColumn("draw_rank", F.col("draw_rank").cast("int"))
-    keyed = known.withColumn("_key", draw_key(seed))
-    return ranked_first_rows(keyed, ["_key", "user_id"], size, "draw_rank").drop("_key")
+        drawn = with_draw_rank(contenders, seed).where(F.col("draw_rank") <= size)
+        drawn = drawn.withColumn("draw_rank", F.col("draw_rank").cast("int"))
+    else:
+        keyed = contenders.withColumn("key", draw_key(seed))
+        drawn = ranked_first_rows(keyed, ["key", "user_id"], size, "draw_rank").drop("key")
+    return drawn if customers.columns == ["user_id"] else customers.join(drawn, "user_id")
+
+
+def draw_contenders(customers: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ids of the first ``size`` customers in draw order, and of under 1% more.
+
+    The cut-off comes from a histogram over the leading zeros and three further digits of the
+    keys, which is equally fine for any share of the customers and has a bounded number of bins.
+    """
+    ids = customers.select("user_id").dropna()
+    prefix = F.regexp_extract(draw_key(seed), "^0*...", 0)
+    bins = ids.groupBy(prefix.alias("prefix")).count().toArrow().sort_by("prefix")
+    last = np.searchsorted(np.cumsum(bins["count"]), size)
+    return ids.where(prefix <= bins["prefix"][last].as_py()) if last < len(bins) else ids
 
 
 def with_draw_rank(customers: DataFrame, seed: int) -> DataFrame:
@@ -49,13 +69,12 @@ def with_draw_rank(customers: DataFrame, seed: int) -> DataFrame:
     return ranked.select(*customers.columns, (F.col("before") + 1).alias("draw_rank"))
 
 
-def sampled_shop(shop: Shop, size: int, seed: int) -> Shop:
-    """The shop with only the drawn customers' orders.
+def sampled_shop(shop: Shop, drawn: DataFrame) -> Shop:
+    """The shop with only the ``drawn`` customers' orders.
 
     They are stored, so that Spark sees how few they are and picks their lines without a shuffle.
     """
-    customers = draw(history_customers(shop), size, seed)
-    return shop.replace(orders=materialize(shop.orders.join(customers, "user_id", "left_semi")))
+    return shop.replace(orders=materialize(shop.orders.join(drawn, "user_id", "left_semi")))
 
 
 def nested_samples(customers: DataFrame, sizes: Sequence[int], seed: int) -> DataFrame:
@@ -94,7 +113,7 @@ def representativeness(
 
     The lines are reduced to one row per customer once, and every sample is drawn from those.
     """
-    customers = materialize(_customer_totals(lines))
+    customers = customer_totals(lines)
     spark = lines.sparkSession
     samples = reduce(
         DataFrame.unionByName,
@@ -128,17 +147,28 @@ def representativeness(
     )
 
 
-def _customer_totals(lines: DataFrame) -> DataFrame:
-    """Each customer's orders, reorder sums and department names, which the lookup bounds."""
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """A stored table of each customer's orders, reorder sums and (few) department names."""
     keys = [["user_id", "order_id"], ["user_id", "department"]]
     reduced = lines.groupingSets(keys, "user_id", "order_id", "department").agg(*line_sums(lines))
     is_order = F.col("order_id").isNotNull()
-    return reduced.groupBy("user_id").agg(
+    totals = reduced.groupBy("user_id").agg(
         F.count("order_id").alias("orders"),
-        total("reorder_sum", is_order).alias("reorder_sum"),
-        total("reorder_lines", is_order).alias("reorder_lines"),
+        *(total(name, is_order).alias(name) for name in ("lines", "reorder_sum", "reorder_lines")),
         F.sort_array(F.collect_set("department")).alias("departments"),
     )
+    return materialize(totals)
+
+
+def summarize_totals(customers: DataFrame) -> DataFrame:
+    """From rows of :func:`customer_totals`, the one row that :func:`compare_summaries` takes."""
+    names = customers.select(F.explode("departments").alias("name"))
+    return customers.agg(
+        total("lines").alias("line_count"),
+        F.count("user_id").alias("customers"),
+        reorder_rate().alias("reorder_rate"),
+        F.expr("avg(orders) filter (where user_id is not null) as avg_orders_per_customer"),
+    ).withColumn("departments", names.agg(F.count_distinct("name")).scalar())
 
 
 def compare_summaries(full: DataFrame, sample: DataFrame, rate_tolerance: float) -> DataFrame:

@@ -7,16 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketspace.functions.geometry import Directions, Means, Medians
+from basketspace.functions.geometry import Means, Medians
 from basketspace.functions.metrics import Mahalanobis
 from basketspace.operators.kmeans import Segments, fit_segments
 from basketspace.operators.medoids import Medoids, fit_medoids
-from basketspace.operators.profiles import ProfileSpace, filled_vector
+from basketspace.operators.profiles import ProfileSpace, filled_terms
 from basketspace.operators.purchases import PurchaseSpace
 from basketspace.operators.tasks import local_table
-from basketspace.sources.workspace import materialize
 
 Space = ProfileSpace | PurchaseSpace
 
@@ -27,7 +25,7 @@ def kmeans_runs(
     """k-means for each ``(cluster count, seed)``, after a linear ``transform`` if one is given."""
     origin = np.array(list(space.fills.values()))
     geometry = Means(None if transform is None else Mahalanobis(origin, transform))
-    return fit_segments(space.points, geometry, F.pow(space.remoteness(transform), 2), runs)
+    return fit_segments(space.points, geometry, runs)
 
 
 def kmeans(
@@ -39,38 +37,21 @@ def kmeans(
 
 def kmedians(space: ProfileSpace, count: int, seed: int) -> Segments:
     """A clustering of the profiles around medians, by the Manhattan distance."""
-    return fit_segments(space.points, Medians(), space.remoteness(), [(count, seed)])[0]
+    return fit_segments(space.points, Medians(), [(count, seed)])[0]
 
 
-def kmedoids(space: Space, metrics: Sequence[str], count: int, seed: int) -> dict[str, Medoids]:
+def kmedoids(space: Space, metrics: Sequence[str], count: int) -> dict[str, Medoids]:
     """Medoids of either space under each of the named metrics."""
-    measures = [space.metric(name) for name in metrics]
-    return dict(zip(metrics, fit_medoids(space.points, measures, space.remoteness(), count, seed)))
-
-
-def direction_segments(space: PurchaseSpace, count: int, seed: int) -> DataFrame:
-    """Each purchase set's ``cluster`` and its cosine ``distance`` to the cluster's mean direction.
-
-    The distances are taken from joins on the product, so they are exact even where a very wide
-    assortment makes rare products share a column during the fit.
-    """
-    geometry = Directions(space.columns.encode, space.columns.width)
-    model = fit_segments(space.points, geometry, F.lit(1), [(count, seed)])[0]
-    members = materialize(space.points.withColumn("cluster", model.membership()["cluster"]))
-    unit = (1 / F.sqrt(F.size("items"))).alias("unit")
-    cells = members.select("user_id", "cluster", unit, "items").select(
-        "user_id", "cluster", "unit", F.explode("items").alias("product_id")
-    )
-    centres = materialize(cells.groupBy("cluster", "product_id").agg(F.sum("unit").alias("weight")))
-    lengths = centres.groupBy("cluster").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    distance = F.greatest(1 - F.col("dot") / F.col("length"), F.lit(0.0))
-    return (
-        cells.join(centres, ["cluster", "product_id"])
-        .groupBy("user_id", "cluster")
-        .agg(F.sum(F.col("unit") * F.col("weight")).alias("dot"))
-        .join(lengths, "cluster")
-        .select("user_id", "cluster", distance.alias("distance"))
-    )
+    return dict(zip(metrics, fit_medoids(space.points, list(map(space.metric, metrics)), count)))
+
+
+def cluster_under(space: ProfileSpace, metric: str, count: int, seed: int) -> Column:
+    """Each profile's cluster, around the kind of centre that suits the metric."""
+    if metric == "mahalanobis":
+        return kmeans(space, count, seed, space.whitening).membership()["cluster"]
+    if metric == "manhattan":
+        return kmedians(space, count, seed).membership()["cluster"]
+    return kmedoids(space, [metric], count)[metric].nearest()["cluster"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,7 +63,7 @@ class SegmentModel:
 
     def assign(self) -> Column:
         """A struct of ``cluster`` and ``distance`` for rows that hold the model's features."""
-        return Segments(Means(), self.centres).nearest(filled_vector(self.fills))
+        return Segments(Means(), self.centres).nearest(filled_terms(self.fills))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per cluster and feature."""

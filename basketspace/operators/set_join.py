@@ -88,8 +88,14 @@ class Lookalikes:
         return edges.toDF("a", "b")
 
 
-def exact_lookalikes(sets: DataFrame, similarity: float, min_size: int) -> Lookalikes:
-    """All similar pairs among the sets with at least ``min_size`` products."""
+def exact_lookalikes(
+    sets: DataFrame, similarity: float, min_size: int, list_everyone: bool = False
+) -> Lookalikes:
+    """All similar pairs among the sets with at least ``min_size`` products.
+
+    With ``list_everyone``, the smaller sets are among the members too, though they have no links.
+    """
+    sets = sets if list_everyone else sets.where(F.size("items") >= min_size)
     return _search(sets, similarity, min_size, lambda s: _prefix_entries(s, similarity, min_size))
 
 
@@ -97,13 +103,14 @@ def approximate_lookalikes(
     sets: DataFrame, similarity: float, min_size: int, seed: int
 ) -> Lookalikes:
     """Nearly all of those pairs and no others, from MinHash bands instead of product counts."""
+    sets = sets.where(F.size("items") >= min_size)
     return _search(sets, similarity, min_size, lambda s: _band_entries(s, similarity, seed))
 
 
 def _search(
     sets: DataFrame, similarity: float, min_size: int, enter: Callable[[DataFrame], DataFrame]
 ) -> Lookalikes:
-    keyed = sets.where(F.size("items") >= min_size).withColumn("key", content_key("items"))
+    keyed = sets.withColumn("key", content_key("items"))
     firsts = keyed.groupBy("key").agg(F.min("user_id").alias("set_id"))
     is_first = F.col("user_id") == F.col("set_id")
     members = materialize(
@@ -112,7 +119,7 @@ def _search(
         .withColumn("items", F.when(is_first, F.col("items")))
         .withColumns({name: _bitmap_word(word) for word, name in enumerate(_BITMAP)})
     )
-    distinct = members.where(is_first).drop("user_id")
+    distinct = members.where(is_first & (F.col("size") >= min_size)).drop("user_id")
     links = _verify(_screened_meetings(enter(distinct), similarity), distinct, similarity)
     return Lookalikes(members.select("user_id", "set_id", "size"), links)
 

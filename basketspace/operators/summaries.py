@@ -1,40 +1,133 @@
-"""A small weighted stand-in for all customers, on which good starting points can be tried out."""
+"""Mergeable summaries: a few hundred weighted members that stand for all points of a group.
+
+Each shard divides its points among some seeds and orders them by their distance from their seed.
+Neighbouring points in that order are merged into their middle one, which takes their summed weight.
+Stretches are short where points are remote or few, so an outlier or a small separate group keeps
+members of its own. Shards are merged in a tree by the same step (Har-Peled and Mazumdar 2004).
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.keys import uniform
-from basketspace.operators.ranking import first_rows
-from basketspace.session import concurrently
+from basketspace.functions.keys import content_key
+from basketspace.functions.metrics import Metric, Points
+from basketspace.functions.skew import shard_of
+from basketspace.operators.tasks import Arrays, columns_of, map_groups, schema_of
+from basketspace.sources.workspace import materialize
+
+SUMMARY_SIZE = 512
+ROWS_PER_SHARD = 8192
+SHARDS_PER_MERGE = 16
+# How many seeds are added at a time, besides the remotest point.
+SEED_BATCHES = (1, 2, 4, 8, 16, 24)
 
-_LEAST_IMPORTANCE = 1e-30
+Metrics = Mapping[str, Metric]
 
 
-def weighted_sample(
-    points: DataFrame, importance: Column, size: int, seed: int
-) -> tuple[pa.Table, np.ndarray]:
-    """At most ``2 * size`` customers in random order, and how many customers each stands for.
+def summarize(
+    points: DataFrame, keys: Sequence[str], metrics: Metrics, largest: int, size: int = SUMMARY_SIZE
+) -> DataFrame:
+    """At most ``size`` rows of each group, whose ``weight`` adds up to that of all its rows.
 
-    One half is uniform. The other favours high ``importance``, so that a far outlier, which may
-    decide a clustering alone, is sure to be seen. Weighted sums over the sample estimate sums
-    over everyone (priority sampling: Duffield, Lund and Thorup 2007).
+    Each row has an ``id``, a ``weight``, the name of its ``metric`` and its group's rows as
+    ``size``; ``largest`` bounds those. A group that is small enough stays as it is.
     """
-    drawn = points.withColumns(
-        {"_draw": uniform("user_id", seed), "_importance": importance + _LEAST_IMPORTANCE}
-    ).withColumn("_priority", F.col("_draw") / F.col("_importance"))
-    plain, favoured = concurrently(
-        points.sparkSession,
-        first_rows(drawn, ["_draw", "user_id"], size).toArrow,
-        first_rows(drawn, ["_priority", "user_id"], size).toArrow,
+
+    def condense(shard: pa.Table) -> Arrays:
+        if len(shard) <= size:
+            return columns_of(shard)
+        shard, metric = shard.sort_by("id"), metric_of(shard, metrics)
+        rows, weights = _condense(metric, metric.points_of(shard), shard["weight"].to_numpy(), size)
+        return columns_of(shard.take(rows)) | {"weight": weights}
+
+    rows = points.withColumn("shard", shard_of("id", F.col("size"), ROWS_PER_SHARD)).drop("size")
+    rows = map_groups(rows, [*keys, "shard"], condense, schema_of(rows))
+    shards = math.ceil(largest / ROWS_PER_SHARD)
+    while shards > 1:
+        merged = rows.withColumn("shard", F.floor(F.col("shard") / SHARDS_PER_MERGE))
+        rows = map_groups(merged, [*keys, "shard"], condense, schema_of(rows))
+        shards = math.ceil(shards / SHARDS_PER_MERGE)
+    return rows.drop("shard")
+
+
+def customer_summaries(
+    points: DataFrame, metrics: Sequence[Metric], size: int = SUMMARY_SIZE
+) -> list[tuple[pa.Table, np.ndarray]]:
+    """For each metric, the members and weights of a summary of all stored ``points``."""
+    named, count = {metric.name: metric for metric in metrics}, points.count()
+    rows = points.withColumn("metric", F.explode(F.lit(list(named)))).withColumns(
+        {"id": F.col("user_id"), "weight": F.lit(1.0), "size": F.lit(max(count, 1))}
     )
-    both = pa.concat_tables([plain, favoured])
-    sample = both.take(np.unique(both["user_id"].to_numpy(), return_index=True)[1]).sort_by("_draw")
-    chances = np.ones(len(sample))
-    if len(plain) == size:
-        chances = sample["_importance"].to_numpy() * favoured["_priority"].to_numpy().max()
-        chances = chances.clip(plain["_draw"].to_numpy().max(), 1)
-    return sample.select(points.columns), 1 / chances
+    found = summarize(rows, ["metric"], named, count, size).toArrow().sort_by("id")
+    parts = (found.filter(pc.field("metric") == name) for name in named)
+    return [(part.select(points.columns), part["weight"].to_numpy()) for part in parts]
+
+
+def metric_of(rows: pa.Table, metrics: Metrics) -> Metric:
+    return metrics[rows["metric"][0].as_py()]
+
+
+class PointGroups:
+    """Stored points with ``group``, a unique ``id``, the group's ``metric`` and its column.
+
+    Equal points of a group form one *site*, so a mass of copies is worked on once.
+    """
+
+    def __init__(self, points: DataFrame, metrics: Metrics):
+        self.metrics, self.column = metrics, next(iter(metrics.values())).column
+        self._keyed = points.withColumn("key", content_key("group", self.column))
+        shared = (F.first(name).alias(name) for name in ("group", "metric", self.column))
+        own = F.min("id").alias("id"), F.count("*").cast("double").alias("weight")
+        self._sites = materialize(self._keyed.groupBy("key").agg(*shared, *own))
+        self.sites = self._sites.drop("key")
+        self.sizes = materialize(self.sites.groupBy("group").agg(F.count("*").alias("size")))
+        self.largest = self.sizes.agg(F.max("size")).first()[0] or 0
+        sized = self.sites.join(self.sizes, "group")
+        self.summary = materialize(summarize(sized, ["group"], metrics, self.largest))
+
+    def per_point(self, results: DataFrame) -> DataFrame:
+        """``group``, ``id`` and ``metric`` of every point, with the ``results`` of its site."""
+        by_key = self._sites.select("key", "id").join(results, "id").drop("id")
+        return self._keyed.drop(self.column).join(by_key, "key").drop("key")
+
+
+def _condense(
+    metric: Metric, points: Points, weights: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that stay, and their new weights."""
+    homes, gaps = _nearest_seeds(metric, points, weights)
+    order = np.lexsort((gaps, homes))
+    homes, gaps, weights = homes[order], gaps[order], weights[order]
+    shares = weights, weights * gaps, weights / np.bincount(homes, weights)[homes]
+    importance = sum(share / share.sum() for share in shares if share.any())
+    middles = (np.cumsum(importance) - importance / 2) / importance.sum()
+    stretches = np.where(gaps > 0, (middles * (size - 2 * len(set(homes)))).astype(int), -1)
+    starts = np.flatnonzero(np.diff(homes, prepend=-1) | np.diff(stretches, prepend=-2))
+    totals = np.add.reduceat(weights, starts)
+    return order[np.searchsorted(np.cumsum(weights), np.cumsum(totals) - totals / 2)], totals
+
+
+def _nearest_seeds(
+    metric: Metric, points: Points, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's seed and its distance. New seeds go where that distance adds up the most."""
+    # Single precision keeps float noise from reordering equal distances.
+    gaps = metric.distances(points, points[:1])[:, 0].astype(np.float32)
+    homes = np.zeros(len(points), np.int64)
+    for count in SEED_BATCHES:
+        costs = np.cumsum(weights * gaps)
+        spaced = np.searchsorted(costs, costs[-1] * (np.arange(count) + 0.5) / count)
+        seeds = np.unique([*spaced, gaps.argmax()])
+        distances = metric.distances(points, points[seeds]).astype(np.float32)
+        nearer = distances.min(axis=1) < gaps
+        homes[nearer] = seeds[distances[nearer].argmin(axis=1)]
+        gaps[nearer] = distances[nearer].min(axis=1)
+    return homes, gaps

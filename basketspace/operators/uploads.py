@@ -14,26 +14,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.keys import uniform
-from basketspace.functions.layout import Layout
-from basketspace.functions.metrics import Metric, dense_metric, nearest
-from basketspace.functions.moments import MOMENTS_SCHEMA, moments_from_arrow
-from basketspace.functions.swaps import choose_medoids
+from basketspace.functions.batches import to_lists
+from basketspace.functions.metrics import Cosine, Euclidean, Jaccard, Manhattan, dense_metric
+from basketspace.functions.moments import moments_from_arrow
 from basketspace.operators.advice import advise
+from basketspace.operators.group_medoids import site_clusters
 from basketspace.operators.moments import fingerprints, group_moments
 from basketspace.operators.neighbours import nearest_neighbours
-from basketspace.operators.tasks import Arrays, apply_group_models, map_cogroups, on_all_cores
+from basketspace.operators.summaries import PointGroups
+from basketspace.operators.tasks import Arrays, apply_group_models, on_all_cores
+from basketspace.operators.tsne import site_positions
+from basketspace.session import concurrently
 from basketspace.settings import Settings, Thresholds
 from basketspace.sources.workspace import materialize
 
-# A row is drawn more readily once its squared distance from the mean is this many times average.
-OUTLYING = 8
-
-_MODEL_SCHEMA = (
-    f"upload_id bigint, metric string, {MOMENTS_SCHEMA}, "
-    "medoids array<double>, landmarks array<double>, positions array<double>"
-)
-_ATLAS_SCHEMA = "row_id bigint, upload_id bigint, metric string, cluster int, x double, y double"
+# How each metric measures vectors that it has encoded; whitened vectors need no covariance.
+_ENCODED_METRICS = {
+    "euclidean": Euclidean(),
+    "manhattan": Manhattan(),
+    "cosine": Cosine(),
+    "jaccard": Jaccard(),
+    "mahalanobis": Euclidean(),
+}
 
 
 def vector_fault() -> Column:
@@ -114,76 +116,40 @@ class Uploads:
             "aggregate(vec, 0D, (squares, x) -> squares + x * x, squares -> array_append("
             "transform(vec, x -> if(squares = 0, 0D, x / sqrt(squares))), double(squares = 0)))"
         )
-        directions = self.usable.select("upload_id", "row_id", unit)
+        # Dividing by the largest magnitude first keeps the squares from vanishing or overflowing.
+        scaled = F.expr(
+            "aggregate(vec, 0D, (top, x) -> greatest(top, abs(x)),"
+            " top -> transform(vec, x -> if(top = 0, 0D, x / top)))"
+        )
+        directions = self.usable.withColumn("vec", scaled).select("upload_id", "row_id", unit)
         points = materialize(directions.toDF("group", "id", "vec"))
         found = nearest_neighbours(points, count, seed, recall, lambda chord: chord * chord / 2)
         return found.withColumnsRenamed({"id": "row_id", "group": "upload_id"})
 
     def atlases(self, advice: DataFrame, settings: Settings) -> DataFrame:
-        """A ``cluster`` and a t-SNE position for each usable row, under its upload's ``metric``.
-
-        Medoids and landmarks are fitted on a bounded draw from each upload, all uploads side by
-        side; then every row is assigned and placed.
-        """
-        described = self.moments.join(advice.select("upload_id", "metric"), "upload_id")
-        fit = partial(_fit_upload, settings=settings)
-        sample = self._draw(settings.tsne.landmarks, settings.seed)
-        # Fits take from milliseconds to seconds, so many small tasks balance the load.
-        models = materialize(
-            map_cogroups(sample, described, ["upload_id"], fit, _MODEL_SCHEMA, tasks_per_core=8)
-        )
+        """A ``cluster`` and a t-SNE position for each usable row, under its upload's ``metric``."""
         rows = self.usable.select("upload_id", "row_id", "vec")
-        place = partial(_place_rows, settings=settings)
-        sizes = self.shapes.select("upload_id", "size")
-        return apply_group_models(rows, models, sizes, "row_id", place, _ATLAS_SCHEMA)
-
-    def _draw(self, size: int, seed: int) -> DataFrame:
-        """About ``size`` rows of each upload and its far outliers, with the ``chance`` of each."""
-        variance = F.expr(
-            "aggregate(sequence(0, size(mean) - 1), 0D,"
-            " (trace, i) -> trace + comoments[i * (size(mean) + 1)]) / size"
-        )
-        centres = materialize(self.moments.select("upload_id", "mean", variance.alias("variance")))
-        offset = F.expr("aggregate(zip_with(vec, mean, (x, m) -> x - m), 0D, (s, d) -> s + d * d)")
-        boost = F.greatest(F.lit(1.0), F.try_divide(offset, OUTLYING * F.col("variance")))
-        return (
-            self.usable.join(centres, "upload_id")
-            .withColumn("chance", F.least(F.lit(1.0), boost * size / F.col("size")))
-            .withColumn("draw", uniform("row_id", seed))
-            .where(F.col("draw") <= F.col("chance"))
-            .select("upload_id", "vec", "draw", "chance")
+        described = self.moments.join(advice.select("upload_id", "metric"), "upload_id")
+        sizes, encode = self.shapes.select("upload_id", "size"), partial(_encode, settings.ridge)
+        schema = "group bigint, id bigint, metric string, vec array<double>"
+        points = materialize(apply_group_models(rows, described, sizes, "row_id", encode, schema))
+        groups = PointGroups(points, _ENCODED_METRICS)
+        clusters, positions = concurrently(
+            points.sparkSession,
+            lambda: materialize(site_clusters(groups, settings.clusters)),
+            lambda: site_positions(groups, settings.tsne, settings.seed),
         )
+        atlases = groups.per_point(clusters.join(positions, "id"))
+        keys = F.col("id").alias("row_id"), F.col("group").alias("upload_id")
+        return atlases.select(*keys, "metric", "cluster", "x", "y")
 
 
-def _metric_of(upload: pa.Table, settings: Settings) -> Metric:
+def _encode(ridge: float, rows: pa.Table, upload: pa.Table) -> Arrays:
+    """The rows as their upload's metric sees them, in units that suit single precision."""
     moments = next(moments_from_arrow(upload))
-    return dense_metric(upload["metric"][0].as_py(), moments, settings.ridge)
-
-
-def _fit_upload(sample: pa.Table, upload: pa.Table, settings: Settings) -> Arrays:
-    metric, sample = _metric_of(upload, settings), sample.sort_by("draw")
-    points = metric.points_of(sample)
-    distances = metric.distances(points, points)
-    medoids = choose_medoids(distances, 1 / sample["chance"].to_numpy(), settings.clusters)
-    layout = Layout.fit(metric, points, settings.tsne, settings.seed)
-    return {name: upload[name] for name in upload.column_names} | {
-        "medoids": [points[medoids].ravel()],
-        "landmarks": [layout.landmarks.ravel()],
-        "positions": [layout.positions.ravel()],
-    }
-
-
-def _place_rows(rows: pa.Table, model: pa.Table, settings: Settings) -> Arrays:
-    def stored(name: str, width: int) -> np.ndarray:
-        return model[name][0].values.to_numpy().reshape(-1, width)
-
-    metric = _metric_of(model, settings)
+    metric = dense_metric(upload["metric"][0].as_py(), moments, ridge)
     points = metric.points_of(rows)
-    layout = Layout(metric, stored("landmarks", points.shape[1]), stored("positions", 2))
-    return {
-        "row_id": rows["row_id"],
-        "upload_id": rows["upload_id"],
-        "metric": pa.repeat(metric.name, len(rows)),
-        "cluster": nearest(metric.precise_distances(points, stored("medoids", points.shape[1])))[0],
-        **layout.place(points, settings.tsne),
-    }
+    if metric.name in ("euclidean", "manhattan"):
+        points = np.ldexp(points - moments.low, -np.frexp((moments.high - moments.low).max())[1])
+    keys = {"group": rows["upload_id"], "id": rows["row_id"]}
+    return keys | {"metric": pa.repeat(metric.name, len(rows)), "vec": to_lists(points)}

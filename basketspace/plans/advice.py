@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketspace.operators.advice import advise
+from basketspace.operators.advice import advise, judge_metrics
+from basketspace.operators.moments import fingerprints
+from basketspace.operators.uploads import Uploads
 from basketspace.plans.context import Run
 from basketspace.session import concurrently
 from basketspace.settings import DEFAULTS, Settings
+from basketspace.sources.workspace import materialize
 
 
 def profile_fingerprint(
@@ -32,10 +35,28 @@ def recommend_metric(
 ) -> DataFrame:
     """Recommend a distance metric for each vector space, and say why."""
     run = Run(spark, data_dir, settings)
-    profile, purchase = concurrently(
+    advice = advise(_space_fingerprints(run), settings.thresholds)
+    return run.output.report("advice", advice).select("space", "rule_no", "metric", "reason")
+
+
+def metric_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Say why each metric wins or loses, on both vector spaces and on every upload."""
+    run = Run(spark, data_dir, settings)
+    spaces, moments = concurrently(
         spark,
+        lambda: _space_fingerprints(run),
+        lambda: Uploads(run.table("customer_uploads")).moments,
+    )
+    name = F.concat(F.lit("upload:"), "upload_id")
+    uploads = fingerprints(moments, ["upload_id"]).withColumn("space", name).drop("upload_id")
+    datasets = materialize(spaces.unionByName(uploads).withColumnRenamed("space", "dataset"))
+    return judge_metrics(datasets, "dataset", settings.thresholds)
+
+
+def _space_fingerprints(run: Run) -> DataFrame:
+    profile, purchase = concurrently(
+        run.spark,
         lambda: run.profiles.fingerprint().select(F.lit(run.profiles.name).alias("space"), "*"),
         lambda: run.purchases.fingerprint().select(F.lit(run.purchases.name).alias("space"), "*"),
     )
-    advice = advise(profile.unionByName(purchase), settings.thresholds)
-    return run.output.report("advice", advice).select("space", "rule_no", "metric", "reason")
+    return profile.unionByName(purchase)

@@ -8,6 +8,8 @@ from basketspace.plans.shared_sql import (
     SETS,
     VECTORS,
 )
+from basketspace.plans.uploads_sql import UPLOAD_METRICS
+from basketspace.settings import METRICS
 
 PROFILE_FINGERPRINT = f"""
 WITH {VECTORS}, {FINGERPRINTS}
@@ -40,3 +42,39 @@ FROM (
     SELECT 'purchase', * FROM ({PURCHASE_FINGERPRINT})
 )
 """
+
+# The verdicts without their reasons.
+METRIC_VERDICTS = f"""
+WITH datasets AS (
+    SELECT 'profile' AS dataset, * FROM ({PROFILE_FINGERPRINT})
+    UNION ALL
+    SELECT 'purchase', * FROM ({PURCHASE_FINGERPRINT})
+    UNION ALL
+    SELECT 'upload:' || upload_id, * EXCLUDE (upload_id, rule_no, metric) FROM ({UPLOAD_METRICS})
+),
+traits AS (
+    SELECT
+        dataset, unnest({list(METRICS)}) AS metric, {ADVISED_METRIC} AS advised,
+        round(sparsity, 9) >= 0.95 AS sparse, round(binary_ratio, 9) >= 0.4 AS flags,
+        round(max_correlation, 9) >= 0.6 AS correlated, round(scale_variance, 9) >= 10 AS unequal
+    FROM datasets
+)
+SELECT
+    dataset, metric,
+    CASE
+        WHEN metric = 'jaccard' AND sparse AND flags THEN 1
+        WHEN metric = 'cosine' AND sparse THEN 2
+        WHEN metric = 'mahalanobis' AND correlated THEN 3
+        WHEN metric = 'manhattan' AND unequal THEN 4
+        WHEN metric = 'jaccard' AND flags THEN 5
+        WHEN metric = 'euclidean' AND advised = metric THEN 6
+    END AS rule_no,
+    CASE
+        WHEN metric = advised THEN 'recommended'
+        WHEN metric = 'euclidean' THEN 'misled'
+        WHEN metric = 'manhattan' AND sparse THEN 'zero_sensitive'
+        WHEN rule_no IS NOT NULL THEN 'suitable'
+        ELSE 'not_indicated'
+    END AS verdict
+FROM traits
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketspace.functions.metrics import Euclidean
 from basketspace.operators import purchase_axes, segments
 from basketspace.operators.sampling import draw
-from basketspace.operators.tsne import tsne_position
+from basketspace.operators.tsne import customer_map
 from basketspace.plans.context import Run
 from basketspace.settings import DEFAULTS, Settings
 
@@ -43,8 +43,7 @@ def atlas_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def purchase_atlas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place every customer along the first two principal components of the purchase matrix."""
     run = Run(spark, data_dir, settings)
-    position = purchase_axes.map_position(run.purchases, settings.seed)
-    return run.purchases.points.withColumn("position", position).select("user_id", "position.*")
+    return purchase_axes.map_positions(run.purchases, settings.seed)
 
 
 def tsne_atlas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,5 +53,4 @@ def tsne_atlas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     # t-SNE magnifies any difference, so the float noise of the statistics is cut off first.
     scores = F.array(*space.coordinates(space.scaling)).cast("array<float>").cast("array<double>")
     points = space.points.withColumn("vec", scores)
-    position = tsne_position(points, Euclidean(), settings.tsne, settings.seed)
-    return points.withColumn("position", position).select("user_id", "position.*")
+    return customer_map(points, Euclidean(), settings.tsne, settings.seed)

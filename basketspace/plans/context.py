@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketspace.operators.features import customer_features
+from basketspace.operators.baskets import weighted_lines
+from basketspace.operators.features import basket_features, customer_features
 from basketspace.operators.profiles import ProfileSpace
-from basketspace.operators.purchases import PurchaseSpace, purchase_cells, purchase_sets
+from basketspace.operators.purchases import PurchaseSpace, cells_of, purchase_cells, purchase_sets
 from basketspace.operators.tasks import materialize_spread
 from basketspace.settings import Settings
 from basketspace.sources.tables import Shop, read_stream, read_table
@@ -30,15 +31,32 @@ class Run:
         files = self.settings.files_per_batch
         return read_stream(self.spark, self.data_dir, name, files, **more_columns)
 
+    @property
+    def lines(self) -> DataFrame:
+        """The published basket lines if the settings name them, or else the shop's, weighted."""
+        if self.settings.basket_lines:
+            return self.spark.read.parquet(self.settings.basket_lines)
+        return weighted_lines(self.shop, "departments")
+
+    @property
+    def features(self) -> DataFrame:
+        if self.settings.basket_lines:
+            return basket_features(self.lines, self.settings.features)
+        return customer_features(self.shop, self.settings.features)
+
+    @property
+    def cells(self) -> DataFrame:
+        return cells_of(self.lines) if self.settings.basket_lines else purchase_cells(self.shop)
+
     @cached_property
     def profiles(self) -> ProfileSpace:
         """The profile space of all customers."""
-        return self.profile_space(customer_features(self.shop, self.settings.features))
+        return self.profile_space(self.features)
 
     @cached_property
     def purchases(self) -> PurchaseSpace:
         """The purchase space of all customers."""
-        return self.purchase_space(purchase_cells(self.shop))
+        return self.purchase_space(self.cells)
 
     def profile_space(self, features: DataFrame) -> ProfileSpace:
         """Store a feature table for repeated scans, and give its space."""

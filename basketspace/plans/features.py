@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from basketspace.operators import features, purchases
 from basketspace.operators.baskets import HISTORY, NEWEST, weighted_lines
-from basketspace.operators.feature_store import FeatureStore
+from basketspace.operators.feature_store import FeatureStore, content_version
 from basketspace.plans.context import Run
+from basketspace.session import concurrently
 from basketspace.settings import DEFAULTS, Settings
 
 FEATURE_PERCENTS = (1, 25, 50, 75, 99)
@@ -19,18 +20,23 @@ def customer_features(
 ) -> DataFrame:
     """Publish the table of behaviour features, one row per customer."""
     run = Run(spark, data_dir, settings)
-    table = features.customer_features(run.shop, settings.features)
-    return run.output.publish("customer_features", table)
+    return run.output.publish("customer_features", run.features)
 
 
 def refresh_customer_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the features of the history, then merge each customer's newest order into them."""
+    """Store the features of the history, then merge each customer's newest order into them.
+
+    Both parts are identified by their content. Run again with the same ``output_dir``, the job
+    keeps what is unchanged and applies a changed batch once, in place of the earlier one.
+    """
     run = Run(spark, data_dir, settings)
     store = FeatureStore(spark, run.output.path("feature_store"), settings.features)
-    store.apply(features.shop_facts(run.shop, [HISTORY]), batch=0)
-    store.apply(features.shop_facts(run.shop, [NEWEST]), batch=1)
+    old, new = (features.shop_facts(run.shop, [label]) for label in (HISTORY, NEWEST))
+    base, batch = concurrently(spark, lambda: content_version(old), lambda: content_version(new))
+    store.apply(old, batch=0, version=base)
+    store.apply(new, batch=1, version=f"{base}_{batch}")
     return store.after(batch=1)
 
 
@@ -43,7 +49,7 @@ def category_spread(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def purchase_sets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the bought-or-not matrix of customers by products, storing no zeros."""
     run = Run(spark, data_dir, settings)
-    sets = purchases.purchase_sets(purchases.purchase_cells(run.shop))
+    sets = purchases.purchase_sets(run.cells)
     return run.output.publish("purchase_sets", sets).select(
         "user_id",
         F.size("items").cast("bigint").alias("product_count"),
@@ -72,8 +78,7 @@ def approx_feature_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of each feature, to reveal long tails and unequal scales."""
     run = Run(spark, data_dir, settings)
-    table = features.customer_features(run.shop, settings.features)
-    return features.estimate_quantiles(table, FEATURE_PERCENTS)
+    return features.estimate_quantiles(run.features, FEATURE_PERCENTS)
 
 
 def feature_correlation(

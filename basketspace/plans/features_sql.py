@@ -1,5 +1,6 @@
 """What the feature jobs return, in DuckDB SQL."""
 
+from basketspace.plans.loading_sql import DELIVERED_BASKET_LINES
 from basketspace.plans.shared_sql import (
     COVARIANCES,
     FEATURES,
@@ -15,6 +16,10 @@ from basketspace.settings import DEFAULT_FEATURES
 
 CUSTOMER_FEATURES = f"WITH {FEATURES} SELECT * FROM features"
 
+DELIVERED_FEATURES = f"""
+WITH lines AS ({DELIVERED_BASKET_LINES}), {FEATURES_OF_LINES} SELECT * FROM features
+"""
+
 _OLD_AND_NEW_LINES = labelled_lines("'prior', 'train'")
 
 REFRESHED_FEATURES = f"""

@@ -101,12 +101,25 @@ def lookalike_groups(
     return groups.toDF("user_id", "group_id", "group_size")
 
 
+def lookalike_set_links(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List each customer under the id of their purchase set, and link the similar distinct sets.
+
+    This says all that the pairs of customers do, but customers with equal sets add one row each.
+    """
+    found = _exact_lookalikes(Run(spark, data_dir, settings), list_everyone=True)
+    members = found.members.selectExpr("'member'", "set_id", "user_id", "bigint(size)", "0D")
+    rows = members.union(found.links.select(F.lit("link"), "*"))
+    return rows.toDF("row_kind", "set_id", "other_id", "shared_products", "distance")
+
+
 def _profile_neighbours(run: Run, vector: Column, count: int, recall: float) -> DataFrame:
     points = run.profiles.points.select(F.lit(0), "user_id", vector).toDF("group", "id", "vec")
     found = nearest_neighbours(points, count, run.settings.seed, recall)
     return found.drop("group").withColumnRenamed("id", "user_id")
 
 
-def _exact_lookalikes(run: Run) -> set_join.Lookalikes:
+def _exact_lookalikes(run: Run, list_everyone: bool = False) -> set_join.Lookalikes:
     similarity, min_size = run.settings.lookalike_similarity, run.settings.lookalike_min_products
-    return set_join.exact_lookalikes(run.purchases.points, similarity, min_size)
+    return set_join.exact_lookalikes(run.purchases.points, similarity, min_size, list_everyone)

@@ -78,6 +78,18 @@ GROUP BY a.user_id, b.user_id, a.size, b.size
 HAVING 2 * count(*) >= a.size + b.size - count(*)
 """
 
+SET_LINKS = f"""
+WITH pairs AS MATERIALIZED ({SIMILAR_PAIRS}), {SETS},
+members AS (SELECT min(user_id) OVER (PARTITION BY items) AS set_id, user_id, size FROM sets)
+SELECT
+    'member' AS row_kind, set_id, user_id AS other_id, size AS shared_products,
+    0::DOUBLE AS distance
+FROM members
+UNION ALL
+SELECT 'link', * FROM pairs
+WHERE id_a IN (SELECT set_id FROM members) AND id_b IN (SELECT set_id FROM members)
+"""
+
 LOOKALIKE_GROUPS = f"""
 WITH RECURSIVE
 pairs AS MATERIALIZED ({SIMILAR_PAIRS}),

@@ -72,7 +72,7 @@ def health_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     lines = weighted_lines(run.shop, "departments")
     report = run.output.report("health", health.health_report(lines, settings.min_departments))
     health.verdict(report, "the basket lines")
-    return report
+    return report.drop("offending")
 
 
 def check_binary_domain(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from basketspace.operators import segments
 from basketspace.operators.baskets import HISTORY, NEWEST
+from basketspace.operators.directions import direction_segments
 from basketspace.operators.features import customer_features
 from basketspace.operators.medoids import Medoids
-from basketspace.operators.profiles import filled_vector
+from basketspace.operators.profiles import filled_terms
 from basketspace.operators.sampling import draw
 from basketspace.operators.tasks import local_table
 from basketspace.plans.context import Run
@@ -52,7 +53,7 @@ def mahalanobis_segments(
 def cosine_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cluster all customers by the direction of their purchase vectors, over all products."""
     run = Run(spark, data_dir, settings)
-    return segments.direction_segments(run.purchases, settings.clusters, settings.seed)
+    return direction_segments(run.purchases, settings.clusters)
 
 
 def jaccard_segments(
@@ -147,7 +148,7 @@ def segment_migration(
         lambda: segments.kmeans(run.profiles, settings.clusters, settings.seed),
         lambda: materialize(customer_features(run.shop, settings.features, [HISTORY, NEWEST])),
     )
-    old, new = model.membership(), model.nearest(filled_vector(run.profiles.fills))
+    old, new = model.membership(), model.nearest(filled_terms(run.profiles.fills))
     before = run.profiles.points.select("user_id", old["cluster"].alias("cluster_before"))
     after = refreshed.select("user_id", new["cluster"].alias("cluster_after"))
     moved = F.coalesce(F.col("cluster_before") != F.col("cluster_after"), F.lit(False))
@@ -164,8 +165,7 @@ def publish_jaccard_model(run: Run) -> Medoids:
 
 
 def _jaccard_medoids(run: Run) -> Medoids:
-    count, seed = run.settings.clusters, run.settings.seed
-    return segments.kmedoids(run.purchases, ["jaccard"], count, seed)["jaccard"]
+    return segments.kmedoids(run.purchases, ["jaccard"], run.settings.clusters)["jaccard"]
 
 
 def _per_customer(points: DataFrame, assignment: Column) -> DataFrame:

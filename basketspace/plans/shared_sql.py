@@ -41,7 +41,7 @@ def _holds(column: str, word: str) -> str:
 FEATURES_OF_LINES = f"""
 gaps AS (
     SELECT user_id, avg(gap) FILTER (NOT isnan(gap)) AS gap
-    FROM (SELECT DISTINCT user_id, order_id, days_since_prior_order AS gap FROM lines)
+    FROM (SELECT user_id, min(days_since_prior_order) AS gap FROM lines GROUP BY user_id, order_id)
     GROUP BY user_id
 ),
 features AS (

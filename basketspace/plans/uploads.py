@@ -49,7 +49,9 @@ def segment_uploads(spark: SparkSession, data_dir: str, settings: Settings = DEF
         lambda: batch.atlases(advice, settings),
         lambda: output.publish("unusable_rows", batch.unusable),
     )
-    return output.publish("upload_atlases", atlases, partition_by=["upload_id"])
+    # Each upload goes to one file, unless it is too large for one.
+    by_upload = atlases.hint("rebalance", "upload_id")
+    return output.publish("upload_atlases", by_upload, partition_by=["upload_id"])
 
 
 def _uploads(run: Run) -> uploads.Uploads:

@@ -23,6 +23,9 @@ DEFAULT_FEATURES = (
 )
 FEATURES = (*DEFAULT_FEATURES, "category_spread")
 
+# The vector spaces: behaviour features, or the products that a customer has bought.
+SPACES = ("profile", "purchase")
+
 # The distance metrics that the advice chooses from.
 METRICS = ("euclidean", "manhattan", "cosine", "jaccard", "mahalanobis")
 
@@ -39,17 +42,14 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class TsneSettings:
-    """How a t-SNE map is optimised; ``landmarks`` customers fix its layout."""
+    """How a t-SNE map is optimised."""
 
     perplexity: float = 30.0
     iterations: int = 1000
     learning_rate: float = 200.0
-    landmarks: int = 1000
 
     def __post_init__(self) -> None:
         _require_positive(self, "perplexity", "iterations", "learning_rate")
-        if not 2 <= self.landmarks <= 10_000:
-            raise ValueError("landmarks must lie between 2 and 10000: their layout is quadratic")
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,13 @@ class Settings:
     """The settings of all jobs; each job reads those that concern it.
 
     Tables are published below ``output_dir``. Without one, each run gets a new folder under the
-    cluster's shared checkpoint folder.
+    cluster's shared checkpoint folder. ``basket_lines`` may name a published table of that kind;
+    both vector spaces are then built from it instead of from the shop's own tables.
     """
 
     output_dir: str | None = None
     seed: int = 42
+    basket_lines: str | None = None
 
     sample_size: int = 50_000
     trial_sample_sizes: tuple[int, ...] = (50, 500, 5_000, 50_000)
@@ -69,6 +71,7 @@ class Settings:
     rate_tolerance: float = 0.02
     min_departments: int = 21
 
+    space: str = "profile"
     features: tuple[str, ...] = DEFAULT_FEATURES
     common_product_percent: float = 1.0
     thresholds: Thresholds = field(default_factory=Thresholds)
@@ -86,6 +89,7 @@ class Settings:
     files_per_batch: int = 1_000
 
     def __post_init__(self) -> None:
+        _require_choice("space", (self.space,), SPACES)
         _require_choice("features", self.features, FEATURES)
         _require_choice("metrics", self.metrics, METRICS)
         _require_positive(

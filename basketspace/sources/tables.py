@@ -83,10 +83,9 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def input_version(spark: SparkSession, data_dir: str, *names: str) -> int:
-    """A number that changes when a file of these inputs does. No file is opened for it."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([table_path(data_dir, name) for name in names])
+def input_version(spark: SparkSession, *paths: str) -> int:
+    """A number that changes when a file under these paths does. No file is opened for it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 

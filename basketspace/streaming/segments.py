@@ -13,7 +13,7 @@ from basketspace.operators import segments
 from basketspace.operators.feature_store import FeatureStore
 from basketspace.operators.features import shop_facts
 from basketspace.operators.medoids import Medoids
-from basketspace.operators.profiles import filled_vector
+from basketspace.operators.profiles import filled_terms
 from basketspace.operators.purchases import purchase_cells, purchase_sets
 from basketspace.operators.segments import SegmentModel
 from basketspace.plans.context import Run
@@ -22,7 +22,7 @@ from basketspace.settings import DEFAULTS, Settings
 from basketspace.sources.tables import Shop
 from basketspace.sources.versioned import VersionedTable
 from basketspace.sources.workspace import materialize
-from basketspace.streaming.runner import for_each_arrival, versioned_table
+from basketspace.streaming.runner import for_each_arrival
 
 _OWN_MODEL = "assignment_model"
 _SEGMENT_SCHEMA = (
@@ -46,11 +46,11 @@ def stream_segment_assignment(
     run = Run(spark, data_dir, settings)
     nearest = _fixed_model(run).nearest()
     path = run.output.path("purchase_segments")
-    table = VersionedTable(spark, path, _SEGMENT_SCHEMA, ["user_id"])
+    table = VersionedTable(spark, path, _SEGMENT_SCHEMA, ["user_id"], bucket_by="user_id")
 
     def assign(shop: Shop, number: int) -> None:
         arrived = materialize(purchase_sets(purchase_cells(shop)))
-        touched = table.read(before=number).join(arrived, "user_id", "left_semi")
+        touched = table.look_up(arrived, before=number)
         earlier = touched.select("user_id", F.col("items").alias("earlier"))
         merged = F.sort_array(F.array_union("items", F.coalesce("earlier", "items")))
         sets = arrived.join(earlier, "user_id", "left").withColumn("items", merged)
@@ -101,8 +101,9 @@ class _Learner:
     def __init__(self, run: Run):
         self.run, self.names = run, run.settings.features
         self.profiles = FeatureStore(run.spark, run.output.path("segment_profiles"), self.names)
-        like = self.profiles.read().withColumn("cluster", F.lit(0))
-        self.members = versioned_table(run.output, "segment_members", like, ["user_id"])
+        schema = self.profiles.read().withColumn("cluster", F.lit(0)).schema
+        path = run.output.path("segment_members")
+        self.members = VersionedTable(run.spark, path, schema, ["user_id"], bucket_by="user_id")
         self.models = VersionedTable(run.spark, run.output.path("segment_models"), _MODEL_SCHEMA)
 
     def learn(self, shop: Shop, number: int) -> None:
@@ -117,7 +118,7 @@ class _Learner:
         else:
             assigned = changed.withColumn("cluster", model.assign()["cluster"])
             joining = self.members.write(assigned, number)
-            leaving = earlier.join(changed, "user_id", "left_semi")
+            leaving = self.members.look_up(changed, before=number)
             sums = saved.drop("fill", "centre").unionByName(_sums(joining, self.names, sign=1))
             sums = sums.unionByName(_sums(leaving, self.names, sign=-1))
         self.models.replace(_model_from(sums), number)
@@ -125,7 +126,7 @@ class _Learner:
     def _fit(self, features: DataFrame) -> DataFrame:
         space = self.run.profile_space(features)
         fitted = segments.kmeans(space, self.run.settings.clusters, self.run.settings.seed)
-        membership = fitted.membership(filled_vector(space.fills))
+        membership = fitted.membership(filled_terms(space.fills))
         return space.features.withColumn("cluster", membership["cluster"])
 
 

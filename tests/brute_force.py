@@ -107,7 +107,10 @@ def _overlaps(data_dir: str) -> np.ndarray:
 
 def purchase_distances(data_dir: str, metric: str) -> np.ndarray:
     if metric == "mahalanobis":
-        return distances(common_purchases(data_dir), metric)
+        whitened = whiten(common_purchases(data_dir))
+        dots = whitened @ whitened.T
+        squares = np.diag(dots)[:, None] + np.diag(dots) - 2 * dots
+        return np.sqrt(np.where(squares > 1e-8, squares, 0))
     shared = _overlaps(data_dir)
     p, q = np.diag(shared)[:, None], np.diag(shared)
     if metric == "cosine":
@@ -205,10 +208,11 @@ def principal_coordinates(vectors) -> np.ndarray:
 
 
 def adjusted_rand(first, second) -> float:
-    """The index from its definition over pairs of points."""
-    i, j = np.triu_indices(len(first), 1)
-    a, b = (np.asarray(labels)[i] == np.asarray(labels)[j] for labels in (first, second))
-    if np.array_equal(a, b):
-        return 1.0
-    chance = a.mean() * b.mean()
-    return ((a & b).mean() - chance) / ((a.mean() + b.mean()) / 2 - chance)
+    """The index from the shares of all pairs that each labelling, and both, keep together."""
+
+    def together(*labels) -> float:
+        sizes = np.unique(np.column_stack(labels), axis=0, return_counts=True)[1]
+        return (sizes * (sizes - 1)).sum() / max(len(first) * (len(first) - 1), 1)
+
+    a, b, both = together(first), together(second), together(first, second)
+    return 1.0 if a == b == both else (both - a * b) / ((a + b) / 2 - a * b)

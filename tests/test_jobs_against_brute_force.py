@@ -1,10 +1,13 @@
 """Jobs whose result no SQL can state keep their laws when checked over all pairs of customers."""
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from basketspace.operators.segments import kmedoids
 from basketspace.plans import (
     advice_sql,
     atlas,
@@ -21,10 +24,11 @@ from basketspace.plans import (
     uploads,
     uploads_sql,
 )
-from basketspace.settings import DEFAULT_FEATURES, METRICS
+from basketspace.plans.context import Run
+from basketspace.settings import DEFAULT_FEATURES, DEFAULTS, METRICS
 from basketspace.streaming.segments import stream_segment_assignment, stream_segment_learning
 from tests import brute_force as brute
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 CLUSTERS = 6
 CHECKED_JOBS = []
@@ -54,6 +58,20 @@ def advised_metric(data_dir: str, space: str) -> str:
     return advice.set_index("space").metric[space]
 
 
+@cache
+def medoid_labels(spark, data_dir: str, space: str) -> dict[str, pd.Series]:
+    """Under each metric, everyone's nearest of the medoids that the library chooses."""
+    run, labels = Run(spark, data_dir, DEFAULTS), {}
+    vectors, measure, fitted = brute.purchases, brute.purchase_distances, run.purchases
+    if space == "profile":
+        vectors, measure, fitted = brute.profiles, brute.profile_distances, run.profiles
+    for metric, model in kmedoids(fitted, METRICS, CLUSTERS).items():
+        ids = vectors(data_dir).index
+        to_medoids = measure(data_dir, metric)[:, ids.get_indexer(model.customers["user_id"])]
+        labels[metric] = pd.Series(to_medoids.round(12).argmin(axis=1), ids)
+    return labels
+
+
 def assert_all_clusters_used(vectors: np.ndarray, labels: np.ndarray) -> None:
     labels_of_equals = pd.Series(labels).groupby([row.tobytes() for row in vectors])
     assert (labels_of_equals.nunique() == 1).all()
@@ -303,11 +321,13 @@ def test_every_seed_clusters_well_and_reports_its_agreement(rows, data_dir):
 
 
 @checks(scores.segment_agreement)
-def test_every_two_segmentations_get_a_score(rows, data_dir):
-    assert len(rows.drop_duplicates(["space_a", "metric_a", "space_b", "metric_b"])) == 45
-    assert len(rows) == 45 and rows.agreement.between(-0.5, 1 + 1e-12).all()
-    sizes = {"profile": len(brute.profiles(data_dir)), "purchase": len(brute.purchases(data_dir))}
-    assert list(rows.customers) == list(rows.space_b.map(sizes))
+def test_every_two_segmentations_get_their_adjusted_rand_index(spark, rows, data_dir):
+    assert len(rows) == len(rows.iloc[:, :4].drop_duplicates()) == 45
+    labels = {space: medoid_labels(spark, data_dir, space) for space in ("profile", "purchase")}
+    for space_a, metric_a, space_b, metric_b, customers, agreement in rows.itertuples(index=False):
+        ours, theirs = labels[space_a][metric_a].align(labels[space_b][metric_b], join="inner")
+        assert customers == len(ours)
+        assert agreement == pytest.approx(brute.adjusted_rand(ours, theirs), abs=1e-9)
 
 
 @checks(scores.silhouette_scores)
@@ -354,10 +374,30 @@ def test_purchase_scoreboard(rows, data_dir):
 
 
 @checks(scores.sample_scoreboard)
-def test_sample_scoreboard_marks_the_advice(rows, data_dir):
+def test_sample_scoreboard(spark, rows, data_dir):
     assert sorted(rows.metric) == sorted(METRICS)
     assert rows.recommended.equals(rows.metric == advised_metric(data_dir, "purchase"))
-    assert (rows.silhouette.between(-1, 1) == (len(brute.purchases(data_dir)) > 1)).all()
+    labels = medoid_labels(spark, data_dir, "purchase")
+    for metric, score in zip(rows.metric, rows.silhouette):
+        exact = brute.silhouettes(brute.purchase_distances(data_dir, metric), labels[metric])
+        assert_allclose(score, exact.mean(), atol=0.02 if metric != "jaccard" else 0.005)
+
+
+@checks(scores.full_scoreboard)
+def test_full_scoreboard(rows, data_dir):
+    sql = f"SELECT metric, verdict FROM ({advice_sql.METRIC_VERDICTS}) WHERE dataset = 'purchase'"
+    verdicts = run_sql(data_dir, sql).to_pandas()
+    assert dict(zip(rows.metric, rows.verdict)) == dict(zip(verdicts.metric, verdicts.verdict))
+    customers = brute.purchases(data_dir).index
+    for row in rows.itertuples():
+        ids = list(map(int, row.medoid_ids.split(",")))
+        matrix = brute.purchase_distances(data_dir, row.metric)
+        nearest = matrix[:, customers.get_indexer(ids)].round(9).argmin(axis=1)
+        found = pd.DataFrame({"medoid_id": np.array(ids)[nearest]}, customers)
+        assert row.customers == len(customers) and ids == sorted(set(found.medoid_id))
+        assert_good_medoids(matrix, found, row.metric)
+        assert_clusters_save_distance(matrix, pd.Series(nearest))
+        assert_allclose(row.silhouette, brute.silhouettes(matrix, nearest).mean(), atol=0.02)
 
 
 @checks(atlas.atlas_projection)
@@ -408,14 +448,28 @@ def test_tsne_map_keeps_neighbourhoods(rows, data_dir):
     assert brute.mean_map_rank(matrix, positions) <= 10 + 0.05 * len(vectors)
 
 
-@checks(flows.segment_customers)
-def test_sample_flow_clusters_and_maps_under_the_advised_metric(rows, data_dir):
+@checks(flows.segment_csv_shop)
+def test_csv_flow_describes_and_clusters_every_delivered_customer(result, rows, data_dir):
+    expected = run_sql(data_dir, features_sql.DELIVERED_FEATURES)
+    assert_same_rows(result.select(expected.column_names), expected)
+    raw = rows[list(DEFAULT_FEATURES)].astype(float)
+    vectors = raw.fillna(raw.mean()).fillna(0)
+    if len(rows):
+        assert np.triu(vectors.corr().abs().fillna(0), 1).max() >= 0.6
+        assert set(rows.metric) == {"mahalanobis"}
+        assert_good_kmeans(brute.whiten(vectors), rows.cluster)
+
+
+@checks(flows.segment_customers, flows.segment_all_purchases)
+def test_purchase_flows_cluster_and_map_under_the_advised_metric(job, rows, data_dir):
     found = by_customer(rows, brute.purchases(data_dir))
     metric = advised_metric(data_dir, "purchase")
     matrix, positions = brute.purchase_distances(data_dir, metric), found[["x", "y"]].to_numpy()
     assert set(found.metric) == {metric} and np.isfinite(positions).all()
     assert_clusters_save_distance(matrix, found.cluster)
     assert brute.mean_map_rank(matrix, positions) <= 10 + 0.2 * len(found)
+    if job is flows.segment_all_purchases:
+        assert list(found.product_count) == list(brute.purchases(data_dir).sum(axis=1))
 
 
 @checks(flows.segment_all_customers)
@@ -449,5 +503,6 @@ def test_a_shop_without_rows_gives_only_the_fixed_report_rows(job, result):
         features.approx_feature_quantiles: 5 * len(DEFAULT_FEATURES),
         scores.silhouette_scores: len(METRICS),
         scores.sample_scoreboard: len(METRICS),
+        scores.full_scoreboard: len(METRICS),
     }
     assert len(result) == fixed.get(job, 0)

@@ -71,6 +71,7 @@ STATEMENTS = {
     neighbours.nearest_customers: neighbours_sql.NEAREST_CUSTOMERS,
     neighbours.similar_customer_pairs: neighbours_sql.SIMILAR_PAIRS,
     neighbours.lookalike_groups: neighbours_sql.LOOKALIKE_GROUPS,
+    neighbours.lookalike_set_links: neighbours_sql.SET_LINKS,
     uploads.upload_correlation: uploads_sql.UPLOAD_CORRELATION,
     ingest.stream_csv_lines: final_tables_sql.DISTINCT_FILE_LINES,
     ingest.stream_basket_lines: loading_sql.BASKET_LINES,
@@ -83,10 +84,11 @@ STATEMENTS = {
 }
 ADVICE_STATEMENTS = {
     advice.recommend_metric: advice_sql.RECOMMENDED_METRICS,
+    advice.metric_verdicts: advice_sql.METRIC_VERDICTS,
     uploads.upload_advice: uploads_sql.UPLOAD_METRICS,
 }
 
-pytestmark = pytest.mark.parametrize("data_set", ["small", "odd", "lonely", "empty"])
+pytestmark = pytest.mark.parametrize("data_set", ["small", "dirty", "odd", "lonely", "empty"])
 
 
 @pytest.mark.parametrize("job", STATEMENTS)

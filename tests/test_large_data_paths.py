@@ -22,16 +22,16 @@ from basketspace.operators import (
     sampling,
     set_join,
     set_neighbours,
+    silhouette,
+    summaries,
     tasks,
 )
 from basketspace.operators.components import connected_components
-from basketspace.operators.coreset import weighted_sample
 from basketspace.plans import distances_sql, features_sql, neighbours_sql, samples_sql, uploads_sql
 from basketspace.plans.distances import sample_mean_distances
 from basketspace.plans.features import product_correlation
 from basketspace.plans.neighbours import anchor_neighbours
 from basketspace.plans.samples import sample_customer_keys
-from basketspace.plans.segments import cosine_segments
 from basketspace.plans.uploads import upload_correlation
 from basketspace.sources.workspace import materialize
 from tests import brute_force as brute
@@ -58,13 +58,13 @@ def crowded_sets(random) -> list[list[int]]:
 @pytest.mark.parametrize(
     ("module", "limit", "value", "job", "sql"),
     [
-        (anchors, "ANCHORS_PER_PASS", 4, anchor_neighbours, neighbours_sql.ANCHOR_NEIGHBOURS),
+        (anchors, "ANCHORS_PER_BLOCK", 4, anchor_neighbours, neighbours_sql.ANCHOR_NEIGHBOURS),
         (purchases, "PRODUCT_BLOCK", 16, product_correlation, features_sql.PRODUCT_CORRELATION),
         (pairs, "TILE_SIDE", 5, sample_mean_distances, distances_sql.SAMPLE_MEAN_DISTANCES),
         (sampling, "MAX_TOP_K", 2, sample_customer_keys, samples_sql.SAMPLE_KEYS),
         (moments, "ROWS_PER_SHARD", 2, upload_correlation, uploads_sql.UPLOAD_CORRELATION),
     ],
-    ids=["anchor pages", "product blocks", "distance tiles", "ranked draw", "upload shards"],
+    ids=["anchor blocks", "product blocks", "distance tiles", "ranked draw", "upload shards"],
 )
 def test_cutting_work_up_changes_nothing(
     spark, data_dirs, monkeypatch, module, limit, value, job, sql
@@ -86,12 +86,46 @@ def test_medians_are_exact_across_ranges(spark, random):
     assert found == frame.groupby("key").value.median().to_dict()
 
 
-def test_the_weighted_sample_keeps_outliers_and_estimates_sums(spark):
-    points = spark.range(20_000).toDF("user_id")
-    points = points.withColumn("size", F.expr("if(user_id = 5, 1e9, user_id % 10)"))
-    sample, weights = weighted_sample(points, F.col("size"), 1000, seed=3)
-    assert len(sample) <= 2000 and weights[sample["user_id"].to_pylist().index(5)] == 1
-    assert weights.sum() == pytest.approx(20_000, rel=0.1)
+def test_a_summary_of_many_shards_keeps_outliers_and_all_the_weight(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "ROWS_PER_SHARD", 700)
+    vec = "array(if(id = 5, 1e9, id % 1000), double(id % 7)) as vec"
+    points = spark.range(20_000).selectExpr("id as user_id", vec)
+    ((members, weights),) = summaries.customer_summaries(points, [Euclidean()])
+    assert len(members) <= summaries.SUMMARY_SIZE and weights.sum() == 20_000
+    assert weights[members["user_id"].to_pylist().index(5)] == 1
+    firsts = np.array(members["vec"].to_pylist())[:, 0]
+    assert weights @ firsts - 1e9 == pytest.approx(20_000 * 499.5, rel=0.01)
+
+
+def test_sites_that_no_boundary_parts_are_still_split(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CROWDED", 60)
+    points = spark.range(100).selectExpr("0 as group", "id", "array(id * 1e-200) as vec")
+    sites = neighbours._sites(points.withColumn("key", F.col("id").cast("string")), 3)
+    cells = neighbours._build_index(sites, 3, recall=1.0, seed=1)[0].groupBy("cell").count()
+    assert max(size for _, size in cells.collect()) <= 60
+    found = neighbours.nearest_neighbours(points, 2, seed=1).where("id > 1")
+    assert dict(found.groupBy("neighbour_id").count().collect()) == {0: 98, 1: 98}
+
+
+def test_thousands_of_anchors_take_one_scan(spark, capsys):
+    points = materialize(spark.range(5000).selectExpr("id as user_id", "array(pow(id, 2)) as vec"))
+    found = anchors.anchor_neighbours(points, points, [Euclidean()], 1)
+    found.explain()
+    assert capsys.readouterr().out.count("InArrow") == 1
+    assert found.where("neighbour_id = abs(anchor_id - 1)").count() == 5000
+
+
+def test_silhouettes_of_more_than_a_thousand_groups_are_exact(spark, random):
+    sets = [sorted({int(n % 40), *random.integers(40, 400, 3).tolist()}) for n in range(1500)]
+    flags, labels = np.array([np.isin(np.arange(400), s) for s in sets]), np.arange(1500) % 1040
+    units = flags / np.sqrt(flags.sum(axis=1, keepdims=True))
+    exact = brute.silhouettes(1 - units @ units.T, labels)
+    members = stored(spark, "items", sets).selectExpr("*", "user_id % 1040 as label")
+    found = silhouette.cosine_silhouettes(members, "label").toPandas().sort_values("user_id")
+    assert_allclose(found.silhouette, exact, atol=1e-9)
+    named = members.withColumn("metric", F.lit("cosine"))
+    (mean,) = silhouette.mean_silhouettes(named, [SetMetric("cosine")])
+    assert mean == pytest.approx(exact.mean())
 
 
 @pytest.mark.parametrize("recall", [1.0, 0.95])
@@ -161,25 +195,23 @@ def test_components_of_long_chains_and_hubs(spark, random):
 
 
 @pytest.mark.parametrize("geometry", [Means(), Medians()], ids=["means", "medians"])
-def test_kmeans_finds_points_that_its_sample_missed(spark, monkeypatch, geometry):
-    monkeypatch.setattr(kmeans, "SAMPLE_SIZE", 3)
-    points = stored(spark, "vec", [[0.1, 0.7]] * 400 + [[5.0, 1.0], [9.0, 9.0]])
-    model = kmeans.fit_segments(points, geometry, F.lit(1), [(6, 1)])[0]
+def test_kmeans_finds_single_points_among_many_copies(spark, geometry):
+    points = stored(spark, "vec", [[0.1, 0.7]] * 20_000 + [[5.0, 1.0], [9.0, 9.0]])
+    model = kmeans.fit_segments(points, geometry, [(6, 1)])[0]
     assert sorted(model.centres.tolist()) == [[0.1, 0.7], [5.0, 1.0], [9.0, 9.0]]
 
 
 @pytest.mark.parametrize("metric", [Euclidean(), SetMetric("cosine")], ids=["vectors", "sets"])
-def test_medoids_include_points_that_the_probes_missed(spark, monkeypatch, metric):
-    monkeypatch.setattr(medoids, "PROBES", 3)
-    values = np.array([[1, 2]] * 400 + [[3, 4], [5, 6]], float if metric.column == "vec" else int)
+def test_medoids_include_single_points_among_many_copies(spark, metric):
+    kind = float if metric.column == "vec" else int
+    values = np.array([[1, 2]] * 20_000 + [[3, 4], [5, 6]], kind)
     points = stored(spark, metric.column, values.tolist())
-    chosen = medoids.fit_medoids(points, [metric], F.lit(1), 6, seed=1)[0].customers
+    chosen = medoids.fit_medoids(points, [metric], 6)[0].customers
     assert sorted(chosen[metric.column].to_pylist()) == [[1, 2], [3, 4], [5, 6]]
 
 
-def test_cosine_distances_stay_exact_when_products_share_columns(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr(purchases, "MAX_MODEL_WIDTH", 800)
-    found = cosine_segments(spark, data_dirs["small"]).toPandas().sort_values("user_id")
-    cosines = 1 - brute.purchase_distances(data_dirs["small"], "cosine")
-    similarities = brute.direction_similarities(cosines, found.cluster.to_numpy())
-    assert_allclose(found.distance, 1 - similarities[np.arange(len(found)), found.cluster])
+def test_a_search_that_cannot_reach_its_quality_fails(spark, monkeypatch, crowded_sets):
+    monkeypatch.setattr(set_neighbours, "BLOCK_SIZE", 24)
+    monkeypatch.setattr(set_neighbours, "MAX_WAVES", 2)
+    with pytest.raises(RuntimeError, match="quality"):
+        set_neighbours.approximate_neighbours(stored(spark, "items", crowded_sets), 10, 1.0, seed=1)

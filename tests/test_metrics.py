@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 
 from basketspace.functions.batches import to_lists
 from basketspace.functions.distances import vector_distance, vector_parts
-from basketspace.functions.metrics import Mahalanobis, SetMetric, dense_metric, smallest
+from basketspace.functions.metrics import Euclidean, Mahalanobis, SetMetric, dense_metric, smallest
 from basketspace.functions.moments import Moments, whitening
 from basketspace.operators.advice import advise
 from basketspace.operators.silhouette import mean_silhouettes
@@ -35,7 +35,9 @@ def test_dense_metrics_follow_their_definitions(name, vectors):
     points, expected = metric.encode(to_lists(vectors)), brute.distances(vectors, name)
     assert_allclose(metric.distances(points, points), expected, rtol=1e-6, atol=1e-9)
     assert_allclose(metric.precise_distances(points, points), expected, rtol=1e-6, atol=1e-9)
-    assert_allclose(metric.totals(points, points), expected.sum(axis=1), rtol=1e-6, atol=1e-9)
+    weights = 1.0 + np.arange(len(vectors)) % 3
+    totals = metric.totals(points, points, weights)
+    assert_allclose(totals, expected @ weights, rtol=1e-6, atol=1e-9)
     assert not np.diag(metric.distances(points, points)).any()
 
 
@@ -100,8 +102,8 @@ def test_smallest_breaks_ties_by_column(values, count):
 def test_the_silhouette_does_not_square_distances(spark):
     rows = [(1, [0.0], 0), (2, [1.0], 0), (3, [4.0], 1), (4, [6.0], 1)]
     points = spark.createDataFrame(rows, ["user_id", "vec", "label"])
-    scorings = [(dense_metric("euclidean", Moments.of_nothing(1), 0), "label")]
-    assert mean_silhouettes(points, scorings, 2, seed=1) == [pytest.approx(0.653734, abs=1e-6)]
+    found = mean_silhouettes(points.selectExpr("*", "'euclidean' as metric"), [Euclidean()])
+    assert found == [pytest.approx(0.653734, abs=1e-6)]
 
 
 def test_the_first_rule_that_holds_decides(spark):

@@ -10,7 +10,7 @@ from basketspace.operators.features import customer_features
 from basketspace.operators.health import duplicate_lines
 from basketspace.operators.purchases import purchase_cells
 from basketspace.operators.ranking import top_per_group
-from basketspace.operators.sampling import draw
+from basketspace.operators.sampling import draw, draw_contenders, history_customers, sampled_shop
 from basketspace.settings import DEFAULT_FEATURES
 from basketspace.sources import deliveries
 from basketspace.sources.tables import Shop, read_table
@@ -53,6 +53,25 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, data_dirs, plan_of):
     assert "Broadcast" not in plan_of(merge_baskets(Shop.from_parquet(session, data_dirs["small"])))
 
 
+def test_the_orders_are_joined_in_a_way_that_can_spill(spark, data_dirs, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shop = Shop.from_parquet(session, data_dirs["small"])
+    assert "HashJoin" not in plan_of(weighted_lines(shop)) + plan_of(purchase_cells(shop))
+
+
+def test_the_lines_of_a_small_sample_are_picked_without_a_shuffle(spark, data_dirs, plan_of):
+    shop = Shop.from_parquet(spark, data_dirs["medium"])
+    plan = plan_of(weighted_lines(sampled_shop(shop, draw(history_customers(shop), 50, seed=1))))
+    assert "reordered" in plan and not re.search(r"\) Exchange\nInput.*reordered", plan)
+
+
+@pytest.mark.parametrize("size", [1, 700, 20_000])
+def test_the_last_task_of_a_draw_sees_hardly_more_than_the_draw(spark, size):
+    customers = spark.range(300_000, numPartitions=16).toDF("user_id")
+    assert size <= draw_contenders(customers, size, seed=1).count() <= 1.01 * size + 3
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).selectExpr("id as user_id", "id div 50 as key")
     assert "TakeOrderedAndProject" in plan_of(draw(rows, 5, seed=1))
@@ -79,5 +98,5 @@ def test_an_order_with_a_third_of_all_lines_is_split(spark, data_dirs, plan_of,
     )
     frame = build(Shop.from_parquet(session, data_dirs["odd"]).replace(order_lines=lines))
     frame.collect()
-    split_join = r"ShuffledHashJoin\(skew=true\).*\nLeft keys \[1\]: \[order_id"
+    split_join = r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[order_id"
     assert re.search(split_join, plan_of(frame))

@@ -3,12 +3,12 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from basketspace.__main__ import find_jobs, main
-from basketspace.operators.features import basket_facts, customer_activity, features_of
 from basketspace.operators.health import DataQualityWarning
 from basketspace.plans import (
     atlas,
@@ -40,7 +40,7 @@ def files_in(folder: Path) -> set[Path]:
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"features": ["shoe_size"]}, {"metrics": []}, {"clusters": 0}, {"tsne": {"landmarks": 10**6}}],
+    [{"features": ["shoe_size"]}, {"metrics": []}, {"clusters": 0}, {"tsne": {"perplexity": 0}}],
 )
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError):
@@ -55,10 +55,22 @@ def test_features_of_a_customer_worked_out_by_hand(spark, data_dirs):
     assert tuple(table.where("user_id = 1").first()) == pytest.approx(expected)
 
 
-def test_features_can_be_built_from_published_basket_lines(spark, data_dirs):
-    facts = basket_facts(loading.basket_lines(spark, data_dirs["odd"]))
-    table = features_of(customer_activity(facts, DEFAULT_FEATURES), DEFAULT_FEATURES)
-    assert_same_rows(table.toArrow(), run_sql(data_dirs["odd"], features_sql.CUSTOMER_FEATURES))
+def test_jobs_can_start_from_published_basket_lines(spark, data_dirs, tmp_path):
+    loading.basket_lines(spark, data_dirs["odd"], Settings(str(tmp_path)))
+    settings = Settings(basket_lines=f"{tmp_path}/basket_lines")
+    for job in (features.customer_features, features.purchase_sets, flows.segment_all_customers):
+        found = job(spark, f"{tmp_path}/no_tables", settings).toArrow()
+        assert_same_rows(found, job(spark, data_dirs["odd"]).toArrow())
+
+
+def test_the_csv_flow_publishes_its_stages_and_can_start_without_files(spark, data_dirs, tmp_path):
+    with pytest.warns(DataQualityWarning, match=r"non_binary_reordered=\d+ \(values \[2\]\)"):
+        first = flows.segment_csv_shop(spark, data_dirs["odd"], Settings(str(tmp_path))).toArrow()
+    tables = {"rejected_orders", "basket_lines", "features", "fingerprint", "advice", "segments"}
+    assert tables <= {folder.name for folder in tmp_path.iterdir()}
+    settings = Settings(str(tmp_path), basket_lines=f"{tmp_path}/basket_lines")
+    again = flows.segment_csv_shop(spark, f"{tmp_path}/no_files", settings)
+    assert_same_rows(again.toArrow(), first)
 
 
 def test_metrics_and_regularisation_are_settings(spark, data_dirs):
@@ -106,6 +118,23 @@ def test_a_refresh_is_applied_once(spark, data_dirs, tmp_path):
     assert files_in(tmp_path) == written
 
 
+@pytest.mark.parametrize("label", ["train", "prior"])
+def test_a_refresh_with_further_orders_equals_a_full_recomputation(spark, tmp_path, label):
+    shop, settings = shops.odd(), Settings(output_dir=str(tmp_path / "output"))
+    features.refresh_customer_features(spark, shops.write(shop, tmp_path / "data"), settings)
+    more = shops.tables(
+        grocery_orders=[(900, 55, label, 1, 0, 9, None), (901, 1, label, 5, 0, 9, 3.0)],
+        order_lines=[(900, 10, 1, 0, None), (901, 15, 1, 1, None)],
+    )
+    grown = {name: pa.concat_tables([table, more[name]]) for name, table in shop.items()}
+    data_dir = shops.write(grown, tmp_path / "data")
+    found = features.refresh_customer_features(spark, data_dir, settings).toArrow()
+    assert_same_rows(found, run_sql(data_dir, features_sql.REFRESHED_FEATURES))
+    written = files_in(tmp_path / "output")
+    features.refresh_customer_features(spark, shops.write(grown, tmp_path / "again"), settings)
+    assert files_in(tmp_path / "output") == written
+
+
 def test_the_full_run_resumes_and_notices_new_inputs(spark, tmp_path, monkeypatch):
     data_dir, output = shops.write(shops.odd(), tmp_path / "data"), tmp_path / "output"
     settings = Settings(output_dir=str(output), clusters=3)

@@ -1,8 +1,10 @@
 """Reading inputs, writing tables and finding the shared folder."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import NumberFormatException
 
@@ -37,6 +39,14 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert rows(lines) == [(7, 10, 1), (8, 11, None)]
 
 
+def test_the_files_of_one_input_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "day [1].csv").write_text("order_id,product_id,reordered\n1,10,0\n")
+    packed = gzip.compress(b"reordered,order_id,note,product_id\r\n1,2,a,20")
+    (tmp_path / "day2.csv.gz").write_bytes(packed)
+    (tmp_path / "day3.csv").write_text("")
+    assert rows(csv_shop(spark, tmp_path).order_lines) == [(1, 10, 0), (2, 20, 1)]
+
+
 def test_a_number_out_of_range_fails_the_plain_csv_reader(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("order_id,product_id,reordered\n1,10,300\n")
     with pytest.raises(NumberFormatException):
@@ -123,4 +133,23 @@ def test_upserts_survive_replays_compaction_and_unfinished_batches(spark, tmp_pa
     assert table.has_batch(3) and not table.has_batch(4)
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
     assert folders == {"000000000002-snapshot", "000000000003-changes"}
-    assert table.superseded() == [f"{tmp_path}/00000000000{batch}-changes" for batch in (0, 1)]
+    assert table.superseded() == [] and min(tmp_path.iterdir()).name == "000000000002-changes"
+
+
+def test_only_the_folders_of_this_run_are_removed_when_superseded(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), 0)
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for batch in (1, 2, 3):
+        table.replace(spark.range(batch), batch)
+    assert [int(folder.name[:12]) for folder in sorted(tmp_path.iterdir())] == [0, 2, 3]
+    assert table.superseded() == [f"{tmp_path}/000000000000-snapshot"]
+
+
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, value int", ["id"], bucket_by="id")
+    for batch, size in enumerate([500, 0, 100]):
+        table.write(spark.range(size).selectExpr("id", f"{batch} as value"), batch)
+    for file in tmp_path.glob("*0-changes/bucket=*/part-*"):
+        if not {7, 300} & set(pq.ParquetFile(file).read()["id"].to_pylist()):
+            file.write_text("made unreadable for the test")
+    assert rows(table.look_up(spark.range(7, 301, 293))) == [(7, 2), (300, 0)]

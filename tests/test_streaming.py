@@ -153,7 +153,7 @@ def test_learned_centres_follow_the_current_profiles(spark, data_dirs, tmp_path)
     vectors = brute.profiles(data_dirs["small"])
     final = arrivals.run_with_stops(spark, segments.stream_segment_learning).to_pandas()
     centres = final[list(DEFAULT_FEATURES)]
-    assert len(list(arrivals.output.glob("segment_models/*"))) == 3
+    assert [int(f.name[:12]) for f in sorted(arrivals.output.glob("segment_models/*"))] == [0, 1, 2]
     assert sorted(final.cluster) == list(range(6)) and final.customers.sum() == len(vectors)
     assert_allclose(final.customers @ centres, vectors.sum(), rtol=1e-9)
     cost = np.sum(brute.distances(centres, "euclidean", vectors).min(axis=0) ** 2)

@@ -45,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
                 option = "--" + table.replace("_", "-")
                 command.add_argument(option, required=True, help="CSV file or folder")
         else:
-            command.add_argument("--data-dir", required=True, help="folder of the input tables")
+            command.add_argument("--data-dir", help="folder of the input tables")
         command.add_argument("--output-dir", help="folder for the result and published tables")
         command.add_argument("--settings", help="TOML file with settings")
         command.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -55,17 +55,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, publish its result as the table ``results/JOB`` and show the first rows."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("basketspace").setLevel(logging.WARNING if args.quiet else logging.INFO)
 
     settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
-    spark = build_session(args.master)
-    output = Output(spark, args.output_dir or settings.output_dir)
     if args.job is prepare_baskets:
         source = CsvInputs(**{table: getattr(args, table) for table in SHOP_TABLES})
-    else:
+    elif args.data_dir or settings.basket_lines:
         source = args.data_dir
+    else:
+        parser.error("give --data-dir, or settings that name published basket_lines")
+    spark = build_session(args.master)
+    output = Output(spark, args.output_dir or settings.output_dir)
     with scratch_scope(spark):
         result = args.job(spark, source, replace(settings, output_dir=output.folder))
         output.publish(f"results/{args.name}", result).show(truncate=60)

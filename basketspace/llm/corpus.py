@@ -81,6 +81,17 @@ def map_chunks(
     return map_batches(frame, lambda batch: map(compute, chunks(batch)), schema)
 
 
+def map_texts(
+    documents: DataFrame, compute: Callable[[pa.Array], Arrays], schema: str
+) -> DataFrame:
+    """``doc_id`` and the columns that ``compute`` derives from chunks of the texts, row by row."""
+    return map_chunks(
+        documents.select(whole_text(), document_id()),
+        lambda chunk: {"doc_id": chunk["doc_id"], **compute(chunk["text"])},
+        f"doc_id bigint, {schema}",
+    )
+
+
 def chunk_column(compute: Callable[..., Arrays], schema: str, *inputs: Column) -> Column:
     """A struct column that ``compute`` derives from chunks of the ``inputs``, largest first."""
     arrow = arrow_schema(schema)

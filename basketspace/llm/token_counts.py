@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from basketspace.llm.corpus import chunk_column, document_id, per_worker, whole_text
+from basketspace.llm.corpus import map_texts, per_worker
 from basketspace.llm.piece_vocabulary import PieceVocabulary, utf8_lengths
 from basketspace.llm.words import WordCache, bounds, code_points, sums
 from basketspace.operators.tasks import Arrays
@@ -45,8 +45,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
             "log_probability": sums(scores, words.offsets, np.float64),
         }
 
-    counts = chunk_column(count, COUNTS, whole_text()).alias("counts")
-    return documents.select(document_id(), counts).select("doc_id", "counts.*")
+    return map_texts(documents, count, COUNTS)
 
 
 def log_probabilities(vocabulary: PieceVocabulary) -> dict[str, float]:

@@ -3,9 +3,9 @@
 A clause weighs the sum of its cues, each times the factors of its context. The clauses are taken as
 independent chances to offend, so a text of total weight w scores 1 - exp(-w).
 
-The built-in lexicon is English. Labels add further insults, in any language, and adjust all
-weights by expectation maximisation, which gives no weight to a word whose documents other cues
-already explain. Scoring shuffles nothing.
+The built-in lexicon is English. Labels add further insults in any language: whole words, and stems
+that cover the forms not seen. All weights are then adjusted by expectation maximisation, which
+gives none to a word whose documents other cues already explain. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ MAX_EXAMPLES = 50_000
 MAX_NEW_CUES = 2048
 # A word is tried as a cue if at least so many, and at least half, of its examples are toxic.
 MIN_TOXIC_EXAMPLES = 2
+# So is a stem of one of these lengths, if so many of its words were toxic. It is written "stem*".
+STEM_LENGTHS = range(3, 11)
+MIN_TOXIC_FORMS = 4
 # As how many matches the built-in weights count against the labels; new cues are drawn to zero.
 CUE_PRIOR = 1.0
 FACTOR_PRIOR = 5.0
@@ -130,11 +133,12 @@ class _Matcher:
         symbols |= {word: kind for word, kind in SYMBOL_OF.items() if kind not in CUE_WEIGHTS}
         self._words = pa.array(list(symbols), pa.string())
         self._symbols = np.array([*symbols.values(), Symbol.OTHER], np.int8)
+        self._stem_lengths = sorted({len(cue) - 1 for cue in cues if cue.endswith("*")})
         self._grammar = ClauseGrammar()
 
     def match(self, texts: pa.Array) -> _Matches:
         tokens = _tokens(texts)
-        entries = pc.index_in(tokens.flat, self._words).fill_null(-1).to_numpy()
+        entries = self._entries(tokens.flat)
         symbols = self._symbols[entries]
         cuts = np.union1d(np.flatnonzero(symbols == Symbol.END) + 1, tokens.offsets)
         hits = np.flatnonzero(np.isin(symbols, list(CUE_WEIGHTS)))
@@ -145,6 +149,14 @@ class _Matcher:
         rows = np.searchsorted(tokens.offsets, starts, "right") - 1
         return _Matches(tokens, rows, starts, ends, clause, entries[hits], bits)
 
+    def _entries(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's place in the lexicon, as a word or else by its longest stem; or -1."""
+        coded = pc.dictionary_encode(tokens)
+        stems = (pc.utf8_slice_codeunits(coded.dictionary, 0, n) for n in self._stem_lengths[::-1])
+        forms = [coded.dictionary, *(pc.binary_join_element_wise(s, "*", "") for s in stems)]
+        found = pc.coalesce(*(pc.index_in(form, self._words) for form in forms))
+        return found.fill_null(-1).to_numpy()[coded.indices]
+
     def label(self, examples: pa.RecordBatch) -> Arrays:
         found = self.match(examples["text"])
         hit = examples.select(["doc_id", "toxic"]).take(found.rows[found.clause])
@@ -166,7 +178,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _suspect_words(examples: DataFrame) -> list[str]:
-    """The words outside the lexicon that most often go with a toxic label."""
+    """The words outside the lexicon, and their stems, that most often go with a toxic label."""
 
     def count(chunk: pa.RecordBatch) -> Arrays:
         tokens = _tokens(chunk["text"])
@@ -179,9 +191,17 @@ def _suspect_words(examples: DataFrame) -> list[str]:
     counts = map_chunks(examples, count, "word string, toxic double, clean double").groupBy("word")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    suspects = counts.where((toxic >= MIN_TOXIC_EXAMPLES) & (toxic >= clean))
-    best = suspects.orderBy(clean - toxic, word).limit(MAX_NEW_CUES).toArrow()["word"].to_pylist()
-    return [word for word in best if word[0].isalnum() and word not in SYMBOL_OF]
+    counts = counts.where(word.rlike(r"^[\p{L}\p{N}]") & ~word.isin(*SYMBOL_OF))
+    stems = (F.expr(f"if(length(word) < {n}, null, left(word, {n}) || '*')") for n in STEM_LENGTHS)
+    families = (
+        counts.withColumn("word", F.explode(F.array_compact(F.array(*stems))))
+        .groupBy(word)
+        .agg(F.sum(toxic), F.sum(clean), F.count_if(toxic > clean).alias("forms"))
+        .where(F.col("forms") >= MIN_TOXIC_FORMS)
+    )
+    suspects = counts.union(families.drop("forms"))
+    suspects = suspects.where((toxic >= MIN_TOXIC_EXAMPLES) & (toxic >= clean))
+    return suspects.orderBy(clean - toxic, word).limit(MAX_NEW_CUES).toArrow()["word"].to_pylist()
 
 
 def _products(factors: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ than per character. The node at which a pre-token ends holds its token count. No
 from __future__ import annotations
 
 from collections.abc import Mapping
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ COUNTS = "n_pre_tokens bigint, n_tokens bigint, log_probability double"
 POINT_BITS = 21
 # How much less likely than the rarest piece a character without a piece is, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
+# A longer pre-token would be alone on most levels of the trie, so it is scored on its own.
+TRIE_DEPTH = 1024
 
 
 def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
@@ -71,6 +74,7 @@ class UnigramModel:
         self._steps = pd.Index([state[p[:-1]] << POINT_BITS | ord(p[-1]) for p in prefixes])
         self._scores = np.array([*(scores.get(prefix, -np.inf) for prefix in prefixes), -np.inf])
         self._unknown = min(scores.values()) - UNKNOWN_PENALTY
+        self._prefix_scores = dict(zip(prefixes, self._scores.tolist()))
 
     def terminals(self, pre_tokens: pa.Array) -> pa.StructArray:
         """The ``tokens`` and ``score`` at the trie node where each pre-token ends.
@@ -80,10 +84,12 @@ class UnigramModel:
         """
         points, lengths = code_points(pre_tokens)
         final_tokens, final_scores = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
-        starts, words = bounds(lengths), np.flatnonzero(lengths)
+        for word in np.flatnonzero(lengths > TRIE_DEPTH):
+            final_scores[word], final_tokens[word] = self._lone_branch(pre_tokens[word].as_py())
+        starts, words = bounds(lengths), np.flatnonzero((lengths > 0) & (lengths <= TRIE_DEPTH))
         nodes = np.zeros(len(words), np.int64)
         states, scores, tokens = np.array([[self._start]]), np.zeros((1, 1)), np.array([[0]])
-        for depth in range(lengths.max(initial=0)):
+        for depth in range(lengths[words].max(initial=0)):
             nodes, edges = pd.factorize(nodes << POINT_BITS | points[starts[words] + depth])
             parents, chars = np.divmod(edges, 1 << POINT_BITS)
             states, scores, tokens = self._extend(
@@ -95,6 +101,18 @@ class UnigramModel:
             words, nodes = words[~ends], nodes[~ends]
         return pa.StructArray.from_arrays([final_tokens, final_scores], ["tokens", "score"])
 
+    def _lone_branch(self, pre_token: str) -> tuple[float, int]:
+        """The score and tokens of one pre-token, by the same forward pass along its characters."""
+        best, begun = (0.0, 0), []
+        for char in pre_token:
+            longer = ((text + char, score, tokens) for text, score, tokens in [*begun, ("", *best)])
+            begun = [piece for piece in longer if piece[0] in self._prefix_scores]
+            ends = [(score + self._prefix_scores[text], n + 1) for text, score, n in begun]
+            if self._prefix_scores.get(char, -np.inf) == -np.inf:
+                ends.append((best[0] + self._unknown, best[1] + len(char.encode())))
+            best = max(ends, key=itemgetter(0))
+        return best
+
     def _extend(
         self, states: np.ndarray, scores: np.ndarray, tokens: np.ndarray, chars: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

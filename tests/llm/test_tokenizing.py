@@ -20,6 +20,7 @@ from basketspace.llm.piece_encoding import (
 )
 from basketspace.llm.piece_vocabulary import PieceVocabulary
 from basketspace.llm.token_counts import (
+    TRIE_DEPTH,
     UNKNOWN_PENALTY,
     UnigramModel,
     count_tokens,
@@ -118,6 +119,7 @@ def test_the_job_reports_digests_of_the_library_results(spark, data_dirs):
     words=st.lists(st.text("abé🙂", max_size=12), max_size=12),
 )
 def test_the_trie_finds_the_best_cut_among_ties_and_unknown_characters(scores, words):
+    words = [*words, *(word * (TRIE_DEPTH // len(word) + 1) for word in words[:1] if word)]
     found = UnigramModel(scores).terminals(pa.array(words, pa.string())).to_pylist()
     assert [(row["score"], row["tokens"]) for row in found] == [best_cut(w, scores) for w in words]
 

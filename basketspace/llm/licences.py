@@ -81,15 +81,12 @@ def _passages(files: DataFrame) -> DataFrame:
     """Each legal line alone and with the next, the block they span, and a licence file whole."""
     text, lines, legal = F.col("text"), F.col("lines"), F.col("legal")
     is_licence_file = _is_licence_file(F.col("path"))
-    numbers = F.transform(lines, lambda line, index: F.when(line.rlike(LEGAL_LINE), index + 1))
-
-    def stretch(first: Column, count: Column | int) -> Column:
-        return F.array_join(F.slice(lines, first, count), " ")
-
+    numbers = F.transform(lines, lambda line, number: F.when(line.rlike(LEGAL_LINE), number))
+    first, last = F.array_min(legal), F.array_max(legal)
     passages = F.concat(
-        F.transform(legal, lambda number: stretch(number, 1)),
-        F.transform(legal, lambda number: stretch(number, 2)),
-        F.array(stretch(F.array_min(legal), F.array_max(legal) - F.array_min(legal) + 2)),
+        F.transform(legal, lambda number: lines[number]),
+        F.transform(legal, lambda at: F.concat_ws(" ", lines[at], F.get(lines, at + 1))),
+        F.array(F.array_join(F.slice(lines, first + 1, last - first + 2), " ")),
         F.array(F.when(is_licence_file, text)),
     )
     return (

@@ -46,7 +46,7 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_ancestor(spark):
         (9, "z/x.py", filler, None, None, "none"),
         (10, None, "Released under the MIT Licence.", "MIT", None, "header"),
         (11, None, None, None, None, "none"),
-        (12, "", "All rights reserved.", RESERVED, "", "header"),
+        (12, "", "All rights reserved.\n" * 40_000, RESERVED, "", "header"),
     ]
     found = scan_licences(files(spark, [case[:3] for case in cases]))
     expected = Counter((*case[:2], *case[3:]) for case in cases)

@@ -3,7 +3,7 @@
 MLlib's PCA forms the product-by-product covariance, which would take 20 GB at 50,000 products.
 Here each step multiplies that matrix with a few vectors by two joins, and the components are
 extracted from the growing Krylov space (Musco and Musco 2015). The vectors are a table with a row
-per product, so the assortment may be of any size; only their dot products reach the driver program.
+per product, so the assortment may be of any size; only their dot products are collected.
 """
 
 from __future__ import annotations

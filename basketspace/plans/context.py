@@ -11,6 +11,7 @@ from basketspace.operators.features import basket_features, customer_features
 from basketspace.operators.profiles import ProfileSpace
 from basketspace.operators.purchases import PurchaseSpace, cells_of, purchase_cells, purchase_sets
 from basketspace.operators.tasks import materialize_spread
+from basketspace.session import split_hot_keys
 from basketspace.settings import Settings
 from basketspace.sources.tables import Shop, read_stream, read_table
 from basketspace.sources.workspace import Output
@@ -20,6 +21,7 @@ class Run:
     """One run of a job. Inputs and vector spaces are built when they are first used."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
+        split_hot_keys(spark)
         self.spark, self.data_dir, self.settings = spark, data_dir, settings
         self.shop = Shop.from_parquet(spark, data_dir)
         self.output = Output(spark, settings.output_dir)

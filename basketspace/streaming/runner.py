@@ -39,7 +39,9 @@ def for_each_batch(
     _drain(stream.writeStream.outputMode("update").foreachBatch(handle), output, name)
 
 
-def for_each_arrival(run: Run, name: str, handle: Callable[[Shop, int], None]) -> None:
+def for_each_arrival(
+    run: Run, name: str, handle: Callable[[Shop, int], None], **more_columns: str
+) -> None:
     """Pass each batch of order lines to ``handle`` as a shop of its own, with the batch's number.
 
     The shop's orders are cut to the range of ids in the batch. Where ids rise with time, a batch
@@ -51,7 +53,7 @@ def for_each_arrival(run: Run, name: str, handle: Callable[[Shop, int], None]) -
         orders = run.shop.orders.where(F.col("order_id").between(low, high))
         handle(run.shop.replace(order_lines=lines, orders=orders), number)
 
-    for_each_batch(run.stream("order_lines"), run.output, name, handle_batch)
+    for_each_batch(run.stream("order_lines", **more_columns), run.output, name, handle_batch)
 
 
 def keep_current(stream: DataFrame, output: Output, name: str, keys: Sequence[str]) -> DataFrame:

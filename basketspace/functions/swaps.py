@@ -7,8 +7,9 @@ from collections.abc import Iterable
 import numpy as np
 
 FRESH_STARTS = 3
-# Swaps on all points stop once the best of them gains less than this share.
-WORTHWHILE_GAIN = 0.005
+# Swaps on all points go on while they gain this share of the cost, or of the saving so far against
+# a single medoid. In sparse data that saving is a small part of the cost.
+WORTHWHILE_GAIN = 0.01
 
 
 class Standing:

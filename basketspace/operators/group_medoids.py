@@ -26,7 +26,7 @@ from basketspace.operators.tasks import (
 )
 from basketspace.sources.workspace import materialize
 
-_PRICES = "group bigint, joins bigint, leaves bigint, cost double, current double"
+_PRICES = "group bigint, joins bigint, leaves bigint, cost double, current double, alone double"
 _CLUSTERS = "id bigint, cluster int"
 
 
@@ -57,14 +57,17 @@ def _first_medoids(metrics: Metrics, count: int, summary: pa.Table) -> Arrays:
 def _best_swaps(groups: PointGroups, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
     """The site that ``joins`` and the one that ``leaves`` the medoids, where that pays."""
     price = partial(_price_swaps, groups.metrics)
-    costs = (F.sum(name).cast("float").alias(name) for name in ("cost", "current"))
+    costs = (F.sum(name).cast("float").alias(name) for name in ("cost", "current", "alone"))
+    current, best = F.min("current"), F.min(F.struct("cost", "joins", "leaves")).alias("best")
+    saving = F.greatest(F.min("alone") - current, 1e-3 * current)
+    pays = current - F.min("cost") > WORTHWHILE_GAIN * F.least(current, saving)
     return (
         apply_group_models(groups.sites, candidates, sizes, "id", price, _PRICES)
         .groupBy("group", "joins", "leaves")
         .agg(*costs)
-        .where(F.col("cost") < F.col("current") * (1 - WORTHWHILE_GAIN))
         .groupBy("group")
-        .agg(F.min(F.struct("cost", "joins", "leaves")).alias("best"))
+        .agg(best, pays.alias("pays"))
+        .where("pays")
         .select("group", "best.joins", "best.leaves")
     )
 

@@ -137,7 +137,8 @@ class _Search:
         elif swaps.min() < current:
             candidate, place = np.unravel_index(swaps.argmin(), swaps.shape)
             self.chosen[place] = int(candidate)
-        return min(together, swaps.min()) < current * (1 - WORTHWHILE_GAIN)
+        saving = max(clusters.sum(axis=1).min() - current, 1e-3 * current)
+        return current - min(together, swaps.min()) > WORTHWHILE_GAIN * min(current, saving)
 
 
 def _challengers(points: DataFrame, searches: Sequence[_Search]) -> list[pa.Table]:

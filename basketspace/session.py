@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for each column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The arrays of a task are too short-lived to be worth the cost of huge pages.
+    "spark.executorEnv.NUMPY_MADVISE_HUGEPAGE": "0",
+    "spark.executorEnv.ARROW_DEFAULT_MEMORY_POOL": "system",
 }
 
 

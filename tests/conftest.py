@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
@@ -17,12 +18,15 @@ from tests import shops
 # The generated data sets. The dirty one, with more nulls and repeats, is optional.
 GENERATED = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1", "dirty": "odd"}
 
+# The brute-force matrices are large and short-lived, which makes huge pages slow.
+np._core.multiarray._set_madvise_hugepage(False)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         # On small data the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

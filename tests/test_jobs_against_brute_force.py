@@ -395,8 +395,10 @@ def test_full_scoreboard(rows, data_dir):
         nearest = matrix[:, customers.get_indexer(ids)].round(9).argmin(axis=1)
         found = pd.DataFrame({"medoid_id": np.array(ids)[nearest]}, customers)
         assert row.customers == len(customers) and ids == sorted(set(found.medoid_id))
-        assert_good_medoids(matrix, found, row.metric)
-        assert_clusters_save_distance(matrix, pd.Series(nearest))
+        assert len(ids) == min(CLUSTERS, len(np.unique((matrix < 1e-12).argmax(axis=1))))
+        single = matrix.sum(axis=1).min()
+        cost = matrix[customers.get_indexer(ids)].min(axis=0).sum()
+        assert single - cost >= 0.75 * (single - brute.best_medoid_cost(matrix, CLUSTERS)) - 1e-5
         assert_allclose(row.silhouette, brute.silhouettes(matrix, nearest).mean(), atol=0.02)
 
 

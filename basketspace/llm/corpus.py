@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -121,7 +122,10 @@ def store(frame: DataFrame) -> DataFrame:
     Spark drops shuffle files only when the JVM collects their plan, which can take half an hour.
     """
     table = materialize(frame)
-    frame.sparkSession._jvm.System.gc()
+    # Spark's listeners hold on to the plan for a moment after the write.
+    for pause in (0.1, 0.2):
+        time.sleep(pause)
+        frame.sparkSession._jvm.System.gc()
     return table
 
 

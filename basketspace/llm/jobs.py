@@ -24,6 +24,8 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 FOLDS = 5
+# Up to so many ids pick their documents where these lie; more are joined by a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -66,7 +68,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = No
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more each document resembles the well-labelled ones than the whole corpus."""
     documents = read(spark, data_dir)
-    good = read(spark, data_dir, "labels").where(F.col("quality") == 1)
+    good = read(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    if good.count() <= MAX_BROADCAST_IDS:
+        good = F.broadcast(good)
     return cross_entropy_difference(documents, documents.join(good, "doc_id", "left_semi"))
 
 

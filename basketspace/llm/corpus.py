@@ -25,9 +25,9 @@ CHUNK_BYTES = 1 << 22
 
 
 def whole_text(column: str | Column = "text") -> Column:
-    """A text as the operators read it: empty for null, with broken UTF-8 replaced."""
+    """A text as the operators read it: empty for null."""
     text = F.col(column) if isinstance(column, str) else column
-    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))).alias("text")
+    return F.coalesce(text.cast("string"), F.lit("")).alias("text")
 
 
 def document_id() -> Column:
@@ -72,7 +72,18 @@ def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     ends = np.cumsum(sizes.fill_null(0).to_numpy() * (4 if is_list else 1) + 1)
     marks = np.linspace(0, ends[-1], ends[-1] // CHUNK_BYTES + 2)
     for start, end in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
-        yield batch.slice(start, end - start)
+        yield _with_valid_text(batch.slice(start, end - start))
+
+
+def _with_valid_text(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace broken UTF-8 in the first column, which Spark lets through."""
+    try:
+        chunk.column(0).validate(full=True)
+    except pa.ArrowInvalid:
+        raw = chunk.column(0).cast(pa.binary()).to_pylist()
+        mended = pa.array([text.decode(errors="replace") for text in raw])
+        return chunk.set_column(0, chunk.field(0).name, mended)
+    return chunk
 
 
 def map_chunks(

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.llm.corpus import chunk_column, document_id, per_worker, whole_text
+from basketspace.llm.corpus import chunk_column, document_id, map_texts, per_worker
 from basketspace.llm.piece_vocabulary import SPACE, PieceVocabulary, utf8_lengths
 from basketspace.llm.words import (
     WordCache,
@@ -58,8 +58,7 @@ def encode_documents(documents: DataFrame, model_file: str, check: bool = True)
         ids = words.concatenate(cache().look_up(words.flat))
         return {"ids": ids, "decoded": decoder.decode(ids)}
 
-    coded = chunk_column(round_trip, "ids array<int>, decoded string", whole_text())
-    return documents.select(document_id(), coded.alias("coded")).select("doc_id", "coded.*")
+    return map_texts(documents, round_trip, "ids array<int>, decoded string")
 
 
 def decode_documents(encoded: DataFrame, model_file: str, check: bool = True) -> DataFrame:

@@ -59,7 +59,8 @@ class Medoids:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``cluster``, with its medoid's ``user_id`` and whole vector or set."""
         clusters = pa.array(range(len(self.customers)), pa.int32())
-        return spark.createDataFrame(self.customers.add_column(0, "cluster", clusters)).coalesce(1)
+        columns = {name: rows.combine_chunks() for name, rows in columns_of(self.customers).items()}
+        return spark.createDataFrame(pa.table({"cluster": clusters, **columns})).coalesce(1)
 
     @classmethod
     def from_table(cls, metric: Metric, table: DataFrame) -> Medoids:
@@ -101,6 +102,8 @@ class _Search:
 
         def score(batch: pa.RecordBatch) -> np.ndarray:
             tiles = metric.tiled(metric.points_of(batch), summary)
+            # A member of the summary must not get credit for all that it only stands for.
+            tiles = (np.where(tile > 1e-9 * standing.first, tile, standing.first) for tile in tiles)
             return np.vstack([standing.costs_after_swap(t) for t in tiles]).astype(np.float32)
 
         return score

@@ -64,7 +64,7 @@ def test_jobs_can_start_from_published_basket_lines(spark, data_dirs, tmp_path):
 
 
 def test_the_csv_flow_publishes_its_stages_and_can_start_without_files(spark, data_dirs, tmp_path):
-    with pytest.warns(DataQualityWarning, match=r"non_binary_reordered=\d+ \(values \[2\]\)"):
+    with pytest.warns(DataQualityWarning, match=r"non_binary_reordered=7 \(values \[-128, 2\]\)"):
         first = flows.segment_csv_shop(spark, data_dirs["odd"], Settings(str(tmp_path))).toArrow()
     tables = {"rejected_orders", "basket_lines", "features", "fingerprint", "advice", "segments"}
     assert tables <= {folder.name for folder in tmp_path.iterdir()}

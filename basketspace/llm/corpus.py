@@ -21,7 +21,8 @@ from basketspace.sources.workspace import materialize
 
 Cache = TypeVar("Cache")
 
-CHUNK_BYTES = 1 << 22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = CHUNK_BYTES = 3 << 20
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -58,11 +59,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
 
 
 def use_small_pages() -> None:
-    """Keep this worker's arrays out of huge pages, which cost too much for arrays so short-lived."""
+    """Keep this worker's arrays out of huge pages, which cost too much for short-lived ones."""
     np._core.multiarray._set_madvise_hugepage(False)
     pa.set_memory_pool(pa.system_memory_pool())
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about one chunk at a time, unless the session sets a size itself."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows with about ``CHUNK_BYTES`` or less in their first column."""
     use_small_pages()
@@ -70,7 +77,7 @@ def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     is_list = pa.types.is_list(first.type)
     sizes = pc.list_value_length(first) if is_list else pc.binary_length(first)
     ends = np.cumsum(sizes.fill_null(0).to_numpy() * (4 if is_list else 1) + 1)
-    marks = np.linspace(0, ends[-1], ends[-1] // CHUNK_BYTES + 2)
+    marks = np.linspace(0, ends[-1], max(round(ends[-1] / CHUNK_BYTES), 1) + 1)
     for start, end in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
         yield _with_valid_text(batch.slice(start, end - start))
 
@@ -90,6 +97,7 @@ def map_chunks(
     frame: DataFrame, compute: Callable[[pa.RecordBatch], Arrays], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` returns for each chunk of a frame whose first column is large."""
+    limit_batches(frame.sparkSession)
     return map_batches(frame, lambda batch: map(compute, chunks(batch)), schema)
 
 

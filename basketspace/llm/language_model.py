@@ -34,7 +34,7 @@ MAX_FREQUENT_BIGRAMS = 1_000_000
 MIN_COUNT = 2
 DISCOUNT = 0.7
 # Bytes of text whose bigrams fill one bucket.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 # Reserved word ids. ``RARE`` stands for all words that follow another too rarely to be modelled.
 BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
 WORD_BITS = 24

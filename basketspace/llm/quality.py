@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.llm.corpus import chunk_column, chunks, document_id, labelled_sample, whole_text
+from basketspace.llm.corpus import (
+    chunk_column,
+    chunks,
+    document_id,
+    labelled_sample,
+    limit_batches,
+    map_texts,
+    whole_text,
+)
 from basketspace.llm.words import (
     GOLDEN,
     Words,
@@ -83,8 +91,7 @@ class QualityModel:
 
     def judge(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and the :meth:`verdict` of every row, also of repeated ones and null ids."""
-        judged = documents.select(document_id(), self.verdict().alias("verdict"))
-        return judged.select("doc_id", "verdict.*")
+        return map_texts(documents, self._judge_chunk, VERDICT)
 
     def verdict(self, text: str | Column = "text") -> Column:
         """A struct of a text's counts and whether it is ``kept``.
@@ -135,6 +142,7 @@ def _slot_counts(documents: DataFrame) -> np.ndarray:
                 counts += np.bincount(slots, minlength=SLOTS)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+    limit_batches(documents.sparkSession)
     partial_counts = documents.select(whole_text()).mapInArrow(count, "slot bigint, count bigint")
     totals = partial_counts.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(totals["slot"].to_numpy(), totals["count"].to_numpy(), SLOTS)

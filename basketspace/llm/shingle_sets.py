@@ -31,7 +31,7 @@ from basketspace.llm.words import (
 from basketspace.operators.tasks import Arrays, columns_of
 
 # Bytes of text whose shingles fill one bucket.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 4 << 20
 # A token is a shingle's hash, below the logarithm of its frequency in steps of a third of a bit.
 HASH_BITS = 56
 STEPS_PER_DOUBLING = 3

@@ -52,7 +52,7 @@ from basketspace.sources.workspace import materialize
 WINDOW = 13
 MINIMISER = 4
 # Bytes of text per bucket. Runs overlap, so a bucket receives about three times as much.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 5 << 19
 # A bucket is crowded if it would receive more than this many times the mean.
 CROWDED = 2
 # ``variant`` is a hash of the text, which tells apart rows that share an id.

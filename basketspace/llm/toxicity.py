@@ -10,7 +10,7 @@ gives none to a word whose documents other cues already explain. Scoring shuffle
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from basketspace.llm.corpus import (
     document_id,
     labelled_sample,
     map_chunks,
+    map_texts,
     whole_text,
 )
 from basketspace.llm.words import Words, run_bounds
@@ -82,8 +83,7 @@ class ToxicityModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and the :meth:`verdict` of every row, also of repeated ones and null ids."""
-        scored = documents.select(document_id(), self.verdict().alias("verdict"))
-        return scored.select("doc_id", "verdict.*")
+        return map_texts(documents, self._judge(), VERDICT)
 
     def verdict(self, text: str | Column = "text") -> Column:
         """A struct of ``score`` (0 to 1), ``predicted`` (1 from 0.5), and the matched clauses.
@@ -91,6 +91,9 @@ class ToxicityModel:
         ``n_clauses`` counts them, and ``worst_clause`` has the tokens of the heaviest, the first
         among equals. A text without any, such as a null or empty one, scores about 0.01.
         """
+        return chunk_column(self._judge(), VERDICT, whole_text(text))
+
+    def _judge(self) -> Callable[[pa.Array], Arrays]:
         matcher, weights = _Matcher(list(self.cues)), np.array(list(self.cues.values()))
         factors = np.array([self.factors[name] for name in FACTORS])
 
@@ -110,7 +113,7 @@ class ToxicityModel:
                 "worst_clause": quoted.take(places),
             }
 
-        return chunk_column(judge, VERDICT, whole_text(text))
+        return judge
 
 
 class _Matches(NamedTuple):

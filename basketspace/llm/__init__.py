@@ -1,6 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
 They read the columns ``doc_id`` and ``text`` and ignore all others, whatever their names. A null
-text counts as empty. Unless an operator says otherwise, a *word* is a run of characters without
-ASCII white space. Nothing else in the library depends on this subpackage.
+text counts as empty, and broken UTF-8 is read as U+FFFD. Unless an operator says otherwise, a
+*word* is a run of characters without ASCII white space.
+
+Nothing else in the library depends on this subpackage.
 """

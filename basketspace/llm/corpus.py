@@ -126,7 +126,7 @@ def chunk_column(compute: Callable[..., Arrays], schema: str, *inputs: Column) -
 
 
 def per_worker(spark: SparkSession, cache: Cache) -> Callable[[], Cache]:
-    """Gives the tasks that one Python worker runs, one after another, the same copy of ``cache``."""
+    """Gives all tasks that one Python worker runs the same copy of ``cache``."""
     shelf = spark.sparkContext.broadcast({})
     return lambda: shelf.value.setdefault("cache", cache)
 

@@ -49,7 +49,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(read(spark, data_dir), labels)
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
     """Encode each document with SentencePiece and decode it again."""
     coded = encode_documents(read(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizers))
     return coded.select(
@@ -85,7 +87,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read(spark, data_dir)).components().drop("set_id")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
     """Place every document in training sequences of at most 2048 tokens."""
     return packing_layout(read(spark, data_dir), tokenizers)
 
@@ -111,4 +115,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the 13-word windows that an earlier one has."""
     cut = remove_repeats(read(spark, data_dir))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)

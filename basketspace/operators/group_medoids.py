@@ -84,6 +84,7 @@ def _price_swaps(metrics: Metrics, rows: pa.Table, candidates: pa.Table) -> Arra
         "leaves": np.tile(ids[chosen], len(ids)),
         "cost": costs.ravel(),
         "current": np.full(costs.size, standing.cost),
+        "alone": np.repeat(distances @ rows["weight"].to_numpy(), costs.shape[1]),
     }
 
 

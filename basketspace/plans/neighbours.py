@@ -110,7 +110,8 @@ def lookalike_set_links(
     """
     found = _exact_lookalikes(Run(spark, data_dir, settings), list_everyone=True)
     members = found.members.selectExpr("'member'", "set_id", "user_id", "bigint(size)", "0D")
-    rows = members.union(found.links.select(F.lit("link"), "*"))
+    ids = F.least("set_a", "set_b"), F.greatest("set_a", "set_b")
+    rows = members.union(found.links.select(F.lit("link"), *ids, "shared_products", "distance"))
     return rows.toDF("row_kind", "set_id", "other_id", "shared_products", "distance")
 
 

@@ -5,7 +5,10 @@ independent chances to offend, so a text of total weight w scores 1 - exp(-w).
 
 The built-in lexicon is English. Labels add further insults in any language: whole words, and stems
 that cover the forms not seen. All weights are then adjusted by expectation maximisation, which
-gives none to a word whose documents other cues already explain. Scoring shuffles nothing.
+gives none to a word whose documents other cues already explain. A word also inherits the weight of
+its stems, so its forms pool their evidence. A learned cue may have an innocent sense too, so the
+labels also tell how much it counts where it aims at nobody and has few others around it. Scoring
+shuffles nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.llm.clause_grammar import CUE_WEIGHTS, FACTORS, LEXICON, ClauseGrammar, Symbol
+from basketspace.llm import clause_grammar
+from basketspace.llm.clause_grammar import CUE_WEIGHTS, LEXICON, ClauseGrammar, Factor, Symbol
 from basketspace.llm.corpus import (
     chunk_column,
     document_id,
@@ -47,6 +51,11 @@ FIT_STEPS = 300
 MIN_WEIGHT = 0.01
 # The weight of a text without any match.
 BASE_WEIGHT = 0.01
+# Two more factors, neutral until labels say otherwise, weigh a learned cue without a target: as the
+# only hit of its text, and in a text with more than ``SPARSE_TOKENS`` tokens per hit.
+FACTORS = clause_grammar.FACTORS | {"lone": 1.0, "sparse": 1.0}
+LONE, SPARSE = (1 << list(FACTORS).index(name) for name in ("lone", "sparse"))
+SPARSE_TOKENS = 200
 
 SYMBOL_OF = {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
 BUILT_IN_CUES = {word: CUE_WEIGHTS[kind] for word, kind in SYMBOL_OF.items() if kind in CUE_WEIGHTS}
@@ -77,7 +86,7 @@ class ToxicityModel:
         # Clean examples matter only through their sum.
         example = F.when(F.col("toxic") == 1, F.col("doc_id")).otherwise(0).alias("example")
         counts = matches.groupBy("toxic", example, "cue", "bits").count().toArrow()
-        weights, factors = _maximise(counts, np.array(list(priors.values())))
+        weights, factors = _maximise(counts, priors)
         cues = {word: weight for word, weight in zip(priors, weights) if weight >= MIN_WEIGHT}
         return cls(cues, dict(zip(FACTORS, factors)))
 
@@ -136,6 +145,7 @@ class _Matcher:
         symbols |= {word: kind for word, kind in SYMBOL_OF.items() if kind not in CUE_WEIGHTS}
         self._words = pa.array(list(symbols), pa.string())
         self._symbols = np.array([*symbols.values(), Symbol.OTHER], np.int8)
+        self._is_learned = np.array([cue not in SYMBOL_OF for cue in cues], bool)
         self._stem_lengths = sorted({len(cue) - 1 for cue in cues if cue.endswith("*")})
         self._grammar = ClauseGrammar()
 
@@ -150,7 +160,12 @@ class _Matcher:
         clauses = (symbols[start:end].tolist() for start, end in zip(starts, ends))
         bits = np.array([bits for one in clauses for bits in self._grammar.hits(one)], np.int32)
         rows = np.searchsorted(tokens.offsets, starts, "right") - 1
-        return _Matches(tokens, rows, starts, ends, clause, entries[hits], bits)
+        cues, text = entries[hits], rows[clause]
+        company = np.bincount(text)[text]
+        doubtful = self._is_learned[cues] & (bits & Factor.TARGETED == 0)
+        bits[doubtful & (company == 1)] |= LONE
+        bits[doubtful & (company * SPARSE_TOKENS < tokens.counts[text])] |= SPARSE
+        return _Matches(tokens, rows, starts, ends, clause, cues, bits)
 
     def _entries(self, tokens: pa.Array) -> np.ndarray:
         """Each token's place in the lexicon, as a word or else by its longest stem; or -1."""
@@ -213,22 +228,43 @@ def _products(factors: np.ndarray) -> np.ndarray:
     return np.where(chosen, factors, 1.0).prod(axis=1)
 
 
-def _maximise(matches: pa.Table, priors: np.ndarray) -> tuple[list[float], list[float]]:
-    """The most probable cue weights and factors, given the matches in labelled examples.
+def _inheritance(cues: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each cue's place, paired with its own place and with those of its stems."""
+    places = {cue: place for place, cue in enumerate(cues)}
+    pairs = {
+        (heir, places[source])
+        for heir, cue in enumerate(cues)
+        for source in (cue, *(f"{cue[:length]}*" for length in STEM_LENGTHS))
+        if source in places
+    }
+    heirs, sources = np.array(sorted(pairs)).T
+    return heirs, sources
 
-    Each match causes a Poisson number of offences, and an example is toxic if there is any.
+
+def _maximise(matches: pa.Table, cues: Mapping[str, float]) -> tuple[list[float], list[float]]:
+    """The most probable weights and factors, given the matches in examples and each cue's prior.
+
+    Each match causes a Poisson number of offences, and an example is toxic if there is any. A cue's
+    weight is the sum of a part of its own and the parts of its stems.
     """
     matches = matches.sort_by([(name, "ascending") for name in matches.column_names])
     toxic, example, cue, bits, count = (column.to_numpy() for column in matches.columns)
     example = np.unique(example, return_inverse=True)[1]
-    weights, factors = np.maximum(priors, MIN_WEIGHT), np.array(list(FACTORS.values()))
+    priors, (heirs, sources) = np.array(list(cues.values())), _inheritance(list(cues))
+
+    def by_part(values: np.ndarray) -> np.ndarray:
+        return np.bincount(sources, np.bincount(cue, values, len(priors))[heirs])
+
+    parts, factors = np.maximum(priors, MIN_WEIGHT), np.array(list(FACTORS.values()))
+    weights = np.bincount(heirs, parts[sources])
     carriers = [np.flatnonzero(bits >> bit & 1) for bit in range(len(FACTORS))]
     for _ in range(FIT_STEPS):
         exposure = count * _products(factors)[bits]
-        rates = toxic * exposure * weights[cue]
-        offences = rates / -np.expm1(-BASE_WEIGHT - np.bincount(example, rates))[example]
-        seen, chances = (np.bincount(cue, part, len(priors)) for part in (offences, exposure))
-        weights = (seen + CUE_PRIOR * priors) / (chances + CUE_PRIOR)
+        loads = np.bincount(example, toxic * exposure * weights[cue])
+        blame = toxic * exposure / -np.expm1(-BASE_WEIGHT - loads)[example]
+        offences = blame * weights[cue]
+        parts = (parts * by_part(blame) + CUE_PRIOR * priors) / (by_part(exposure) + CUE_PRIOR)
+        weights = np.bincount(heirs, parts[sources])
         for bit, (rows, prior) in enumerate(zip(carriers, FACTORS.values())):
             others = count[rows] * weights[cue[rows]] * _products(factors)[bits[rows] ^ 1 << bit]
             factors[bit] = (offences[rows].sum() + FACTOR_PRIOR * prior) / (

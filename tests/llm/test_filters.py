@@ -124,6 +124,30 @@ def test_labels_teach_new_insults_but_not_the_words_beside_them(spark):
     assert all(row.predicted == (row.doc_id % 10 == 0) for row in model.score(unseen).collect())
 
 
+def test_a_form_that_never_offends_alone_inherits_the_weight_of_its_stem(spark):
+    def text(number: int) -> str:
+        # Forms of a made-up insult; the one in -ish is only ever seen beside another.
+        planted = [f"grumbok{'aeiou'[number // 10 % 5]}", *["grumbokish"] * (number < 30)]
+        return " ".join([*prose(number, 60), *planted * (number % 10 == 0)])
+
+    labels = spark.range(500).selectExpr("id as doc_id", "int(id % 10 = 0) as toxic")
+    model = ToxicityModel.fit(frame(spark, [(n, text(n)) for n in range(500)]), labels)
+    unseen = frame(spark, [(1, "a grumbokish"), (1, "a grumbokling"), (0, "not a grumbokish")])
+    assert all(row.predicted == row.doc_id for row in model.score(unseen).collect())
+
+
+def test_a_learned_word_with_an_innocent_sense_needs_company_or_a_target(spark):
+    def text(number: int) -> str:
+        # A made-up word, heaped up in the toxic texts and used in passing in as many clean ones.
+        return " ".join([*prose(number, 300), *["grumbok"] * {0: 4, 1: 1}.get(number % 10, 0)])
+
+    labels = spark.range(500).selectExpr("id as doc_id", "int(id % 10 = 0) as toxic")
+    model = ToxicityModel.fit(frame(spark, [(n, text(n)) for n in range(500)]), labels)
+    aimed = (1000, f"{text(502)} . you grumbok")
+    found = model.score(frame(spark, [*((n, text(n)) for n in range(500, 600)), aimed])).collect()
+    assert all(row.score > 0.9 if row.doc_id % 10 == 0 else row.score < 0.2 for row in found)
+
+
 def test_the_toxicity_job_is_accurate_on_labels_that_it_never_reads(spark, data_dirs, tmp_path):
     source = data_dirs["large"]
     labels = jobs.read(spark, source, "labels")

@@ -6,7 +6,8 @@ dropped in the join; each remaining pair meets the suffix filter and is then ver
 
 Equal sets are joined as one. To find components, each set is first tried against the most central
 set of each of its prefix shingles. The full join then leaves out pairs that are already connected,
-so a large group of near copies costs work in proportion to its size and not to its pairs.
+so a large group of near copies costs work in proportion to its size and not to its pairs. Such a
+group shares its digest, its shingles and its central set, so the joins on these are salted.
 
 A set holds the distinct ``width``-word shingles of a text, with A to Z lowered. A shorter text is
 one shingle; a null or blank one has none and links with nothing. Shingles are compared by 56-bit
@@ -23,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.skew import splittable
 from basketspace.llm.corpus import store
+from basketspace.llm.hot_keys import salted_join
 from basketspace.llm.shingle_sets import shingle_sets
 from basketspace.operators.components import connected_components
 from basketspace.operators.tasks import Arrays, map_batches
+from basketspace.session import split_hot_keys
 from basketspace.sources.workspace import materialize
 
 WIDTH = 5
@@ -42,6 +44,7 @@ class JaccardJoin:
     def __init__(self, documents: DataFrame, width: int = WIDTH, percent: int = PERCENT):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("the width must be positive and the percentage 1 to 100")
+        split_hot_keys(documents.sparkSession)
         self._percent = percent
         self._rows = store(_with_representatives(shingle_sets(documents, width, percent)))
         self._sets = self._rows.where(F.col("tokens").isNotNull())
@@ -57,13 +60,14 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """:meth:`members` with ``component_id``, the smallest id that links lead to."""
         postings = self._postings(self._sets.withColumn("group", F.col("set_id")))
-        central = postings.groupBy("token").agg(F.min("x").alias("y"))
-        early = store(self._verify(postings.join(splittable(central), "token")))
-        groups = materialize(_label(self._sets.select("set_id").distinct(), early, "group"))
+        early = store(self._verify(_with_least(postings, "token", F.col("x"), "y", "x.row")))
+        label = F.coalesce("component", "set_id")
+        groups = self._sets.select("set_id").distinct().join(_reached(early), "set_id", "left")
+        groups = materialize(groups.select("set_id", label.alias("group")))
         late = self._links_between(self._sets.join(groups, "set_id"))
-        edges = late.select("a", "b").union(groups.select("set_id", "group"))
-        labelled = _label(self.members(), edges, "component_id")
-        return labelled.select("doc_id", "n_shingles", "component_id", "set_id")
+        reached = _reached(late.select("a", "b").union(groups))
+        labelled = salted_join(self.members(), reached, "set_id", "doc_id", "left")
+        return labelled.select("doc_id", "n_shingles", label.alias("component_id"), "set_id")
 
     def _postings(self, sets: DataFrame) -> DataFrame:
         """Each shared ``token`` of each prefix, with what the filters need to know in ``x``."""
@@ -85,10 +89,12 @@ class JaccardJoin:
         postings = materialize(self._postings(sets))
         counts = postings.groupBy("token", "x.group").count().groupBy("token")
         largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-        contested = counts.agg(largest, F.count("*").alias("groups")).where(F.col("groups") > 1)
-        postings = materialize(postings.join(splittable(contested.drop("groups")), "token"))
+        tokens = counts.agg(largest, F.count("*").alias("groups"), F.sum("count").alias("count"))
+        contested = materialize(tokens.where(F.col("groups") > 1))
+        on_token = partial(salted_join, key="token", spread_by="x.row", counts=contested)
+        postings = materialize(on_token(postings, contested.select("token", "largest")))
         probes = postings.where(F.col("x.group") != F.col("largest"))
-        pairs = postings.join(probes.select("token", F.col("x").alias("y")), "token")
+        pairs = on_token(postings, probes.select("token", F.col("x").alias("y")))
         once = (F.col("x.group") == F.col("largest")) | (F.col("x.row") < F.col("y.row"))
         return self._verify(pairs.where(once))
 
@@ -97,17 +103,18 @@ class JaccardJoin:
         x, y = F.col("x"), F.col("y")
         ends = [F.struct(side.row, (side.size - side.position).alias("rest")) for side in (x, y)]
         ends = [end.cast("struct<row:bigint,rest:bigint>") for end in ends]
-        candidates = (
+        filled = candidates = materialize(
             pairs.where((x.group != y.group) & _may_link(x, y, self._percent))
             .select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
             .groupBy(x.row.alias("x_row"), y.row.alias("y_row"))
             .agg(F.max(x.rest).alias("x_rest"), F.max(y.rest).alias("y_rest"))
         )
         sets = self._sets.select("row", "set_id", "size", "tokens")
-        for side in "xy":
+        for side, other in ("xy", "yx"):
             named = sets.toDF(*(f"{side}_{name}" for name in sets.columns))
-            candidates = candidates.join(named, f"{side}_row")
-        return map_batches(candidates, partial(_verify_batch, self._percent), LINKS)
+            counts = candidates.groupBy(f"{side}_row").count()
+            filled = salted_join(filled, named, f"{side}_row", f"{other}_row", counts=counts)
+        return map_batches(filled, partial(_verify_batch, self._percent), LINKS)
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
@@ -118,19 +125,23 @@ def _with_representatives(sets: DataFrame) -> DataFrame:
     identity = F.when(F.size("tokens") == F.col("size"), digest)
     identity = identity.otherwise(F.col("row").cast("string").cast("binary"))
     linkable = sets.where(may_link).withColumn("identity", identity)
-    firsts = linkable.groupBy("identity").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    named = _with_least(linkable, "identity", F.struct("doc_id", "row"), "first", "row")
     tokens = F.when(F.col("row") == F.col("first.row"), F.col("tokens"))
-    named = linkable.join(splittable(firsts), "identity")
     alone = sets.where(~may_link).select("row", "doc_id", "size", "doc_id", F.lit(None))
     rows = named.select("row", "doc_id", "size", "first.doc_id", tokens).union(alone)
     return rows.toDF("row", "doc_id", "size", "set_id", "tokens")
 
 
-def _label(rows: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-    """Add the smallest id that ``edges`` connect with each row's ``set_id``."""
-    found = connected_components(edges).select(F.col("node").alias("set_id"), "component")
-    label = F.coalesce("component", "set_id").alias(name)
-    return rows.join(found, "set_id", "left").select(*rows.columns, label)
+def _with_least(rows: DataFrame, key: str, value: Column, name: str, spread_by: str) -> DataFrame:
+    """Add, as ``name``, the least ``value`` among the rows with the same ``key``."""
+    count = F.count("*").alias("count")
+    least = materialize(rows.groupBy(key).agg(F.min(value).alias(name), count))
+    return salted_join(rows, least.drop("count"), key, spread_by, counts=least)
+
+
+def _reached(edges: DataFrame) -> DataFrame:
+    """Each ``set_id`` with an edge, and as ``component`` the smallest id connected with it."""
+    return connected_components(edges).select(F.col("node").alias("set_id"), "component")
 
 
 def _may_link(x: Column, y: Column, percent: int) -> Column:

@@ -92,7 +92,7 @@ class Parcels:
         buckets = records["bucket"].to_numpy()
         offsets = run_bounds(buckets // next_reach)
         plain = [records.slice(start, end - start).serialize() for start, end in pairwise(offsets)]
-        codec = pa.Codec("zstd", 3)
+        codec = pa.Codec("zstd", 1)
         return {
             "address": buckets[offsets[:-1]] // next_reach,
             # A range of n buckets is regrouped in n lanes. A lane must not depend on row order.

@@ -32,6 +32,7 @@ from basketspace.llm.corpus import (
 )
 from basketspace.llm.parcels import PARCELS, Parcels, bucket_count, bucket_of
 from basketspace.llm.words import (
+    SpacedWords,
     Words,
     bounds,
     covered,
@@ -40,6 +41,7 @@ from basketspace.llm.words import (
     joined,
     lists_of,
     owners,
+    ranges,
     raw_bytes,
     repeated,
     run_bounds,
@@ -56,7 +58,7 @@ BUCKET_BYTES = 5 << 19
 # A bucket is crowded if it would receive more than this many times the mean.
 CROWDED = 2
 # ``variant`` is a hash of the text, which tells apart rows that share an id.
-RUNS = "doc_id bigint, variant int, start int, windows int, words string"
+RUNS = "doc_id bigint, variant int, start int, windows int, words binary"
 SPANS = "doc_id bigint, variant int, start int, end int"
 CUT = "n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>, kept_text string"
 
@@ -116,12 +118,13 @@ class _RunCutter:
     def runs(self, chunk: pa.RecordBatch) -> Arrays:
         words = Words.of(chunk["text"])
         rows, firsts, windows, buckets = self._cut(words, hash_strings(words.flat))
+        spaced = SpacedWords.of(words.flat)
         return {
             "doc_id": chunk["doc_id"].take(rows),
             "variant": chunk["variant"].take(rows),
             "start": firsts - words.offsets[rows],
             "windows": windows,
-            "words": words.join(firsts, windows + self.window - 1),
+            "words": spaced.stretches(firsts, windows + self.window - 1, layers=self.window),
             "bucket": buckets,
         }
 
@@ -154,33 +157,38 @@ class _RunCutter:
 def _settle_equal_runs(runs: pa.RecordBatch, reach: int) -> Arrays:
     """Take the words from each run that an earlier document has too; any bucket can pass it on."""
     doc_ids, buckets = runs["doc_id"].to_numpy(), runs["bucket"].to_numpy()
-    settled = _has_earlier_twin(runs["words"], doc_ids)
+    settled = _has_earlier_twin(pc.dictionary_encode(runs["words"]).indices, doc_ids)
     elsewhere = buckets - buckets % reach + bucket_of(doc_ids, reach)
     return columns_of(runs) | {
-        "words": pc.if_else(settled, "", runs["words"]),
+        "words": pc.if_else(settled, b"", runs["words"]),
         "bucket": np.where(settled, elsewhere, buckets),
     }
 
 
-def _has_earlier_twin(texts: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
-    """Whether sorting puts each text beside an equal one of a smaller ``doc_id``."""
-    ranks = pc.rank(texts, tiebreaker="dense").to_numpy().astype(np.int64)
-    earliest = np.full(len(texts) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, ranks, doc_ids)
-    return doc_ids > earliest[ranks]
+def _has_earlier_twin(codes: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each text also occurs under a smaller ``doc_id``; ``codes`` number the texts."""
+    codes = codes.to_numpy().astype(np.int64)
+    earliest = np.full(len(codes) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, codes, doc_ids)
+    return doc_ids > earliest[codes]
 
 
 def _find_repeats(window: int, runs: pa.RecordBatch) -> Arrays:
-    """The repeated spans in one bucket: its settled runs, and stretches of the others."""
-    words = Words.of(runs["words"])
-    run, firsts = words.windows(window)
-    suspect = repeated(window_hashes(hash_strings(words.flat), window)[firsts])
-    run, firsts = run[suspect], firsts[suspect]
-    texts = words.join(firsts, np.full(len(firsts), window))
-    late = _has_earlier_twin(texts, runs["doc_id"].to_numpy()[run])
-    run, places = run[late], (firsts - words.offsets[run])[late]
+    """The repeated spans in one bucket: its settled runs, and stretches of the others.
+
+    Windows are sorted by a fingerprint, and those that share one are then sorted by their text.
+    """
+    words = SpacedWords.from_stretches(runs["words"])
+    has_words = pc.binary_length(runs["words"]).to_numpy() > 0
+    counts = runs["windows"].to_numpy() * has_words
+    run, places = owners(counts), ranges(0, counts)
+    firsts = bounds(counts + (window - 1) * has_words)[run] + places
+    suspects = np.flatnonzero(repeated(words.fingerprints(firsts, window)))
+    ranks = pc.rank(words.stretches(firsts[suspects], window, layers=window), tiebreaker="dense")
+    late = suspects[_has_earlier_twin(ranks, runs["doc_id"].to_numpy()[run[suspects]])]
+    run, places = run[late], places[late]
     edges = run_bounds(run, places - np.arange(len(places)))
-    settled = np.flatnonzero(words.counts == 0)
+    settled = np.flatnonzero(~has_words)
     run = np.concatenate([run[edges[:-1]], settled])
     windows = np.concatenate([np.diff(edges), runs["windows"].to_numpy()[settled]])
     starts = runs["start"].to_numpy()[run] + np.pad(places[edges[:-1]], (0, len(settled)))

@@ -51,6 +51,47 @@ class Words:
         return pa.ListArray.from_arrays(lists.offsets.take(self.offsets), lists.values)
 
 
+@dataclass(frozen=True)
+class SpacedWords:
+    """Words in one buffer, each followed by a space; word ``i`` has ``starts[i]:starts[i + 1]``.
+
+    A stretch of words is a range of bytes here, so it is read without visiting each word.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> SpacedWords:
+        ended = pa.concat_arrays([words, pa.array([""], words.type)])
+        data, _ = raw_bytes(joined(ended, np.array([len(ended)]), " "))
+        return cls(data, raw_bytes(words)[1] + np.arange(len(ended)))
+
+    @classmethod
+    def from_stretches(cls, stretches: pa.Array) -> SpacedWords:
+        """The words of values that :meth:`stretches` gave, end to end."""
+        data, _ = raw_bytes(stretches)
+        return cls(data, np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1]))
+
+    def stretches(self, firsts: np.ndarray, counts: np.ndarray | int, layers: int) -> pa.Array:
+        """The bytes of ``counts`` words from each of the ascending ``firsts``.
+
+        Stretches that are ``layers`` places apart must not overlap; each layer is cut in one go.
+        """
+        edges = np.column_stack([self.starts[firsts], self.starts[firsts + counts]])
+        members = [np.arange(layer, len(edges), layers) for layer in range(layers)]
+        cuts = (np.append(edges[layer], len(self.data)) for layer in members)
+        parts = [cut_bytes(self.data, at).take(np.arange(0, len(at) - 1, 2)) for at in cuts]
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(members), kind="stable"))
+
+    def fingerprints(self, firsts: np.ndarray, count: int) -> np.ndarray:
+        """Numbers that equal stretches share, from their length and the bytes at both ends."""
+        starts, ends = self.starts[firsts], self.starts[firsts + count]
+        eight_from, taken = _eight_bytes_from(self.data), np.minimum(ends - starts, 8)
+        head, tail = (eight_from[at] & LEADING_BYTES[taken] for at in (starts, ends - taken))
+        return (head * GOLDEN + tail) * GOLDEN + (ends - starts).view(np.uint64)
+
+
 class WordCache:
     """Applies ``compute`` to each distinct word once, remembering about ``capacity`` words."""
 
@@ -159,11 +200,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place as one number, with zeros beyond the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of every byte of each string, taken eight bytes at a time."""
     data, offsets = raw_bytes(strings)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    eight_from = _eight_bytes_from(data)
 
     def block(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
         leading = eight_from[starts] & LEADING_BYTES[np.minimum(left, 8)]

@@ -135,6 +135,13 @@ def test_a_phrase_in_every_document_is_spread_and_still_judged_exactly(spark):
     assert found == without_repeats(rows, 13)
 
 
+def test_windows_that_differ_only_in_the_middle_are_told_apart(spark):
+    before, after = " ".join(prose(1, 6)), " ".join(prose(2, 6))
+    rows = [(number, f"{before} w{number % 80:02} {after}") for number in range(100)]
+    found = bag(remove_repeats(frame(spark, rows)), "doc_id", "n_removed")
+    assert found == Counter((number, 13 * (number >= 80)) for number in range(100))
+
+
 def test_the_layout_around_a_cut_can_be_kept(spark):
     rows = [(1, "b c d"), (2, "  a\n\nb  c\nd e\té\n"), (3, "b c d "), (4, None), (5, " x")]
     found = remove_repeats(frame(spark, rows), window=3, keep_layout=True)

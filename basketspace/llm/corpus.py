@@ -135,12 +135,12 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Materialize the result of a large shuffle, and let Spark free the shuffle's disk space.
 
     Spark drops shuffle files only when the JVM collects their plan, which can take half an hour.
     """
-    table = materialize(frame)
+    table = materialize(frame, compression)
     # Spark's listeners hold on to the plan for a moment after the write.
     for pause in (0.1, 0.2):
         time.sleep(pause)

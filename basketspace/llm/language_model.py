@@ -6,13 +6,14 @@ A document's score is its mean loss per token under the target model less that u
 model, so lower scores mean more like the target. The background model has seen every document, so
 it judges each bigram with that one occurrence left out.
 
-The vocabulary and the frequent bigrams have a fixed upper bound and go to every task, which also
-takes the hot keys out of the shuffle. All other bigrams stay in a table that grows with the corpus;
-each block of documents asks it once for each bigram that the block has.
+The frequent words and bigrams have a fixed upper bound and go to every task, which also takes the
+hot keys out of the shuffle. All other words and bigrams stay in tables that grow with the corpus;
+each block of documents asks them once for each word and bigram that the block has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 from basketspace.llm.corpus import chunks, document_id, map_chunks, store, text_bytes, whole_text
 from basketspace.llm.parcels import PARCELS, Parcels, bucket_count, bucket_of
 from basketspace.llm.words import Words, cut_bytes, hash_strings, raw_bytes, run_bounds, sums
-from basketspace.operators.tasks import Arrays, columns_of, map_batches, map_cogroups
-from basketspace.sources.workspace import materialize
+from basketspace.operators.ranking import with_running_total
+from basketspace.operators.tasks import Arrays, columns_of, map_batches, map_cogroups, schema_of
+from basketspace.sources.workspace import materialize, temporary_table
 
 MAX_WORDS = 1_000_000
 MAX_FREQUENT_BIGRAMS = 1_000_000
@@ -37,12 +39,17 @@ DISCOUNT = 0.7
 BUCKET_BYTES = 4 << 20
 # Reserved word ids. ``RARE`` stands for all words that follow another too rarely to be modelled.
 BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
-WORD_BITS = 24
+WORD_BITS = 31
 RARE = (1 << WORD_BITS) - 1
 MODELS = ("target", "background")
 COUNTS = "bigram bigint, target bigint, background bigint"
+WORD_IDS = "hash bigint, word int"
+USAGE = "word bigint, target bigint, target_kept double, background bigint, background_kept double"
+ENCODED = "ids binary, doc_id bigint, address bigint"
 SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 NOBODY = -1
+# Parquet's default codec hardly shrinks word ids.
+ID_CODEC = "zstd"
 
 
 def cross_entropy_difference(
@@ -54,8 +61,8 @@ def cross_entropy_difference(
     """``doc_id``, ``n_tokens``, both losses in nats per token, and their difference as ``score``.
 
     Tokens are the lower-case words and an end mark. The vocabulary has each word that occurs twice
-    in ``target`` and makes up one in ``max_words`` of it; both models read any other as unknown.
-    ``max_frequent_bigrams`` changes only where the work is done.
+    in ``target``, whatever its size; both models read any other as unknown. ``max_words`` and
+    ``max_frequent_bigrams`` bound what goes to every task, and change only where the work is done.
 
     Every row is counted and scored, also if it is repeated or its id is null. A null or blank text
     is just the end mark. Without target texts, the target model is uniform.
@@ -66,21 +73,33 @@ def cross_entropy_difference(
     size = text_bytes(documents) + text_bytes(target)
     buckets = bucket_count(documents.sparkSession, size, BUCKET_BYTES)
     vocabulary = _vocabulary(target, max_words)
-    encode, schema = partial(_encode, vocabulary, buckets), "ids binary, doc_id long, address long"
-    corpus = materialize(map_chunks(documents.select(whole_text(), document_id()), encode, schema))
-    counts = store(_count_bigrams(map_chunks(target, encode, schema), corpus, buckets))
-    models = _smoothed_models(counts, FIRST_WORD + len(vocabulary))
+    corpus = _encode(documents.select(whole_text(), document_id()), vocabulary, buckets)
+    counts = store(_count_bigrams(_encode(target, vocabulary, buckets), corpus, buckets))
+    usage, first_rare = materialize(_word_usage(counts)), FIRST_WORD + len(vocabulary.frequent)
+    tokens = [total or 0 for total in usage.agg(*map(F.sum, MODELS)).first()]
+    common = usage.where(F.col("word") < first_rare).toArrow()
+    models = [
+        _Model.of(name, common, first_rare, total + vocabulary.size)
+        for name, total in zip(MODELS, tokens)
+    ]
     modelled = counts.where(F.col("bigram").bitwiseAND(RARE) != RARE)
-    is_frequent = F.col("background") > models[1].contexts.sum() / max_frequent_bigrams
+    is_frequent = F.col("background") > tokens[1] / max_frequent_bigrams
     frequent = modelled.where(is_frequent).toArrow()
-    replies = Parcels(COUNTS, buckets)
-    answers = _look_up(corpus, modelled.where(~is_frequent), frequent, replies)
+    rare_words = partial(_rare_words, first_rare)
+    rare_bigrams = partial(_rare_bigrams, pd.Index(frequent["bigram"].to_numpy()))
+    on_words, on_bigrams = Parcels(USAGE, buckets), Parcels(COUNTS, buckets)
+    askers = corpus.select("ids", "address")
+    words = _look_up(askers, rare_words, usage.where(F.col("word") >= first_rare), on_words)
+    bigrams = _look_up(askers, rare_bigrams, modelled.where(~is_frequent), on_bigrams)
+    answers = words.withColumn("is_word", F.lit(True)).union(bigrams.select("*", F.lit(False)))
 
     def score(block: pa.Table, parcels: pa.Table) -> Arrays:
-        answered = pa.table(replies.open(parcels)).select(frequent.column_names)
-        return _score(block, pa.concat_tables([frequent, answered]), models)
+        rare = on_words.open(parcels.filter(parcels["is_word"]))
+        answered = pa.table(on_bigrams.open(parcels.filter(pc.invert(parcels["is_word"]))))
+        known = pa.concat_tables([frequent, answered.select(frequent.column_names)])
+        return _score(block, known, rare, models)
 
-    return map_cogroups(corpus, replies.route(answers), ["address"], score, SCORES)
+    return map_cogroups(corpus, answers, ["address"], score, SCORES)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -88,39 +107,105 @@ def _word_hashes(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, hash_strings(words.flat).view(np.int64)
 
 
-def _vocabulary(target: DataFrame, max_words: int) -> pd.Index:
-    """The hashes of at most ``max_words`` words."""
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The hashes of the ``frequent`` words in the order of their ids, and the ``rare`` ones' ids.
+
+    ``size`` counts all ids, the reserved ones included.
+    """
+
+    frequent: pd.Index
+    rare: DataFrame
+    size: int
+
+
+def _vocabulary(target: DataFrame, max_words: int) -> _Vocabulary:
+    """Every word that occurs ``MIN_COUNT`` times; at most ``max_words`` of them are frequent."""
 
     def count(chunk: pa.RecordBatch) -> Arrays:
         words, counts = np.unique(_word_hashes(chunk["text"])[1], return_counts=True)
         return {"word": words, "count": counts}
 
     counts = map_chunks(target, count, "word bigint, count bigint").groupBy("word")
-    counts = materialize(counts.agg(F.sum("count").alias("count")))
+    counts = store(counts.agg(F.sum("count").alias("count")))
     least = max((counts.agg(F.sum("count")).first()[0] or 0) / max_words, MIN_COUNT)
     words = counts.where(F.col("count") >= least).toArrow()
     ordered = words.sort_by([("count", "descending"), ("word", "ascending")])
-    return pd.Index(ordered["word"].to_numpy())
+    rare = counts.where((F.col("count") >= MIN_COUNT) & (F.col("count") < least))
+    size = FIRST_WORD + len(words) + rare.count()
+    if size > RARE:
+        raise OverflowError(f"{size} words do not fit into ids of {WORD_BITS} bits")
+    rare = rare.select(F.lit(0).alias("all"), F.col("word").alias("hash"))
+    number = (FIRST_WORD + len(words) + F.col("before")).cast("int").alias("word")
+    rare = with_running_total(rare, ["all"], ["hash"], F.lit(1)).select("hash", number)
+    return _Vocabulary(pd.Index(ordered["word"].to_numpy()), rare, size)
 
 
-def _encode(vocabulary: pd.Index, buckets: int, chunk: pa.RecordBatch) -> Arrays:
+def _encode(texts: DataFrame, vocabulary: _Vocabulary, buckets: int) -> DataFrame:
     """Each text's word ids and end mark, and the ``address`` of the block that will score it."""
+    replies = Parcels(WORD_IDS, buckets)
+
+    def complete(block: pa.Table, parcels: pa.Table) -> Arrays:
+        answered = replies.open(parcels)
+        hashes, firsts = np.unique(answered["hash"].to_numpy(), return_index=True)
+        words = np.append(answered["word"].to_numpy()[firsts], UNKNOWN)
+        index, parts = pd.Index(hashes), []
+        for batch in filter(len, block.to_batches()):
+            ids, offsets = _ids(batch)
+            ids = ids.copy()
+            ids[ids == UNKNOWN] = words[index.get_indexer(_pending(batch))]
+            parts.append(cut_bytes(ids, offsets))
+        return columns_of(block.drop_columns("pending")) | {"ids": pa.chunked_array(parts)}
+
+    begin = partial(_encode_frequent, vocabulary.frequent, buckets)
+    with temporary_table(map_chunks(texts, begin, f"{ENCODED}, pending binary"), ID_CODEC) as draft:
+        answers = _look_up(draft.select("pending", "address"), _pending, vocabulary.rare, replies)
+        return store(map_cogroups(draft, answers, ["address"], complete, ENCODED), ID_CODEC)
+
+
+def _encode_frequent(frequent: pd.Index, buckets: int, chunk: pa.RecordBatch) -> Arrays:
+    """Rows of ``ENCODED`` in which all other words are unknown, with their hashes ``pending``."""
     words, hashes = _word_hashes(chunk["text"])
-    found = vocabulary.get_indexer(hashes)
+    found = frequent.get_indexer(hashes)
     ids = np.where(found < 0, UNKNOWN, found + FIRST_WORD).astype(np.int32)
     ids = np.insert(ids, words.offsets[1:], BOUNDARY)
+    missing = np.flatnonzero(found < 0)
     return {
         "ids": cut_bytes(ids, words.offsets + np.arange(len(chunk) + 1)),
         "doc_id": chunk["doc_id"],
         "address": np.repeat(bucket_of(hashes.sum(keepdims=True), buckets), len(chunk)),
+        "pending": cut_bytes(hashes[missing], np.searchsorted(missing, words.offsets)),
     }
 
 
+def _pending(chunk: pa.RecordBatch) -> np.ndarray:
+    return raw_bytes(chunk["pending"])[0].view(np.int64)
+
+
+def _ids(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = raw_bytes(chunk["ids"])
+    return data.view(np.int32), offsets // 4
+
+
 def _bigrams(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Each token with the one before, and each text's offset. An end mark also starts the next."""
-    data, offsets = raw_bytes(chunk["ids"])
-    ids = data.view(np.int32).astype(np.int64)
-    return np.roll(ids, 1) << WORD_BITS | ids, offsets // 4
+    ids, offsets = _ids(chunk)
+    return np.roll(ids, 1).astype(np.int64) << WORD_BITS | ids, offsets
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[run_bounds(keys)[:-1]]
+
+
+def _rare_words(first_rare: int, chunk: pa.RecordBatch) -> np.ndarray:
+    ids, _ = _ids(chunk)
+    return ids[ids >= first_rare].astype(np.int64)
+
+
+def _rare_bigrams(frequent: pd.Index, chunk: pa.RecordBatch) -> np.ndarray:
+    bigrams = _distinct(_bigrams(chunk)[0])
+    return bigrams[frequent.get_indexer(bigrams) < 0]
 
 
 def _count_bigrams(target: DataFrame, corpus: DataFrame, buckets: int) -> DataFrame:
@@ -152,73 +237,90 @@ def _count_bigrams(target: DataFrame, corpus: DataFrame, buckets: int) -> DataFr
 
 @dataclass(frozen=True)
 class _Model:
-    """For each word, how often it occurs and how much of that its modelled bigrams keep."""
+    """For some words, how often each occurs and how much of that its modelled bigrams keep.
 
+    ``mass`` is the number of all tokens, plus one for each word of the whole vocabulary.
+    """
+
+    name: str
     contexts: np.ndarray
     kept: np.ndarray
-
-    def losses(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        totals = np.maximum(self.contexts, 1)
-        unigrams = (self.contexts + 1) / (self.contexts.sum() + len(self.contexts))
-        previous, word = bigrams >> WORD_BITS, bigrams & RARE
+    mass: int
+
+    @classmethod
+    def of(cls, name: str, usage: pa.Table, words: int, mass: int) -> _Model:
+        """The model for the first ``words`` ids, each in the place of its id."""
+        ids, columns = usage["word"].to_numpy(), (usage[name], usage[f"{name}_kept"])
+        return cls(name, *(np.bincount(ids, column.to_numpy(), words) for column in columns), mass)
+
+    def extended(self, usage: pa.RecordBatch) -> _Model:
+        """The model with these further words in the next places."""
+        contexts = np.append(self.contexts, usage[self.name].to_numpy())
+        kept = np.append(self.kept, usage[f"{self.name}_kept"].to_numpy())
+        return _Model(self.name, contexts, kept, self.mass)
+
+    def losses(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        totals, unigrams = np.maximum(self.contexts, 1), (self.contexts + 1) / self.mass
+        previous = np.roll(places, 1)
         own = np.where(counts >= MIN_COUNT, counts - DISCOUNT, 0)
-        return -np.log((own + (totals - self.kept)[previous] * unigrams[word]) / totals[previous])
+        return -np.log((own + (totals - self.kept)[previous] * unigrams[places]) / totals[previous])
 
 
-def _smoothed_models(counts: DataFrame, words: int) -> list[_Model]:
+def _word_usage(counts: DataFrame) -> DataFrame:
+    """A row of ``USAGE`` for each word that occurs."""
     columns = []
     for name in MODELS:
         is_kept = (F.col("bigram").bitwiseAND(RARE) != RARE) & (F.col(name) >= MIN_COUNT)
         kept = F.sum(F.when(is_kept, F.col(name)).otherwise(0)) - DISCOUNT * F.count_if(is_kept)
         columns += [F.sum(name).alias(name), kept.alias(f"{name}_kept")]
-    table = counts.groupBy(F.shiftright("bigram", WORD_BITS).alias("word")).agg(*columns).toArrow()
-
-    def by_word(name: str) -> np.ndarray:
-        return np.bincount(table["word"].to_numpy(), table[name].to_numpy(), words)
-
-    return [_Model(by_word(name), by_word(f"{name}_kept")) for name in MODELS]
+    return counts.groupBy(F.shiftright("bigram", WORD_BITS).alias("word")).agg(*columns)
 
 
 def _look_up(
-    corpus: DataFrame, table: DataFrame, frequent: pa.Table, replies: Parcels
+    corpus: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], np.ndarray],
+    table: DataFrame,
+    replies: Parcels,
 ) -> DataFrame:
-    """Parcels that give each block the rows of ``table`` for its bigrams."""
-    post = Parcels(f"{COUNTS}, asker int", replies.buckets)
-    at_hand = pd.Index(frequent["bigram"].to_numpy())
+    """Parcels that give each block the rows of ``table`` whose first column has one of its keys."""
+    post = Parcels(f"{schema_of(table)}, asker int", replies.buckets)
+    key, *values = table.columns
 
     def ask(chunk: pa.RecordBatch) -> Arrays:
-        bigrams, offsets = _bigrams(chunk)
-        blocks, block = np.unique(chunk["address"].to_numpy(), return_inverse=True)
-        keys = np.sort(np.repeat(block, np.diff(offsets)) << 2 * WORD_BITS | bigrams)
-        block, bigrams = np.divmod(keys[run_bounds(keys)[:-1]], 1 << 2 * WORD_BITS)
-        needed = at_hand.get_indexer(bigrams) < 0
+        addresses = chunk["address"].to_numpy()
+        blocks = np.unique(addresses)
+        needed = [_distinct(keys_of(chunk.filter(addresses == block))) for block in blocks]
+        keys = np.concatenate(needed)
         # Each block also sends itself a blank, so that it has a reply even if it needs none.
-        askers = np.concatenate([blocks[block[needed]], blocks])
-        buckets = np.concatenate([bucket_of(bigrams[needed], post.buckets), blocks])
-        bigrams = np.concatenate([bigrams[needed], np.full(len(blocks), RARE)])
-        zeros = dict.fromkeys(MODELS, np.zeros_like(bigrams))
-        return post.pack({"bigram": bigrams, **zeros, "asker": askers, "bucket": buckets})
+        askers = np.concatenate([np.repeat(blocks, list(map(len, needed))), blocks])
+        buckets = np.concatenate([bucket_of(keys, post.buckets), blocks])
+        keys = np.concatenate([keys, np.full(len(blocks), RARE)])
+        zeros = dict.fromkeys(values, np.zeros_like(keys))
+        return post.pack({key: keys, **zeros, "asker": askers, "bucket": buckets})
 
     def offer(rows: pa.RecordBatch) -> list[Arrays]:
         columns = columns_of(rows)
-        buckets = bucket_of(rows["bigram"].to_numpy(), post.buckets)
+        buckets = bucket_of(rows[key].to_numpy(), post.buckets)
         return [post.pack({**columns, "asker": np.full(len(rows), NOBODY), "bucket": buckets})]
 
     def answer(records: pa.RecordBatch) -> Arrays:
-        askers, bigrams = records["asker"].to_numpy(), records["bigram"].to_numpy()
+        askers, keys = records["asker"].to_numpy(), records[key].to_numpy()
         offers = np.flatnonzero(askers == NOBODY)
-        found = pd.Index(bigrams[offers]).get_indexer(bigrams)
+        found = pd.Index(keys[offers]).get_indexer(keys)
         asked = np.flatnonzero((askers != NOBODY) & (found >= 0))
-        blanks = np.flatnonzero(bigrams == RARE)
+        blanks = np.flatnonzero(keys == RARE)
         rows = records.take(np.concatenate([offers[found[asked]], blanks]))
         columns = columns_of(rows)
         return replies.pack({**columns, "bucket": askers[np.concatenate([asked, blanks])]})
 
-    questions = map_chunks(corpus.select("ids", "address"), ask, PARCELS)
-    return post.deliver(questions.union(map_batches(table, offer, PARCELS)), answer, PARCELS)
+    parcels = map_chunks(corpus, ask, PARCELS).union(map_batches(table, offer, PARCELS))
+    return replies.route(post.deliver(parcels, answer, PARCELS))
 
 
-def _score(block: pa.Table, counts: pa.Table, models: list[_Model]) -> Arrays:
+def _score(block: pa.Table, counts: pa.Table, rare: pa.RecordBatch, models: list[_Model]) -> Arrays:
+    words, firsts = np.unique(rare["word"].to_numpy(), return_index=True)
+    first_rare = len(models[0].contexts)
+    models = [model.extended(rare.take(firsts)) for model in models]
     known, firsts = np.unique(counts["bigram"].to_numpy(), return_index=True)
     index, parts = pd.Index(known), []
     in_target, in_corpus = (np.append(counts[name].to_numpy()[firsts], 0) for name in MODELS)
@@ -226,8 +328,10 @@ def _score(block: pa.Table, counts: pa.Table, models: list[_Model]) -> Arrays:
     for batch in filter(len, block.to_batches()):
         for chunk in chunks(batch):
             bigrams, offsets = _bigrams(chunk)
-            found, tokens = index.get_indexer(bigrams), np.diff(offsets)
-            losses = (model.losses(bigrams, tally[found]) for model, tally in zip(models, tallies))
+            found, tokens, places = index.get_indexer(bigrams), np.diff(offsets), bigrams & RARE
+            is_rare = places >= first_rare
+            places[is_rare] = first_rare + np.searchsorted(words, places[is_rare])
+            losses = (model.losses(places, tally[found]) for model, tally in zip(models, tallies))
             parts.append([tokens, *(sums(loss, offsets, np.float64) / tokens for loss in losses)])
     tokens, target, background = map(np.concatenate, zip(*parts))
     return {

@@ -37,7 +37,7 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/basketspace-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder and read it back.
 
     This cuts the lineage in a way that survives lost executors. It also tells the optimizer
@@ -46,10 +46,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = _new_folder(frame.sparkSession, "scratch")
     if _open_scopes:
         _open_scopes[-1].append(path)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(frame: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+    """Materialize ``frame`` in a new folder, which is removed on leaving the block."""
+    spark = frame.sparkSession
+    path = _new_folder(spark, "scratch")
+    frame.write.parquet(path, compression=compression)
+    try:
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        Location(spark, path).remove()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the intermediate tables that this process made inside the block.

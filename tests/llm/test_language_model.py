@@ -46,7 +46,7 @@ def test_losses_equal_those_of_plain_models(spark, monkeypatch, targets, max_wor
     target = [(seed, " ".join(prose(seed, 100, 300)).title()) for seed in range(100, 100 + targets)]
     rows = [*odd_rows(), *target[:5], *((n, " ".join(prose(n, 90))) for n in range(200, 260))]
     counts = Counter(word for _, text in target for word in words(text.lower()))
-    vocabulary = {word for word, n in counts.items() if n >= max(2, counts.total() / max_words)}
+    vocabulary = {word for word, n in counts.items() if n >= 2}
     ours, theirs = plain_model(target, vocabulary, 0), plain_model(rows, vocabulary, 1)
     expected = [
         (doc_id, len(words(text)) + 1, ours(text), theirs(text), ours(text) - theirs(text))
@@ -59,6 +59,15 @@ def test_losses_equal_those_of_plain_models(spark, monkeypatch, targets, max_wor
         assert row[:2] == wanted[:2] and row[2:] == pytest.approx(wanted[2:], abs=1e-9)
 
 
+def test_a_word_seen_twice_is_modelled_however_few_words_go_to_the_tasks(spark):
+    target = [(0, "common " * 50 + "scarce word scarce word")]
+    rows = [(1, "scarce word"), (2, "never seen")]
+    plain = plain_model(target, {"common", "scarce", "word"}, 0)
+    found = cross_entropy_difference(frame(spark, rows), frame(spark, target), max_words=2)
+    losses = [row.target_loss for row in sorted(found.collect())]
+    assert losses == pytest.approx([plain(text) for _, text in rows]) and losses[0] < losses[1]
+
+
 def test_badly_labelled_documents_score_worse_than_unlabelled_ones(spark, data_dirs):
     scores = jobs.language_model_scores(spark, data_dirs["medium"])
     labelled = scores.join(jobs.read(spark, data_dirs["medium"], "labels"), "doc_id", "left")

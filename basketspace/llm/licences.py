@@ -4,11 +4,16 @@ Headers and licence files are compared with templates by the cosine of sparse TF
 words and word pairs. A file without a notice of its own inherits from the licence file in its
 nearest ancestor directory. Each distinct passage is scored once and each directory is resolved
 once, however many files share them.
+
+Every line is a passage, alone and with the next. Two upper bounds on the cosine, both derived from
+the templates, spare the shuffle those that cannot match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +24,7 @@ from basketspace.llm.licence_templates import RESERVED, TEMPLATES
 from basketspace.sources.workspace import materialize
 
 MIN_SIMILARITY = 0.5
-# Patterns on lower-case text: a line that may belong to a notice, a licence file's name, a word.
+# Patterns on lower-case text: a line that marks a longer notice, a licence file's name, a word.
 LEGAL_LINE = r"licen[cs]|copyright|rights reserved|permission|redistribut|warrant|unencumbered"
 LICENCE_FILE = r"(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)?"
@@ -41,8 +46,9 @@ def scan_licences(
     can only inherit. A row with a null path neither inherits nor passes anything on.
     """
     files = files.select(document_id(), F.col("path").cast("string").alias("path"), whole_text())
-    passages = materialize(_passages(files))
-    matches = _best_templates(passages, templates, min_similarity)
+    vectors = _template_vectors(files.sparkSession, templates)
+    passages = materialize(_passages(files, _Bounds(vectors, len(templates), min_similarity)))
+    matches = _best_templates(passages, vectors, min_similarity)
     found = passages.drop("passage").join(splittable(matches), "digest")
     found = found.withColumn("match", F.col("match").withField("path", F.col("path")))
     own = materialize(found.groupBy("doc_id", "path").agg(F.min("match").alias("own")))
@@ -77,36 +83,113 @@ def _directory() -> Column:
     return F.filter(folders, lambda name: ~name.isin("", "."))
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Each legal line alone and with the next, the block they span, and a licence file whole."""
-    text, lines, legal = F.col("text"), F.col("lines"), F.col("legal")
-    is_licence_file = _is_licence_file(F.col("path"))
+class _Bounds:
+    """Tells within a row whether a passage can be a notice, from the templates' own terms."""
+
+    def __init__(self, vectors: DataFrame, templates: int, min_similarity: float):
+        # The margin covers the rounding of similarities.
+        self._least, self._zeros = max(min_similarity - 1e-6, 0), [0.0] * templates
+        self._masses, self._gains = defaultdict(self._zeros.copy), defaultdict(self._zeros.copy)
+        self._phrases = set()
+        for term, idf, uses in vectors.collect():
+            for template, _, share in uses:
+                self._masses[max(term.split(), key=len)][template] += share * share
+                self._gains[term][template] = idf * share
+                if " " in term or share > 1 - 1e-9:
+                    self._phrases.add(term)
+
+    def shares_a_phrase(self, terms: Column) -> Column:
+        """Whether one of the terms is a template's word pair, or the only word of a template."""
+        phrases = F.from_json(F.lit(json.dumps(sorted(self._phrases))), "array<string>")
+        return F.arrays_overlap(phrases, terms)
+
+    def covers_a_template(self, words: Column) -> Column:
+        """A squared cosine is at most the template's squared weight on the shared terms.
+
+        That of a word pair is booked on its longer word, without which the pair is not shared.
+        """
+        return self._largest_sum(self._masses, words, lambda _: F.lit(1.0)) >= self._least**2
+
+    def may_match(self, terms: Column) -> Column:
+        """No term weighs less than one, so their number bounds a passage's squared length."""
+
+        def tf(term: Column) -> Column:
+            return 1 + F.log(F.size(terms) - F.size(F.array_remove(terms, term)))
+
+        length = F.sqrt(F.size(F.array_distinct(terms)))
+        return self._largest_sum(self._gains, terms, tf) >= self._least * length
+
+    def _largest_sum(
+        self, table: Mapping[str, list[float]], keys: Column, factor: Callable[[Column], Column]
+    ) -> Column:
+        """The largest element in the weighted sum of the table's rows for the distinct ``keys``."""
+        # Short keys are the most common, and the search is linear.
+        ordered = sorted(table, key=len)
+        known = F.from_json(F.lit(json.dumps(ordered)), "array<string>")
+        rows = F.from_json(F.lit(json.dumps([table[k] for k in ordered])), "array<array<double>>")
+
+        def entry(key: Column) -> Column:
+            row = F.get(rows, F.array_position(known, key).cast("int") - 1)
+            return F.struct(row.alias("row"), factor(key).alias("factor"))
+
+        def add(sums: Column, found: Column) -> Column:
+            return F.zip_with(sums, found["row"], lambda a, b: a + b * found["factor"])
+
+        entries = F.transform(F.array_intersect(known, keys), entry)
+        return F.array_max(F.aggregate(entries, F.lit(self._zeros), add))
+
+
+def _passages(files: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Each line alone and with the next, the block of legal lines, and a licence file whole."""
+    text, lines, words = F.col("text"), F.col("lines"), F.col("words")
+    legal, starts = F.col("legal"), F.col("starts")
     numbers = F.transform(lines, lambda line, number: F.when(line.rlike(LEGAL_LINE), number))
     first, last = F.array_min(legal), F.array_max(legal)
+
+    def start(_: Column, at: Column) -> Column:
+        return F.when(bounds.covers_a_template(F.flatten(F.slice(words, at + 1, 2))), at)
+
     passages = F.concat(
-        F.transform(legal, lambda number: lines[number]),
-        F.transform(legal, lambda at: F.concat_ws(" ", lines[at], F.get(lines, at + 1))),
+        F.transform(starts, lambda number: lines[number]),
+        F.transform(starts, lambda at: F.concat_ws(" ", lines[at], F.get(lines, at + 1))),
         F.array(F.array_join(F.slice(lines, first + 1, last - first + 2), " ")),
-        F.array(F.when(is_licence_file, text)),
+        F.array(F.when(_is_licence_file(F.col("path")), text)),
     )
+    # Binding words and terms to variables keeps the filter from deriving them anew for each use.
+    terms = F.transform(F.array(_words(F.col("col"))), _terms)
+    # Lone words need a legal context: a line with only the German "mit" grants no MIT licence.
+    in_context = _is_licence_file(F.col("path")) | F.col("col").rlike(LEGAL_LINE)
+
+    def is_notice(terms: Column) -> Column:
+        return (in_context | bounds.shares_a_phrase(terms)) & bounds.may_match(terms)
+
     return (
         files.withColumn("text", F.lower(text))
-        .where(is_licence_file | text.rlike(LEGAL_LINE))
         .withColumn("lines", F.split(text, "\n"))
+        .withColumn("words", F.transform(lines, _words))
         .withColumn("legal", F.array_compact(numbers))
+        .withColumn("starts", F.array_compact(F.transform(words, start)))
         .select("doc_id", "path", F.explode(F.array_distinct(F.array_compact(passages))))
+        .where(F.exists(terms, is_notice))
         .select("doc_id", "path", F.col("col").alias("passage"), F.sha1("col").alias("digest"))
     )
 
 
+def _words(passage: Column) -> Column:
+    spelled = F.regexp_replace(F.regexp_replace(passage, "licence", "license"), r"\.0\b", "")
+    return F.regexp_extract_all(spelled, F.lit(WORD), 0)
+
+
+def _terms(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and word pair in each lower-case ``passage``."""
-    spelled = F.regexp_replace(F.regexp_replace("passage", "licence", "license"), r"\.0\b", "")
-    words = F.col("words")
-    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
     return (
-        passages.select(*keys, F.regexp_extract_all(spelled, F.lit(WORD), 0).alias("words"))
-        .select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
+        passages.select(*keys, _words(F.col("passage")).alias("words"))
+        .select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
         .groupBy(*keys, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
@@ -131,14 +214,11 @@ def _unit_weights(terms: DataFrame, key: str) -> DataFrame:
     return terms.withColumn("weight", weight / length)
 
 
-def _best_templates(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> DataFrame:
+def _best_templates(passages: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
     """The best ``match`` for each ``digest``, as a struct in which better ones sort first."""
     distinct = passages.select("digest", "passage").dropDuplicates(["digest"])
     # The vectors stem from the argument alone, so their size does not depend on the data.
-    vectors = F.broadcast(_template_vectors(passages.sparkSession, templates))
-    terms = _term_frequencies(distinct, "digest").join(vectors, "term", "left")
+    terms = _term_frequencies(distinct, "digest").join(F.broadcast(vectors), "term", "left")
     products = _unit_weights(terms, "digest").select("digest", "weight", F.inline("uses"))
     cosine = F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("similarity")
     cosines = products.groupBy("digest", "template", "licence").agg(cosine)

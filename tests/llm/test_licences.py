@@ -53,6 +53,21 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_ancestor(spark):
     assert bag(found, "doc_id", "path", "licence", "licence_path", "origin") == expected
 
 
+def test_a_notice_needs_no_legal_word(spark):
+    # The files are made up for the test.
+    cases = [
+        ("LICENSE", HEADERS["MIT"], "MIT", "licence_file"),
+        ("a", "A photo\nCC BY-NC 4.0", "CC-BY-NC-4.0", "header"),
+        ("b", "Released under CC0 1.0 Universal\nA table", "CC0-1.0", "header"),
+        ("c", "Creative Commons\nAttribution-ShareAlike 4.0", "CC-BY-SA-4.0", "header"),
+        ("d", "Sent by the 4 of us, with a cc to the office.", "MIT", "inherited"),
+        ("e", "Kommst du\nmit?", "MIT", "inherited"),
+    ]
+    found = scan_licences(files(spark, [(0, *case[:2]) for case in cases]))
+    expected = Counter((case[0], *case[2:]) for case in cases)
+    assert bag(found, "path", "licence", "origin") == expected
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors_and_ties_go_by_name(spark):
     templates = [("B", "license one"), ("A", "license one"), ("C", "license two")]
     rows = [(1, "LICENSE", "License one one"), (2, "deep/down/x", "")]

@@ -1,8 +1,9 @@
 """k-medoids for many groups side by side, with every model kept as rows of a table.
 
-The members of a group's summary are its candidates and give its first medoids. Every swap of a
-medoid for a candidate is then priced on all of the group's points, shard by shard, and the best one
-is made while it pays.
+The members of a group's summary are its first candidates and give its first medoids. Every other
+site is screened against the summary, and the best join the candidates. Every swap of a medoid for a
+candidate is then priced on all of the group's points, shard by shard, and the best one is made
+while it pays. A group whose medoids have changed is screened again.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.metrics import nearest
+from basketspace.functions.metrics import nearest, smallest
 from basketspace.functions.swaps import WORTHWHILE_GAIN, Standing, choose_medoids
+from basketspace.operators.medoids import CHALLENGERS_PER_MEDOID
+from basketspace.operators.ranking import top_per_group
 from basketspace.operators.summaries import SUMMARY_SIZE, Metrics, PointGroups, metric_of
 from basketspace.operators.tasks import (
     Arrays,
@@ -37,12 +40,15 @@ def site_clusters(groups: PointGroups, count: int) -> DataFrame:
     candidates = materialize(map_groups(groups.summary, ["group"], start, schema))
     # A small group is its own summary, so it has been priced on all of its points already.
     unsettled = groups.sizes.where(F.col("size") > SUMMARY_SIZE)
-    while not (swaps := materialize(_best_swaps(groups, candidates, unsettled))).isEmpty():
-        stays = F.col("is_medoid") & ~F.col("id").eqNullSafe(F.col("leaves"))
-        swapped = candidates.join(swaps, "group", "left")
-        swapped = swapped.withColumn("is_medoid", stays | F.col("id").eqNullSafe(F.col("joins")))
-        candidates = materialize(swapped.select(*candidates.columns))
+    while not unsettled.isEmpty():
+        challengers = _challengers(groups, candidates, unsettled)
+        candidates = materialize(candidates.unionByName(challengers))
+        swaps = materialize(_best_swaps(groups, candidates, unsettled))
         unsettled = groups.sizes.join(swaps, "group", "left_semi")
+        while not swaps.isEmpty():
+            candidates = materialize(_swapped(candidates, swaps))
+            swapping = groups.sizes.join(swaps, "group", "left_semi")
+            swaps = materialize(_best_swaps(groups, candidates, swapping))
     medoids, assign = candidates.where("is_medoid"), partial(_assign, metrics)
     return apply_group_models(groups.sites, medoids, groups.sizes, "id", assign, _CLUSTERS)
 
@@ -54,6 +60,41 @@ def _first_medoids(metrics: Metrics, count: int, summary: pa.Table) -> Arrays:
     return columns_of(summary) | {"is_medoid": np.isin(np.arange(len(summary)), chosen)}
 
 
+def _challengers(groups: PointGroups, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
+    """New candidates: the best few of all other sites as a replacement for each medoid."""
+    screen = partial(_screen, groups.metrics)
+    schema = f"{schema_of(groups.sites)}, leaves bigint, score float"
+    found = apply_group_models(groups.sites, candidates, sizes, "id", screen, schema)
+    keys, order = ["group", "leaves"], ["score", "id"]
+    best = top_per_group(found, keys, order, CHALLENGERS_PER_MEDOID, "rank").dropDuplicates(["id"])
+    # Without weight, a challenger leaves the summary as it is.
+    best = best.withColumns({"weight": F.lit(0.0), "is_medoid": F.lit(False)})
+    return best.select(*candidates.columns)
+
+
+def _screen(metrics: Metrics, rows: pa.Table, candidates: pa.Table) -> Arrays:
+    """For each medoid, the sites of a shard with which in its place the summary costs least."""
+    metric = metric_of(rows, metrics)
+    rows, candidates = rows.sort_by("id"), candidates.sort_by("id")
+    medoids, weights = candidates.filter(candidates["is_medoid"]), candidates["weight"].to_numpy()
+    summary = metric.points_of(candidates.filter(weights > 0))
+    standing = Standing(metric.distances(metric.points_of(medoids), summary), weights[weights > 0])
+    costs = standing.costs_after_swap(metric.distances(metric.points_of(rows), summary))
+    is_new = ~np.isin(rows["id"].to_numpy(), candidates["id"].to_numpy())
+    scores = np.ascontiguousarray(np.where(is_new, costs.T, np.inf), np.float32)
+    best = smallest(scores, CHALLENGERS_PER_MEDOID)
+    places, sites = np.nonzero(is_new[best])[0], best[is_new[best]]
+    found = {"leaves": medoids["id"].take(places), "score": scores[places, sites]}
+    return columns_of(rows.take(sites)) | found
+
+
+def _swapped(candidates: DataFrame, swaps: DataFrame) -> DataFrame:
+    stays = F.col("is_medoid") & ~F.col("id").eqNullSafe(F.col("leaves"))
+    swapped = candidates.join(swaps, "group", "left")
+    swapped = swapped.withColumn("is_medoid", stays | F.col("id").eqNullSafe(F.col("joins")))
+    return swapped.select(*candidates.columns)
+
+
 def _best_swaps(groups: PointGroups, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
     """The site that ``joins`` and the one that ``leaves`` the medoids, where that pays."""
     price = partial(_price_swaps, groups.metrics)

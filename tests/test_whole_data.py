@@ -57,6 +57,20 @@ def test_swaps_priced_on_all_rows_mend_a_poor_start(spark, monkeypatch):
     assert clusters.where("cluster = id div 1000").count() == 3000
 
 
+def test_a_medoid_outside_the_summary_is_found(spark, monkeypatch):
+    # The best medoid of a ring is the one point at its centre, which the summary lacks.
+    vec = "if(id = 1234, array(0D, 0D), array(cos(id), sin(id))) as vec"
+    points = spark.range(3000).selectExpr("0L as group", "id", "'plain' as metric", vec)
+    groups = PointGroups(points, {"plain": Euclidean()})
+    groups.summary = groups.summary.where("id != 1234")
+
+    def name_the_medoid(_, rows, medoids):
+        return {"id": rows["id"], "cluster": medoids["id"].to_pylist() * len(rows)}
+
+    monkeypatch.setattr(group_medoids, "_assign", name_the_medoid)
+    assert group_medoids.site_clusters(groups, 1).where("cluster = 1234").count() == 3000
+
+
 def test_the_mesh_repels_nearly_as_all_pairs_do():
     positions = np.random.default_rng(0).normal(0, 4, 2000).astype(np.float32).view(np.complex64)
     gaps = positions[:, None] - positions

@@ -1,42 +1,48 @@
 """All pairs of purchase sets above a Jaccard similarity, without comparing all pairs.
 
-Equal sets are searched once. Each distinct set is entered into a few *buckets*, chosen so that
-similar sets meet in one and others rarely do. Sets that meet are screened by size and by a
-bitmap inside the join (Sandes, Teodoro and Melo 2020), and only those that pass are compared in
-full. No bucket is dropped or capped; a large one is spread over tasks.
+Equal sets are searched once. Each distinct set is sent to a few *cells*, chosen so that similar
+sets meet in one. Their number depends on the set alone, so the shuffle grows like the input.
+Neighbouring cells form a group, within which a task divides crowded buckets and compares the sets.
+No cell is dropped or capped; a large one is cut into slices that meet pairwise in separate tasks.
+
+Sets travel as ranks of products. Like a set, the ranking is bounded by the assortment.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketspace.functions.batches import SetRows, to_lists
+from basketspace.functions.batches import SetRows, ranges
 from basketspace.functions.keys import content_key
 from basketspace.functions.minhash import min_hashes
+from basketspace.functions.prefixes import Links, PrefixSearch, Threshold, steps
 from basketspace.functions.skew import every_shard, shard_of, splittable
-from basketspace.operators.tasks import Arrays, batch_column, spread
+from basketspace.operators.tasks import Arrays, fold_batches, map_batches, spread
 from basketspace.sources.workspace import materialize
 
-BITMAP_WORDS = 4
-# Hosts of one bucket that a task joins.
+# Customers with equal sets that a task pairs with others.
 HOSTS_PER_SHARD = 512
-# Screening this many meetings costs about as much as shuffling one more entry.
-MEETINGS_PER_ENTRY = 64
-MAX_KEY_LENGTH = 3
+# Entries that fill a group; a slice of a larger one holds at most twice as many.
+ENTRIES_PER_GROUP = 1 << 16
+# Screening this many meetings costs about as much as sorting one more entry.
+MEETINGS_PER_ENTRY = 4
+MAX_KEY_LENGTH = 4
 # The chance that MinHash buckets miss a pair that lies exactly on the threshold.
 MISS_CHANCE = 0.03
+BAND_LENGTH = 3
+BAND_CELLS = 1 << 17
 
-# Keeps float noise in a product of threshold and size from moving an integer bound.
-_SLACK = 1e-9
-_BITMAP = [f"bits_{word}" for word in range(BITMAP_WORDS)]
+_ENTRIES = "part int, slices int, bucket int, set_id bigint, size int, tail binary"
+_OVERLAPS = "set_a bigint, set_b bigint, sizes bigint, shared bigint"
 
 
 @dataclass(frozen=True)
@@ -96,7 +102,7 @@ def exact_lookalikes(
     With ``list_everyone``, the smaller sets are among the members too, though they have no links.
     """
     sets = sets if list_everyone else sets.where(F.size("items") >= min_size)
-    return _search(sets, similarity, min_size, lambda s: _prefix_entries(s, similarity, min_size))
+    return _search(sets, min_size, lambda s: _ByPrefix(s, Threshold(similarity, min_size)))
 
 
 def approximate_lookalikes(
@@ -104,12 +110,10 @@ def approximate_lookalikes(
 ) -> Lookalikes:
     """Nearly all of those pairs and no others, from MinHash bands instead of product counts."""
     sets = sets.where(F.size("items") >= min_size)
-    return _search(sets, similarity, min_size, lambda s: _band_entries(s, similarity, seed))
+    return _search(sets, min_size, lambda s: _ByBand(s, Threshold(similarity, min_size), seed))
 
 
-def _search(
-    sets: DataFrame, similarity: float, min_size: int, enter: Callable[[DataFrame], DataFrame]
-) -> Lookalikes:
+def _search(sets: DataFrame, min_size: int, route: Callable[[DataFrame], _Routing]) -> Lookalikes:
     keyed = sets.withColumn("key", content_key("items"))
     firsts = keyed.groupBy("key").agg(F.min("user_id").alias("set_id"))
     is_first = F.col("user_id") == F.col("set_id")
@@ -117,148 +121,157 @@ def _search(
         keyed.join(splittable(firsts), "key")
         .select("user_id", "set_id", F.size("items").alias("size"), "items")
         .withColumn("items", F.when(is_first, F.col("items")))
-        .withColumns({name: _bitmap_word(word) for word, name in enumerate(_BITMAP)})
     )
-    distinct = members.where(is_first & (F.col("size") >= min_size)).drop("user_id")
-    links = _verify(_screened_meetings(enter(distinct), similarity), distinct, similarity)
-    return Lookalikes(members.select("user_id", "set_id", "size"), links)
+    distinct = members.where(is_first & (F.col("size") >= min_size)).select("set_id", "items")
+    return Lookalikes(members.drop("items"), _links(distinct, route(distinct)))
 
 
-def _bitmap_word(word: int) -> Column:
-    """64 bits of a set's bitmap, in which each product flips the bit that its hash names.
+class _Routing(ABC):
+    """A way to choose the cells of a set, out of ``cells``, and to search a range of them."""
 
-    Two bitmaps differ in at most as many bits as the sets differ in products.
-    """
-    bit = f"pmod(hash(item), {64 * BITMAP_WORDS})"
-    flip = f"if({bit} div 64 = {word}, shiftleft(1L, {bit}), 0L)"
-    return F.expr(f"aggregate(items, 0L, (bits, item) -> bits ^ {flip})")
+    cells: int
 
+    def __init__(self, sets: DataFrame, threshold: Threshold):
+        buyers = sets.select(F.explode("items").alias("item")).groupBy("item").count().toArrow()
+        by_rarity = buyers.sort_by([("count", "ascending"), ("item", "ascending")])
+        self.products, self.threshold = by_rarity["item"].to_numpy(), threshold
+        self.rank_type = np.min_scalar_type(len(self.products))
 
-def _prefix_entries(sets: DataFrame, similarity: float, min_size: int) -> DataFrame:
-    """Entries under which every similar pair is sure to meet (Bayardo, Ma and Srikant 2007).
+    def prepare(self, sets: DataFrame) -> DataFrame:
+        """``sets`` with all the columns that :meth:`enter` reads."""
+        return sets
 
-    With products ordered from rare to popular, a set that may miss ``spare`` of a partner's
-    products has its n-th shared product among its first ``spare + n``. So a bucket is keyed by
-    a size class and a possible first shared product. Where a bucket is so crowded that it pays,
-    its key is lengthened by a possible second shared product, and then a third.
-    """
-    cells = sets.select("set_id", F.explode("items").alias("item"))
-    rarity = splittable(cells.groupBy("item").agg(F.count("*").alias("buyers")))
-    by_rarity = F.sort_array(F.collect_list(F.struct("buyers", "item")))["item"].alias("by_rarity")
-    ordered = materialize(cells.join(rarity, "item").groupBy("set_id").agg(by_rarity))
-    fewest_shared = math.ceil(2 * similarity / (1 + similarity) * min_size - _SLACK)
-    longest = min(MAX_KEY_LENGTH, fewest_shared)
-
-    entries, settled = _size_class_entries(sets, similarity, min_size), []
-    for length in range(1, longest + 1):
-        following = F.slice("by_rarity", F.col("used") + 1, F.col("spare") + length - F.col("used"))
-        entries = materialize(
-            entries.join(ordered, "set_id")
-            .select(*entries.columns, F.posexplode(following).alias("skipped", "item"))
-            .withColumn("bucket", F.xxhash64("bucket", "item"))
-            .withColumn("used", F.col("used") + F.col("skipped") + 1)
-            .drop("skipped", "item")
-        )
-        meetings = F.count_if("is_host") * F.count_if("is_guest")
-        growth = F.sum(F.col("spare") + length + 1 - F.col("used"))
-        crowded = F.lit(length < longest) & (meetings > MEETINGS_PER_ENTRY * growth)
-        buckets = materialize(_live_buckets(entries, crowded.alias("crowded")))
-        settled.append(entries.join(buckets.where("not crowded").drop("crowded"), "bucket"))
-        if buckets.where("crowded").isEmpty():
-            break
-        entries = entries.join(buckets.where("crowded"), "bucket", "left_semi")
-    return reduce(DataFrame.unionByName, settled)
+    def ranked(self, batch: pa.RecordBatch) -> SetRows:
+        """Each set as the ascending ranks of its products, the rarest being 0."""
+        sets = SetRows.from_arrow(batch["items"])
+        ranks = pc.index_in(sets.items, pa.array(self.products)).to_numpy()
+        shifts = sets.owners * len(self.products)
+        return SetRows(sets.offsets, (np.sort(shifts + ranks) - shifts).astype(self.rank_type))
 
+    @abstractmethod
+    def enter(self, batch: pa.RecordBatch, sets: SetRows) -> np.ndarray:
+        """The row, cell and bucket of each entry, and how many leading products it can omit."""
 
-def _size_class_entries(sets: DataFrame, similarity: float, min_size: int) -> DataFrame:
-    """Each set as a *host* in its own size class, and as a *guest* in those of smaller partners.
+    @abstractmethod
+    def search(self, search: PrefixSearch, buckets: np.ndarray, end: int) -> Links:
+        """The links of a group whose cells lie below ``end``."""
 
-    Class ``c`` holds the sizes from ``min_size * 2**c`` up to twice that.
-    """
 
-    def size_class(size: Column) -> Column:
-        return F.length(F.bin(F.floor(size / min_size))) - 1
-
-    def entry(frame: DataFrame, partner_size: Column, is_host: bool) -> DataFrame:
-        overlap = F.ceil(similarity / (1 + similarity) * (size + partner_size) - _SLACK)
-        return frame.select(
-            "set_id",
-            "size",
-            *_BITMAP,
-            F.col("class").cast("bigint").alias("bucket"),
-            F.lit(is_host).alias("is_host"),
-            F.lit(not is_host).alias("is_guest"),
-            (size - overlap).cast("int").alias("spare"),
-            F.lit(0).alias("used"),
-        )
+class _ByPrefix(_Routing):
+    """A cell for each product that could be the rarest one shared, so that no pair is missed."""
 
-    size = F.col("size")
-    smallest_partner = F.greatest(F.ceil(similarity * size - _SLACK), F.lit(min_size))
-    classes = F.sequence(size_class(smallest_partner), size_class(size))
-    class_start = F.pow(F.lit(2), "class") * min_size
-    hosts = entry(sets.withColumn("class", size_class(size)), size, is_host=True)
-    visiting = sets.withColumn("class", F.explode(classes))
-    guests = entry(visiting, F.greatest(smallest_partner, class_start), is_host=False)
-    return hosts.unionByName(guests)
-
-
-def _band_entries(sets: DataFrame, similarity: float, seed: int) -> DataFrame:
-    """Entries by bands of MinHash values; more sets get longer bands, to keep buckets small."""
-    length = 3 + max(0, round(math.log(max(sets.count(), 1) / 1e6, 30)))
-    bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-min(similarity**length, 0.999)))
-
-    def sign(hashed_items: pa.Array) -> Arrays:
-        values = min_hashes(SetRows.from_arrow(hashed_items), bands * length, seed)
-        return {"buckets": to_lists(values.reshape(-1, bands, length).sum(axis=2).view(np.int64))}
-
-    hashed_items = F.transform("items", lambda item: F.xxhash64(item))
-    entries = materialize(
-        sets.withColumn("signed", batch_column(sign, "buckets array<bigint>", hashed_items))
-        .select("set_id", "size", *_BITMAP, "signed.buckets")
-    ).select("set_id", "size", *_BITMAP, F.explode("buckets").alias("bucket"))
-    entries = entries.withColumns({"is_host": F.lit(True), "is_guest": F.lit(True)})
-    return entries.join(materialize(_live_buckets(entries)), "bucket")
-
-
-def _live_buckets(entries: DataFrame, *more: Column) -> DataFrame:
-    """The buckets in which two different sets can meet, with their number of ``hosts``."""
-    can_meet = F.bool_or("is_host") & F.bool_or("is_guest") & (F.min("set_id") < F.max("set_id"))
-    counts = [F.count_if("is_host").alias("hosts"), can_meet.alias("live"), *more]
-    return entries.groupBy("bucket").agg(*counts).where("live").drop("live")
-
-
-def _screened_meetings(entries: DataFrame, similarity: float) -> DataFrame:
-    """The distinct pairs of a host and a larger guest that could be similar."""
-
-    def side(role: str, shard: Column, suffix: str) -> DataFrame:
-        own = (F.col(name).alias(f"{name}_{suffix}") for name in ("size", *_BITMAP))
-        keys = ["bucket", shard.alias("shard"), F.col("set_id").alias(f"set_{suffix}")]
-        return entries.where(role).select(*keys, *own)
-
-    hosts = side("is_host", shard_of("set_id", F.col("hosts"), HOSTS_PER_SHARD), "a")
-    guests = side("is_guest", every_shard(F.col("hosts"), HOSTS_PER_SHARD), "b")
-    small, large = F.col("size_a"), F.col("size_b")
-    in_order = (small < large) | ((small == large) & (F.col("set_a") < F.col("set_b")))
-    differing = F.expr(" + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _BITMAP))
-    return (
-        # The entries are exploded rows, whose size Spark underestimates: rule out a broadcast.
-        guests.join(hosts.hint("merge"), ["bucket", "shard"])
-        .where(differing <= (1 - similarity) / (1 + similarity) * (small + large) + _SLACK)
-        .where(in_order & (small >= similarity * large - _SLACK))
-        .select("set_a", "set_b")
-        .distinct()
-    )
+    @property
+    def cells(self) -> int:
+        return len(self.products)
+
+    def enter(self, batch: pa.RecordBatch, sets: SetRows) -> np.ndarray:
+        places = ranges(sets.offsets[:-1], self.threshold.prefix(sets.sizes))
+        rows, cells = sets.owners[places], sets.items[places]
+        return np.stack([rows, cells, np.zeros_like(rows), places - sets.offsets[rows]])
+
+    def search(self, search: PrefixSearch, buckets: np.ndarray, end: int) -> Links:
+        return search.starting_below(end)
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    for side in "ab":
-        items = sets.select("set_id", "items").toDF(f"set_{side}", f"items_{side}")
-        candidates = candidates.join(items, f"set_{side}")
-    shared = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
-    either = F.size("items_a") + F.size("items_b") - F.col("shared_products")
+class _ByBand(_Routing):
+    """A cell and a bucket within it for each band of MinHash values."""
+
+    cells = BAND_CELLS
+
+    def __init__(self, sets: DataFrame, threshold: Threshold, seed: int):
+        super().__init__(sets, threshold)
+        hit = min(threshold.similarity**BAND_LENGTH, 0.999)
+        self.bands, self.seed = math.ceil(math.log(MISS_CHANCE) / math.log1p(-hit)), seed
+
+    def prepare(self, sets: DataFrame) -> DataFrame:
+        return sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item)))
+
+    def enter(self, batch: pa.RecordBatch, sets: SetRows) -> np.ndarray:
+        hashes = SetRows.from_arrow(batch["hashes"])
+        values = min_hashes(hashes, self.bands * BAND_LENGTH, self.seed)
+        keys = values.reshape(-1, BAND_LENGTH).sum(axis=1).view(np.int64)
+        rows, buckets = np.repeat(np.arange(len(sets)), self.bands), (keys >> 24).astype(np.int32)
+        return np.stack([rows, keys % self.cells, buckets, np.zeros_like(rows)])
+
+    def search(self, search: PrefixSearch, buckets: np.ndarray, end: int) -> Links:
+        return search.within(buckets)
+
+
+def _links(sets: DataFrame, routing: _Routing) -> DataFrame:
+    """The similar pairs among the stored distinct ``sets`` that share a cell and a bucket."""
+    sets, tuning = routing.prepare(sets), (MAX_KEY_LENGTH, MEETINGS_PER_ENTRY)
+    ends, slices = _parts(sets, routing)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.concat_batches(list(batches))
+        group = group.sort_by([("size", "ascending"), ("set_id", "ascending")])
+        ids, sizes = group["set_id"].to_numpy(), group["size"].to_numpy().astype(np.int64)
+        tails = _unpack(group["tail"], routing.rank_type)
+        search = PrefixSearch(tails, sizes, routing.threshold, *tuning)
+        end = ends[group["part"][0].as_py()]
+        for a, b, shared in routing.search(search, group["bucket"].to_numpy(), end):
+            pairs = {"set_a": ids[a], "set_b": ids[b]}
+            yield pa.record_batch(pairs | {"sizes": sizes[a] + sizes[b], "shared": shared})
+
+    keys, shared = ["part", "slices"], F.max("shared")
+    groups = spread(_entries(sets, routing, ends, slices), keys).groupBy(*keys)
+    # The group of a pair's rarest shared product sees all of its overlap; others may see less.
     return (
-        candidates.withColumn("shared_products", shared)
-        .where(F.col("shared_products") >= similarity * either - _SLACK)
-        .withColumn("distance", 1 - F.col("shared_products") / either)
-        .select("set_a", "set_b", "shared_products", "distance")
+        groups.applyInArrow(compare, _OVERLAPS)
+        .groupBy("set_a", "set_b")
+        .agg(shared, 1 - shared / (F.max("sizes") - shared))
+        .toDF("set_a", "set_b", "shared_products", "distance")
     )
+
+
+def _parts(sets: DataFrame, routing: _Routing) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of cells with about equally many entries: the end and the slices of each."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(routing.enter(batch, routing.ranked(batch))[1], minlength=routing.cells)
+
+    loads = fold_batches(sets, count, np.add)
+    loads = np.zeros(1, np.int64) if loads is None else loads
+    starts = [part.start for part in steps(loads, ENTRIES_PER_GROUP)]
+    slices = np.add.reduceat(loads, starts) // (2 * ENTRIES_PER_GROUP) + 1
+    return np.array([*starts[1:], len(loads)]), slices
+
+
+def _entries(sets: DataFrame, routing: _Routing, ends: np.ndarray, slices: np.ndarray) -> DataFrame:
+    """Each set once per part and bucket, for every pair of slices that its own slice is in."""
+
+    def send(batch: pa.RecordBatch) -> Iterator[Arrays]:
+        ranked, ids = routing.ranked(batch), batch["set_id"].to_numpy()
+        entries = routing.enter(batch, ranked)
+        entries[1] = np.searchsorted(ends, entries[1], side="right")
+        entries = entries[:, np.diff(entries[:3], prepend=-1).any(axis=0)]
+        counts = slices[entries[1]]
+        for step in steps(counts * ranked.sizes[entries[0]]):
+            rows, parts, buckets, omitted = np.repeat(entries[:, step], counts[step], axis=1)
+            own = batch["lot"].to_numpy()[rows] % slices[parts]
+            other = ranges(np.zeros_like(counts[step]), counts[step])
+            lengths = ranked.sizes[rows] - omitted
+            tails = ranked.items[ranges(ranked.offsets[rows] + omitted, lengths)]
+            yield {
+                "part": parts,
+                "slices": np.minimum(own, other) * slices[parts] + np.maximum(own, other),
+                "bucket": buckets,
+                "set_id": ids[rows],
+                "size": ranked.sizes[rows],
+                "tail": _pack(tails, lengths),
+            }
+
+    return map_batches(sets.withColumn("lot", F.xxhash64("set_id")), send, _ENTRIES)
+
+
+def _pack(ranks: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = (np.append(0, np.cumsum(lengths)) * ranks.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ranks)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def _unpack(tails: pa.Array, rank_type: np.dtype) -> SetRows:
+    """The reverse of :func:`_pack`, for an array that is not a slice of another."""
+    offsets = np.append(0, np.cumsum(pc.binary_length(tails).to_numpy())) // rank_type.itemsize
+    ranks = np.frombuffer(tails.buffers()[2], rank_type, offsets[-1])
+    return SetRows(offsets, ranks.astype(np.int64))

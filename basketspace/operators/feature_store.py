@@ -25,7 +25,8 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
         self.names = names
-        activity = self._activity_of(spark.createDataFrame([], FACTS_SCHEMA), batch=0)
+        activity = customer_activity(spark.createDataFrame([], FACTS_SCHEMA), names)
+        activity = activity.withColumn("batch", F.lit(0))
         features = self._features_of(activity, batch=0)
         self._activity = VersionedTable(
             spark, f"{folder}/activity", activity.schema, bucket_by="user_id"
@@ -38,10 +39,14 @@ class FeatureStore:
         The caller numbers the batches upwards. One that has been applied in this ``version`` is not
         applied again. Another version replaces it; the caller then renews all later batches too.
         """
+        self.apply_activity(customer_activity(facts, self.names), batch, version)
+
+    def apply_activity(self, activity: DataFrame, batch: int, version: str = "") -> None:
+        """:meth:`apply` for a batch whose activity is already at hand."""
         applied = self._activity.mark(batch, f"APPLIED_{version}")
         if applied.exists() and self._features.has_batch(batch):
             return
-        activity = self._activity.write(self._activity_of(facts, batch), batch)
+        activity = self._activity.write(activity.withColumn("batch", F.lit(batch)), batch)
         if not self._activity.is_empty(before=batch):
             earlier = self._activity.look_up(activity, before=batch)
             first_seen = F.min("batch").alias("batch")
@@ -67,9 +72,6 @@ class FeatureStore:
         rows = self._features.read(before=batch + 1)
         return rows.select("user_id", *self.names, change_kind.alias("change_kind"))
 
-    def _activity_of(self, facts: DataFrame, batch: int) -> DataFrame:
-        return customer_activity(facts, self.names).withColumn("batch", F.lit(batch))
-
     def _features_of(self, activity: DataFrame, batch: int) -> DataFrame:
         features = features_of(activity, self.names, F.min("batch").alias("first_batch"))
         return features.withColumn("last_batch", F.lit(batch))

@@ -33,10 +33,10 @@ def refresh_customer_features(
     """
     run = Run(spark, data_dir, settings)
     store = FeatureStore(spark, run.output.path("feature_store"), settings.features)
-    old, new = (features.shop_facts(run.shop, [label]) for label in (HISTORY, NEWEST))
+    old, new = features.activity_by_label(run.shop, settings.features, [HISTORY, NEWEST])
     base, batch = concurrently(spark, lambda: content_version(old), lambda: content_version(new))
-    store.apply(old, batch=0, version=base)
-    store.apply(new, batch=1, version=f"{base}_{batch}")
+    store.apply_activity(old, batch=0, version=base)
+    store.apply_activity(new, batch=1, version=f"{base}_{batch}")
     return store.after(batch=1)
 
 

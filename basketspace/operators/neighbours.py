@@ -44,7 +44,7 @@ VISITS_PER_SHARD = 16_384
 
 # Distances that round alike may differ by this much.
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
-_SITE_SCHEMA = "cell string, key string, ids array<bigint>, vec array<double>, radius double"
+_SITE_SCHEMA = "cell string, key binary, ids array<bigint>, vec array<double>, radius double"
 _EUCLIDEAN = Euclidean()
 
 
@@ -75,7 +75,7 @@ def nearest_neighbours(
     sites, levels = _build_index(_sites(keyed, wanted), wanted, recall, seed)
 
     search = partial(_search_cell, wanted=wanted)
-    schema = "key string, neighbour_id bigint, distance double"
+    schema = "key binary, neighbour_id bigint, distance double"
     if levels:
         visits = _visits(sites, levels, wanted).drop("ids")
         # A cell is small, but any number of sites may visit it; they are served in shards.
@@ -188,7 +188,8 @@ def _descend(sites: DataFrame, level: _Level, follow_radius: bool) -> DataFrame:
             rows, children = np.nonzero(gaps <= radii[:, None])
             shard = shard.take(rows)
         elif np.array_equal(pivots[0], pivots[-1]):
-            children = pd.util.hash_array(shard["key"].to_numpy() + split["cell"][0].as_py()) % 2
+            salted = [f"{key}{split['cell'][0]}" for key in shard["key"].to_pylist()]
+            children = pd.util.hash_array(np.array(salted, object)) % 2
         names = pa.array([f"{split['cell'][0]}/{child}" for child in range(len(pivots))])
         return {name: shard[name] for name in shard.column_names} | {"cell": names.take(children)}
 

@@ -98,26 +98,59 @@ class _Bounds:
                 if " " in term or share > 1 - 1e-9:
                     self._phrases.add(term)
 
+    def key_words(self) -> list[str]:
+        """Words without which no template is covered: all others together weigh too little.
+
+        Short words are the most common, so they are the first to be left out.
+        """
+        left_out, needed = self._zeros, []
+        for word in sorted(self._masses, key=lambda word: (len(word), word)):
+            sums = [a + b for a, b in zip(left_out, self._masses[word])]
+            if max(sums) < self._least**2:
+                left_out = sums
+            else:
+                needed.append(word)
+        return needed
+
     def shares_a_phrase(self, terms: Column) -> Column:
         """Whether one of the terms is a template's word pair, or the only word of a template."""
-        phrases = F.from_json(F.lit(json.dumps(sorted(self._phrases))), "array<string>")
-        return F.arrays_overlap(phrases, terms)
+        return F.exists(terms, lambda term: term.isin(sorted(self._phrases)))
 
     def covers_a_template(self, words: Column) -> Column:
         """A squared cosine is at most the template's squared weight on the shared terms.
 
         That of a word pair is booked on its longer word, without which the pair is not shared.
         """
-        return self._largest_sum(self._masses, words, lambda _: F.lit(1.0)) >= self._least**2
+        if not self._least:
+            return F.lit(True)
+        mass = self._largest_sum(self._masses, words, lambda _: F.lit(1.0))
+        return F.exists(words, lambda word: word.isin(self.key_words())) & (mass >= self._least**2)
 
-    def may_match(self, terms: Column) -> Column:
-        """No term weighs less than one, so their number bounds a passage's squared length."""
+    def telling_words(self, line: Column) -> Column:
+        """The distinct words of a line that count towards :meth:`covers_a_template`."""
+        return F.array_distinct(F.filter(_words(line), lambda word: word.isin(list(self._masses))))
+
+    def known_terms(self, words: Column) -> Column:
+        """The words and word pairs that some template has, without forming all other pairs."""
+        known = list(self._gains)
+        firsts = sorted({term.split()[0] for term in known if " " in term})
+
+        def pair(word: Column, at: Column) -> Column:
+            return F.when(word.isin(firsts), F.concat(word, F.lit(" "), F.get(words, at + 1)))
+
+        return F.filter(F.concat(words, F.transform(words, pair)), lambda term: term.isin(known))
+
+    def gain(self, known: Column) -> Column:
+        """The largest product of a passage with a template, from its :meth:`known_terms`."""
 
         def tf(term: Column) -> Column:
-            return 1 + F.log(F.size(terms) - F.size(F.array_remove(terms, term)))
+            return 1 + F.log(F.size(known) - F.size(F.array_remove(known, term)))
+
+        return self._largest_sum(self._gains, known, tf)
 
-        length = F.sqrt(F.size(F.array_distinct(terms)))
-        return self._largest_sum(self._gains, terms, tf) >= self._least * length
+    def may_match(self, gain: Column, distinct_terms: Column) -> Column:
+        """No term weighs less than one, so their number bounds a passage's squared length."""
+        return gain * gain >= self._least**2 * distinct_terms
 
     def _largest_sum(
         self, table: Mapping[str, list[float]], keys: Column, factor: Callable[[Column], Column]
@@ -135,7 +168,7 @@ class _Bounds:
         def add(sums: Column, found: Column) -> Column:
             return F.zip_with(sums, found["row"], lambda a, b: a + b * found["factor"])
 
-        entries = F.transform(F.array_intersect(known, keys), entry)
+        entries = F.transform(F.array_distinct(keys), entry)
         return F.array_max(F.aggregate(entries, F.lit(self._zeros), add))
 
 
@@ -155,26 +188,40 @@ def _passages(files: DataFrame, bounds: _Bounds) -> DataFrame:
         F.array(F.array_join(F.slice(lines, first + 1, last - first + 2), " ")),
         F.array(F.when(_is_licence_file(F.col("path")), text)),
     )
-    # Binding words and terms to variables keeps the filter from deriving them anew for each use.
-    terms = F.transform(F.array(_words(F.col("col"))), _terms)
     # Lone words need a legal context: a line with only the German "mit" grants no MIT licence.
     in_context = _is_licence_file(F.col("path")) | F.col("col").rlike(LEGAL_LINE)
 
-    def is_notice(terms: Column) -> Column:
-        return (in_context | bounds.shares_a_phrase(terms)) & bounds.may_match(terms)
+    def is_notice(words: Column, known: Column, gain: Column) -> Column:
+        # The cheap tests come first. Each distinct word but the last starts a distinct pair.
+        return (
+            bounds.may_match(gain, 2 * F.size(F.array_distinct(words)) - 1)
+            & (bounds.shares_a_phrase(known) | in_context)
+            & bounds.may_match(gain, F.size(F.array_distinct(_terms(words))))
+        )
+
+    def has_notice(words: Column) -> Column:
+        return _holds(
+            bounds.known_terms(words),
+            lambda known: _holds(bounds.gain(known), lambda gain: is_notice(words, known, gain)),
+        )
 
     return (
         files.withColumn("text", F.lower(text))
         .withColumn("lines", F.split(text, "\n"))
-        .withColumn("words", F.transform(lines, _words))
+        .withColumn("words", F.transform(lines, bounds.telling_words))
         .withColumn("legal", F.array_compact(numbers))
         .withColumn("starts", F.array_compact(F.transform(words, start)))
         .select("doc_id", "path", F.explode(F.array_distinct(F.array_compact(passages))))
-        .where(F.exists(terms, is_notice))
+        .where(_holds(_words(F.col("col")), has_notice))
         .select("doc_id", "path", F.col("col").alias("passage"), F.sha1("col").alias("digest"))
     )
 
 
+def _holds(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """Binding ``value`` to a variable keeps a filter from deriving it anew for each use."""
+    return F.exists(F.array(value), condition)
+
+
 def _words(passage: Column) -> Column:
     spelled = F.regexp_replace(F.regexp_replace(passage, "licence", "license"), r"\.0\b", "")
     return F.regexp_extract_all(spelled, F.lit(WORD), 0)

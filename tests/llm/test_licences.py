@@ -7,8 +7,8 @@ from collections import Counter
 
 import pytest
 
-from basketspace.llm.licence_templates import HEADERS, RESERVED
-from basketspace.llm.licences import scan_licences
+from basketspace.llm.licence_templates import HEADERS, RESERVED, TEMPLATES
+from basketspace.llm.licences import MIN_SIMILARITY, _Bounds, _template_vectors, scan_licences
 from tests.llm.corpora import bag, prose
 
 SCHEMA = "doc_id bigint, path string, text string, licence string, directory string"
@@ -68,6 +68,17 @@ def test_a_notice_needs_no_legal_word(spark):
     assert bag(found, "path", "licence", "origin") == expected
 
 
+def test_lines_of_everyday_words_are_ruled_out_without_summing_over_templates(spark):
+    vectors = _template_vectors(spark, TEMPLATES)
+    key_words = set(_Bounds(vectors, len(TEMPLATES), MIN_SIMILARITY).key_words())
+    reachable = Counter()
+    for term, _, uses in vectors.collect():
+        if key_words.isdisjoint(term.split()):
+            reachable.update({template: share**2 for template, _, share in uses})
+    assert max(reachable.values()) < MIN_SIMILARITY**2
+    assert key_words.isdisjoint({"a", "in", "is", "of"})
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors_and_ties_go_by_name(spark):
     templates = [("B", "license one"), ("A", "license one"), ("C", "license two")]
     rows = [(1, "LICENSE", "License one one"), (2, "deep/down/x", "")]

@@ -87,7 +87,7 @@ def cross_entropy_difference(
     frequent = modelled.where(is_frequent).toArrow()
     rare_words = partial(_rare_words, first_rare)
     rare_bigrams = partial(_rare_bigrams, pd.Index(frequent["bigram"].to_numpy()))
-    on_words, on_bigrams = Parcels(USAGE, buckets), Parcels(COUNTS, buckets)
+    on_words, on_bigrams = Parcels(USAGE, buckets), Parcels(COUNTS, buckets, by_byte=True)
     askers = corpus.select("ids", "address")
     words = _look_up(askers, rare_words, usage.where(F.col("word") >= first_rare), on_words)
     bigrams = _look_up(askers, rare_bigrams, modelled.where(~is_frequent), on_bigrams)
@@ -216,7 +216,7 @@ def _count_bigrams(target: DataFrame, corpus: DataFrame, buckets: int) -> DataFr
         totals = {name: np.bincount(slots, records[name]).astype(np.int64) for name in MODELS}
         return {"bigram": bigrams, **totals, "bucket": bucket_of(bigrams, buckets)}
 
-    post = Parcels(COUNTS, buckets, combine=add_up)
+    post = Parcels(COUNTS, buckets, combine=add_up, by_byte=True)
 
     def send(model: str, chunk: pa.RecordBatch) -> Arrays:
         bigrams, counts = np.unique(_bigrams(chunk)[0], return_counts=True)
@@ -283,7 +283,7 @@ def _look_up(
     replies: Parcels,
 ) -> DataFrame:
     """Parcels that give each block the rows of ``table`` whose first column has one of its keys."""
-    post = Parcels(f"{schema_of(table)}, asker int", replies.buckets)
+    post = Parcels(f"{schema_of(table)}, asker int", replies.buckets, by_byte=True)
     key, *values = table.columns
 
     def ask(chunk: pa.RecordBatch) -> Arrays:

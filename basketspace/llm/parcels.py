@@ -41,6 +41,9 @@ class Parcels:
 
     ``combine(records, reach)`` pre-aggregates records whenever they are packed. They then lie in
     one aligned range of ``reach`` buckets, within which it may move them.
+
+    ``by_byte`` stores the first bytes of all 64-bit words, then the second and so on. Small counts
+    and sorted ids then compress far better; text does not.
     """
 
     def __init__(
@@ -48,8 +51,9 @@ class Parcels:
         columns: str,
         buckets: int,
         combine: Callable[[pa.RecordBatch, int], Arrays] | None = None,
+        by_byte: bool = False,
     ):
-        self.buckets, self._combine = buckets, combine
+        self.buckets, self._combine, self._by_byte = buckets, combine, by_byte
         self._schema = arrow_schema(f"{columns}, bucket int")
         hops = max(math.ceil(math.log(buckets, FAN_OUT)), 1)
         radix = math.ceil(buckets ** (1 / hops))
@@ -64,7 +68,7 @@ class Parcels:
         use_small_pages()
         codec = pa.Codec("zstd")
         batches = [
-            pa.ipc.read_record_batch(codec.decompress(payload.as_buffer(), size), self._schema)
+            self._read(codec.decompress(payload.as_buffer(), size))
             for payload, size in zip(parcels["payload"], parcels["size"].to_pylist())
         ]
         return pa.concat_batches(batches or [pa.RecordBatch.from_pylist([], self._schema)])
@@ -82,6 +86,13 @@ class Parcels:
         routed = self.route(parcels)
         return map_groups(routed, ["address"], lambda group: receive(self.open(group)), schema)
 
+    def _write(self, records: pa.RecordBatch) -> pa.Buffer:
+        return _transposed(records.serialize(), -1, 8) if self._by_byte else records.serialize()
+
+    def _read(self, buffer: pa.Buffer) -> pa.RecordBatch:
+        buffer = _transposed(buffer, 8, -1) if self._by_byte else buffer
+        return pa.ipc.read_record_batch(buffer, self._schema)
+
     def _relay(self, hop: tuple[int, int], parcels: pa.Table) -> Arrays:
         return self._split(self.open(parcels), *hop)
 
@@ -91,7 +102,7 @@ class Parcels:
         records = records.sort_by("bucket")
         buckets = records["bucket"].to_numpy()
         offsets = run_bounds(buckets // next_reach)
-        plain = [records.slice(start, end - start).serialize() for start, end in pairwise(offsets)]
+        plain = [self._write(records[start:end]) for start, end in pairwise(offsets)]
         codec = pa.Codec("zstd", 1)
         return {
             "address": buckets[offsets[:-1]] // next_reach,
@@ -100,3 +111,7 @@ class Parcels:
             "size": [len(buffer) for buffer in plain],
             "payload": [codec.compress(buffer, asbytes=True) for buffer in plain],
         }
+
+
+def _transposed(buffer: pa.Buffer, rows: int, columns: int) -> pa.Buffer:
+    return pa.py_buffer(np.frombuffer(buffer, np.uint8).reshape(rows, columns).T.ravel())

@@ -3,7 +3,8 @@
 Equal sets are searched once. Each distinct set is sent to a few *cells*, chosen so that similar
 sets meet in one. Their number depends on the set alone, so the shuffle grows like the input.
 Neighbouring cells form a group, within which a task divides crowded buckets and compares the sets.
-No cell is dropped or capped; a large one is cut into slices that meet pairwise in separate tasks.
+No cell is dropped or capped. That of a best seller is divided by the next shared product; one that
+is still large is cut into slices that meet pairwise in separate tasks.
 
 Sets travel as ranks of products. Like a set, the ranking is bounded by the assortment.
 """
@@ -33,6 +34,9 @@ from basketspace.sources.workspace import materialize
 HOSTS_PER_SHARD = 512
 # Entries that fill a group; a slice of a larger one holds at most twice as many.
 ENTRIES_PER_GROUP = 1 << 16
+# A cell that would take more slices, and thus copies of its sets, is divided if it can be.
+MAX_SLICES = 2
+PAIR_CELLS = 1 << 17
 # Screening this many meetings costs about as much as sorting one more entry.
 MEETINGS_PER_ENTRY = 4
 MAX_KEY_LENGTH = 4
@@ -148,6 +152,10 @@ class _Routing(ABC):
         shifts = sets.owners * len(self.products)
         return SetRows(sets.offsets, (np.sort(shifts + ranks) - shifts).astype(self.rank_type))
 
+    def divide(self, crowded: np.ndarray) -> bool:
+        """Give the sets of the ``crowded`` cells finer ones; tells whether that changed any."""
+        return False
+
     @abstractmethod
     def enter(self, batch: pa.RecordBatch, sets: SetRows) -> np.ndarray:
         """The row, cell and bucket of each entry, and how many leading products it can omit."""
@@ -158,15 +166,33 @@ class _Routing(ABC):
 
 
 class _ByPrefix(_Routing):
-    """A cell for each product that could be the rarest one shared, so that no pair is missed."""
+    """A cell for each product that could be the rarest one shared, so that no pair is missed.
+
+    A divided product has a cell for each product that could be the next one shared instead. Those
+    cells follow the cells of all single products.
+    """
+
+    def __init__(self, sets: DataFrame, threshold: Threshold):
+        super().__init__(sets, threshold)
+        self.cells, self.divided = len(self.products), np.zeros(len(self.products), bool)
 
-    @property
-    def cells(self) -> int:
-        return len(self.products)
+    def divide(self, crowded: np.ndarray) -> bool:
+        if not crowded.any() or self.threshold.needed(2 * self.threshold.min_size) < 2:
+            return False
+        self.cells, self.divided = len(self.products) + PAIR_CELLS, crowded
+        return True
 
     def enter(self, batch: pa.RecordBatch, sets: SetRows) -> np.ndarray:
-        places = ranges(sets.offsets[:-1], self.threshold.prefix(sets.sizes))
-        rows, cells = sets.owners[places], sets.items[places]
+        prefixes = self.threshold.prefix(sets.sizes)
+        places = ranges(sets.offsets[:-1], prefixes)
+        is_divided = self.divided[sets.items[places]]
+        singles, firsts = places[~is_divided], places[is_divided]
+        choices = (sets.offsets[:-1] + prefixes)[sets.owners[firsts]] - firsts
+        firsts, seconds = np.repeat(firsts, choices), ranges(firsts + 1, choices)
+        pairs = (sets.items[firsts].astype(np.int64) * 81_007 + sets.items[seconds]) % PAIR_CELLS
+        places = np.append(singles, firsts)
+        rows = sets.owners[places]
+        cells = np.append(sets.items[singles], len(self.products) + pairs)
         return np.stack([rows, cells, np.zeros_like(rows), places - sets.offsets[rows]])
 
     def search(self, search: PrefixSearch, buckets: np.ndarray, end: int) -> Links:
@@ -232,6 +258,8 @@ def _parts(sets: DataFrame, routing: _Routing) -> tuple[np.ndarray, np.ndarray]:
 
     loads = fold_batches(sets, count, np.add)
     loads = np.zeros(1, np.int64) if loads is None else loads
+    if routing.divide(loads >= 2 * ENTRIES_PER_GROUP * MAX_SLICES):
+        loads = fold_batches(sets, count, np.add)
     starts = [part.start for part in steps(loads, ENTRIES_PER_GROUP)]
     slices = np.add.reduceat(loads, starts) // (2 * ENTRIES_PER_GROUP) + 1
     return np.array([*starts[1:], len(loads)]), slices
@@ -244,6 +272,9 @@ def _entries(sets: DataFrame, routing: _Routing, ends: np.ndarray, slices: np.nd
         ranked, ids = routing.ranked(batch), batch["set_id"].to_numpy()
         entries = routing.enter(batch, ranked)
         entries[1] = np.searchsorted(ends, entries[1], side="right")
+        # Of a set's entries in one part and bucket, the one that omits the least serves for all.
+        order = np.lexsort(((entries[2] << 32) + entries[3], (entries[0] << 32) + entries[1]))
+        entries = entries[:, order]
         entries = entries[:, np.diff(entries[:3], prepend=-1).any(axis=0)]
         counts = slices[entries[1]]
         for step in steps(counts * ranked.sizes[entries[0]]):

@@ -60,3 +60,37 @@ def test_slices_of_hot_bands_change_nothing(spark, monkeypatch):
     true = true_links(sets, 0.5)
     assert sorted(sliced) == sorted(whole)
     assert {link[:3] for link in whole} <= true and len(whole) >= 0.9 * len(true)
+
+
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """The number of copies of sets that each search sends to its groups."""
+    counts, entries = [], set_join._entries
+
+    def counted(*arguments):
+        frame = entries(*arguments)
+        counts.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(set_join, "_entries", counted)
+    return counts
+
+
+def test_the_copies_of_a_set_do_not_grow_with_the_buyers_of_its_products(spark, monkeypatch, sent):
+    monkeypatch.setattr(set_join, "ENTRIES_PER_GROUP", 16)
+    random = np.random.default_rng(2)
+    sets = [sorted(random.choice(300, 4, replace=False).tolist()) for _ in range(40_000)]
+    for count in (10_000, 40_000):
+        table = spark.createDataFrame(pa.table({"user_id": range(count), "items": sets[:count]}))
+        set_join.exact_lookalikes(table, 0.5, 4)
+    assert sent[1] < 1.2 * 4 * sent[0]
+
+
+@pytest.mark.parametrize(("similarity", "min_size"), [(0.5, 10), (0.8, 2), (0.3, 1)])
+def test_dividing_best_sellers_misses_no_pair(spark, monkeypatch, similarity, min_size):
+    monkeypatch.setattr(set_join, "ENTRIES_PER_GROUP", 12)
+    monkeypatch.setattr(set_join, "MAX_SLICES", 1)
+    sets = [items for items in crowded_sets(240) if len(items) >= min_size]
+    table = spark.createDataFrame(list(enumerate(sets)), ["user_id", "items"])
+    links = set_join.exact_lookalikes(table, similarity, min_size).links.collect()
+    assert sorted(link[:3] for link in links) == sorted(true_links(sets, similarity))

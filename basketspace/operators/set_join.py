@@ -26,12 +26,14 @@ from basketspace.functions.batches import SetRows, ranges
 from basketspace.functions.keys import content_key
 from basketspace.functions.minhash import min_hashes
 from basketspace.functions.prefixes import Links, PrefixSearch, Threshold, steps
-from basketspace.functions.skew import every_shard, shard_of, splittable
+from basketspace.functions.skew import every_shard, may_broadcast, shard_of, splittable
 from basketspace.operators.tasks import Arrays, fold_batches, map_batches, spread
 from basketspace.sources.workspace import materialize
 
 # Customers with equal sets that a task pairs with others.
 HOSTS_PER_SHARD = 512
+# The most ids of repeated sets that go to every task; more are left out by a shuffled join.
+FEW_COPIES = 1_000_000
 # Entries that fill a group; a slice of a larger one holds at most twice as many.
 ENTRIES_PER_GROUP = 1 << 16
 # A cell that would take more slices, and thus copies of its sets, is divided if it can be.
@@ -118,16 +120,18 @@ def approximate_lookalikes(
 
 
 def _search(sets: DataFrame, min_size: int, route: Callable[[DataFrame], _Routing]) -> Lookalikes:
-    keyed = sets.withColumn("key", content_key("items"))
-    firsts = keyed.groupBy("key").agg(F.min("user_id").alias("set_id"))
-    is_first = F.col("user_id") == F.col("set_id")
-    members = materialize(
-        keyed.join(splittable(firsts), "key")
-        .select("user_id", "set_id", F.size("items").alias("size"), "items")
-        .withColumn("items", F.when(is_first, F.col("items")))
-    )
-    distinct = members.where(is_first & (F.col("size") >= min_size)).select("set_id", "items")
-    return Lookalikes(members.drop("items"), _links(distinct, route(distinct)))
+    """Equal sets are found by their keys alone, while the stored ``sets`` stay where they lie."""
+    keyed = sets.select("user_id", F.size("items").alias("size"), content_key("items").alias("key"))
+    firsts = splittable(keyed.groupBy("key").agg(F.min("user_id").alias("set_id")))
+    members = materialize(keyed.join(firsts, "key").select("user_id", "set_id", "size"))
+    is_copy = (F.col("user_id") != F.col("set_id")) & (F.col("size") >= min_size)
+    copies = members.where(is_copy).select(F.col("user_id").alias("set_id"))
+    large = sets.where(F.size("items") >= min_size).selectExpr("user_id as set_id", "items")
+    if may_broadcast(copies, FEW_COPIES):
+        distinct = large.join(F.broadcast(copies), "set_id", "left_anti")
+    else:
+        distinct = materialize(large.join(copies, "set_id", "left_anti"))
+    return Lookalikes(members, _links(distinct, route(distinct)))
 
 
 class _Routing(ABC):

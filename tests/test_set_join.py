@@ -94,3 +94,23 @@ def test_dividing_best_sellers_misses_no_pair(spark, monkeypatch, similarity, mi
     table = spark.createDataFrame(list(enumerate(sets)), ["user_id", "items"])
     links = set_join.exact_lookalikes(table, similarity, min_size).links.collect()
     assert sorted(link[:3] for link in links) == sorted(true_links(sets, similarity))
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_equal_sets_are_found_without_their_products(spark, monkeypatch, broadcasts):
+    session, stored = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k" if broadcasts else -1)
+
+    def noted(frame):
+        stored.append("items" in frame.columns)
+        return materialize(frame)
+
+    monkeypatch.setattr(set_join, "materialize", noted)
+    sets = [items for items in crowded_sets(80) if len(items) >= 10]
+    everyone = [*sets, *sets[:9], [1], [1]]
+    table = session.createDataFrame(list(enumerate(everyone)), ["user_id", "items"])
+    found = set_join.exact_lookalikes(table, 0.5, 10, list_everyone=True)
+    members = [(n, everyone.index(items), len(items)) for n, items in enumerate(everyone)]
+    assert sorted(map(tuple, found.members.collect())) == members
+    assert sorted(link[:3] for link in found.links.collect()) == sorted(true_links(sets, 0.5))
+    assert stored == ([False] if broadcasts else [False, True])

@@ -10,5 +10,15 @@ from basketspace.functions.batches import SetRows
 def min_hashes(hashed_sets: SetRows, count: int, seed: int) -> np.ndarray:
     """``count`` values for each non-empty set, whose items are 64-bit hashes (Broder 1997)."""
     items, starts = hashed_sets.items.view(np.uint64), hashed_sets.offsets[:-1]
-    odd_factors = np.random.default_rng(seed).integers(1 << 64, size=count, dtype=np.uint64) | 1
-    return np.stack([np.minimum.reduceat(items * f, starts) for f in odd_factors], axis=1)
+    factors = _odd_factors(count, seed)
+    return np.stack([np.minimum.reduceat(items * f, starts) for f in factors], axis=1)
+
+
+def min_hash_items(values: np.ndarray, seed: int) -> np.ndarray:
+    """The item behind each of the :func:`min_hashes`; a product by an odd factor can be undone."""
+    inverses = [pow(int(factor), -1, 1 << 64) for factor in _odd_factors(values.shape[1], seed)]
+    return (values * np.array(inverses, np.uint64)).view(np.int64)
+
+
+def _odd_factors(count: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(1 << 64, size=count, dtype=np.uint64) | 1

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from basketspace.functions.batches import SetRows, ranges
 from basketspace.functions.keys import content_key
-from basketspace.functions.minhash import min_hashes
+from basketspace.functions.minhash import min_hash_items, min_hashes
 from basketspace.functions.prefixes import Links, PrefixSearch, Threshold, steps
 from basketspace.functions.skew import every_shard, may_broadcast, shard_of, splittable
 from basketspace.operators.tasks import Arrays, fold_batches, map_batches, spread
@@ -47,7 +47,7 @@ MISS_CHANCE = 0.03
 BAND_LENGTH = 3
 BAND_CELLS = 1 << 17
 
-_ENTRIES = "part int, slices int, bucket int, set_id bigint, size int, tail binary"
+_ENTRIES = "part int, slices int, buckets binary, set_id bigint, size int, tail binary"
 _OVERLAPS = "set_a bigint, set_b bigint, sizes bigint, shared bigint"
 
 
@@ -140,15 +140,13 @@ class _Routing(ABC):
     cells: int
 
     def __init__(self, sets: DataFrame, threshold: Threshold):
-        buyers = sets.select(F.explode("items").alias("item")).groupBy("item").count().toArrow()
+        buyers = sets.select(F.explode("items").alias("item")).groupBy("item").count()
+        buyers = buyers.withColumn("hash", F.xxhash64("item")).toArrow()
         by_rarity = buyers.sort_by([("count", "ascending"), ("item", "ascending")])
         self.products, self.threshold = by_rarity["item"].to_numpy(), threshold
+        self.buyers, self.hashes = by_rarity["count"].to_numpy(), by_rarity["hash"].to_numpy()
         self.rank_type = np.min_scalar_type(len(self.products))
 
-    def prepare(self, sets: DataFrame) -> DataFrame:
-        """``sets`` with all the columns that :meth:`enter` reads."""
-        return sets
-
     def ranked(self, batch: pa.RecordBatch) -> SetRows:
         """Each set as the ascending ranks of its products, the rarest being 0."""
         sets = SetRows.from_arrow(batch["items"])
@@ -204,24 +202,29 @@ class _ByPrefix(_Routing):
 
 
 class _ByBand(_Routing):
-    """A cell and a bucket within it for each band of MinHash values."""
+    """A bucket for each band of MinHash values, in the cell of the rarest product behind them.
 
-    cells = BAND_CELLS
+    Sets that agree in a band agree in that product, and many bands of a set name the same one, so
+    they share one copy of the set. Bands of best sellers alone are spread over further cells.
+    """
 
     def __init__(self, sets: DataFrame, threshold: Threshold, seed: int):
         super().__init__(sets, threshold)
         hit = min(threshold.similarity**BAND_LENGTH, 0.999)
         self.bands, self.seed = math.ceil(math.log(MISS_CHANCE) / math.log1p(-hit)), seed
-
-    def prepare(self, sets: DataFrame) -> DataFrame:
-        return sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item)))
+        self.first_best_seller = int(np.searchsorted(self.buyers, ENTRIES_PER_GROUP))
+        self.cells = self.first_best_seller + BAND_CELLS
 
     def enter(self, batch: pa.RecordBatch, sets: SetRows) -> np.ndarray:
-        hashes = SetRows.from_arrow(batch["hashes"])
+        hashes = SetRows(sets.offsets, self.hashes[sets.items])
         values = min_hashes(hashes, self.bands * BAND_LENGTH, self.seed)
         keys = values.reshape(-1, BAND_LENGTH).sum(axis=1).view(np.int64)
         rows, buckets = np.repeat(np.arange(len(sets)), self.bands), (keys >> 24).astype(np.int32)
-        return np.stack([rows, keys % self.cells, buckets, np.zeros_like(rows)])
+        chosen = min_hash_items(values, self.seed).ravel()
+        ranks = pc.index_in(chosen, pa.array(self.hashes)).to_numpy()
+        rarest, limit = ranks.reshape(-1, BAND_LENGTH).min(axis=1), self.first_best_seller
+        cells = np.where(rarest < limit, rarest, limit + keys % BAND_CELLS)
+        return np.stack([rows, cells, buckets, np.zeros_like(rows)])
 
     def search(self, search: PrefixSearch, buckets: np.ndarray, end: int) -> Links:
         return search.within(buckets)
@@ -229,17 +232,19 @@ class _ByBand(_Routing):
 
 def _links(sets: DataFrame, routing: _Routing) -> DataFrame:
     """The similar pairs among the stored distinct ``sets`` that share a cell and a bucket."""
-    sets, tuning = routing.prepare(sets), (MAX_KEY_LENGTH, MEETINGS_PER_ENTRY)
+    tuning = MAX_KEY_LENGTH, MEETINGS_PER_ENTRY
     ends, slices = _parts(sets, routing)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = pa.concat_batches(list(batches))
         group = group.sort_by([("size", "ascending"), ("set_id", "ascending")])
+        buckets = _unpack(group["buckets"], np.dtype(np.int32))
+        group = group.drop_columns("buckets").take(buckets.owners)
         ids, sizes = group["set_id"].to_numpy(), group["size"].to_numpy().astype(np.int64)
         tails = _unpack(group["tail"], routing.rank_type)
         search = PrefixSearch(tails, sizes, routing.threshold, *tuning)
         end = ends[group["part"][0].as_py()]
-        for a, b, shared in routing.search(search, group["bucket"].to_numpy(), end):
+        for a, b, shared in routing.search(search, buckets.items, end):
             pairs = {"set_a": ids[a], "set_b": ids[b]}
             yield pa.record_batch(pairs | {"sizes": sizes[a] + sizes[b], "shared": shared})
 
@@ -270,7 +275,7 @@ def _parts(sets: DataFrame, routing: _Routing) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _entries(sets: DataFrame, routing: _Routing, ends: np.ndarray, slices: np.ndarray) -> DataFrame:
-    """Each set once per part and bucket, for every pair of slices that its own slice is in."""
+    """Each set once per part, with its buckets there, for every pair of slices that it is in."""
 
     def send(batch: pa.RecordBatch) -> Iterator[Arrays]:
         ranked, ids = routing.ranked(batch), batch["set_id"].to_numpy()
@@ -280,9 +285,14 @@ def _entries(sets: DataFrame, routing: _Routing, ends: np.ndarray, slices: np.nd
         order = np.lexsort(((entries[2] << 32) + entries[3], (entries[0] << 32) + entries[1]))
         entries = entries[:, order]
         entries = entries[:, np.diff(entries[:3], prepend=-1).any(axis=0)]
+        firsts = np.flatnonzero(np.diff(entries[:2], prepend=-1).any(axis=0))
+        buckets = SetRows(np.append(firsts, entries.shape[1]), entries[2].astype(np.int32))
+        entries = entries[:, firsts]
+        entries[2] = np.arange(len(firsts))
         counts = slices[entries[1]]
         for step in steps(counts * ranked.sizes[entries[0]]):
-            rows, parts, buckets, omitted = np.repeat(entries[:, step], counts[step], axis=1)
+            rows, parts, lists, omitted = np.repeat(entries[:, step], counts[step], axis=1)
+            listed = buckets[lists]
             own = batch["lot"].to_numpy()[rows] % slices[parts]
             other = ranges(np.zeros_like(counts[step]), counts[step])
             lengths = ranked.sizes[rows] - omitted
@@ -290,7 +300,7 @@ def _entries(sets: DataFrame, routing: _Routing, ends: np.ndarray, slices: np.nd
             yield {
                 "part": parts,
                 "slices": np.minimum(own, other) * slices[parts] + np.maximum(own, other),
-                "bucket": buckets,
+                "buckets": _pack(listed.items, listed.sizes),
                 "set_id": ids[rows],
                 "size": ranked.sizes[rows],
                 "tail": _pack(tails, lengths),

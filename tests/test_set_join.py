@@ -114,3 +114,12 @@ def test_equal_sets_are_found_without_their_products(spark, monkeypatch, broadca
     assert sorted(map(tuple, found.members.collect())) == members
     assert sorted(link[:3] for link in found.links.collect()) == sorted(true_links(sets, 0.5))
     assert stored == ([False] if broadcasts else [False, True])
+
+
+def test_the_bands_of_a_set_share_one_copy_of_it_in_a_group(spark, sent):
+    sets = [items for items in crowded_sets(200) if len(items) >= 10]
+    table = spark.createDataFrame(list(enumerate(sets)), ["user_id", "items"])
+    links = set_join.approximate_lookalikes(table, 0.5, 10, seed=1).links.collect()
+    true = true_links(sets, 0.5)
+    assert {link[:3] for link in links} <= true and len(links) >= 0.9 * len(true)
+    assert sent == [len(sets)]

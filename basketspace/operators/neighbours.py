@@ -45,6 +45,7 @@ VISITS_PER_SHARD = 16_384
 # Distances that round alike may differ by this much.
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 _SITE_SCHEMA = "cell string, key binary, ids array<bigint>, vec array<double>, radius double"
+_VISIT_SCHEMA = "cell string, key binary, vec array<double>, radius double"
 _EUCLIDEAN = Euclidean()
 
 
@@ -62,22 +63,25 @@ def nearest_neighbours(
     seed: int,
     recall: float = 1.0,
     convert: Callable[[Column], Column] = lambda distance: distance,
+    metric: Euclidean = _EUCLIDEAN,
 ) -> DataFrame:
     """The ``count`` nearest other points of each point in its group, by Euclidean distance.
 
     ``points`` has ``group``, a unique ``id`` and ``vec``, and is read twice. The result has
     ``group``, ``id``, ``neighbour_rank``, ``neighbour_id`` and ``distance``; ties go to the
     smaller id. ``convert`` is a rising function that turns the distance into the one reported.
+    Distances are taken in the coordinates of ``metric``. Tasks derive those anew, because the
+    given vectors often compress far better.
     """
     # A site finds its own points too, and each point later drops itself from the list.
     wanted = count + 1
     keyed = points.withColumn("key", content_key("group", "vec"))
-    sites, levels = _build_index(_sites(keyed, wanted), wanted, recall, seed)
+    sites, levels = _build_index(_sites(keyed, wanted), wanted, recall, seed, metric)
 
-    search = partial(_search_cell, wanted=wanted)
+    search = partial(_search_cell, wanted=wanted, metric=metric)
     schema = "key binary, neighbour_id bigint, distance double"
     if levels:
-        visits = _visits(sites, levels, wanted).drop("ids")
+        visits = _visits(sites, levels, wanted, metric)
         # A cell is small, but any number of sites may visit it; they are served in shards.
         demand = materialize(visits.groupBy("cell").agg(F.count("*").alias("size")))
         cells = sites.select("cell", "ids", "vec")
@@ -85,7 +89,7 @@ def nearest_neighbours(
     else:
         found = map_groups(sites, ["cell"], lambda cell: search(cell, cell), schema)
     found = found.withColumn("distance", convert(F.col("distance")))
-    return _hand_out(keyed, found, count)
+    return _hand_out(keyed, sites, found, count)
 
 
 def _sites(keyed: DataFrame, wanted: int) -> DataFrame:
@@ -100,11 +104,11 @@ def _sites(keyed: DataFrame, wanted: int) -> DataFrame:
 
 
 def _build_index(
-    sites: DataFrame, wanted: int, recall: float, seed: int
+    sites: DataFrame, wanted: int, recall: float, seed: int, metric: Euclidean = _EUCLIDEAN
 ) -> tuple[DataFrame, list[_Level]]:
     """The sites in their final cells, and the levels of splits that lead there."""
     sites, settled, levels = materialize(sites), [], []
-    choose = partial(_choose_pivots, wanted=wanted, recall=recall)
+    choose = partial(_choose_pivots, wanted=wanted, recall=recall, metric=metric)
     schema = "cell string, child int, pivot array<double>, reach double"
     while True:
         sizes = sites.groupBy("cell").agg(F.count("*").alias("size"))
@@ -117,22 +121,23 @@ def _build_index(
         sample = sample.select("cell", "size", "draw", "vec")
         levels.append(_Level(crowded, materialize(map_groups(sample, ["cell"], choose, schema))))
         settled.append(sites.join(crowded, "cell", "left_anti"))
-        sites = materialize(_descend(sites, levels[-1], follow_radius=False))
+        sites = materialize(_descend(sites, levels[-1], metric, follow_radius=False))
 
 
-def _visits(sites: DataFrame, levels: list[_Level], wanted: int) -> DataFrame:
+def _visits(sites: DataFrame, levels: list[_Level], wanted: int, metric: Euclidean) -> DataFrame:
     """Each site once for every cell that may hold one of its neighbours."""
-    visits = map_groups(sites, ["cell"], partial(_with_radius, wanted=wanted), _SITE_SCHEMA)
+    measure = partial(_with_radius, wanted=wanted, metric=metric)
+    visits = map_groups(sites, ["cell"], measure, _VISIT_SCHEMA)
     visits, settled = materialize(visits.withColumn("cell", F.substring_index("cell", "/", 1))), []
     for level in levels:
         settled.append(visits.join(level.crowded, "cell", "left_anti"))
-        visits = materialize(_descend(visits, level, follow_radius=True))
+        visits = materialize(_descend(visits, level, metric, follow_radius=True))
     return reduce(DataFrame.unionByName, settled, visits)
 
 
-def _choose_pivots(sample: pa.Table, wanted: int, recall: float) -> Arrays:
+def _choose_pivots(sample: pa.Table, wanted: int, recall: float, metric: Euclidean) -> Arrays:
     """Pivots that split one cell evenly, and the share of its radius that a site must search."""
-    vectors = to_matrix(sample.sort_by("draw")["vec"])
+    vectors = metric.points_of(sample.sort_by("draw"))
     pivots = vectors[: min(MAX_PIVOTS, math.ceil(sample["size"][0].as_py() / CELL_SIZE))]
     for _ in range(3):
         homes = _EUCLIDEAN.distances(vectors, pivots).argmin(axis=1)
@@ -177,12 +182,12 @@ def _boundary_gaps(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray,
     return homes, np.divide(excess, 2 * apart, out=np.zeros_like(excess), where=excess > 0)
 
 
-def _descend(sites: DataFrame, level: _Level, follow_radius: bool) -> DataFrame:
+def _descend(sites: DataFrame, level: _Level, metric: Euclidean, follow_radius: bool) -> DataFrame:
     """The sites of split cells, each in its own child or in every child within its radius."""
 
     def route(shard: pa.Table, split: pa.Table) -> Arrays:
         pivots = to_matrix(split.sort_by("child")["pivot"])
-        children, gaps = _boundary_gaps(to_matrix(shard["vec"]), pivots)
+        children, gaps = _boundary_gaps(metric.points_of(shard), pivots)
         if follow_radius:
             radii = shard["radius"].to_numpy() * max(split["reach"][0].as_py(), _TIE_MARGIN)
             rows, children = np.nonzero(gaps <= radii[:, None])
@@ -193,12 +198,13 @@ def _descend(sites: DataFrame, level: _Level, follow_radius: bool) -> DataFrame:
         names = pa.array([f"{split['cell'][0]}/{child}" for child in range(len(pivots))])
         return {name: shard[name] for name in shard.column_names} | {"cell": names.take(children)}
 
-    return apply_group_models(sites, level.pivots, level.crowded, "key", route, _SITE_SCHEMA)
+    schema, shard = _VISIT_SCHEMA if follow_radius else _SITE_SCHEMA, VISITS_PER_SHARD
+    return apply_group_models(sites, level.pivots, level.crowded, "key", route, schema, shard)
 
 
-def _with_radius(cell: pa.Table, wanted: int) -> Arrays:
+def _with_radius(cell: pa.Table, wanted: int, metric: Euclidean) -> Arrays:
     """The sites of a cell, each with a radius that holds ``wanted`` points and their ties."""
-    vectors, owners = to_matrix(cell["vec"]), SetRows.from_arrow(cell["ids"]).owners
+    vectors, owners = metric.points_of(cell), SetRows.from_arrow(cell["ids"]).owners
     columns = {name: cell[name] for name in cell.column_names}
     if len(owners) < wanted:
         return columns
@@ -208,10 +214,10 @@ def _with_radius(cell: pa.Table, wanted: int) -> Arrays:
     return columns | {"radius": _widen(radii)}
 
 
-def _search_cell(visitors: pa.Table, cell: pa.Table, wanted: int) -> Arrays:
+def _search_cell(visitors: pa.Table, cell: pa.Table, wanted: int, metric: Euclidean) -> Arrays:
     """For each visitor, the ``wanted`` nearest points of the cell that lie within its radius."""
     members = SetRows.from_arrow(cell["ids"])
-    ours, theirs = to_matrix(visitors["vec"]), to_matrix(cell["vec"])[members.owners]
+    ours, theirs = metric.points_of(visitors), metric.points_of(cell)[members.owners]
     origin, radii = np.median(theirs, axis=0), visitors["radius"].to_numpy()
     centred, last = theirs - origin, min(wanted, len(theirs)) - 1
     found = []
@@ -232,16 +238,25 @@ def _widen(distances: np.ndarray) -> np.ndarray:
     return distances * (1 + 1e-8) + _TIE_MARGIN
 
 
-def _hand_out(keyed: DataFrame, found: DataFrame, count: int) -> DataFrame:
-    """Give each point the ranked finds of its site, less the point itself."""
+def _hand_out(keyed: DataFrame, sites: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """Give each point the ranked finds of its site, less the point itself.
+
+    A site with few points lists them all, so they are served where the finds were ranked. Only
+    the finds of the other sites are shuffled again, for a join that can split a mass of copies.
+    """
     scored = found.withColumn("order", comparable("distance"))
     best = top_per_group(scored, ["key"], ["order", "neighbour_id"], count + 1, "place")
     lists = best.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "distance"))).alias("found")
     )
     others = F.slice(F.filter("found", lambda one: one["neighbour_id"] != F.col("id")), 1, count)
+    group = F.substring_index("cell", "/", 1).cast(keyed.schema["group"].dataType).alias("group")
+    lists, is_whole = lists.join(sites.select("key", group, "ids"), "key"), F.size("ids") <= count
+    masses = keyed.join(splittable(lists.where(~is_whole).select("key", "found")), "key")
     return (
-        keyed.join(splittable(lists), "key")
+        lists.where(is_whole)
+        .select("group", F.explode("ids").alias("id"), "found")
+        .union(masses.select("group", "id", "found"))
         .select("group", "id", F.posexplode(others).alias("place", "other"))
         .withColumn("neighbour_rank", F.col("place") + 1)
         .select("group", "id", "neighbour_rank", "other.neighbour_id", "other.distance")

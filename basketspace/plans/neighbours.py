@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketspace.functions.metrics import Euclidean
 from basketspace.operators import anchors, set_join
 from basketspace.operators.components import connected_components
 from basketspace.operators.neighbours import nearest_neighbours
@@ -49,7 +50,7 @@ def nearest_customers(
 ) -> DataFrame:
     """Find every customer's five exactly nearest profiles, by Euclidean distance."""
     run = Run(spark, data_dir, settings)
-    return _profile_neighbours(run, F.col("vec"), EXACT_NEIGHBOURS, recall=1.0)
+    return _profile_neighbours(run, Euclidean(), EXACT_NEIGHBOURS, recall=1.0)
 
 
 def approx_mahalanobis_neighbours(
@@ -57,8 +58,7 @@ def approx_mahalanobis_neighbours(
 ) -> DataFrame:
     """Build the approximate ten-neighbour graph of all profiles, by Mahalanobis distance."""
     run = Run(spark, data_dir, settings)
-    whitened = F.array(*run.profiles.coordinates(run.profiles.whitening))
-    return _profile_neighbours(run, whitened, NEIGHBOURS, PROFILE_RECALL)
+    return _profile_neighbours(run, run.profiles.metric("mahalanobis"), NEIGHBOURS, PROFILE_RECALL)
 
 
 def approx_jaccard_neighbours(
@@ -115,9 +115,9 @@ def lookalike_set_links(
     return rows.toDF("row_kind", "set_id", "other_id", "shared_products", "distance")
 
 
-def _profile_neighbours(run: Run, vector: Column, count: int, recall: float) -> DataFrame:
-    points = run.profiles.points.select(F.lit(0), "user_id", vector).toDF("group", "id", "vec")
-    found = nearest_neighbours(points, count, run.settings.seed, recall)
+def _profile_neighbours(run: Run, metric: Euclidean, count: int, recall: float) -> DataFrame:
+    points = run.profiles.points.select(F.lit(0), "user_id", "vec").toDF("group", "id", "vec")
+    found = nearest_neighbours(points, count, run.settings.seed, recall, metric=metric)
     return found.drop("group").withColumnRenamed("id", "user_id")
 
 

@@ -54,9 +54,10 @@ def metric_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def _space_fingerprints(run: Run) -> DataFrame:
+    profiles, purchases = run.both_spaces
     profile, purchase = concurrently(
         run.spark,
-        lambda: run.profiles.fingerprint().select(F.lit(run.profiles.name).alias("space"), "*"),
-        lambda: run.purchases.fingerprint().select(F.lit(run.purchases.name).alias("space"), "*"),
+        lambda: profiles.fingerprint().select(F.lit(profiles.name).alias("space"), "*"),
+        lambda: purchases.fingerprint().select(F.lit(purchases.name).alias("space"), "*"),
     )
     return profile.unionByName(purchase)

@@ -35,3 +35,9 @@ def test_spaces_built_together_equal_those_built_apart(spark, data_dirs, setting
     profiles, purchases = run.both_spaces
     assert_same_rows(profiles.features.toArrow(), run.profiles.features.toArrow())
     assert sorted(purchases.points.collect()) == sorted(run.purchases.points.collect())
+
+
+def test_the_verdicts_take_one_scan(spark, data_dirs, scans):
+    verdicts = advice.metric_verdicts(spark, data_dirs["odd"])
+    assert verdicts.where("dataset in ('profile', 'purchase')").count() == 10
+    assert len(scans) == 1

@@ -8,18 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def vector_parts(values: Sequence[Column], whitened: Sequence[Column] = ()) -> list[Column]:
-    """What :func:`vector_distance` needs of one short vector, to be computed once per customer.
+def vector_parts(
+    values: Sequence[Column], whitened: Sequence[Column] = (), suffix: str = ""
+) -> list[Column]:
+    """What :func:`vector_distance` needs of one short vector, with ``suffix`` on each name.
 
-    Vectors travel as plain columns, because arithmetic on those runs in generated code while
+    The parts are plain columns, because arithmetic on those runs in generated code while
     the higher-order array functions are interpreted.
     """
     flags = sum((value != 0).cast("bigint") * (1 << place) for place, value in enumerate(values))
     return [
-        *(value.alias(f"value{place}") for place, value in enumerate(values)),
-        *(value.alias(f"white{place}") for place, value in enumerate(whitened)),
-        sum(value * value for value in values).alias("square"),
-        flags.alias("flags"),
+        *(value.alias(f"value{place}{suffix}") for place, value in enumerate(values)),
+        *(value.alias(f"white{place}{suffix}") for place, value in enumerate(whitened)),
+        sum(value * value for value in values).alias(f"square{suffix}"),
+        flags.alias(f"flags{suffix}"),
     ]
 
 

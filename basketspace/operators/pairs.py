@@ -29,11 +29,17 @@ QUANTILE_PAIRS = 250_000
 
 
 def profile_distances(pairs: DataFrame, space: ProfileSpace, metrics: Sequence[str]) -> DataFrame:
-    """``pairs`` with one column per metric; null where ``id_a`` or ``id_b`` has no profile."""
-    dimensions = len(space.names)
-    whitened = space.coordinates(space.whitening) if "mahalanobis" in metrics else []
-    parts = vector_parts([F.col("vec")[place] for place in range(dimensions)], whitened)
-    return _with_both(pairs, materialize(space.points.select("user_id", *parts))).select(
+    """``pairs`` with one column per metric; null where ``id_a`` or ``id_b`` has no profile.
+
+    Only the plain vectors are joined; what is derived from them would take several times the room.
+    """
+    dimensions, parts = len(space.names), []
+    for side in "ab":
+        vec = f"vec_{side}"
+        whitened = space.coordinates(space.whitening, vec) if "mahalanobis" in metrics else []
+        parts += vector_parts([F.col(vec)[i] for i in range(dimensions)], whitened, f"_{side}")
+    both = _with_both(pairs, space.points).select(*pairs.columns, *parts)
+    return both.select(
         *pairs.columns, *(vector_distance(name, dimensions).alias(name) for name in metrics)
     )
 
